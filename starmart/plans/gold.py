@@ -1,0 +1,125 @@
+"""Gold: upserting the four dimensions, and building or merging the fact."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from functools import partial
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starmart.functions.sales import revenue_per_unit
+from starmart.operators.joins import estimated_bytes
+from starmart.operators.members import assign_ids, latest_members, merge_members
+from starmart.operators.merge import accumulate, union_all, upsert
+from starmart.operators.ordering import greatest
+from starmart.operators.star import to_fact_rows, to_grains
+from starmart.plans.mart import DATE_GROUP, Mart
+from starmart.schemas import FACT_MEASURES, GRAIN_IDS, MEASURES, Dimension, conform, empty_frame
+from starmart.session import run_together
+from starmart.sources.mark import Mark
+
+# Date ids are dealt to the fact's partitions in runs of neighbours, starting over after this many ids. New ids
+# follow the order of the date codes, so a regular load touches one or two partitions.
+_DATE_CYCLE = 2048
+_FEWEST_PARTITIONS = 8
+_BYTES_PER_PARTITION = 2**30
+
+
+def upsert_dimension(mart: Mart, dimension: Dimension, silver: DataFrame, **notes: Any) -> None:
+    """Type-1 upsert: stored ids stay, attributes follow the latest sale and new members get new ids.
+
+    An absent table counts as empty, so the first load needs no switch. The ids are stored before any fact row
+    uses them, and a failure leaves the old table in place.
+    """
+    table = mart.dimensions[dimension]
+    stored = table.read()
+    members = assign_ids(latest_members(silver, dimension), stored, dimension, table.note("reserved_up_to"))
+    table.replace(merge_members(stored, members, dimension), **notes)
+
+
+def rebuild_fact(mart: Mart, silver: DataFrame, **notes: Any) -> None:
+    """Replace the fact by one row per silver row. Repeats are kept and nothing is summed."""
+    partitions = _partitions_for(mart, silver)
+    rows = as_stored_fact(to_fact_rows(silver, mart.read_dimensions()), partitions)
+    mart.fact.replace(rows, partitions=partitions, built_on=_dimension_origins(mart), reloads={}, **notes)
+
+
+def upsert_fact(mart: Mart, silver: DataFrame, **notes: Any) -> None:
+    """Sum ``silver`` per grain. Each sum replaces the stored rows of its grain, or is inserted."""
+    layout = _layout_for_merge(mart, silver)
+    grains = as_stored_fact(to_grains(silver, mart.read_dimensions()), layout["partitions"])
+    mart.fact.merge(grains, partial(upsert, keys=GRAIN_IDS), **layout, **notes)
+
+
+def add_to_fact(mart: Mart, silver: DataFrame, **notes: Any) -> None:
+    """Add ``silver`` to the sums of its grains. The caller's ``notes`` must keep it from doing so twice."""
+    layout = _layout_for_merge(mart, silver)
+    grains = as_stored_fact(to_grains(silver, mart.read_dimensions()), layout["partitions"])
+
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return as_stored_fact(accumulate(stored, changes, GRAIN_IDS, MEASURES), layout["partitions"])
+
+    mart.fact.merge(grains, combine, **layout, **notes)
+
+
+def adopt(
+    mart: Mart, dimensions: Mapping[Dimension, DataFrame], fact: DataFrame | None = None, mark: str = ""
+) -> Mart:
+    """Start the mart from the gold tables and the mark of an earlier system, taking them as they are.
+
+    An id that the fact uses is never given to a new member, even if its dimension does not know it.
+    """
+
+    def adopt_dimension(dimension: Dimension) -> None:
+        members = conform(dimensions[dimension], dimension.schema, dimension.table)
+        rows = union_all([empty_frame(mart.spark, dimension.stored_schema), members])
+        reserved = None if fact is None else greatest(fact, dimension.id)
+        mart.dimensions[dimension].replace(rows, reserved_up_to=reserved)
+
+    def adopt_fact() -> None:
+        partitions = _partitions_for(mart, fact)
+        mart.fact.replace(as_stored_fact(conform(fact, FACT_MEASURES, "fact"), partitions), partitions=partitions)
+
+    jobs = [partial(adopt_dimension, dimension) for dimension in dimensions]
+    if fact is not None:
+        jobs.append(adopt_fact)
+    if mark:
+        jobs.append(partial(mart.mark.store, Mark(mark)))
+    run_together(mart.set_up().spark, *jobs)
+    return mart
+
+
+def date_group(partitions: int) -> Column:
+    """The partition of the fact that ``dim_date_id`` belongs to."""
+    group = f"pmod(dim_date_id, {_DATE_CYCLE}) * {partitions} div {_DATE_CYCLE}"
+    return F.expr(f"coalesce(string({group}), 'undated') AS {DATE_GROUP}")
+
+
+def as_stored_fact(rows: DataFrame, partitions: int) -> DataFrame:
+    """Ids and measures with what the stored fact derives from them: the unit price and the partition."""
+    return rows.select(*MEASURES, revenue_per_unit(), *GRAIN_IDS, date_group(partitions))
+
+
+def _partitions_for(mart: Mart, rows: DataFrame) -> int:
+    """The number of partitions for a fact built from ``rows``: up to one per day for the largest."""
+    by_size = min(max(estimated_bytes(rows) // _BYTES_PER_PARTITION, _FEWEST_PARTITIONS), _DATE_CYCLE)
+    return mart.fact_partitions or by_size
+
+
+def _dimension_origins(mart: Mart) -> dict[str, int]:
+    """The version in which each dimension was created. It changes only if the dimension is dropped."""
+    versions = {dimension.name: table.current() for dimension, table in mart.dimensions.items()}
+    return {name: version.created_in if version else 0 for name, version in versions.items()}
+
+
+def _layout_for_merge(mart: Mart, silver: DataFrame) -> dict[str, Any]:
+    """The notes that describe the fact, after checking that its ids still mean what they did."""
+    origins = _dimension_origins(mart)
+    stored = mart.fact.current()
+    if stored is None:
+        return {"partitions": _partitions_for(mart, silver), "built_on": origins}
+    if stored.notes.get("built_on", dict.fromkeys(origins, 1)) != origins:
+        raise RuntimeError(f"a dimension was dropped since {mart.fact.name} was built; rebuild the fact")
+    return {"partitions": stored.notes["partitions"], "built_on": origins}

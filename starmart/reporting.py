@@ -1,0 +1,26 @@
+"""How jobs report the figures that are not part of their result, such as row counts and model errors."""
+
+from __future__ import annotations
+
+import logging
+import uuid
+from collections.abc import Mapping
+from datetime import UTC, datetime
+from typing import Any
+
+from starmart.sources.folders import Folder
+
+_log = logging.getLogger("starmart")
+
+
+def report(folder: Folder, job: str, figures: Mapping[str, Any]) -> None:
+    """Log the figures of one run of ``job`` and keep them as a JSON file under ``folder``."""
+    _log.info("%s: %s", job, ", ".join(f"{name}={value}" for name, value in figures.items()))
+    stamp = datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f")
+    (folder / "_reports").write_json(f"{job}-{stamp}-{uuid.uuid4().hex[:6]}.json", dict(figures))
+
+
+def read_reports(folder: Folder, job: str) -> list[dict[str, Any]]:
+    """The figures that ``job`` has reported under ``folder``, oldest first."""
+    reports = folder / "_reports"
+    return [reports.read_json(f"{job}-{name}") for name in reports.names_after(f"{job}-")]
