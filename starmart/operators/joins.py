@@ -95,7 +95,7 @@ def _salted(
     piece_count = f"map({entries})[{_key_hash(keys)}]"
     # The partition number tells exact copies apart, and unlike a random number it is the same on a retry.
     content = [name for name, data_type in row_types.items() if data_type in _EXACT_TYPES]
-    spread = f"xxhash64({', '.join(['spark_partition_id()', *content])})"
+    spread = f"bigint(hash({', '.join(content) or 0})) + spark_partition_id()"
     return (
         rows.withColumn(_SALT, F.expr(f"IF({is_hot}, int(pmod({spread}, {piece_count})), 0)")),
         table.withColumn(_SALT, F.expr(f"explode(sequence(0, IF({is_hot}, {piece_count} - 1, 0)))")),

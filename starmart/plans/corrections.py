@@ -113,11 +113,14 @@ def reload_date_range(mart: Mart, sales: DataFrame, first: str, last: str) -> No
         groups = groups.union(undated.select(DATE_GROUP))
     touched = {*found["groups"], *groups.agg(F.collect_set(DATE_GROUP)).first()[0]}
 
-    kept = lookup(mart.fact.read_partitions(touched), stale_dates, [DIM_DATE.id], "left_anti")
-    if undated is not None:
+    def reloaded(stored: DataFrame) -> DataFrame:
+        kept = lookup(stored, stale_dates, [DIM_DATE.id], "left_anti")
+        if undated is None:
+            return union_all([kept, fresh])
         is_dated = F.isnotnull(DIM_DATE.id)
-        kept = union_all([kept.where(is_dated), surplus(kept.where(~is_dated), undated)])
-    mart.fact.replace_partitions(touched, union_all([kept, fresh]), reloads=reloads | {range_name: this_reload})
+        return union_all([kept.where(is_dated), surplus(stored.where(~is_dated), undated), fresh])
+
+    mart.fact.update(reloaded, touched, reloads=reloads | {range_name: this_reload})
 
 
 def repair_duplicate_members(mart: Mart) -> DataFrame:
@@ -139,15 +142,14 @@ def repair_duplicate_members(mart: Mart) -> DataFrame:
 
     found = dict(zip(dimensions, run_together(mart.spark, *(partial(write_map, each) for each in dimensions))))
     affected = {dimension: redirect for dimension, (redirect, top) in found.items() if top is not None}
-    repaired = repoint(mart.fact.read_version(before).select(*FACT_MEASURES.names), affected)
     if affected:
-        mart.fact.replace(as_stored_fact(repaired, before.notes["partitions"]))
+        mart.fact.update(lambda stored: as_stored_fact(repoint(stored, affected), before.notes["partitions"]))
 
     def remove_members(dimension: Dimension) -> None:
         table, (redirect, top) = mart.dimensions[dimension], found[dimension]
         removed = redirect.selectExpr(f"removed_id AS {dimension.id}")
         reserved = max(top, table.note("reserved_up_to") or top)
-        table.replace(dimensions[dimension].join(removed, dimension.id, "left_anti"), reserved_up_to=reserved)
+        table.update(lambda stored: stored.join(removed, dimension.id, "left_anti"), reserved_up_to=reserved)
 
     run_together(mart.spark, *(partial(remove_members, dimension) for dimension in affected))
-    return repaired
+    return repoint(mart.fact.read_version(before).select(*FACT_MEASURES.names), affected)

@@ -33,10 +33,12 @@ def upsert_dimension(mart: Mart, dimension: Dimension, silver: DataFrame, **note
     An absent table counts as empty, so the first load needs no switch. The ids are stored before any fact row
     uses them, and a failure leaves the old table in place.
     """
-    table = mart.dimensions[dimension]
-    stored = table.read()
-    members = assign_ids(latest_members(silver, dimension), stored, dimension, table.note("reserved_up_to"))
-    table.replace(merge_members(stored, members, dimension), **notes)
+    table, members = mart.dimensions[dimension], latest_members(silver, dimension)
+
+    def merged(stored: DataFrame) -> DataFrame:
+        return merge_members(stored, assign_ids(members, stored, dimension, table.note("reserved_up_to")), dimension)
+
+    table.update(merged, **notes)
 
 
 def rebuild_fact(mart: Mart, silver: DataFrame, **notes: Any) -> None:

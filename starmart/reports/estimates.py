@@ -68,9 +68,10 @@ def heavy_keys(sales: DataFrame, dimensions: Sequence[Dimension], share: float =
             *(F.expr(f"approx_top_k_accumulate({each.key}, {tracked}) AS {each.name}") for each in dimensions),
         )
     )
-    merged = partial.selectExpr(
-        "sum(row_count) AS all_rows",
-        *(f"approx_top_k_combine({each.name}, {tracked}) AS {each.name}" for each in dimensions),
+    # Sketches cannot be combined from nothing; with a constant group, no sales give no row.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr("sum(row_count) AS all_rows"),
+        *(F.expr(f"approx_top_k_combine({each.name}, {tracked}) AS {each.name}") for each in dimensions),
     )
     lists = ", ".join(f"'{each.name}', approx_top_k_estimate({each.name}, {reported})" for each in dimensions)
     return (

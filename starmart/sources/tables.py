@@ -60,9 +60,20 @@ class VersionedTable:
         self._full_schema = declare(schema, **{partition_column: TEXT}) if partition_column else schema
         self._registered: Version | None = None
 
+    def sync_catalog(self) -> Version | None:
+        """Make the catalog show the last version in the folder, and return that version."""
+        numbers = self.folder.names_after("v")
+        number = int(numbers[-1]) if numbers else None
+        if self._registered is None or self._registered.number != number:
+            in_catalog = self._number_in_catalog()
+            if number is None:
+                return None
+            self._register(self.version(number), since=in_catalog)
+        return self._registered
+
     def current(self) -> Version | None:
         """The newest version; None if the table was never created or has been dropped."""
-        newest = self._newest()
+        newest = self.sync_catalog()
         return None if newest is None or newest.dropped else newest
 
     def exists(self) -> bool:
@@ -97,24 +108,30 @@ class VersionedTable:
     def create(self) -> None:
         """Create the table, empty and with its declared schema, unless it exists."""
         if not self.exists():
-            self._commit(None)
+            self._commit(self.sync_catalog())
 
     def drop(self) -> None:
         """Drop the table if it exists. Its files stay, but a table created here later starts empty."""
-        if self.exists():
-            self._commit(None, dropped=True)
+        if current := self.current():
+            self._commit(current, dropped=True)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole content of the table, creating it if it is absent."""
-        self._commit(rows, notes=notes)
+        self._commit(self.sync_catalog(), rows, notes=notes)
 
-    def replace_partitions(self, values: Collection[str], rows: DataFrame, **notes: Any) -> None:
-        """Make ``rows`` the content of the given partitions, which are all that they may fall into."""
-        self._commit(rows, only=values, notes=notes)
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes: Any
+    def update(
+        self, change: Callable[[DataFrame], DataFrame], only: Collection[str] | None = None, **notes: Any
     ) -> None:
+        """Replace the stored rows, or ``only`` those of some partitions, by what ``change`` makes of them.
+
+        If another job changes the table meanwhile, this one fails instead of undoing that change.
+        """
+        newest, stored = self.sync_catalog(), self.read()
+        if only is not None:
+            stored = stored.where(F.col(self.partition_column).isin(list(only)))
+        self._commit(newest, change(stored), only, notes)
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes: Any) -> None:
         """Store ``combine(stored rows, changes)``; an absent table is created from the changes alone.
 
         Only the partitions that the changes fall into are read and rewritten.
@@ -123,17 +140,17 @@ class VersionedTable:
             self.replace(changes, **notes)
             return
         changes, found = written_and_measured(changes, touched=f"collect_set({self.partition_column})")
-        stored = self.read_partitions(found["touched"])
-        self.replace_partitions(found["touched"], combine(stored, changes), **notes)
+        self.update(lambda stored: combine(stored, changes), found["touched"], **notes)
 
     def _commit(
         self,
-        rows: DataFrame | None,
+        newest: Version | None,
+        rows: DataFrame | None = None,
         only: Collection[str] | None = None,
         notes: dict[str, Any] | None = None,
         dropped: bool = False,
     ) -> None:
-        newest = self._newest()
+        """Write and publish the version after ``newest``."""
         number = newest.number + 1 if newest else 1
         base = newest if newest and not newest.dropped else Version(number, created_in=number)
         partitions = {} if only is None else {key: at for key, at in base.partitions.items() if key not in only}
@@ -158,17 +175,6 @@ class VersionedTable:
         )
         return folder.names_after(f"{self.partition_column}=")
 
-    def _newest(self) -> Version | None:
-        """The last version in the folder, after making sure that the catalog shows it."""
-        numbers = self.folder.names_after("v")
-        number = int(numbers[-1]) if numbers else None
-        if self._registered is None or self._registered.number != number:
-            in_catalog = self._number_in_catalog()
-            if number is None:
-                return None
-            self._register(self.version(number), since=in_catalog)
-        return self._registered
-
     def _number_in_catalog(self) -> int | None:
         """The version that the catalog points at. A table of this name that lies elsewhere is not touched."""
         if not self.spark.catalog.tableExists(self.name):
@@ -194,8 +200,6 @@ class VersionedTable:
             if since != version.number:
                 self._register_partitions(version, since)
                 sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
-            elif self._registered is not None:
-                self.spark.catalog.refreshTable(self.name)
         self._registered = version
 
     def _create_in_catalog(self, version: Version) -> int:
