@@ -9,10 +9,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.plans.adoption import adopt
 from starmart.plans.corrections import backfill_late_rows, reload_date_range, repair_duplicate_members
-from starmart.plans.gold import adopt
+from starmart.plans.fact import repartition_fact
 from starmart.plans.ingest import ingest_files
-from starmart.plans.load import FactMode, Stage, run_load, unmerged_loads
+from starmart.plans.load import FactMode, Stage, layer_totals, run_load, unmerged_loads
 from starmart.plans.mart import Mart
 from starmart.plans.silver import compact_silver
 from starmart.registry import all_queries
@@ -65,14 +66,18 @@ def _ingest(mart: Mart, arguments: Arguments) -> None:
     ingest_files(mart, arguments.path, arguments.load_id)
 
 
+def _export(mart: Mart, arguments: Arguments) -> None:
+    """Append the rows of one ingest to a table of a relational database."""
+    _database(mart, arguments).append(mart.source.read([arguments.load_id]))
+
+
 def _load(mart: Mart, arguments: Arguments) -> None:
     """Load the source rows above the mark through bronze and silver into gold."""
     if arguments.jdbc_table:
-        database = RelationalSource(mart.spark.conf.get(URL_SETTING), arguments.jdbc_table)
-        source = written(database.extract_above(mart.spark, mart.mark.read().last_load))
+        source = written(_database(mart, arguments).extract_above(mart.spark, mart.mark.read().last_load))
     else:
         source = _source(mart, arguments)
-    run_load(mart, source, FactMode(arguments.fact), Stage(arguments.stop_after))
+    run_load(mart, source, FactMode(arguments.fact), Stage[arguments.stop_after.upper()])
 
 
 def _backfill(mart: Mart, arguments: Arguments) -> DataFrame:
@@ -95,6 +100,22 @@ def _compact(mart: Mart, _: Arguments) -> None:
     compact_silver(mart, keep_apart=unmerged_loads(mart))
 
 
+def _repartition(mart: Mart, _: Arguments) -> None:
+    """Rewrite the fact into partitions that suit the size it has grown to."""
+    repartition_fact(mart)
+
+
+def _status(mart: Mart, _: Arguments) -> DataFrame:
+    """Show the rows and revenue of every layer, and the mark."""
+    return layer_totals(mart)
+
+
+def _superseded(mart: Mart, _: Arguments) -> None:
+    """List the folders that only hold earlier states. Nothing is removed."""
+    for folder in mart.superseded_folders():
+        print(folder.path)
+
+
 def _sql(mart: Mart, arguments: Arguments) -> DataFrame:
     """Run SQL on the gold tables by name, and on the folders {source}, {bronze} and {silver}."""
     for table in mart.gold_tables().values():
@@ -108,6 +129,10 @@ def _source(mart: Mart, arguments: Arguments) -> DataFrame:
     return mart.spark.read.parquet(arguments.source) if arguments.source else mart.source.read()
 
 
+def _database(mart: Mart, arguments: Arguments) -> RelationalSource:
+    return RelationalSource(mart.spark.conf.get(URL_SETTING), arguments.jdbc_table)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmart", description="Build and query a vehicle-sales mart.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
@@ -130,16 +155,22 @@ def _parser() -> argparse.ArgumentParser:
     ingest = on_mart(_ingest)
     ingest.add_argument("path")
     ingest.add_argument("--load-id", help="a name under which a repeated ingest adds nothing")
+    export = on_mart(_export)
+    export.add_argument("load_id")
+    export.add_argument("--jdbc-table", required=True, help=f"a table of the database at {URL_SETTING}")
     load = on_mart(_load, source)
     load.add_argument("--jdbc-table", help=f"read this table of the database at {URL_SETTING}")
     load.add_argument("--fact", default=FactMode.UPSERT.value, choices=[mode.value for mode in FactMode])
-    load.add_argument("--stop-after", default=Stage.FACT.value, choices=[stage.value for stage in Stage])
+    load.add_argument("--stop-after", default="fact", choices=[stage.name.lower() for stage in Stage])
     on_mart(_backfill, source, output)
     reload = on_mart(_reload, source)
     reload.add_argument("first")
     reload.add_argument("last")
     on_mart(_repair)
     on_mart(_compact)
+    on_mart(_repartition)
+    on_mart(_status, output)
+    on_mart(_superseded)
     on_mart(_sql, output).add_argument("statement")
 
     commands.add_parser("list", help="List the ready-made queries.")

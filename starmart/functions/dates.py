@@ -19,6 +19,11 @@ def require_date_code(code: str) -> str:
     return code
 
 
+def day_of_code(code: str) -> int:
+    """The number in a valid date code."""
+    return int(require_date_code(code).removeprefix("DT"))
+
+
 def has_valid_date() -> Column:
     """Whether ``date_id`` is a valid code; false, not null, when it is missing."""
     return F.expr(f"date_id IS NOT NULL AND {_IS_VALID}")
@@ -52,5 +57,5 @@ def sale_date() -> Column:
 
 
 def year_group(year: str) -> Column:
-    """A partition value for the SQL expression ``year``: its last two digits, so mistyped years add few."""
-    return F.expr(f"coalesce(string(pmod({year}, 100)), 'unknown') AS year_group")
+    """A partition for the SQL expression ``year``: its last two digits, so mistyped years add few; -1 for null."""
+    return F.expr(f"coalesce(pmod({year}, 100), -1) AS year_group")

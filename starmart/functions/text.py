@@ -16,7 +16,9 @@ _INTEGER = r"\A\s*+[+-]?[0-9]++\s*+\z"
 _FIELD = r'"(?:[^"\\]++|\\.)*+"|[^",]*+'
 _LINE = rf"(?s)\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _FIELD_AND_COMMA = rf"(?s)({_FIELD}),"
-_ESCAPE = r'\\(["\\])'
+_UNQUOTED_FIELD = r"""
+    IF(startswith(field, '"'), regexp_replace(substr(field, 2, length(field) - 2), r'\\(["\\])', '$1'), field)
+"""
 
 # Every accented letter of the Latin blocks, with its plain letter.
 _PLAIN_LETTERS = {
@@ -37,28 +39,28 @@ def to_integer(text: str, data_type: DataType) -> Column:
 
 
 def split_fields(line: str) -> Column:
-    """The fields of the column ``line``, quotes still on them; null if its quoting is broken.
+    """The fields of the column ``line``, without their quotes and escapes; null if its quoting is broken.
 
     Spark's CSV parser repairs broken quoting by guessing, while such a line has to be refused.
     """
+    fields = f"regexp_extract_all({line} || ',', r'{_FIELD_AND_COMMA}')"
     return F.expr(
         f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',')
-                 WHEN {line} RLIKE r'{_LINE}' THEN regexp_extract_all({line} || ',', r'{_FIELD_AND_COMMA}')
+                 WHEN {line} RLIKE r'{_LINE}' THEN transform({fields}, field -> {_UNQUOTED_FIELD})
             END"""
     )
 
 
-def unquoted_sql(field: str) -> str:
-    """SQL for the text of one field of ``split_fields``, without its quotes and escapes."""
-    inside = f"substr({field}, 2, length({field}) - 2)"
-    return f"""IF(startswith({field}, '"'), regexp_replace({inside}, r'{_ESCAPE}', '$1'), {field})"""
-
-
 def normalised_name(name: str) -> Column:
     """The column ``name`` in lower case, trimmed, with each run of ASCII white space as one space."""
     return F.expr(rf"trim(regexp_replace(lower({name}), r'\s+', ' '))")
 
 
+def normalised_key(key: str) -> Column:
+    """The column ``key`` in upper case and without the ASCII white space around it."""
+    return F.upper(F.regexp_replace(key, r"\A\s+|\s+\z", ""))
+
+
 def without_accents(text: Column) -> Column:
     """``text`` with Latin accents removed, whether they are part of the letter or a mark after it."""
     plain = F.translate(text, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))

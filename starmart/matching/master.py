@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_code, day_number
 from starmart.functions.sales import row_count
-from starmart.functions.text import normalised_name, without_accents
+from starmart.functions.text import normalised_key, normalised_name, without_accents
 from starmart.operators.components import connected_groups, with_component
 from starmart.operators.joins import lookup
 from starmart.operators.merge import union_all
@@ -31,8 +31,6 @@ from starmart.operators.typos import one_edit_pairs
 from starmart.session import run_together
 from starmart.sources.scratch import written
 
-_ACCOUNT = r"upper(regexp_replace(dealer_id, r'\A\s+|\s+\z', '')) AS account"
-
 # In a shorter name one letter is likelier to make another name than a typing error.
 _SHORTEST_FUZZY_NAME = 8
 
@@ -104,7 +102,7 @@ def _name_usage(sales: DataFrame, stored: DataFrame) -> DataFrame:
         )
         .select(
             "*",
-            F.expr(_ACCOUNT),
+            normalised_key("dealer_id").alias("account"),
             F.nullif(without_accents(normalised_name("dealer_name")), F.lit("")).alias("name"),
         )
     )
@@ -112,7 +110,7 @@ def _name_usage(sales: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _branches_served(sales: DataFrame) -> DataFrame:
     pairs = sales.where("branch_id <> '' AND dealer_id IS NOT NULL").select("dealer_id", "branch_id").distinct()
-    return pairs.selectExpr(_ACCOUNT, "branch_id").distinct()
+    return pairs.select(normalised_key("dealer_id").alias("account"), "branch_id").distinct()
 
 
 def _with_families(usage: DataFrame) -> DataFrame:

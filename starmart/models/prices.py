@@ -20,7 +20,8 @@ from starmart.schemas import DOUBLE, GRAIN_KEYS, MEASURES, TEXT, declare
 from starmart.sources.folders import Folder
 from starmart.sources.scratch import written, written_and_measured
 
-_ACCURACY = 1000
+# Usual prices are found from counts of prices in bands of this width, which is 0.1%.
+_BAND = 0.001
 
 # A sale at more than twice, or less than half, the usual price is taken for an error.
 _PLAUSIBLE = math.log(2)
@@ -40,8 +41,10 @@ def train_price_model(history: DataFrame, model: Folder) -> None:
     """Fit the model to the ``priced_sales`` of ``history`` and store it in the new folder ``model``."""
     rows = _with_features(history).withColumn("log_price", F.log("revenue_per_unit"))
     _, found = written_and_measured(
-        rows.rollup("model_category", "model_id")
-        .agg(F.expr(f"percentile_approx(log_price, 0.5, {_ACCURACY}) AS usual"), F.expr("grouping_id() AS level"))
+        rows.groupBy("model_id", F.expr(f"rint(log_price / {_BAND}) AS band"))
+        .agg(model_category(), row_count("sales"))
+        .rollup("model_category", "model_id")
+        .agg(F.expr(f"percentile(band, 0.5, sales) * {_BAND} AS usual"), F.expr("grouping_id() AS level"))
         .where("model_category IS NOT NULL OR level = 3"),
         model / "usual_prices",
         overall="max(IF(level = 3, usual, NULL))",

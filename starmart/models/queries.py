@@ -41,7 +41,7 @@ def model_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, sold = scratch_folder(spark, "recommendations"), written(recommendations.sold_pairs(history))
     suggested, most_sold = run_together(
         spark,
-        lambda: written(recommendations.recommend_models(history, sold), folder / "suggested"),
+        lambda: written(recommendations.recommend_models(sold), folder / "suggested"),
         lambda: recommendations.most_sold_models(sold),
     )
     hits = recommendations.count_hits(later, hits=suggested, most_sold_hits=most_sold)

@@ -2,34 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.sales import row_count
-from starmart.models.segments import category_profiles, cluster_profiles
+from starmart.models.segments import category_counts, cluster_members
 from starmart.operators.joins import lookup
-from starmart.operators.ordering import running_totals, top_per_group
-from starmart.session import run_together
+from starmart.operators.merge import union_all
+from starmart.operators.ordering import running_totals
 from starmart.sources.scratch import written
 
 _PAIR = ["branch_id", "model_id"]
 
 
 def sold_pairs(sales: DataFrame) -> DataFrame:
-    """The distinct branch and model pairs in ``sales``."""
-    return sales.select(*_PAIR).dropna().distinct()
+    """The branch and model pairs in ``sales``, each with its number of ``sales``."""
+    return sales.dropna(subset=_PAIR).groupBy(*_PAIR).agg(row_count("sales"))
 
 
-def recommend_models(
-    history: DataFrame, sold: DataFrame, k: int = 5, segments: int = 24, seed: int = 42
-) -> DataFrame:
-    """Each branch's ``k`` best unsold models, given ``history`` and its stored ``sold_pairs``.
+def recommend_models(sold: DataFrame, k: int = 5, segments: int = 24, seed: int = 42) -> DataFrame:
+    """Each branch's ``k`` best unsold models. ``sold`` comes from ``sold_pairs`` and is read several times.
 
     Branches are clustered by their categories. A model's ``score`` is the number of branches in the cluster that
     sell it, plus a fraction that breaks ties by its branches overall. No branch is compared with another.
     """
-    clusters = cluster_profiles(category_profiles(history, "branch_id"), "branch_id", segments, seed, "sqrt(share)")
-    sellers = lookup(sold, clusters, ["branch_id"], "inner").groupBy("model_id", "segment").agg(row_count("peers"))
+    counts = category_counts(sold, "branch_id", weight=F.col("sales"))
+    clusters = cluster_members(counts, "branch_id", segments, seed, exponent=0.5).drop("row_count")
+    placed = lookup(sold, clusters, ["branch_id"])
+    sellers = placed.groupBy("model_id", "segment").agg(row_count("peers"))
     scores = (
         sellers.groupBy("model_id")
         .agg(
@@ -39,26 +39,27 @@ def recommend_models(
         .selectExpr("*", f"explode(sequence(0, {segments - 1})) AS segment")
         .selectExpr("segment", "model_id", "coalesce(peers[segment], 0) + overall / (overall + 1) AS score")
     )
-    return _best_unsold(sold, clusters, scores, k)
+    return _best_unsold(placed, scores, k)
 
 
 def most_sold_models(sold: DataFrame, k: int = 5) -> DataFrame:
     """The yardstick: each branch's ``k`` unsold models that the most branches sell."""
     scores = sold.groupBy("model_id").agg(F.expr("0 AS segment"), F.expr("double(count(*)) AS score"))
-    return _best_unsold(sold, sold.selectExpr("branch_id", "0 AS segment").distinct(), scores, k)
+    return _best_unsold(sold.withColumn("segment", F.lit(0)), scores, k)
 
 
 def count_hits(later: DataFrame, **suggestions: DataFrame) -> dict[str, int]:
     """For each set of suggestions, how many of its pairs were sold in ``later``."""
-    hits = [each.join(sold_pairs(later), _PAIR, "left_semi").count for each in suggestions.values()]
-    return dict(zip(suggestions, run_together(later.sparkSession, *hits)))
+    labelled = union_all(pairs.select(*_PAIR, F.lit(name).alias("method")) for name, pairs in suggestions.items())
+    hits = labelled.join(sold_pairs(later), _PAIR, "left_semi")
+    return hits.agg(*(F.count_if(F.col("method") == name).alias(name) for name in suggestions)).first().asDict()
 
 
-def _best_unsold(sold: DataFrame, clusters: DataFrame, scores: DataFrame, k: int) -> DataFrame:
-    """The ``k`` unsold models of each branch that score highest in its segment.
+def _best_unsold(sold: DataFrame, scores: DataFrame, k: int) -> DataFrame:
+    """The ``k`` unsold models of each branch that score highest in its ``segment``.
 
-    They are among the first ``k`` + (models sold) of the segment's ranking. Looking up just those keeps the
-    work in proportion to ``sold`` and is still exact.
+    They are the first gaps between the ranks of the models that it has sold. That keeps the work in proportion
+    to ``sold``, not to branches times models.
     """
     order = [F.desc("score"), F.asc("model_id")]
     ranking = written(
@@ -66,11 +67,21 @@ def _best_unsold(sold: DataFrame, clusters: DataFrame, scores: DataFrame, k: int
             "segment", "running_models AS rank", "model_id", "score"
         )
     )
-    wanted = (
-        sold.groupBy("branch_id")
-        .agg(row_count("models_sold"))
-        .join(clusters, "branch_id")
-        .selectExpr("branch_id", "segment", f"explode(sequence(1, models_sold + {k})) AS rank")
+    best_first = Window.partitionBy("branch_id").orderBy("rank")
+    taken = lookup(sold, ranking, ["segment", "model_id"]).withColumns(
+        {"sold_so_far": F.row_number().over(best_first), "next_rank": F.lead("rank").over(best_first)}
     )
-    unsold = lookup(wanted, ranking, ["segment", "rank"], "inner").join(sold, _PAIR, "left_anti")
-    return top_per_group(unsold, ["branch_id"], [F.asc("rank")], k).select("branch_id", "place", "model_id", "score")
+    # The gap before a branch's first model, and the gap after each of its models, by the places that they fill.
+    gaps = taken.selectExpr(
+        "branch_id",
+        "segment",
+        f"""stack(2, 0, 1L, IF(sold_so_far = 1, least(rank - 1, {k}), 0),
+                     sold_so_far, rank - sold_so_far + 1, least(next_rank - sold_so_far - 1, {k})
+            ) AS (passed, first_place, last_place)""",
+    )
+    wanted = written(
+        gaps.where("first_place <= last_place")
+        .withColumn("place", F.expr("explode(sequence(int(first_place), int(last_place)))"))
+        .selectExpr("branch_id", "segment", "place", "bigint(place + passed) AS rank")
+    )
+    return lookup(wanted, ranking, ["segment", "rank"], "inner").select("branch_id", "place", "model_id", "score")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.sales import model_category, row_count
@@ -21,38 +21,40 @@ _RELIABLE_ROWS = 30
 _ITERATIONS = 12
 
 
-def category_profiles(sales: DataFrame, key: str) -> DataFrame:
-    """Per member of ``key`` and category: the ``share`` that the category has of the member's ``row_count``."""
-    counts = written(
+def category_counts(sales: DataFrame, key: str, weight: Column | None = None) -> DataFrame:
+    """The ``sales`` of each member of ``key`` in each category. A row counts once, or ``weight`` times."""
+    return written(
         sales.where(f"{key} IS NOT NULL AND model_id IS NOT NULL")
         .groupBy(key, model_category())
-        .agg(row_count("sales"))
+        .agg(row_count("sales") if weight is None else F.sum(weight).alias("sales"))
     )
-    totals = counts.groupBy(key).agg(F.expr("sum(sales) AS row_count"))
-    return lookup(counts, totals, [key]).selectExpr(key, "row_count", "model_category", "sales / row_count AS share")
 
 
-def cluster_profiles(profiles: DataFrame, key: str, k: int, seed: int, value: str = "share") -> DataFrame:
-    """The ``segment``, from 0 and below ``k``, of each member, by k-means on ``value`` per category."""
-    commonest = profiles.groupBy("model_category").agg(F.expr("bround(sum(share), 6) AS weight"))
-    axes = [row[0] for row in commonest.orderBy(F.desc("weight"), "model_category").take(_AXES)]
+def cluster_members(counts: DataFrame, key: str, k: int, seed: int, exponent: float = 1.0) -> DataFrame:
+    """Each member of ``category_counts`` with its ``row_count`` and its ``segment``, from 0 and below ``k``.
+
+    Segments come from k-means on the categories' shares. An ``exponent`` below 1 gives small shares more say.
+    """
+    commonest = counts.groupBy("model_category").count().orderBy(F.desc("count"), "model_category")
+    axes = [row.model_category for row in commonest.take(_AXES)]
     if len(axes) < 2:
-        return profiles.selectExpr(key, "0 AS segment").distinct()
-    coordinates = F.expr(f"transform(sequence(0L, {len(axes)}), axis -> coalesce(on_axis[axis], 0))")
+        return counts.groupBy(key).agg(F.expr("sum(sales) AS row_count"), F.expr("0 AS segment"))
+    axis_numbers = list(range(len(axes) + 1))
+    sales_per_axis = ", ".join(f"coalesce(`{axis}`, 0)" for axis in axis_numbers)
     points = checkpointed(
-        profiles.groupBy(key, "row_count", F.array_position(F.lit(axes), F.col("model_category")).alias("axis"))
-        .agg(F.expr(f"bround(sum({value}), 12) AS value"))
-        .groupBy(key, "row_count")
-        .agg(F.expr("map_from_entries(collect_list(struct(axis, value))) AS on_axis"))
-        .select(
-            key,
-            F.expr(f"double(least(row_count, {_RELIABLE_ROWS})) AS weight"),
-            array_to_vector(coordinates).alias("features"),
-        )
+        counts.withColumn("axis", F.array_position(F.lit(axes), F.col("model_category")))
+        .groupBy(key)
+        .pivot("axis", axis_numbers)
+        .sum("sales")
+        .selectExpr(key, f"array({sales_per_axis}) AS sales")
+        .withColumn("row_count", F.expr("aggregate(sales, 0L, (total, each) -> total + each)"))
+        .withColumn("weight", F.expr(f"double(least(row_count, {_RELIABLE_ROWS}))"))
+        .withColumn("features", array_to_vector(F.expr(f"transform(sales, each -> pow(each / row_count, {exponent}))")))
+        .drop("sales")
         .sortWithinPartitions(key)
     )
     means = KMeans(k=k, seed=seed, maxIter=_ITERATIONS, tol=1e-3, weightCol="weight", predictionCol="segment")
-    return written(means.fit(points).transform(points).select(key, "segment"))
+    return written(means.fit(points).transform(points).select(key, "row_count", "segment"))
 
 
 def segment_dealers(sales: DataFrame, mean_profiles: Folder, k: int = 6, seed: int = 42) -> DataFrame:
@@ -60,9 +62,9 @@ def segment_dealers(sales: DataFrame, mean_profiles: Folder, k: int = 6, seed: i
 
     Means and distances are exact and cover every category, also those without an axis of their own.
     """
-    profiles = category_profiles(sales, "dealer_id")
-    segments = cluster_profiles(profiles, "dealer_id", k, seed)
-    placed = written(lookup(profiles, segments, ["dealer_id"], "inner"))
+    counts = category_counts(sales, "dealer_id")
+    segments = cluster_members(counts, "dealer_id", k, seed)
+    placed = written(lookup(counts, segments, ["dealer_id"], "inner").withColumn("share", F.expr("sales / row_count")))
     # Both broadcasts below have one row per segment.
     sizes = F.broadcast(segments.groupBy("segment").agg(row_count("dealers")))
     means = written(

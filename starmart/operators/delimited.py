@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.text import split_fields, unquoted_sql
+from starmart.functions.text import split_fields
 from starmart.schemas import SALES_MAPPING
 
 _HEADER_NAMES = "array({})".format(", ".join(f"'{field.header.lower()}'" for field in SALES_MAPPING))
@@ -17,7 +17,7 @@ def with_layout(files: DataFrame) -> DataFrame:
     ``positions`` tells where each mapped field is, from 1. ``header_ok`` means that each is there exactly once,
     in any order and case; further fields do no harm.
     """
-    names = F.expr(f"coalesce(transform(names, name -> lower({unquoted_sql('name')})), array())")
+    names = F.expr("coalesce(transform(names, name -> lower(name)), array())")
     described = files.withColumn("names", split_fields("header")).withColumn("names", names)
     return described.selectExpr(
         *files.columns,
@@ -42,7 +42,7 @@ def accepted_records(lines: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(IF(array_size(split) = field_count, array(split), NULL)) AS fields")
     )
     values = (
-        f"nullif({unquoted_sql(f'get(fields, positions[{index}] - 1)')}, '') AS {field.raw_column}"
+        f"nullif(get(fields, positions[{index}] - 1), '') AS {field.raw_column}"
         for index, field in enumerate(SALES_MAPPING)
     )
     return sound.selectExpr("file_name", *values)

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.sizes import fits_broadcast
 from starmart.session import shuffle_partitions
 
 _SALT = "_salt"
@@ -25,17 +26,6 @@ _PIECE_SHARE = 1 / 8
 _EXACT_TYPES = {"string", "int", "bigint", "date", "boolean"}
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the size of ``rows``. For stored data it comes from the file sizes."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within the session's limit for broadcast joins."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= max(limit, 0)
-
-
 def join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An inner, left, semi or anti equi-join in which null matches null. Keys appear once in the result."""
     renamed = {key: f"_other_{key}" for key in keys}
@@ -62,7 +52,7 @@ def lookup(
     """
     probed = rows if keys_from is None else keys_from
     keys = list(keys)
-    pieces = {} if fits_broadcast(probed) or fits_broadcast(table) else hot_keys(probed, keys)
+    pieces = {} if fits_broadcast(table) or fits_broadcast(probed) else hot_keys(probed, keys)
     if pieces:
         rows, table = _salted(rows, table, keys, pieces)
         keys.append(_SALT)

@@ -10,6 +10,7 @@ from starmart.operators.joins import lookup
 from starmart.operators.merge import union_all
 from starmart.operators.ordering import greatest, number_rows
 from starmart.schemas import Dimension
+from starmart.sources.folders import Folder
 
 
 def smallest_ids(stored: DataFrame, dimension: Dimension) -> DataFrame:
@@ -37,19 +38,24 @@ def latest_members(sales: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def assign_ids(
-    members: DataFrame, stored: DataFrame, dimension: Dimension, reserved_up_to: int | None = None
+    members: DataFrame,
+    stored: DataFrame,
+    dimension: Dimension,
+    reserved_up_to: int | None = None,
+    scratch: Folder | None = None,
 ) -> DataFrame:
     """Give each member its stored id or, with ``is_new`` true, a new one.
 
     New ids follow the greatest stored or reserved id without gaps, in the order of their keys. The same input
-    therefore gives the same ids, however it is partitioned and however often a task is retried.
+    therefore gives the same ids, however it is partitioned and however often a task is retried. The result is
+    read from the folder ``scratch``.
     """
     highest = greatest(stored, dimension.id, default=0)
     if reserved_up_to is not None:
         highest = max(highest, reserved_up_to)
     known = members.join(smallest_ids(stored, dimension), dimension.key, "left")
     flagged = known.withColumn("is_new", F.isnull(dimension.id))
-    numbered = number_rows(flagged, [F.desc("is_new"), dimension.key], "_number")
+    numbered = number_rows(flagged, [F.desc("is_new"), dimension.key], "_number", scratch)
     final_id = F.expr(f"IF(is_new, {highest}L + _number, {dimension.id})")
     return numbered.withColumn(dimension.id, final_id).drop("_number")
 

@@ -17,9 +17,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def unmatched(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key no change has."""
+    return lookup(stored, changes.select(*keys), keys, "left_anti", null_safe=True)
+
+
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each change replaces all stored rows with its key, or is inserted. Other stored rows stay as they are."""
-    return lookup(stored, changes.select(*keys), keys, "left_anti", null_safe=True).unionByName(changes)
+    return unmatched(stored, changes, keys).unionByName(changes)
 
 
 def accumulate(stored: DataFrame, changes: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:

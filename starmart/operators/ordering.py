@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.sales import row_count
 from starmart.operators.joins import lookup
-from starmart.sources.scratch import checkpointed, written
+from starmart.sources.folders import Folder
+from starmart.sources.scratch import checkpointed, written, written_and_measured
 
 _SLICE = "_slice"
 
@@ -33,17 +34,21 @@ def top_per_group(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[C
     return rows.withColumn("place", place).where(f"place <= {k}")
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order_by: Sequence[Column | str], name: str, scratch: Folder | None = None
+) -> DataFrame:
     """Number all rows 1, 2, 3 ... in an order that has no ties.
 
     The order is cut into ranges that are numbered in parallel, and each range is then shifted by the number of
-    rows before it. Ranges come from sampling, so they are checkpointed before anything relies on them.
+    rows before it. Ranges come from sampling, so they are written to ``scratch`` before anything relies on them.
     """
     ranged = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    placed = checkpointed(
-        ranged.selectExpr("*", f"spark_partition_id() AS {_SLICE}", f"monotonically_increasing_id() AS {name}")
+    placed, found = written_and_measured(
+        ranged.selectExpr("*", f"spark_partition_id() AS {_SLICE}", f"monotonically_increasing_id() AS {name}"),
+        scratch,
+        slices=f"coalesce(max({_SLICE}), 0) + 1",
     )
-    shifts = [1] * max(placed.rdd.getNumPartitions(), 1)
+    shifts = [1] * found["slices"]
     if len(shifts) > 1:
         rows_before = 0
         for index, first, count in sorted(placed.groupBy(_SLICE).agg(F.min(name), row_count()).collect()):

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.sales import row_count
-from starmart.operators.ordering import running_totals
-from starmart.session import shuffle_partitions
+from starmart.operators.joins import lookup
+from starmart.sources.scratch import written
 
 _REPEATS_PER_BLOCK = 10_000
 
+# A stratum is cut into 2^18 ranges of hashes, so a window holds that many counts at most, or the rows of one range.
+_RANGE_BITS = 18
+
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as the SQL expression ``times`` says. Many repeats are made by many tasks."""
@@ -27,30 +30,37 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
 def stratified_sample(rows: DataFrame, stratum: str, one_in: int, seed: int) -> DataFrame:
     """From each stratum of n rows exactly ceil(n / one_in), without replacement; ``stratum_rows`` is n.
 
-    Each stratum is shuffled by a seeded hash of its rows and then sampled at even steps from a random start, so
-    that every row has the same chance. The sample depends only on the seed and the rows, not on their order or
-    partitioning. Equal rows travel as one row with a count.
+    Each stratum is put in the order of a seeded hash of its rows and sampled at even steps from a random start,
+    so every row has the same chance. The sample depends only on the seed and the rows, not on their order.
+
+    A first pass only counts the rows per range of hashes and finds the ranges that a step falls into. The rows
+    of these alone are put in order, and equal rows travel as one row with a count.
     """
-    columns = rows.columns
-    distinct = (
-        rows.groupBy(*columns)
-        .agg(row_count("copies"))
-        .withColumn("ticket", F.expr(f"shiftrightunsigned(xxhash64({seed}L, {', '.join(columns)}), 1)"))
-    )
-    tickets_per_slice = (2**63 - 1) // (4 * shuffle_partitions(rows.sparkSession))
-    placed = running_totals(
-        distinct,
-        {"copies": "copies"},
-        order_by=["ticket", *columns],
-        group_by=[stratum],
-        slice_by=F.expr(f"ticket div {tickets_per_slice}"),
-    )
+    size = F.expr(f"(stratum_rows + {one_in - 1}) div {one_in}")
+    start = F.pmod(F.xxhash64(F.lit(seed), stratum), F.col("stratum_rows"))
 
-    def picks_among_first(position: str) -> str:
-        wanted = f"((total_copies + {one_in - 1}) div {one_in})"
-        start = f"pmod(xxhash64({seed}L, {stratum}), total_copies)"
-        return f"(CAST({position} AS DECIMAL(18, 0)) * {wanted} + {start}) div total_copies"
+    def steps_within(first_rows: Column) -> Column:
+        return F.call_function("div", first_rows.cast("decimal(18)") * size + start, "stratum_rows")
 
-    picks = f"{picks_among_first('running_copies')} - {picks_among_first('running_copies - copies')}"
-    picked = placed.selectExpr(*columns, "total_copies AS stratum_rows", f"{picks} AS picks")
-    return repeat_rows(picked, "picks").drop("picks")
+    picks = steps_within(F.col("_before") + F.col("_rows")) - steps_within(F.col("_before"))
+
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns), 1)
+    ticketed = rows.withColumn("_ticket", ticket).withColumn("_range", F.shiftright("_ticket", 63 - _RANGE_BITS))
+    range_key, in_stratum = [stratum, "_range"], Window.partitionBy(stratum)
+    drawn_ranges = written(
+        ticketed.groupBy(*range_key)
+        .agg(row_count("_rows"))
+        .withColumn("_before", F.sum("_rows").over(in_stratum.orderBy("_range")) - F.col("_rows"))
+        .withColumn("stratum_rows", F.sum("_rows").over(in_stratum))
+        .where(picks > 0)
+        .drop("_rows")
+    )
+    in_range = Window.partitionBy(*range_key).orderBy("_ticket", *rows.columns)
+    picked = (
+        lookup(ticketed, drawn_ranges, range_key, "inner", null_safe=True)
+        .groupBy(*ticketed.columns, "stratum_rows", "_before")
+        .agg(row_count("_rows"))
+        .withColumn("_before", F.col("_before") + F.sum("_rows").over(in_range) - F.col("_rows"))
+        .select(*rows.columns, "stratum_rows", picks.alias("_picks"))
+    )
+    return repeat_rows(picked, "_picks").drop("_picks")

@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.sales import measure_sums
 from starmart.operators.joins import lookup
 from starmart.operators.members import smallest_ids
 from starmart.operators.merge import union_all
@@ -16,26 +15,23 @@ from starmart.schemas import GRAIN_IDS, GRAIN_KEYS, MEASURES, Dimension
 Members = Mapping[Dimension, DataFrame]
 
 
-def to_fact_rows(sales: DataFrame, dimensions: Members) -> DataFrame:
-    """One row per sale: the ids of its four business keys, null for null or unknown keys, and its measures."""
+def with_ids(sales: DataFrame, dimensions: Members) -> DataFrame:
+    """The business keys and measures of each sale, and the ids of these keys; null for null or unknown ones."""
     keyed = rows = sales.selectExpr(*GRAIN_KEYS, *MEASURES)
     for dimension, members in dimensions.items():
-        ids = smallest_ids(members, dimension)
-        rows = lookup(rows, ids, [dimension.key], keys_from=keyed).drop(dimension.key)
-    return rows.selectExpr(*GRAIN_IDS, *MEASURES)
-
+        rows = lookup(rows, smallest_ids(members, dimension), [dimension.key], keys_from=keyed)
+    return rows
 
-def to_grains(sales: DataFrame, dimensions: Members) -> DataFrame:
-    """The measures of ``sales`` summed per four ids, null ids alike."""
-    return to_fact_rows(sales, dimensions).groupBy(*GRAIN_IDS).agg(*measure_sums())
 
+def with_members(fact: DataFrame, dimensions: Members, ids_from: DataFrame | None = None) -> DataFrame:
+    """Replace the ids of the given dimensions by key and attribute; null or unknown ids give nulls.
 
-def with_members(fact: DataFrame, dimensions: Members) -> DataFrame:
-    """Replace the ids of the given dimensions by key and attribute; null or unknown ids give nulls."""
-    rows = fact
+    ``ids_from`` may name a frame with the same ids as ``fact`` that is cheaper to search for hot ones.
+    """
+    rows, probed = fact, fact if ids_from is None else ids_from
     for dimension, members in dimensions.items():
         described = members.selectExpr(dimension.id, *dimension.member_columns)
-        rows = lookup(rows, described, [dimension.id], keys_from=fact).drop(dimension.id)
+        rows = lookup(rows, described, [dimension.id], keys_from=probed).drop(dimension.id)
     return rows
 
 

@@ -8,20 +8,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import has_date_within, has_valid_date, require_date_code
+from starmart.functions.dates import day_of_code, has_date_within, has_valid_date
 from starmart.functions.sales import row_count
 from starmart.operators.joins import lookup
 from starmart.operators.members import duplicate_ids
 from starmart.operators.merge import surplus, union_all
-from starmart.operators.star import compare_grains, repoint, to_fact_rows, to_grains, with_members
+from starmart.operators.star import repoint, with_ids, with_members
 from starmart.plans.bronze import advance_mark, bronze_starts_after
-from starmart.plans.gold import as_stored_fact, date_group
+from starmart.plans.fact import UNDATED, existing_fact, priced, to_grains
 from starmart.plans.load import load_dimensions, load_fact
-from starmart.plans.mart import DATE_GROUP, Mart
+from starmart.plans.mart import Mart
 from starmart.plans.silver import build_silver
 from starmart.schemas import DIM_DATE, FACT_MEASURES, GRAIN_IDS, GRAIN_KEYS, SALES, Dimension, conform
 from starmart.session import run_together
-from starmart.sources.scratch import written, written_and_measured
+from starmart.sources.scratch import temporary_folder, written, written_and_measured
+from starmart.sources.tables import Version
 
 
 def backfill_late_rows(mart: Mart, source: DataFrame) -> DataFrame:
@@ -30,97 +31,91 @@ def backfill_late_rows(mart: Mart, source: DataFrame) -> DataFrame:
     They become one more load of bronze and silver and are added to their grains. Returns one row per corrected
     grain, with its number of late rows and its sums before and after. A second backfill finds nothing.
     """
-    _finish_loads(mart)
-    before = mart.fact.current()
-    late = _rows_missing_from_bronze(mart, conform(source, SALES, "source table"))
-    load_ids = []
-    if late is not None:
-        load_ids.append(f"late-{uuid.uuid4().hex}")
-        mart.bronze.add(load_ids[0], late)
-        _finish_loads(mart)
-    after = mart.fact.current()
-
-    rewritten = [group for group, number in after.partitions.items() if number > before.number]
-    sums = compare_grains(mart.fact.read_version(before, rewritten), mart.fact.read_version(after, rewritten))
-    dimensions = mart.read_dimensions()
-    late_rows = to_fact_rows(mart.bronze.read(load_ids), dimensions)
-    late_grains = late_rows.groupBy(*GRAIN_IDS).agg(row_count("late_rows"))
-    corrected = lookup(sums, late_grains, GRAIN_IDS, "inner", null_safe=True, keys_from=late_grains)
-    return with_members(written(corrected), dimensions).selectExpr(
-        *GRAIN_KEYS,
-        "late_rows",
-        "old_revenue AS revenue_before",
-        "old_units AS units_before",
-        "new_revenue AS revenue",
-        "new_units AS units_sold",
-    )
+    before = _finish_loads(mart)
+    load_ids = _copy_late_rows(mart, conform(source, SALES, "source table"))
+    after = _finish_loads(mart)
+    return _corrected_grains(mart, mart.bronze.read(load_ids), before, after)
 
 
-def _finish_loads(mart: Mart) -> None:
-    """Take whatever bronze holds on to silver and gold."""
+def _finish_loads(mart: Mart) -> Version:
+    """Take whatever bronze holds on to silver and gold, and return the version of the fact that has it all."""
     build_silver(mart.set_up())
     load_dimensions(mart)
     load_fact(mart)
+    return existing_fact(mart)
 
 
-def _rows_missing_from_bronze(mart: Mart, source: DataFrame) -> DataFrame | None:
-    """The source rows in the date codes that this mart has loaded which bronze lacks; None if there are none.
+def _copy_late_rows(mart: Mart, source: DataFrame) -> list[str]:
+    """Copy the source rows that bronze lacks in the date codes it has loaded. Returns the new load, if any.
 
     The source only grows, so counting the rows of each code tells which codes need comparing row by row.
     """
     start = bronze_starts_after(mart)
     if start is None:
-        return None
+        return []
     loaded_codes = has_date_within(start, advance_mark(mart, mart.mark.read()).last_load)
-    source, bronze = source.where(loaded_codes), mart.bronze.read().where(loaded_codes)
+    bronze = mart.bronze.read()
     balance = source.selectExpr("date_id", "1L AS weight").union(bronze.selectExpr("date_id", "-1L"))
-    short_codes, found = written_and_measured(
-        balance.groupBy("date_id").agg(F.expr("sum(weight) AS missing")).where("missing > 0"),
-        first="min(date_id)",
+    missing = balance.where(loaded_codes).groupBy("date_id").agg(F.expr("sum(weight) AS missing"))
+    with temporary_folder(mart.spark, "short-codes") as scratch:
+        short_codes, found = written_and_measured(missing.where("missing > 0"), scratch, first="min(date_id)")
+        if found["first"] is None:
+            return []
+
+        def in_short_codes(rows: DataFrame) -> DataFrame:
+            return lookup(rows.where(F.col("date_id") >= found["first"]), short_codes, ["date_id"], "left_semi")
+
+        load_id = f"late-{uuid.uuid4().hex}"
+        mart.bronze.add(load_id, surplus(in_short_codes(source), in_short_codes(bronze)))
+    return [load_id]
+
+
+def _corrected_grains(mart: Mart, late: DataFrame, before: Version, after: Version) -> DataFrame:
+    """The grains of the ``late`` rows, with the sums that the fact held for them in the two versions."""
+    dimensions = mart.read_dimensions()
+    late_grains = written(with_ids(late, dimensions).groupBy(*GRAIN_IDS).agg(row_count("late_rows")))
+    rewritten = [group for group, holder in after.partitions.items() if holder > before.number]
+    earlier_names = {"revenue": "revenue_before", "units_sold": "units_before"}
+    both = union_all(
+        [
+            mart.fact.read_version(before, rewritten).withColumnsRenamed(earlier_names),
+            mart.fact.read_version(after, rewritten),
+        ]
+    )
+    sums = [*earlier_names.values(), *earlier_names]
+    corrected = (
+        lookup(both, late_grains, GRAIN_IDS, "inner", null_safe=True)
+        .groupBy(*GRAIN_IDS, "late_rows")
+        .agg(*(F.sum(name).alias(name) for name in sums))
     )
-    if found["first"] is None:
-        return None
-    recent = F.col("date_id") >= found["first"]
-    return surplus(*(lookup(rows.where(recent), short_codes, ["date_id"], "left_semi") for rows in (source, bronze)))
+    return with_members(corrected, dimensions, ids_from=late_grains).select(*GRAIN_KEYS, "late_rows", *sums)
 
 
 def reload_date_range(mart: Mart, sales: DataFrame, first: str, last: str) -> None:
     """Replace the fact's rows for the date codes ``first`` to ``last`` by the grains of ``sales``.
 
     Unlike an upsert this also removes grains that ``sales`` no longer has. The dimensions are used as they are,
-    so a code that the date dimension lacks gives rows without a date id. These are remembered, and the next
-    reload of the same range replaces them.
+    so a code that the date dimension lacks gives rows without a date id. The grains are therefore kept beside
+    the fact, and the next reload of the same range takes those rows out again.
     """
-    in_range = has_valid_date() & F.col("date_id").between(require_date_code(first), require_date_code(last))
-    dimensions = mart.read_dimensions()
-    partitions, reloads = mart.fact.note("partitions"), mart.fact.note("reloads", {})
-    if partitions is None:
-        raise RuntimeError(f"{mart.fact.name} does not exist yet; run a load first")
-    reload_folder = mart.fact.folder / "_reloads"
-    range_name, this_reload = f"{first}-{last}", uuid.uuid4().hex
-
-    fresh, found = written_and_measured(
-        as_stored_fact(to_grains(sales.where(in_range), dimensions), partitions),
-        reload_folder / this_reload,
-        groups=f"collect_set({DATE_GROUP})",
-    )
-    stale_dates = dimensions[DIM_DATE].where(in_range).select(DIM_DATE.id)
-    groups = stale_dates.select(date_group(partitions))
-    undated = None
-    if range_name in reloads:
-        earlier = mart.spark.read.schema(fresh.schema).parquet((reload_folder / reloads[range_name]).path)
-        undated = earlier.where(f"{DIM_DATE.id} IS NULL")
-        groups = groups.union(undated.select(DATE_GROUP))
-    touched = {*found["groups"], *groups.agg(F.collect_set(DATE_GROUP)).first()[0]}
+    notes = existing_fact(mart).notes
+    days, reloads = notes["days_per_partition"], notes.get("reloads", {})
+    groups = [UNDATED, *range(day_of_code(first) // days, day_of_code(last) // days + 1)]
+    in_range = has_valid_date() & F.col("date_id").between(first, last)
+    reload_folder, range_name, this_reload = mart.fact.folder / "_reloads", f"{first}-{last}", uuid.uuid4().hex
+    fresh = written(priced(to_grains(mart, sales.where(in_range), days)), reload_folder / this_reload)
+    stale_dates = mart.dimensions[DIM_DATE].read().where(in_range).select(DIM_DATE.id)
 
     def reloaded(stored: DataFrame) -> DataFrame:
-        kept = lookup(stored, stale_dates, [DIM_DATE.id], "left_anti")
-        if undated is None:
-            return union_all([kept, fresh])
-        is_dated = F.isnotnull(DIM_DATE.id)
-        return union_all([kept.where(is_dated), surplus(stored.where(~is_dated), undated), fresh])
+        is_undated = F.isnull(DIM_DATE.id)
+        dated = lookup(stored.where(~is_undated), stale_dates, [DIM_DATE.id], "left_anti")
+        undated = stored.where(is_undated)
+        if range_name in reloads:
+            earlier = mart.spark.read.schema(fresh.schema).parquet((reload_folder / reloads[range_name]).path)
+            undated = surplus(undated, earlier.where(is_undated))
+        return union_all([dated, undated, fresh])
 
-    mart.fact.update(reloaded, touched, reloads=reloads | {range_name: this_reload})
+    mart.fact.update(reloaded, groups, reloads=reloads | {range_name: this_reload})
 
 
 def repair_duplicate_members(mart: Mart) -> DataFrame:
@@ -130,9 +125,7 @@ def repair_duplicate_members(mart: Mart) -> DataFrame:
     before any member is removed, so it never refers to one that is gone. Returns the repaired fact rows, with
     ``repointed`` true for those that changed.
     """
-    dimensions, before = mart.read_dimensions(), mart.fact.current()
-    if before is None:
-        raise RuntimeError(f"{mart.fact.name} does not exist yet; run a load first")
+    dimensions, before = mart.read_dimensions(), existing_fact(mart)
     maps = (mart.root / "repairs").unique("id-map")
 
     def write_map(dimension: Dimension) -> tuple[DataFrame, int | None]:
@@ -143,7 +136,8 @@ def repair_duplicate_members(mart: Mart) -> DataFrame:
     found = dict(zip(dimensions, run_together(mart.spark, *(partial(write_map, each) for each in dimensions))))
     affected = {dimension: redirect for dimension, (redirect, top) in found.items() if top is not None}
     if affected:
-        mart.fact.update(lambda stored: as_stored_fact(repoint(stored, affected), before.notes["partitions"]))
+        # Ids of one date code lie in the same partition, so every row stays in its own.
+        mart.fact.update(lambda stored: repoint(stored, affected), only=before.partitions)
 
     def remove_members(dimension: Dimension) -> None:
         table, (redirect, top) = mart.dimensions[dimension], found[dimension]

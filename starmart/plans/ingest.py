@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.delimited import accepted_records, refused_lines
@@ -12,8 +12,12 @@ from starmart.operators.mapping import apply_mapping
 from starmart.plans.mart import Mart
 from starmart.reporting import report
 from starmart.session import run_together
-from starmart.sources.deliveries import data_lines, read_lines
+from starmart.sources.deliveries import data_lines, listing_per_core, read_lines
 from starmart.sources.loads import LoadFolder
+from starmart.sources.scratch import measured, temporary_folder
+
+_LOADED_COUNTS = {"loaded_rows": "count(*)", "unconvertible_numbers": "coalesce(sum(rejected_values), 0)"}
+_REFUSED_COUNTS = {"refused_lines": "count(*)"}
 
 
 def ingest_files(mart: Mart, path: str, load_id: str | None = None) -> dict[str, int]:
@@ -21,30 +25,27 @@ def ingest_files(mart: Mart, path: str, load_id: str | None = None) -> dict[str,
 
     Like any insert, doing it again adds the rows again. Give the ingest a ``load_id`` to make retries harmless.
     """
-    return ingest_lines(mart, read_lines(mart.spark.read, path), load_id or f"ingest-{uuid.uuid4().hex}")
+    with listing_per_core(mart.spark):
+        lines = read_lines(mart.spark.read, path)
+    return ingest_lines(mart, lines, load_id or f"ingest-{uuid.uuid4().hex}")
 
 
 def ingest_lines(mart: Mart, lines: DataFrame, load_id: str) -> dict[str, int]:
-    """Store the lines of whole files as one load. Returns and reports the counts of what this call stored."""
-    described = data_lines(lines)
-    typed = apply_mapping(accepted_records(described), keep=["file_name"])
-    refused = refused_lines(described)
-    loaded, quarantined = run_together(
-        mart.spark,
-        lambda: _add_and_count(
-            mart.source,
-            load_id,
-            typed,
-            loaded_rows="count(*)",
-            unconvertible_numbers="coalesce(sum(rejected_values), 0)",
-        ),
-        lambda: _add_and_count(mart.refused_lines, load_id, refused, refused_lines="count(*)"),
-    )
+    """Store the lines of whole files as the next delivery. Returns and reports the counts of what was stored."""
+    delivery_no = len(mart.source.load_ids()) + 1
+    with temporary_folder(mart.spark, "layouts") as scratch:
+        described = data_lines(lines, scratch)
+        typed = apply_mapping(accepted_records(described), keep=["file_name"])
+        delivered = typed.withColumn("delivery_no", F.lit(delivery_no))
+        loaded, quarantined = run_together(
+            mart.spark,
+            lambda: _add_and_count(mart.source, load_id, delivered, _LOADED_COUNTS),
+            lambda: _add_and_count(mart.refused_lines, load_id, refused_lines(described), _REFUSED_COUNTS),
+        )
     report(mart.root, "ingest", {"load_id": load_id} | loaded | quarantined)
     return loaded | quarantined
 
 
-def _add_and_count(target: LoadFolder, load_id: str, rows: DataFrame, **counts: str) -> dict[str, int]:
-    figures = Observation()
-    observed = rows.observe(figures, *(F.expr(sql).alias(name) for name, sql in counts.items()))
+def _add_and_count(target: LoadFolder, load_id: str, rows: DataFrame, counts: dict[str, str]) -> dict[str, int]:
+    observed, figures = measured(rows, **counts)
     return figures.get if target.add(load_id, observed) else dict.fromkeys(counts, 0)

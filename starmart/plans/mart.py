@@ -11,11 +11,12 @@ from pyspark.sql.types import StructType
 from starmart import schemas
 from starmart.operators.star import with_members
 from starmart.schemas import DIMENSIONS, INT, Dimension, declare
+from starmart.sources.catalog import create_schema
 from starmart.sources.folders import Folder
 from starmart.sources.loads import LoadFolder
 from starmart.sources.mark import MarkTable
 from starmart.sources.scratch import scratch_folder
-from starmart.sources.tables import VersionedTable, create_schema
+from starmart.sources.tables import VersionedTable
 
 DATE_GROUP = "date_group"
 
@@ -27,8 +28,8 @@ class Mart:
     """The locations of one mart. All state is stored, so a new object resumes where any other stopped.
 
     Everything lies under ``root`` unless a layer is given a path of its own. The catalog schemas are
-    ``<schema_prefix>silver`` and ``<schema_prefix>gold``. ``fact_partitions`` overrides the number of date
-    partitions that a newly built fact would get from its size.
+    ``<schema_prefix>silver`` and ``<schema_prefix>gold``. ``days_per_partition`` overrides the number of
+    date codes that would share a partition of a newly built fact, going by its size.
     """
 
     def __init__(
@@ -40,12 +41,12 @@ class Mart:
         bronze_path: str | None = None,
         silver_path: str | None = None,
         gold_path: str | None = None,
-        fact_partitions: int | None = None,
+        days_per_partition: int | None = None,
     ):
         self.spark = spark
         self.root = Folder(spark, root)
         self.schema_prefix = schema_prefix
-        self.fact_partitions = fact_partitions
+        self.days_per_partition = days_per_partition
         self.silver_root = self._layer("silver", silver_path)
         self.gold_root = self._layer("gold", gold_path)
 
@@ -94,6 +95,12 @@ class Mart:
         """The four dimensions and the fact, by their names within the gold schema."""
         return {dimension.table: table for dimension, table in self.dimensions.items()} | {"fact": self.fact}
 
+    def superseded_folders(self) -> list[Folder]:
+        """The old generations of silver and versions of the star that nothing current reads any more."""
+        generations = [self.silver_root / f"{_GENERATION}{n}" for n in self.silver_root.names_after(_GENERATION)]
+        versions = [folder for table in self.gold_tables().values() for folder in table.superseded_folders()]
+        return generations[:-1] + versions
+
     def read_dimensions(self) -> dict[Dimension, DataFrame]:
         return {dimension: table.read() for dimension, table in self.dimensions.items()}
 

@@ -13,15 +13,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.sales import row_count
-from starmart.operators.joins import join_null_safe
+from starmart.functions.sales import measure_sums, row_count
 from starmart.operators.mapping import apply_mapping, to_silver
 from starmart.operators.members import assign_ids
 from starmart.operators.merge import union_all
-from starmart.operators.star import compare_grains, to_fact_rows
+from starmart.operators.star import compare_grains, with_ids
+from starmart.plans.adoption import adopt
 from starmart.plans.bronze import next_bounds
 from starmart.plans.corrections import backfill_late_rows, reload_date_range, repair_duplicate_members
-from starmart.plans.gold import adopt, rebuild_fact, upsert_dimension, upsert_fact
+from starmart.plans.dimensions import upsert_dimension
+from starmart.plans.fact import rebuild_fact, upsert_fact
 from starmart.plans.ingest import ingest_files
 from starmart.plans.load import FactMode, Stage, layer_totals, run_load
 from starmart.plans.mart import Mart
@@ -74,7 +75,8 @@ def relational_source_extract(spark: SparkSession, data_dir: str, url: str | Non
 
 def load_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bounds of the next load and the rows that it would take, leave and quarantine. Nothing is stored."""
-    return next_bounds(read_sales(spark, data_dir), read_mark(spark, data_dir))
+    bounds = next_bounds(read_sales(spark, data_dir), read_mark(spark, data_dir))
+    return bounds.select("last_load", "max_date", "raw_max_date", "rows_to_load", "rows_behind", "rows_invalid")
 
 
 def bronze_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,10 +97,10 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_catch_up(spark: SparkSession, data_dir: str, first_up_to: int = 48, delayed: int = 40) -> DataFrame:
     """Per delivery, the silver run that added it, when the ``delayed`` one reaches bronze after the first."""
-    mart, loads = Mart.scratch(spark), by_delivery(read_sales(spark, data_dir))
+    mart, source = Mart.scratch(spark), read_sales(spark, data_dir)
     on_time = F.expr(f"delivery_no <= {first_up_to} AND delivery_no <> {delayed}")
     for run_no, arrived in enumerate((on_time, ~on_time), start=1):
-        mart.bronze.add_each(loads.where(arrived).hint("rebalance", LOAD_ID))
+        mart.bronze.add_each(by_delivery(source.where(arrived)))
         build_silver(mart, run_no)
     delivery_no = F.expr(f"int(substring_index({LOAD_ID}, '_', -1)) AS delivery_no")
     return (
@@ -115,8 +117,8 @@ def silver_catch_up(spark: SparkSession, data_dir: str, first_up_to: int = 48, d
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after its files, separate for each delivery, were compacted into few files per year."""
     mart = Mart.scratch(spark)
-    loads = to_silver(by_delivery(read_sales(spark, data_dir)), keep=[LOAD_ID, "delivery_no AS run_no"])
-    mart.silver.add_each(loads.hint("rebalance", LOAD_ID))
+    loads = by_delivery(read_sales(spark, data_dir))
+    mart.silver.add_each(to_silver(loads, keep=[LOAD_ID, "delivery_no AS run_no"]))
     compact_silver(mart)
     return mart.silver.read().select(*SILVER.names)
 
@@ -198,7 +200,7 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grains that an upsert would insert or change, with old and new sums, written to a folder."""
-    incoming = to_fact_rows(read_sales(spark, data_dir), read_dimensions(spark, data_dir))
+    incoming = with_ids(read_sales(spark, data_dir), read_dimensions(spark, data_dir))
     changes = (
         compare_grains(read_fact(spark, data_dir), incoming)
         .where("in_new AND NOT (in_old AND old_revenue <=> new_revenue AND old_units <=> new_units)")
@@ -287,8 +289,10 @@ def mart_restart_after_stop(spark: SparkSession, data_dir: str, first_up_to: int
     for stage in (Stage.BRONZE, Stage.MARK, Stage.DIMENSIONS, Stage.FACT):
         mart = _reopened(mart)
         run_load(mart, source, stop_after=stage)
-    silver_rows = mart.silver.read().groupBy(*GRAIN_KEYS).agg(row_count("silver_rows"))
-    return join_null_safe(mart.read_star().select(*GRAIN_KEYS, *MEASURES), silver_rows, GRAIN_KEYS)
+    fact = mart.read_star().select(*GRAIN_KEYS, *MEASURES)
+    silver = mart.silver.read().select(*GRAIN_KEYS, F.lit(True).alias("in_silver"))
+    grains = union_all([fact, silver]).groupBy(*GRAIN_KEYS)
+    return grains.agg(*measure_sums(), F.count("in_silver").alias("silver_rows"))
 
 
 def mart_rerun_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:

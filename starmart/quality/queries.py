@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators.merge import union_all
 from starmart.operators.sampling import stratified_sample
 from starmart.quality import files, gold, source, timeline
-from starmart.schemas import DIM_BRANCH, DIM_DATE, DIM_DEALER, SALES
+from starmart.schemas import DIM_BRANCH, DIM_DATE, DIM_DEALER, DIM_MODEL, SALES
 from starmart.sources.dataset import read_dimensions, read_fact, read_sales, read_table
 from starmart.sources.scratch import scratch_folder, written
 
@@ -53,6 +53,11 @@ def distinct_member_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return source.member_pairs(read_sales(spark, data_dir))
 
 
+def key_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that split a model, branch or dealer in two because of their case or a stray space."""
+    return source.misspelt_keys(read_sales(spark, data_dir), [DIM_MODEL, DIM_BRANCH, DIM_DEALER])
+
+
 def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales priced over four times, or under a quarter of, the median of their model and year."""
     return source.price_outliers(read_sales(spark, data_dir))
@@ -69,6 +74,16 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.mark_history(read_sales(spark, data_dir))
 
 
+def late_row_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days behind the mark late rows arrive, to choose how far back a reload has to reach."""
+    return timeline.lag_of_late_rows(read_sales(spark, data_dir))
+
+
+def date_code_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that loads quarantine for their date code, each with the code that was probably meant."""
+    return timeline.propose_codes(read_sales(spark, data_dir))
+
+
 def date_code_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of date codes without any row, a sign of lost deliveries."""
     return timeline.missing_codes(read_sales(spark, data_dir))

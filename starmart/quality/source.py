@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import has_valid_date, sale_date
 from starmart.functions.sales import IS_PRICED, measure_sums, revenue_per_unit, row_count
+from starmart.functions.text import normalised_key
 from starmart.operators.joins import lookup
 from starmart.operators.mapping import to_silver
 from starmart.operators.merge import union_all
 from starmart.operators.ordering import lower_median
 from starmart.reporting import report
-from starmart.schemas import DELIVERED_SALES, DIMENSIONS, GRAIN_KEYS, MEASURES, SALES, conform
+from starmart.schemas import DELIVERED_SALES, DIMENSIONS, GRAIN_KEYS, MEASURES, SALES, Dimension, conform
 from starmart.session import run_together
 from starmart.sources.folders import Folder
 from starmart.sources.scratch import written, written_and_measured
@@ -91,7 +92,11 @@ def without_copies(source: DataFrame) -> DataFrame:
 
 def shared_grains(sales: DataFrame) -> DataFrame:
     """The grains with several rows, which must be summed before a merge, and how many figures they report."""
-    variants = sales.groupBy(*GRAIN_KEYS, *MEASURES).agg(row_count("copies"))
+    # Most grains have a single row. Counting hashes rules them out before any key is shuffled.
+    hashed = sales.select(*GRAIN_KEYS, *MEASURES, F.xxhash64(*GRAIN_KEYS).alias("grain_hash"))
+    repeated = written(hashed.groupBy("grain_hash").count().where("count > 1"))
+    candidates = lookup(hashed, repeated, ["grain_hash"], "left_semi")
+    variants = candidates.groupBy(*GRAIN_KEYS, *MEASURES).agg(row_count("copies"))
     weighted = variants.selectExpr(*GRAIN_KEYS, "copies", *(f"{name} * copies AS {name}" for name in MEASURES))
     return (
         weighted.groupBy(*GRAIN_KEYS)
@@ -120,6 +125,28 @@ def member_pairs(sales: DataFrame) -> DataFrame:
     return lookup(pairs, variants, ["dimension", "member_key"], null_safe=True)
 
 
+def misspelt_keys(sales: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    """Each business key that differs from a more used one only in case or surrounding white space.
+
+    The dimensions compare keys exactly, so such a key splits its rows and revenue off the ``usual_key``.
+    """
+    cells = ", ".join(f"'{dimension.name}', {dimension.key}" for dimension in dimensions)
+    spellings = written(
+        sales.selectExpr(f"stack({len(dimensions)}, {cells}) AS (dimension, member_key)", "revenue")
+        .where("member_key IS NOT NULL")
+        .groupBy("dimension", "member_key")
+        .agg(normalised_key("member_key").alias("member"), row_count(), F.expr("sum(revenue) AS revenue"))
+    )
+    usual = spellings.groupBy("dimension", "member").agg(
+        F.expr("min_by(member_key, struct(-row_count, member_key)) AS usual_key")
+    )
+    return (
+        lookup(spellings, usual, ["dimension", "member"], "inner")
+        .where("member_key <> usual_key")
+        .select("dimension", "member_key", "usual_key", "row_count", "revenue")
+    )
+
+
 def price_outliers(sales: DataFrame, factor: float = 4) -> DataFrame:
     """The sales whose unit price is more than ``factor`` times above or below their model's median that year."""
     group = ["model_id", "sale_year"]

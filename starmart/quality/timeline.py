@@ -5,36 +5,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import date_code, day_number, sale_date, valid_date_id
+from starmart.functions.dates import date_code, day_number, has_valid_date, sale_date
 from starmart.functions.sales import row_count
-from starmart.sources.scratch import checkpointed
+from starmart.operators.joins import lookup
+from starmart.schemas import SALES
+from starmart.sources.scratch import written
+
+# A day number that lost its prefix, its case or its leading zeros, or gained white space.
+_MISSPELT_CODE = r"\A\s*(?:[Dd][Tt])?0*([0-9]{1,5})\s*\z"
+
+# A sale is often coded some days after its calendar date. Two clues this close to each other agree.
+_AGREEING_DAYS = 14
 
 
 def mark_history(source: DataFrame) -> DataFrame:
     """Per delivery, had a run followed each: the mark before and after, and the rows loaded and skipped."""
-    per_code = checkpointed(
-        source.groupBy("delivery_no", valid_date_id().alias("code")).agg(
-            row_count("sales"), F.expr("sum(revenue) AS revenue")
+    marks = (F.coalesce(date_code(f"{name}_day"), F.lit("")).alias(name) for name in ("mark_before", "mark_after"))
+    return (
+        _days_with_marks(source)
+        .groupBy("delivery_no", "mark_before_day", "mark_after_day")
+        .agg(
+            *marks,
+            F.expr("sum(IF(day > coalesce(mark_before_day, -1), sales, 0)) AS loaded_rows"),
+            F.expr("sum(IF(day <= mark_before_day, sales, 0)) AS late_rows"),
+            F.expr("sum(IF(day IS NULL, sales, 0)) AS invalid_rows"),
+            F.expr("sum(IF(day <= mark_before_day, revenue, 0)) AS late_revenue"),
+        )
+        .drop("mark_before_day", "mark_after_day")
+    )
+
+
+def lag_of_late_rows(source: DataFrame) -> DataFrame:
+    """The late rows by how many days their code lay behind the mark when they came.
+
+    ``cumulative_share`` is the share of them that a reload reaching that far back would have caught.
+    """
+    lags = (
+        _days_with_marks(source)
+        .where("day <= mark_before_day")
+        .groupBy(F.expr("mark_before_day - day AS days_behind"))
+        .agg(F.expr("sum(sales) AS late_rows"), F.expr("sum(revenue) AS late_revenue"))
+    )
+    # Five digits make at most 100,000 rows for this window.
+    so_far = Window.orderBy("days_behind")
+    in_all = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return lags.withColumn("cumulative_share", F.sum("late_rows").over(so_far) / F.sum("late_rows").over(in_all))
+
+
+def _days_with_marks(source: DataFrame) -> DataFrame:
+    """The sales and revenue per delivery and day number, with the day of the mark before and after the delivery."""
+    per_day = written(
+        source.groupBy("delivery_no", day_number().alias("day")).agg(
+            row_count("sales"), F.expr("coalesce(sum(revenue), 0) AS revenue")
         )
     )
     # This window holds one row per delivery.
     earlier = Window.orderBy("delivery_no").rowsBetween(Window.unboundedPreceding, -1)
     marks = (
-        per_code.groupBy("delivery_no")
-        .agg(F.expr("max(code) AS newest"))
-        .withColumn("mark_before", F.coalesce(F.max("newest").over(earlier), F.lit("")))
-        .selectExpr("delivery_no", "mark_before", "greatest(mark_before, newest) AS mark_after")
-    )
-    return (
-        per_code.join(marks, "delivery_no")
-        .groupBy("delivery_no", "mark_before", "mark_after")
-        .agg(
-            F.expr("sum(IF(code > mark_before, sales, 0)) AS loaded_rows"),
-            F.expr("sum(IF(code <= mark_before, sales, 0)) AS late_rows"),
-            F.expr("sum(IF(code IS NULL, sales, 0)) AS invalid_rows"),
-            F.expr("sum(IF(code <= mark_before, coalesce(revenue, 0), 0)) AS late_revenue"),
-        )
+        per_day.groupBy("delivery_no")
+        .agg(F.expr("max(day) AS newest"))
+        .withColumn("mark_before_day", F.max("newest").over(earlier))
+        .selectExpr("delivery_no", "mark_before_day", "greatest(mark_before_day, newest) AS mark_after_day")
     )
+    return per_day.join(marks, "delivery_no")
 
 
 def missing_codes(sales: DataFrame) -> DataFrame:
@@ -51,14 +84,9 @@ def missing_codes(sales: DataFrame) -> DataFrame:
 
 def calendar_by_vote(sales: DataFrame) -> DataFrame:
     """Per date code, the calendar date that most of its rows report; the earliest on a tie."""
-    votes = (
-        sales.where("date_id IS NOT NULL")
-        .groupBy("date_id", "sale_year", "sale_month", "sale_day")
-        .agg(row_count("sales"))
-        .select("date_id", "sales", sale_date().alias("sale_date"))
-    )
     return (
-        votes.groupBy("date_id")
+        _votes(sales)
+        .groupBy("date_id")
         .agg(
             F.expr("min(struct(-sales AS against, sale_date)) FILTER (WHERE sale_date IS NOT NULL) AS winner"),
             F.expr("count(sale_date) AS distinct_dates"),
@@ -72,3 +100,41 @@ def calendar_by_vote(sales: DataFrame) -> DataFrame:
             "row_count",
         )
     )
+
+
+def propose_codes(sales: DataFrame) -> DataFrame:
+    """Each sale that no load takes for want of a valid date code, with the code that was probably meant.
+
+    There are two clues: the number in the code as written, and the code that sound rows of the same calendar date
+    mostly have. ``evidence`` is 'both' if they agree, else the clue that was followed, which is the calendar if
+    they contradict each other. Without a clue there is no proposal.
+    """
+    usual_days = written(
+        _votes(sales.where(has_valid_date()))
+        .where("sale_date IS NOT NULL")
+        .groupBy("sale_date")
+        .agg(F.min_by(day_number(), F.expr("struct(-sales, date_id)")).alias("calendar_day"))
+    )
+    spelled_day = F.regexp_extract("date_id", _MISSPELT_CODE, 1).try_cast("int")
+    unplaced = sales.where(~has_valid_date()).withColumns({"sale_date": sale_date(), "spelled_day": spelled_day})
+    evidence = (
+        F.when(F.expr(f"abs(spelled_day - calendar_day) <= {_AGREEING_DAYS}"), "both")
+        .when(F.isnotnull("calendar_day"), "calendar")
+        .when(F.isnotnull("spelled_day"), "spelling")
+    )
+    proposal = date_code("IF(evidence = 'calendar', calendar_day, spelled_day)")
+    return (
+        lookup(unplaced, usual_days, ["sale_date"])
+        .withColumn("evidence", evidence)
+        .select(*SALES.names, proposal.alias("proposed_date_id"), "evidence")
+    )
+
+
+def _votes(sales: DataFrame) -> DataFrame:
+    """How many ``sales`` of each date code report each calendar date. Impossible dates are null."""
+    return (
+        sales.where("date_id IS NOT NULL")
+        .groupBy("date_id", "sale_year", "sale_month", "sale_day")
+        .agg(row_count("sales"))
+        .select("date_id", "sales", sale_date().alias("sale_date"))
+    )

@@ -130,7 +130,7 @@ CSV_LINES = declare(file_name=TEXT, line_no=BIGINT, line_text=TEXT)
 RAW_RECORDS = declare(**{field.raw_column: TEXT for field in SALES_MAPPING})
 SALES = declare(**{field.column: field.data_type for field in SALES_MAPPING})
 DELIVERED_SALES = declare(SALES, delivery_no=INT)
-INGESTED_SALES = declare(declare(file_name=TEXT), SALES)
+INGESTED_SALES = declare(declare(file_name=TEXT), DELIVERED_SALES)
 REFUSED_LINES = declare(file_name=TEXT, line_text=TEXT, reason=TEXT)
 LOAD_MARK = declare(last_load=TEXT)
 SILVER = declare(SALES, model_category=TEXT, revenue_per_unit=DOUBLE)

@@ -8,7 +8,9 @@ A delivery is a single file, or a folder ``file_name=<name>`` of part files that
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -16,12 +18,20 @@ from starmart.operators.delimited import with_layout
 from starmart.operators.joins import lookup
 from starmart.operators.sampling import repeat_rows
 from starmart.schemas import SALES_MAPPING
+from starmart.session import left_open, using_settings
+from starmart.sources.folders import Folder
 from starmart.sources.scratch import written_and_measured
 
 # How Spark names the partition folder of an empty text.
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
+def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """For one block, list files with a task per core. Spark would start a task for every delivery."""
+    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    return using_settings(spark, left_open(spark, settings))
+
+
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of a file, or of all files below a folder, from ``spark.read`` or ``spark.readStream``."""
     return reader.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
@@ -31,10 +41,13 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     )
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """The lines of ``read_lines`` without the accepted headers, each with its file's name and layout."""
+def data_lines(lines: DataFrame, scratch: Folder) -> DataFrame:
+    """The lines of ``read_lines`` without the accepted headers, each with its file's name and layout.
+
+    The layouts are read from the folder ``scratch``.
+    """
     files, found = written_and_measured(
-        with_layout(_headers(lines)), repeating="count_if(header_ok AND header_copies > 1)"
+        with_layout(_headers(lines)), scratch, repeating="count_if(header_ok AND header_copies > 1)"
     )
     described = lookup(lines.select("file_path", "line_text"), files, ["file_path"], "inner")
     below_header = described.where("NOT header_ok OR line_text <> header")

@@ -1,7 +1,7 @@
 """Folders on any file system that Spark can reach, and how output appears in them all at once.
 
-Nothing here overwrites or deletes. Output is written under ``_staging``, which Spark does not read, and is
-renamed into place when it is complete. A failed job leaves at most an unread folder behind.
+Output is written under ``_staging``, which Spark does not read, and is renamed into place when it is complete.
+Nothing is overwritten, and the only folders ever removed are those that ``Folder.temporary`` has just made.
 """
 
 from __future__ import annotations
@@ -10,12 +10,12 @@ import copy
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-STAGING = "_staging"
+_STAGING = "_staging"
 
 
 class Folder:
@@ -63,14 +63,6 @@ class Folder:
         with closing(self._file_system.create(self._hadoop_path(f"{self.path}/{name}"), False)) as stream:
             stream.write(bytearray(json.dumps(content, indent=1).encode()))
 
-    def unique(self, label: str) -> Folder:
-        """A folder inside this one whose name no other job uses."""
-        return self / f"{label}-{uuid.uuid4().hex}"
-
-    def staging(self) -> Folder:
-        """A new place for unfinished output that is later moved into this folder."""
-        return (self / STAGING).unique("write")
-
     def move_to(self, target: Folder) -> None:
         """Rename this folder to ``target``, whose parent must exist and which itself must not."""
         if target.exists():
@@ -78,9 +70,26 @@ class Folder:
         if not self._file_system.rename(self._hadoop_path(self.path), self._hadoop_path(target.path)):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def unique(self, label: str) -> Folder:
+        """A folder inside this one whose name no other job uses."""
+        return self / f"{label}-{uuid.uuid4().hex}"
+
+    @contextmanager
+    def temporary(self, label: str) -> Iterator[Folder]:
+        """Yield a new folder inside this one, and remove it with whatever is left in it when the block ends."""
+        own = self.unique(label)
+        try:
+            yield own
+        finally:
+            self._file_system.delete(self._hadoop_path(own.path), True)
+
+    def staging(self) -> AbstractContextManager[Folder]:
+        """A temporary place for unfinished output that is to be moved into this folder."""
+        return (self / _STAGING).temporary("write")
+
     @contextmanager
     def publishing(self, name: str) -> Iterator[Folder]:
         """Yield a staging folder that becomes ``self / name`` if the block ends without an error."""
-        staging = self.staging()
-        yield staging
-        staging.move_to(self / name)
+        with self.staging() as staging:
+            yield staging
+            staging.move_to(self / name)

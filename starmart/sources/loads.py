@@ -50,12 +50,17 @@ class LoadFolder:
             return empty_frame(spark, self._schema_with_id)
         return spark.read.schema(self._schema_with_id).option("basePath", root).parquet(*paths)
 
-    def add(self, load_id: str, rows: DataFrame, note: dict[str, Any] | None = None) -> bool:
+    def add(
+        self, load_id: str, rows: DataFrame, note: dict[str, Any] | None = None, rows_per_file: int | None = None
+    ) -> bool:
         """Store ``rows``, and a note about them, as one load. Returns false if it was there already."""
         if self.has(load_id):
             return False
+        writer = conform(rows, self.schema, self.folder.path).write
+        if rows_per_file:
+            writer = writer.option("maxRecordsPerFile", rows_per_file)
         with self.folder.publishing(_partition(load_id)) as staging:
-            conform(rows, self.schema, self.folder.path).write.parquet(staging.path, compression=_COMPRESSION)
+            writer.parquet(staging.path, compression=_COMPRESSION)
             if note is not None:
                 staging.write_json(_NOTE, note)
         return True
@@ -68,17 +73,16 @@ class LoadFolder:
         if len(expected) == 1:
             # A single load can do without the sort that a partitioned write needs.
             return list(expected) if self.add(expected[0], rows) else []
-        staging = self.folder.staging()
-        conform(rows, self._schema_with_id, self.folder.path).write.parquet(
-            staging.path, partitionBy=LOAD_ID, compression=_COMPRESSION
-        )
-        filled = set(staging.names_after(_PREFIX))
-        added = sorted(filled.union(expected).difference(self.load_ids()))
-        for load_id in added:
-            load = staging / _partition(load_id)
-            if load_id not in filled:
-                load.create()
-            load.move_to(self.folder / _partition(load_id))
+        writer = conform(rows, self._schema_with_id, self.folder.path).write
+        with self.folder.staging() as staging:
+            writer.parquet(staging.path, partitionBy=LOAD_ID, compression=_COMPRESSION)
+            filled = set(staging.names_after(_PREFIX))
+            added = sorted(filled.union(expected).difference(self.load_ids()))
+            for load_id in added:
+                load = staging / _partition(load_id)
+                if load_id not in filled:
+                    load.create()
+                load.move_to(self.folder / _partition(load_id))
         return added
 
     def note(self, load_id: str) -> dict[str, Any]:

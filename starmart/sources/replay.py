@@ -8,11 +8,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup
-from starmart.schemas import SALES
 from starmart.sources.folders import Folder
 
-_LINES_PER_PART = 100_000
+_LINES_AT_A_STRETCH = 20_000
 
 # Replayed files arrive in three waves: two before the stream's first run and one while it is stopped.
 _WAVES_BY_RUN = ((0, 1), (2,))
@@ -38,25 +36,31 @@ def restore_files(lines: DataFrame, folder: Folder, subfolders: Sequence[str] =
     A long delivery becomes several parts that repeat the header, so no task writes a whole one. A delivery whose
     header was lost gets a blank first line. The columns ``subfolders`` arrange the deliveries in folders.
     """
-    part_of = [*subfolders, "file_name", "part"]
-    parted = lines.withColumn("part", F.expr(f"line_no div {_LINES_PER_PART}"))
+    tasks, folders = lines.sparkSession.sparkContext.defaultParallelism, [*subfolders, "file_name"]
+    task = F.expr(f"int(pmod(hash(file_name) + line_no div {_LINES_AT_A_STRETCH}, {tasks}))")
+    dealt = lines.withColumn("task", task)
+    parts = dealt.select(*folders, "task").distinct()
     first_lines = lines.where("line_no = 1").select("file_name", "line_text")
-    headers = lookup(parted.select(*part_of).distinct(), first_lines, ["file_name"]).selectExpr(
-        *part_of, "CAST(NULL AS BIGINT) AS line_no", "coalesce(line_text, '') AS line_text"
+    headers = parts.join(first_lines, "file_name", "left").selectExpr(
+        *folders, "task", "CAST(NULL AS BIGINT) AS line_no", "coalesce(line_text, '') AS line_text"
     )
     (
-        headers.unionByName(parted.where("line_no <> 1"))
-        .repartition(lines.sparkSession.sparkContext.defaultParallelism, *part_of)
-        .sortWithinPartitions(*part_of, "line_no")
-        .select(*part_of, "line_text")
-        .write.partitionBy(*part_of)
+        headers.unionByName(dealt.where("line_no <> 1"))
+        .repartitionById(tasks, "task")
+        .sortWithinPartitions(*folders, "line_no")
+        .select(*folders, "line_text")
+        .write.partitionBy(*folders)
+        .option("maxRecordsPerFile", 0)
         .text(folder.path, lineSep="\r\n")
     )
 
 
-def replay_sales(source: DataFrame, folder: Folder, stream: Stream) -> None:
-    """Feed all source rows to ``stream`` as Parquet files. Deliveries are dealt out, so they come unordered."""
-    waves = source.selectExpr(*SALES.names, f"pmod(delivery_no, {_WAVES}) AS wave")
+def replay_sales(source: DataFrame, columns: Sequence[str], folder: Folder, stream: Stream) -> None:
+    """Feed the ``columns`` of all source rows to ``stream`` as Parquet files.
+
+    Deliveries are dealt out to the waves in turn, so they do not come in order.
+    """
+    waves = source.selectExpr(*columns, f"pmod(delivery_no, {_WAVES}) AS wave")
     waves.write.parquet((folder / "waiting").path, partitionBy="wave")
     _release_waves(folder, stream)
 

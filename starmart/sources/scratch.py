@@ -1,13 +1,14 @@
-"""Intermediate results, kept in the shared folder named by ``spark.checkpoint.dir``.
+"""Intermediate results, kept in the shared folder named by ``spark.checkpoint.dir`` so that they outlive executors.
 
-They outlive any executor. Every job takes a new folder there and leaves expiry to the cluster, because the
-DataFrames that it returns may still read from it.
+A job that ends in stored tables takes a ``temporary_folder`` and leaves nothing behind. A job that returns a
+DataFrame takes a ``scratch_folder`` and leaves its expiry to the cluster, because the result still reads from it.
 """
 
 from __future__ import annotations
 
 import tempfile
 import threading
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,26 +21,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _choosing_folder = threading.Lock()
 
 
-def _shared_path(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a session on a single machine may fall back on a local one."""
-    context = spark.sparkContext
-    with _choosing_folder:
-        in_use = context.getCheckpointDir()
-        path = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
-        if not path:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            path = tempfile.mkdtemp(prefix="starmart-")
-        if not in_use:
-            context.setCheckpointDir(path)
-    return path
-
-
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """A new folder in the shared checkpoint folder."""
     return Folder(spark, _shared_path(spark)).unique(label)
 
 
+def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[Folder]:
+    """A new folder in the shared checkpoint folder that lasts for one ``with`` block."""
+    return Folder(spark, _shared_path(spark)).temporary(label)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them, partition by partition, for several uses."""
     _shared_path(rows.sparkSession)
@@ -47,7 +38,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
-    """Write ``rows`` to a new Parquet folder and read them from there.
+    """Write ``rows`` as Parquet to a new folder, by default a scratch folder, and read them from there.
 
     Unlike a checkpoint this tells the optimizer their true size, which decides how they are joined.
     """
@@ -60,6 +51,26 @@ def written_and_measured(
     rows: DataFrame, folder: Folder | None = None, **aggregates: str
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``written``, and also the values of the SQL ``aggregates``, taken in the same pass."""
-    figures = Observation()
-    observed = rows.observe(figures, *(F.expr(sql).alias(name) for name, sql in aggregates.items()))
+    observed, figures = measured(rows, **aggregates)
     return written(observed, folder), figures.get
+
+
+def measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
+    """``rows``, and an observation that holds the values of the SQL ``aggregates`` once they have been written."""
+    figures = Observation()
+    return rows.observe(figures, *(F.expr(sql).alias(name) for name, sql in aggregates.items())), figures
+
+
+def _shared_path(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session on a single machine may fall back on a local one."""
+    context = spark.sparkContext
+    with _choosing_folder:
+        in_use = context.getCheckpointDir()
+        path = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
+        if not path:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            path = tempfile.mkdtemp(prefix="starmart-")
+        if not in_use:
+            context.setCheckpointDir(path)
+    return path

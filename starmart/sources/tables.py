@@ -8,17 +8,20 @@ they are. Earlier versions stay readable.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.schemas import TEXT, conform, declare, empty_frame
+from starmart.operators.merge import unmatched, upsert
+from starmart.operators.sizes import clustered_for_write
+from starmart.schemas import INT, conform, declare, empty_frame
+from starmart.sources.catalog import CatalogEntry
 from starmart.sources.folders import Folder
-from starmart.sources.scratch import written_and_measured
+from starmart.sources.scratch import temporary_folder, written_and_measured
 
 _VERSION_FILE = "_version.json"
 
@@ -34,21 +37,17 @@ class Version:
 
     number: int
     created_in: int
-    partitions: dict[str, int] = field(default_factory=dict)
+    partitions: dict[int, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
     dropped: bool = False
 
 
-def create_schema(spark: SparkSession, name: str, folder: Folder) -> None:
-    """Create a catalog schema at ``folder`` unless it exists."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_quoted(folder)}")
-
-
 class VersionedTable:
-    """An external Parquet table with one writer at a time.
+    """An external Parquet table, optionally partitioned by an integer column, with one writer at a time.
 
     The folder is the record and the catalog follows it. If a job stopped between the two, or the session has a
-    fresh in-memory catalog, the next use of the table brings the catalog up to date.
+    fresh in-memory catalog, the next use of the table brings the catalog up to date. If another job changes the
+    table during a change, that change fails instead of undoing the other.
     """
 
     def __init__(self, name: str, folder: Folder, schema: StructType, partition_column: str | None = None):
@@ -57,18 +56,18 @@ class VersionedTable:
         self.folder = folder
         self.schema = schema
         self.partition_column = partition_column
-        self._full_schema = declare(schema, **{partition_column: TEXT}) if partition_column else schema
+        self._full_schema = declare(schema, **{partition_column: INT}) if partition_column else schema
+        self._entry = CatalogEntry(self.spark, name, partition_column)
         self._registered: Version | None = None
 
     def sync_catalog(self) -> Version | None:
         """Make the catalog show the last version in the folder, and return that version."""
-        numbers = self.folder.names_after("v")
-        number = int(numbers[-1]) if numbers else None
+        number = max(self._version_numbers(), default=None)
         if self._registered is None or self._registered.number != number:
             in_catalog = self._number_in_catalog()
             if number is None:
                 return None
-            self._register(self.version(number), since=in_catalog)
+            self._register(self.version(number), shown=in_catalog)
         return self._registered
 
     def current(self) -> Version | None:
@@ -80,163 +79,164 @@ class VersionedTable:
         return self.current() is not None
 
     def version(self, number: int) -> Version:
-        return Version(**(self.folder / _folder_name(number)).read_json(_VERSION_FILE))
+        stored = self._version_folder(number).read_json(_VERSION_FILE)
+        partitions = {int(value): holder for value, holder in stored.pop("partitions").items()}
+        return Version(partitions=partitions, **stored)
 
     def note(self, name: str, default: Any = None) -> Any:
         """The newest value stored under ``name`` with a change of the table."""
         version = self.current()
         return version.notes.get(name, default) if version else default
 
-    def read(self) -> DataFrame:
-        """The table, by its name in the catalog. An absent table reads as empty."""
-        return self.spark.table(self.name) if self.exists() else empty_frame(self.spark, self._full_schema)
-
-    def read_partitions(self, values: Collection[str]) -> DataFrame:
-        return self.read().where(F.col(self.partition_column).isin(list(values)))
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The table, or some of its partitions, by its name in the catalog. An absent table reads as empty."""
+        rows = self.spark.table(self.name) if self.exists() else empty_frame(self.spark, self._full_schema)
+        return rows if partitions is None else rows.where(F.col(self.partition_column).isin(list(partitions)))
 
-    def read_version(self, version: Version, partitions: Iterable[str] | None = None) -> DataFrame:
+    def read_version(self, version: Version, partitions: Iterable[int] | None = None) -> DataFrame:
         """The rows, or the given partitions, as they were in ``version``, whatever has changed since."""
         if self.partition_column is None:
-            folders = [self.folder / _folder_name(version.number)]
+            folders = [self._version_folder(version.number)]
         else:
-            wanted = version.partitions if partitions is None else version.partitions.keys() & partitions
-            folders = [self._partition_folder(version, value) for value in sorted(wanted)]
+            held = self._partition_folders(version)
+            folders = [held[value] for value in sorted(held if partitions is None else held.keys() & partitions)]
         if not folders:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*(folder.path for folder in folders))
 
+    def superseded_folders(self) -> list[Folder]:
+        """The version folders that the table no longer reads. They may be removed once no query does either."""
+        newest = self.sync_catalog()
+        in_use = {newest.number, *newest.partitions.values()} if newest else set()
+        return [self._version_folder(number) for number in self._version_numbers() if number not in in_use]
+
     def create(self) -> None:
         """Create the table, empty and with its declared schema, unless it exists."""
         if not self.exists():
-            self._commit(self.sync_catalog())
+            with self.folder.staging() as staging:
+                self._publish(staging, after=self.sync_catalog())
 
     def drop(self) -> None:
         """Drop the table if it exists. Its files stay, but a table created here later starts empty."""
         if current := self.current():
-            self._commit(current, dropped=True)
+            with self.folder.staging() as staging:
+                self._publish(staging, after=current, dropped=True)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole content of the table, creating it if it is absent."""
-        self._commit(self.sync_catalog(), rows, notes=notes)
+        newest = self.sync_catalog()
+        with self.folder.staging() as staging:
+            self._write(rows, staging)
+            self._publish(staging, after=newest, notes=notes)
 
     def update(
-        self, change: Callable[[DataFrame], DataFrame], only: Collection[str] | None = None, **notes: Any
+        self, change: Callable[[DataFrame], DataFrame], only: Collection[int] | None = None, **notes: Any
     ) -> None:
-        """Replace the stored rows, or ``only`` those of some partitions, by what ``change`` makes of them.
+        """Replace the stored rows, or ``only`` those of some partitions, by what ``change`` makes of them."""
+        newest = self.sync_catalog()
+        with self.folder.staging() as staging:
+            self._write(change(self.read(only)), staging)
+            self._publish(staging, after=newest, replacing=only, notes=notes)
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str], **notes: Any) -> None:
+        """Each change replaces all stored rows with its key, null matching null, or is inserted.
 
-        If another job changes the table meanwhile, this one fails instead of undoing that change.
+        The key must decide a row's partition. The changes are written first, which shows the partitions that they
+        touch, and only the stored rows of those are read and carried over.
         """
-        newest, stored = self.sync_catalog(), self.read()
-        if only is not None:
-            stored = stored.where(F.col(self.partition_column).isin(list(only)))
-        self._commit(newest, change(stored), only, notes)
+        if self.partition_column is None:
+            self.update(lambda stored: upsert(stored, changes, keys), **notes)
+            return
+        newest = self.sync_catalog()
+        with self.folder.staging() as staging:
+            self._write(changes, staging)
+            touched = self._partitions_in(staging)
+            if newest and newest.partitions.keys() & touched:
+                incoming = self.spark.read.schema(self._full_schema).parquet(staging.path)
+                self._write(unmatched(self.read(touched), incoming, keys), staging)
+            self._publish(staging, after=newest, replacing=touched, notes=notes)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **notes: Any) -> None:
-        """Store ``combine(stored rows, changes)``; an absent table is created from the changes alone.
+        """Replace the partitions that ``changes`` fall into by ``combine(their stored rows, changes)``.
 
-        Only the partitions that the changes fall into are read and rewritten.
+        An absent table is created from the changes alone.
         """
         if not self.exists():
             self.replace(changes, **notes)
             return
-        changes, found = written_and_measured(changes, touched=f"collect_set({self.partition_column})")
-        self.update(lambda stored: combine(stored, changes), found["touched"], **notes)
+        with temporary_folder(self.spark, "changes") as folder:
+            changes, found = written_and_measured(changes, folder, touched=f"collect_set({self.partition_column})")
+            self.update(lambda stored: combine(stored, changes), found["touched"], **notes)
+
+    def _write(self, rows: DataFrame, staging: Folder) -> None:
+        rows = conform(rows, self._full_schema, self.name)
+        if self.partition_column:
+            rows = clustered_for_write(rows, self.partition_column)
+        rows.write.parquet(staging.path, mode="append", partitionBy=self.partition_column)
 
-    def _commit(
+    def _publish(
         self,
-        newest: Version | None,
-        rows: DataFrame | None = None,
-        only: Collection[str] | None = None,
+        staging: Folder,
+        after: Version | None,
+        replacing: Collection[int] | None = None,
         notes: dict[str, Any] | None = None,
         dropped: bool = False,
     ) -> None:
-        """Write and publish the version after ``newest``."""
-        number = newest.number + 1 if newest else 1
-        base = newest if newest and not newest.dropped else Version(number, created_in=number)
-        partitions = {} if only is None else {key: at for key, at in base.partitions.items() if key not in only}
-        with self.folder.publishing(_folder_name(number)) as staging:
-            filled = [] if rows is None else self._write(rows, staging)
-            if strays := partitions.keys() & filled:
-                raise ValueError(f"rows for {self.name} fall into partitions not being replaced: {strays}")
-            partitions.update(dict.fromkeys(filled, number))
-            version = Version(number, base.created_in, partitions, {**base.notes, **(notes or {})}, dropped)
-            staging.write_json(_VERSION_FILE, asdict(version))
-        self._register(version, since=base.number if base is newest else None)
-
-    def _write(self, rows: DataFrame, folder: Folder) -> list[str]:
-        """Write the rows and return the partitions that they fill."""
-        rows = conform(rows, self._full_schema, self.name)
-        if self.partition_column is None:
-            rows.write.parquet(folder.path)
-            return []
-        # Rebalancing gives each partition few, even files and spreads a large one over many tasks.
-        rows.hint("rebalance", self.partition_column).write.parquet(
-            folder.path, partitionBy=self.partition_column
-        )
-        return folder.names_after(f"{self.partition_column}=")
+        """Make ``staging`` the next version. It stands for the partitions ``replacing``, or for the whole table."""
+        number = after.number + 1 if after else 1
+        is_new = after is None or after.dropped
+        base = Version(number, created_in=number) if is_new else after
+        replaced = base.partitions if replacing is None else replacing
+        kept = {value: holder for value, holder in base.partitions.items() if value not in replaced}
+        filled = dict.fromkeys(self._partitions_in(staging), number)
+        if strays := kept.keys() & filled:
+            raise ValueError(f"rows for {self.name} fall into partitions not being replaced: {strays}")
+        version = Version(number, base.created_in, kept | filled, base.notes | (notes or {}), dropped)
+        staging.write_json(_VERSION_FILE, asdict(version))
+        staging.move_to(self._version_folder(number))
+        self._register(version, shown=None if is_new else after.number)
 
     def _number_in_catalog(self) -> int | None:
         """The version that the catalog points at. A table of this name that lies elsewhere is not touched."""
-        if not self.spark.catalog.tableExists(self.name):
+        location = self._entry.location()
+        if location is None:
             return None
-        details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
-        parent, _, number = details.get("Location", "").rpartition("/v")
+        parent, _, number = location.rpartition("/v")
         if not parent or Folder(self.spark, parent).path != self.folder.path:
             raise ValueError(f"the catalog already has a {self.name} that is not kept in {self.folder.path}")
         return int(number)
 
-    def _register(self, version: Version, since: int | None) -> None:
-        """Move the catalog from version ``since`` to ``version``.
+    def _register(self, version: Version, shown: int | None) -> None:
+        """Move the catalog to ``version`` from the one that it has ``shown`` so far.
 
-        The table's own location moves last, so that an interrupted move is noticed and repeated.
+        The table's own location moves after its partitions, so that an interrupted move is noticed and repeated.
+        A new entry therefore starts at version 0, which has no files, until its partitions are known.
         """
-        sql, location = self.spark.sql, _quoted(self.folder / _folder_name(version.number))
-        outdated = since is not None and (version.dropped or since < version.created_in)
-        if outdated:
-            sql(f"DROP TABLE IF EXISTS {self.name}")
+        if shown is not None and (version.dropped or shown < version.created_in):
+            self._entry.drop()
+            shown = None
         if not version.dropped:
-            if since is None or outdated:
-                since = self._create_in_catalog(version)
-            if since != version.number:
-                self._register_partitions(version, since)
-                sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
+            if shown is None:
+                shown = 0 if version.partitions else version.number
+                self._entry.create(self._full_schema, self._version_folder(shown))
+            if shown != version.number:
+                old = self._partition_folders(self.version(shown)) if shown and self.partition_column else {}
+                self._entry.move_partitions(old, self._partition_folders(version))
+                self._entry.move(self._version_folder(version.number))
         self._registered = version
 
-    def _create_in_catalog(self, version: Version) -> int:
-        """Create the catalog entry and return the version that it shows: 0 while it lacks partitions."""
-        number = 0 if version.partitions else version.number
-        columns = ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in self._full_schema)
-        layout = f"PARTITIONED BY ({self.partition_column})" if self.partition_column else ""
-        location = _quoted(self.folder / _folder_name(number))
-        self.spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet {layout} LOCATION {location}")
-        return number
+    def _version_numbers(self) -> list[int]:
+        return [int(number) for number in self.folder.names_after("v")]
 
-    def _register_partitions(self, version: Version, since: int) -> None:
-        if self.partition_column is None:
-            return
-        alter = f"ALTER TABLE {self.name}"
-        known = self.version(since).partitions if since else {}
-        spec = {value: f"PARTITION ({self.partition_column} = '{value}')" for value in known | version.partitions}
-        added = []
-        for value, number in version.partitions.items():
-            location = _quoted(self._partition_folder(version, value))
-            if value not in known:
-                added.append(f"{spec[value]} LOCATION {location}")
-            elif number != known[value]:
-                self.spark.sql(f"{alter} {spec[value]} SET LOCATION {location}")
-        if added:
-            self.spark.sql(f"{alter} ADD IF NOT EXISTS {' '.join(added)}")
-        if emptied := [spec[value] for value in known if value not in version.partitions]:
-            self.spark.sql(f"{alter} DROP IF EXISTS {', '.join(emptied)}")
-
-    def _partition_folder(self, version: Version, value: str) -> Folder:
-        return self.folder / _folder_name(version.partitions[value]) / f"{self.partition_column}={value}"
-
-
-def _folder_name(number: int) -> str:
-    return f"v{number:08d}"
-
-
-def _quoted(folder: Folder) -> str:
-    """The folder's path as a SQL string literal."""
-    return "'" + folder.path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    def _version_folder(self, number: int) -> Folder:
+        return self.folder / f"v{number:08d}"
+
+    def _partitions_in(self, folder: Folder) -> list[int]:
+        names = folder.names_after(f"{self.partition_column}=") if self.partition_column else []
+        return [int(value) for value in names]
+
+    def _partition_folders(self, version: Version) -> dict[int, Folder]:
+        return {
+            value: self._version_folder(holder) / f"{self.partition_column}={value}"
+            for value, holder in version.partitions.items()
+        }

@@ -12,13 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.dates import has_valid_date
 from starmart.operators.mapping import to_silver
-from starmart.plans.gold import upsert_dimension
+from starmart.plans.dimensions import upsert_dimension
 from starmart.plans.ingest import ingest_lines
 from starmart.plans.load import load_dimensions, load_fact
 from starmart.plans.mart import Mart
 from starmart.plans.silver import add_to_silver
 from starmart.schemas import SALES, Dimension
 from starmart.session import run_together
+from starmart.sources.deliveries import listing_per_core
 from starmart.sources.folders import Folder
 from starmart.sources.loads import LoadFolder
 from starmart.streaming.runner import Arrivals, start
@@ -31,12 +32,13 @@ def progress_folder(mart: Mart, stream: str) -> Folder:
 
 def ingest_arrivals(mart: Mart, arrivals: Arrivals) -> StreamingQuery:
     """Ingest each arriving CSV file once into the source table, quarantining what is refused."""
-    return start(
-        arrivals.lines(mart.spark),
-        arrivals,
-        progress_folder(mart, "landing"),
-        lambda lines, load_id: ingest_lines(mart, lines, load_id),
-    )
+    with listing_per_core(mart.spark):
+        return start(
+            arrivals.lines(mart.spark),
+            arrivals,
+            progress_folder(mart, "landing"),
+            lambda lines, load_id: ingest_lines(mart, lines, load_id),
+        )
 
 
 def feed_silver(mart: Mart, arrivals: Arrivals) -> StreamingQuery:

@@ -6,13 +6,15 @@ arrive, and it resumes from its stored progress.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators.sizes import tasks_worth_using
 from starmart.plans.mart import Mart
-from starmart.schemas import DIM_BRANCH, GRAIN_KEYS, INGESTED_SALES, MEASURES, SALES, SILVER
+from starmart.schemas import DIM_BRANCH, GRAIN_KEYS, MEASURES, SALES, SILVER
+from starmart.session import shuffle_partitions
 from starmart.sources.dataset import read_sales, read_table
 from starmart.sources.loads import LoadFolder
 from starmart.sources.replay import replay_files, replay_sales
@@ -28,7 +30,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         mart.root / "replay",
         lambda path, files: loads.ingest_arrivals(mart, Arrivals(path, files)),
     )
-    return mart.source.read().select(*INGESTED_SALES.names)
+    return mart.source.read().select("file_name", *SALES.names)
 
 
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,8 @@ def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dim_branch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branch dimension after an upsert per batch, with the date code that each name comes from."""
-    mart = _replayed(spark, data_dir, partial(loads.feed_dimension, dimension=DIM_BRANCH))
+    feed = partial(loads.feed_dimension, dimension=DIM_BRANCH)
+    mart = _replayed(spark, data_dir, feed, ["date_id", *DIM_BRANCH.member_columns])
     return (
         mart.dimensions[DIM_BRANCH]
         .read()
@@ -66,19 +69,26 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_units_by_year_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored report of units per year and branch name after the last batch."""
-    table = reports.yearly_units_table(_replayed(spark, data_dir, reports.feed_yearly_units))
+    mart = _replayed(spark, data_dir, reports.feed_yearly_units, ["sale_year", "branch_name", "units_sold"])
+    table = reports.yearly_units_table(mart)
     return table.read().select(*table.schema.names)
 
 
 def stream_weekly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored weekly totals per model category after the last batch."""
-    table = reports.weekly_revenue_table(_replayed(spark, data_dir, reports.feed_weekly_revenue))
+    columns = ["model_id", "sale_day", "sale_month", "sale_year", *MEASURES]
+    table = reports.weekly_revenue_table(_replayed(spark, data_dir, reports.feed_weekly_revenue, columns))
     return table.read().select(*table.schema.names)
 
 
-def _replayed(spark: SparkSession, data_dir: str, feed: Callable[[Mart, Arrivals], object]) -> Mart:
-    mart = Mart.scratch(spark)
-    replay_sales(
-        read_sales(spark, data_dir), mart.root / "replay", lambda path, files: feed(mart, Arrivals(path, files))
-    )
+def _replayed(
+    spark: SparkSession,
+    data_dir: str,
+    feed: Callable[[Mart, Arrivals], object],
+    columns: Sequence[str] = tuple(SALES.names),
+) -> Mart:
+    """A new mart after ``feed`` has worked off all source rows, in files with the ``columns`` that it reads."""
+    mart, source = Mart.scratch(spark), read_sales(spark, data_dir)
+    arrivals = partial(Arrivals, partitions=min(tasks_worth_using(source), shuffle_partitions(spark)))
+    replay_sales(source, columns, mart.root / "replay", lambda path, files: feed(mart, arrivals(path, files)))
     return mart

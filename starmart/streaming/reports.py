@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.dates import sale_date, year_group
 from starmart.functions.sales import measure_sums, model_category, row_count
-from starmart.operators.merge import upsert
 from starmart.plans.mart import Mart
 from starmart.reports.branches import units_per_year_and_name
 from starmart.schemas import BIGINT, DATE, INT, TEXT, declare
@@ -59,4 +58,4 @@ def feed_weekly_revenue(mart: Mart, arrivals: Arrivals) -> StreamingQuery:
 
 
 def _upsert_totals(table: VersionedTable, keys: list[str], totals: DataFrame, load_id: str) -> None:
-    table.merge(totals, partial(upsert, keys=keys), last_batch=load_id)
+    table.upsert(totals, keys, last_batch=load_id)

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from starmart.schemas import SALES
+from starmart.session import left_open, using_settings
 from starmart.sources.deliveries import read_lines
 from starmart.sources.folders import Folder
 
@@ -31,12 +31,14 @@ class Arrivals:
     """A folder in which files appear, and how to work them off.
 
     Without an ``interval`` such as '1 minute', a stream takes what has arrived and stops, which suits a
-    scheduler. With one it keeps running.
+    scheduler. With one it keeps running. ``partitions`` overrides the session's number of shuffle partitions,
+    which a stream with state keeps from its first start on.
     """
 
     path: str
     files_per_batch: int | None = None
     interval: str | None = None
+    partitions: int | None = None
 
     def sales(self, spark: SparkSession) -> DataFrame:
         """The arriving Parquet files, read with the declared schema of a sale."""
@@ -72,21 +74,13 @@ def start(
         .trigger(**trigger)
         .foreachBatch(lambda batch, number: store(batch, f"{label}-{number:08d}"))
     )
-    with _starting, _defaults(rows.sparkSession, _LARGE_STATE if large_state else {}):
-        query = writer.start()
+    with _starting:
+        settings = left_open(rows.sparkSession, _LARGE_STATE) if large_state else {}
+        if arrivals.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(arrivals.partitions)
+        # A stream copies the session's settings when it starts.
+        with using_settings(rows.sparkSession, settings):
+            query = writer.start()
     if not arrivals.interval:
         query.awaitTermination()
     return query
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those of ``settings`` that the session leaves open. A stream copies them when it starts."""
-    applied = [name for name in settings if spark.conf.get(name, None) is None]
-    try:
-        for name in applied:
-            spark.conf.set(name, settings[name])
-        yield
-    finally:
-        for name in applied:
-            spark.conf.unset(name)

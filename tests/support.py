@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -40,16 +41,14 @@ _ORDINARY_SALE = {
 
 
 def start_session(folder: Path) -> SparkSession:
-    """A local session that keeps all its files in ``folder`` and is tuned for many tiny jobs."""
+    """A local session that keeps all its files in ``folder`` and is tuned for many tiny jobs. Tasks get one retry."""
     java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={folder}",
             "spark.driver.memory": "6g",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
         },
@@ -122,6 +121,17 @@ def failing(rows: DataFrame, column: str) -> DataFrame:
     return rows.repartition(2).withColumn(column, F.expr(broken))
 
 
+def losing_first_attempts(rows: DataFrame) -> DataFrame:
+    """``rows`` from tasks that fail on their first attempt, after handing on all that they read."""
+
+    def pass_on_then_fail(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    return rows.coalesce(2).mapInArrow(pass_on_then_fail, rows.schema)
+
+
 def rows_per_partition(rows: DataFrame) -> list[int]:
     return list(Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect()).values())
 

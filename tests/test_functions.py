@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import day_number, has_valid_date, require_date_code, sale_date
 from starmart.functions.sales import model_category, revenue_per_unit
-from starmart.functions.text import normalised_name, split_fields, to_integer, unquoted_sql, without_accents
+from starmart.functions.text import normalised_name, split_fields, to_integer, without_accents
 from starmart.schemas import INT
 from tests.support import frame
 
@@ -95,9 +95,7 @@ def split_by_hand(line: str) -> list[str] | None:
 def test_every_short_line_splits_as_by_hand(spark):
     lines = ["".join(each) for size in range(7) for each in itertools.product('a,"\\', repeat=size)]
     lines += ['"' + '\\"x,' * 20_000 + '",end', ",".join(['"a"'] * 20_000)]
-    fields = frame(spark, [(line,) for line in lines], "line string").withColumn("fields", split_fields("line"))
-    texts = fields.selectExpr("line", f"transform(fields, field -> {unquoted_sql('field')})")
-    assert dict(texts.collect()) == {line: split_by_hand(line) for line in lines}
+    assert evaluate(spark, split_fields("line"), "line", lines) == {line: split_by_hand(line) for line in lines}
 
 
 def test_names_lose_case_spacing_and_accents(spark):

@@ -26,7 +26,7 @@ def test_sound_lines_are_typed_and_the_rest_quarantined(mart, landing):
     (landing / "a 1+1.csv").write_text("\n".join([HEADER, LINE, quoted, "", 'B1,"cut', LINE + ",x"]))
     (landing / "b.csv").write_text("Branch_ID,Revenue\nB1,5\n")
     assert ingest_files(mart, str(landing)) == {"loaded_rows": 2, "unconvertible_numbers": 2, "refused_lines": 5}
-    assert bag(mart.source.read().drop("load_id")) == bag(
+    assert bag(mart.source.read().drop("load_id", "delivery_no")) == bag(
         [
             ("a 1+1.csv", "B1", "D1", "AA-M1", 100, 2, "DT00001", 1, 1, 2020, "North", "Alpha", "Acme"),
             ("a 1+1.csv", "B2", None, None, None, 3, "DT00002", 2, None, 2020, 'South, "Plus"', "Beta", "Zed\\Co"),
@@ -48,7 +48,7 @@ def test_ingest_appends_unless_it_repeats_a_named_load(mart, landing):
     (landing / "not asked for.csv").write_text(f"{HEADER}\n{LINE}\n")
     counts = [ingest_files(mart, str(landing / "a.csv"), name) for name in (None, None, "monday", "monday")]
     assert [each["loaded_rows"] for each in counts] == [1, 1, 1, 0]
-    assert bag(mart.source.read(), "file_name") == {("a.csv",): 3}
+    assert bag(mart.source.read(), "file_name", "delivery_no") == bag([("a.csv", 1), ("a.csv", 2), ("a.csv", 3)])
 
 
 def test_byte_order_marks_windows_line_ends_and_gzip_are_understood(mart, landing):

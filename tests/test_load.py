@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
-from starmart.plans import load
+from starmart.plans import bronze, fact, load
+from starmart.plans.adoption import adopt
 from starmart.plans.bronze import LoadCounts
 from starmart.plans.corrections import backfill_late_rows, reload_date_range, repair_duplicate_members
-from starmart.plans.gold import adopt, upsert_dimension, upsert_fact
+from starmart.plans.dimensions import upsert_dimension
+from starmart.plans.fact import repartition_fact, upsert_fact
 from starmart.plans.load import FactMode, Stage, run_load, unmerged_loads
 from starmart.plans.mart import Mart
 from starmart.plans.silver import build_silver, compact_silver, read_year
@@ -15,7 +19,7 @@ from starmart.plans.summary import refresh_summary, summary_table
 from starmart.reporting import read_reports
 from starmart.schemas import DIM_BRANCH, DIM_DATE, DIM_DEALER, DIM_MODEL, FACT_MEASURES, SALES, SchemaError
 from starmart.sources.loads import LoadFolder
-from tests.support import bag, data_files, frame, sale, sales_frame
+from tests.support import bag, data_files, frame, losing_first_attempts, sale, sales_frame
 
 
 def delivered(delivery_no: int, rows: list[tuple]) -> list[dict]:
@@ -69,9 +73,10 @@ def adopted(spark, mart):
         DIM_BRANCH: [("B1", "Stale", 8), ("B1", None, 3), (None, "Keyless", 5), (None, "Keyless", 6)],
         DIM_DEALER: [("D1", "Acme", 1)],
     }
-    fact = [(1, 1, 8, 1, 10, 1), (1, 1, 8, 1, 10, 1), (600, 1, 9, 1, 20, 2), (None, 1, 6, 1, 30, 3)]
-    dimensions = {dimension: frame(spark, rows, dimension.schema) for dimension, rows in members.items()}
-    return adopt(mart, dimensions, frame(spark, fact, FACT_MEASURES), mark="DT00002")
+    rows = [(1, 1, 8, 1, 10, 1), (1, 1, 8, 1, 10, 1), (600, 1, 9, 1, 20, 2), (None, 1, 6, 1, 30, 3)]
+    dimensions = {dimension: frame(spark, members[dimension], dimension.schema) for dimension in members}
+    mart.days_per_partition = 1
+    return adopt(mart, dimensions, frame(spark, rows, FACT_MEASURES), mark="DT00002")
 
 
 def members(mart, dimension):
@@ -106,6 +111,46 @@ def test_a_stopped_run_is_finished_by_the_next_even_if_the_source_grew(spark, ma
     assert mart.bronze.read().count() == mart.silver.read().count() == 7
 
 
+def test_lost_tasks_neither_lose_nor_double_rows(mart, first, both):
+    for source in (first, both):
+        run_load(mart, losing_first_attempts(source))
+    assert bag(mart.read_fact()) == bag(FIRST_FACT + SECOND_FACT)
+    assert (mart.bronze.read().count(), mart.invalid_dates.read().count()) == (7, 3)
+
+
+def test_a_run_leaves_nothing_in_the_checkpoint_folder(spark, mart, first):
+    checkpoints = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(checkpoints.iterdir())
+    run_load(mart, first)
+    assert set(checkpoints.iterdir()) == before
+
+
+def test_new_invalid_rows_are_found_by_their_delivery_without_comparing(mart, first, both, monkeypatch):
+    monkeypatch.delattr(bronze, "surplus")
+    for source in (first, both):
+        run_load(mart, source, stop_after=Stage.MARK)
+    assert bag(mart.invalid_dates.read(), "date_id") == {("pending",): 2, (None,): 1}
+
+
+@pytest.mark.parametrize("numbered", [True, False])
+def test_invalid_rows_are_quarantined_once_if_deliveries_do_not_tell_them_apart(spark, mart, numbered):
+    rows = [sale(date_id="pending")]
+    for grown in (rows, [*rows, sale(date_id="pending"), sale(date_id=None, delivery_no=2)]):
+        source = sales_frame(spark, grown)
+        run_load(mart, source if numbered else source.drop("delivery_no"), stop_after=Stage.MARK)
+    assert bag(mart.invalid_dates.read(), "date_id") == {("pending",): 2, (None,): 1}
+
+
+def test_a_fact_that_outgrew_its_partitions_gets_shorter_ones(mart, first, both, monkeypatch):
+    run_load(mart, first)
+    assert mart.fact.current().partitions == {0: 1}
+    monkeypatch.setattr(fact, "_BYTES_PER_PARTITION", 100)
+    repartition_fact(mart)
+    run_load(mart, both)
+    assert mart.fact.current().partitions == {1: 2, 2: 2, 3: 3, 4: 3}
+    assert bag(mart.read_fact()) == bag(FIRST_FACT + SECOND_FACT)
+
+
 def test_the_mark_stays_if_the_copy_fails(mart, first, monkeypatch):
     def refuse(*_, **__):
         raise OSError("disk full")
@@ -137,10 +182,10 @@ def test_a_source_without_a_business_column_is_refused(mart, first):
 
 def test_layers_can_have_paths_of_their_own(spark, mart, first, tmp_path):
     paths = {f"{layer}_path": str(tmp_path / f"own {layer}") for layer in ("bronze", "silver", "gold")}
-    spread = Mart(spark, str(tmp_path / "state"), mart.schema_prefix, fact_partitions=2048, **paths)
+    spread = Mart(spark, str(tmp_path / "state"), mart.schema_prefix, days_per_partition=1, **paths)
     run_load(spread, first)
     assert all(data_files(tmp_path / f"own {layer}") for layer in ("bronze", "silver", "gold"))
-    assert spread.fact.current().partitions == {"1": 1, "2": 1}
+    assert spread.fact.current().partitions == {1: 1, 2: 1}
 
 
 def test_after_dropping_a_dimension_the_fact_must_be_rebuilt(spark, mart, first):
@@ -163,7 +208,7 @@ def test_an_adopted_mart_keeps_its_ids_and_rows(adopted, both):
     assert bag(adopted.read_fact(), "dim_date_id", "dim_branch_id", "revenue") == bag(
         [(1, 8, 10), (1, 8, 10), (600, 9, 20), (None, 6, 30), (1200, 3, 300), (1201, 10, 100), (1201, None, 10)]
     )
-    assert adopted.fact.current().partitions == {"0": 1, "2": 1, "undated": 1, "4": 2}
+    assert adopted.fact.current().partitions == {fact.UNDATED: 1, 1: 1, 2: 1, 3: 2, 4: 2}
     # What the earlier system loaded is not in bronze, and must not be taken for late rows.
     assert backfill_late_rows(adopted, both).collect() == []
 
@@ -273,4 +318,4 @@ def test_summary_refresh_needs_only_new_deliveries_and_takes_them_once(spark, ma
     assert bag(table.read(), "sale_year", "row_count", "revenue", "last_delivery") == bag(
         [(2019, 1, None, 1), (2020, 2, 200, 2), (None, 1, 100, 3)]
     )
-    assert table.current().partitions == {"19": 1, "20": 2, "unknown": 2}
+    assert table.current().partitions == {19: 1, 20: 2, -1: 2}

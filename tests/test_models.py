@@ -76,7 +76,7 @@ def test_a_branch_is_offered_what_branches_like_it_sell(spark):
     history = sales_frame(
         spark, [sale(branch_id=branch, model_id=model) for branch, models in sold.items() for model in models.split()]
     )
-    suggested = recommend_models(history, sold_pairs(history), k=2).where("branch_id IN ('B1', 'ALL')")
+    suggested = recommend_models(sold_pairs(history), k=2).where("branch_id IN ('B1', 'ALL')")
     assert bag(suggested, "branch_id", "place", "model_id") == bag([("B1", 1, "AA-M2"), ("B1", 2, "BB-M3")])
     plain = most_sold_models(sold_pairs(history), k=2).where("branch_id = 'B1'")
     assert bag(plain, "place", "model_id") == bag([(1, "BB-M3"), (2, "BB-M4")])

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from starmart.operators import sizes
 from starmart.operators.merge import upsert
 from starmart.schemas import BIGINT, declare
 from starmart.sources.folders import Folder
@@ -17,7 +18,7 @@ from starmart.sources.tables import VersionedTable
 from tests.support import bag, data_files, failing, frame
 
 PAIRS = declare(key=BIGINT, value=BIGINT)
-PARTED = "key bigint, value bigint, part string"
+PARTED = "key bigint, value bigint, part int"
 
 upsert_by_key = partial(upsert, keys=["key"])
 
@@ -30,7 +31,7 @@ def loads(spark, tmp_path) -> LoadFolder:
 @pytest.fixture
 def table(mart) -> VersionedTable:
     table = VersionedTable(f"{mart.set_up().schema_prefix}gold.pairs", mart.root / "it's 100% here", PAIRS, "part")
-    table.replace(frame(mart.spark, [(1, 10, "a"), (2, 20, "b"), (3, 30, "c")], PARTED), batch=1)
+    table.replace(frame(mart.spark, [(1, 10, -1), (2, 20, 0), (3, 30, 1)], PARTED), batch=1)
     return table
 
 
@@ -46,11 +47,11 @@ def test_a_load_is_stored_once(spark, loads):
     assert loads.note("007") == {"rows": 2}
 
 
-def test_a_failed_load_leaves_nothing_to_read(spark, loads):
+def test_a_failed_load_leaves_nothing_behind(spark, loads, tmp_path):
     loads.add("first", frame(spark, [(1, 1)], PAIRS))
     with pytest.raises(Exception, match="disk lost"):
         loads.add("second", failing(frame(spark, [(2, 2)], PAIRS), "value"))
-    assert loads.load_ids() == ["first"]
+    assert loads.load_ids() == ["first"] and not list((tmp_path / "a folder" / "_staging").rglob("*.parquet"))
     assert spark.read.parquet(loads.folder.path).collect() == [(1, 1, "first")]
 
 
@@ -76,28 +77,59 @@ def test_the_mark_never_falls(mart):
 
 def test_merge_rewrites_only_the_partitions_it_touches(spark, table):
     first = table.current()
-    table.merge(frame(spark, [(2, 21, "b"), (4, 40, "d")], PARTED), upsert_by_key, batch=2)
-    assert bag(spark.table(table.name)) == bag([(1, 10, "a"), (2, 21, "b"), (3, 30, "c"), (4, 40, "d")])
-    assert table.current().partitions == {"a": 1, "b": 2, "c": 1, "d": 2}
+    table.merge(frame(spark, [(2, 21, 0), (4, 40, 2)], PARTED), upsert_by_key, batch=2)
+    assert bag(spark.table(table.name)) == bag([(1, 10, -1), (2, 21, 0), (3, 30, 1), (4, 40, 2)])
+    assert table.current().partitions == {-1: 1, 0: 2, 1: 1, 2: 2}
     assert table.note("batch") == 2
     assert bag(table.read_version(first)) == bag([(1, 10), (2, 20), (3, 30)])
 
 
+def test_upsert_carries_over_the_other_rows_of_the_partitions_it_touches(spark, table):
+    table.upsert(frame(spark, [(5, 50, 0), (None, 60, 0), (4, 40, 2)], PARTED), ["key"])
+    table.upsert(frame(spark, [(2, 21, 0), (None, 61, 0)], PARTED), ["key"])
+    table.upsert(frame(spark, [], PARTED), ["key"], batch=4)
+    expected = [(1, 10, -1), (2, 21, 0), (5, 50, 0), (None, 61, 0), (3, 30, 1), (4, 40, 2)]
+    assert bag(spark.table(table.name)) == bag(expected)
+    assert (table.current().partitions, table.note("batch")) == ({-1: 1, 0: 3, 1: 1, 2: 2}, 4)
+
+
+def test_upsert_works_without_partitions_and_creates_the_table(spark, mart):
+    table = mart.set_up().gold_table("plain", PAIRS)
+    for rows in ([(1, 10), (2, 20)], [(2, 21), (3, 30)]):
+        table.upsert(frame(spark, rows, PAIRS), ["key"])
+    assert bag(spark.table(table.name)) == bag([(1, 10), (2, 21), (3, 30)])
+
+
+def test_a_large_write_gives_each_partition_few_files(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizes, "_FEW_TASKS", 0)
+    files = data_files(tmp_path)
+    table.replace(spark.range(600, numPartitions=6).selectExpr("id AS key", "id AS value", "int(id % 3) AS part"))
+    assert len(data_files(tmp_path) - files) == 3
+
+
+def test_a_version_is_superseded_once_no_partition_lies_in_it(spark, table):
+    for value in (21, 22):
+        table.upsert(frame(spark, [(2, value, 0)], PARTED), ["key"])
+    assert [folder.path for folder in table.superseded_folders()] == [f"{table.folder.path}/v00000002"]
+
+
 def test_a_partition_can_be_emptied(spark, table):
-    table.update(lambda _: frame(spark, [(5, 50, "b")], PARTED), only=["a", "b"])
-    assert bag(spark.table(table.name)) == bag([(5, 50, "b"), (3, 30, "c")])
+    table.update(lambda _: frame(spark, [(5, 50, 0)], PARTED), only=[-1, 0])
+    assert bag(spark.table(table.name)) == bag([(5, 50, 0), (3, 30, 1)])
 
 
 def test_rows_outside_the_replaced_partitions_are_refused(spark, table):
     with pytest.raises(ValueError, match="not being replaced"):
-        table.update(lambda _: frame(spark, [(5, 50, "b")], PARTED), only=["a"])
+        table.update(lambda _: frame(spark, [(5, 50, 0)], PARTED), only=[-1])
     assert table.current().number == 1
 
 
 def test_a_failed_merge_leaves_rows_and_notes_as_they_were(spark, table):
     before = bag(table.read())
     with pytest.raises(Exception, match="disk lost"):
-        table.merge(frame(spark, [(2, 21, "b")], PARTED), lambda stored, _: failing(stored, "value"), batch=2)
+        table.merge(frame(spark, [(2, 21, 0)], PARTED), lambda stored, _: failing(stored, "value"), batch=2)
+    with pytest.raises(Exception, match="disk lost"):
+        table.upsert(failing(frame(spark, [(2, 21, 0)], PARTED), "value"), ["key"], batch=2)
     assert bag(spark.table(table.name)) == before
     assert reopened(table).note("batch") == 1
 
@@ -110,24 +142,24 @@ def test_a_stop_before_the_catalog_moved_is_finished_by_the_next_use(spark, tabl
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(spark, "sql", stop_at_last_statement)
-        table.replace(frame(spark, [(2, 21, "b"), (4, 40, "d")], PARTED))
-    assert bag(reopened(table).read()) == bag([(2, 21, "b"), (4, 40, "d")])
+        table.replace(frame(spark, [(2, 21, 0), (4, 40, 2)], PARTED))
+    assert bag(reopened(table).read()) == bag([(2, 21, 0), (4, 40, 2)])
 
 
 def test_a_catalog_that_forgot_the_table_learns_it_from_the_folder(spark, table):
-    table.merge(frame(spark, [(2, 21, "b")], PARTED), upsert_by_key)
+    table.merge(frame(spark, [(2, 21, 0)], PARTED), upsert_by_key)
     spark.sql(f"DROP TABLE {table.name}")
-    assert bag(reopened(table).read()) == bag([(1, 10, "a"), (2, 21, "b"), (3, 30, "c")])
+    assert bag(reopened(table).read()) == bag([(1, 10, -1), (2, 21, 0), (3, 30, 1)])
 
 
 def test_a_merge_does_not_overwrite_what_another_writer_stored_meanwhile(spark, table):
     def overtaken(stored, changes):
-        reopened(table).replace(frame(spark, [(7, 70, "a")], PARTED))
+        reopened(table).replace(frame(spark, [(7, 70, -1)], PARTED))
         return upsert_by_key(stored, changes)
 
     with pytest.raises(FileExistsError, match="another job"):
-        table.merge(frame(spark, [(1, 11, "a")], PARTED), overtaken)
-    assert bag(table.read()) == bag([(7, 70, "a")])
+        table.merge(frame(spark, [(1, 11, -1)], PARTED), overtaken)
+    assert bag(table.read()) == bag([(7, 70, -1)])
 
 
 def test_a_dropped_table_comes_back_empty_and_loses_no_file(spark, table, tmp_path):
@@ -135,8 +167,8 @@ def test_a_dropped_table_comes_back_empty_and_loses_no_file(spark, table, tmp_pa
     for _ in range(2):
         table.drop()
     assert not reopened(table).exists() and not spark.catalog.tableExists(table.name)
-    table.merge(frame(spark, [(9, 90, "a")], PARTED), upsert_by_key)
-    assert spark.table(table.name).collect() == [(9, 90, "a")]
+    table.merge(frame(spark, [(9, 90, -1)], PARTED), upsert_by_key)
+    assert spark.table(table.name).collect() == [(9, 90, -1)]
     assert table.note("batch") is None
     assert files < data_files(tmp_path)
 
