@@ -16,16 +16,28 @@ from starmart.plans.ingest import ingest_files
 from starmart.plans.load import FactMode, Stage, layer_totals, run_load, unmerged_loads
 from starmart.plans.mart import Mart
 from starmart.plans.silver import compact_silver
+from starmart.plans.summary import refresh_summary, summary_table
 from starmart.registry import all_queries
 from starmart.schemas import DIMENSIONS
 from starmart.session import build_session
 from starmart.sources.adhoc import sql_on_files
 from starmart.sources.dataset import read_dimensions, read_fact, read_mark
 from starmart.sources.relational import URL_SETTING, RelationalSource
-from starmart.sources.scratch import written
+from starmart.sources.scratch import temporary_folder, written
+from starmart.streaming.loads import feed_silver, feed_star, ingest_arrivals
+from starmart.streaming.reports import feed_weekly_revenue, feed_yearly_units, weekly_revenue_table, yearly_units_table
+from starmart.streaming.runner import Arrivals
 
 Arguments = argparse.Namespace
 
+_FEEDS = {
+    "source": ingest_arrivals,
+    "silver": feed_silver,
+    "star": feed_star,
+    "yearly-units": feed_yearly_units,
+    "weekly-revenue": feed_weekly_revenue,
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, on the given session or on a new one."""
@@ -40,7 +52,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if arguments.command == "query":
         result = all_queries()[arguments.name](spark, arguments.data)
     else:
-        result = arguments.run(Mart(spark, arguments.mart, arguments.schema_prefix).set_up(), arguments)
+        result = arguments.run(_open_mart(spark, arguments), arguments)
     if result is None:
         return
     if arguments.output:
@@ -73,11 +85,23 @@ def _export(mart: Mart, arguments: Arguments) -> None:
 
 def _load(mart: Mart, arguments: Arguments) -> None:
     """Load the source rows above the mark through bronze and silver into gold."""
-    if arguments.jdbc_table:
-        source = written(_database(mart, arguments).extract_above(mart.spark, mart.mark.read().last_load))
-    else:
-        source = _source(mart, arguments)
-    run_load(mart, source, FactMode(arguments.fact), Stage[arguments.stop_after.upper()])
+    with temporary_folder(mart.spark, "extract") as extract:
+        if arguments.jdbc_table:
+            source = written(_database(mart, arguments).extract_above(mart.spark, mart.mark.read().last_load), extract)
+        else:
+            source = _source(mart, arguments)
+        run_load(mart, source, FactMode(arguments.fact), Stage[arguments.stop_after.upper()])
+
+
+def _stream(mart: Mart, arguments: Arguments) -> None:
+    """Feed a layer or a stored report from the files that arrive in a folder."""
+    arrivals = Arrivals(arguments.path, arguments.files_per_batch, arguments.interval)
+    _FEEDS[arguments.target](mart, arrivals).awaitTermination()
+
+
+def _summarise(mart: Mart, arguments: Arguments) -> None:
+    """Add the new deliveries to the stored monthly summary per branch."""
+    refresh_summary(summary_table(mart), _source(mart, arguments))
 
 
 def _backfill(mart: Mart, arguments: Arguments) -> DataFrame:
@@ -118,13 +142,19 @@ def _superseded(mart: Mart, _: Arguments) -> None:
 
 def _sql(mart: Mart, arguments: Arguments) -> DataFrame:
     """Run SQL on the gold tables by name, and on the folders {source}, {bronze} and {silver}."""
-    for table in mart.gold_tables().values():
+    stored_reports = [summary_table(mart), yearly_units_table(mart), weekly_revenue_table(mart)]
+    for table in [*mart.gold_tables().values(), *stored_reports]:
         table.sync_catalog()
     layers = {"source": mart.source, "bronze": mart.bronze, "silver": mart.silver}
     paths = {name: layer.folder.path for name, layer in layers.items()}
     return sql_on_files(mart.spark, arguments.statement, **paths)
 
 
+def _open_mart(spark: SparkSession, arguments: Arguments) -> Mart:
+    layers = {"bronze_path": arguments.bronze, "silver_path": arguments.silver, "gold_path": arguments.gold}
+    return Mart(spark, arguments.mart, arguments.schema_prefix, **layers).set_up()
+
+
 def _source(mart: Mart, arguments: Arguments) -> DataFrame:
     return mart.spark.read.parquet(arguments.source) if arguments.source else mart.source.read()
 
@@ -136,16 +166,18 @@ def _database(mart: Mart, arguments: Arguments) -> RelationalSource:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmart", description="Build and query a vehicle-sales mart.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    source, output = argparse.ArgumentParser(add_help=False), argparse.ArgumentParser(add_help=False)
+    place, source, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    place.add_argument("--mart", required=True, help="the mart's root folder")
+    place.add_argument("--schema-prefix", default="", help="put before the schema names silver and gold")
+    for layer in ("bronze", "silver", "gold"):
+        place.add_argument(f"--{layer}", help=f"the folder of {layer}, if it is not under the root")
     source.add_argument("--source", help="Parquet source table; by default the mart's own")
     output.add_argument("--output", help="new Parquet folder for the result; by default its start is shown")
 
-    def on_mart(run: Callable[[Mart, Arguments], DataFrame | None], *shared) -> argparse.ArgumentParser:
-        command = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, parents=shared)
-        command.add_argument("--mart", required=True, help="the mart's root folder")
-        command.add_argument("--schema-prefix", default="", help="put before the schema names silver and gold")
+    def on_mart(run: Callable[[Mart, Arguments], object], *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        command = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, parents=[place, *shared])
         command.set_defaults(run=run)
         return command
 
@@ -162,15 +194,19 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--jdbc-table", help=f"read this table of the database at {URL_SETTING}")
     load.add_argument("--fact", default=FactMode.UPSERT.value, choices=[mode.value for mode in FactMode])
     load.add_argument("--stop-after", default="fact", choices=[stage.name.lower() for stage in Stage])
+    stream = on_mart(_stream)
+    stream.add_argument("target", choices=_FEEDS)
+    stream.add_argument("path", help="folder of CSV files for the source, of Parquet files otherwise")
+    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--interval", help="such as '1 minute', to keep running; by default the stream stops when done")
+    on_mart(_summarise, source)
     on_mart(_backfill, source, output)
     reload = on_mart(_reload, source)
     reload.add_argument("first")
     reload.add_argument("last")
-    on_mart(_repair)
-    on_mart(_compact)
-    on_mart(_repartition)
+    for maintenance in (_repair, _compact, _repartition, _superseded):
+        on_mart(maintenance)
     on_mart(_status, output)
-    on_mart(_superseded)
     on_mart(_sql, output).add_argument("statement")
 
     commands.add_parser("list", help="List the ready-made queries.")

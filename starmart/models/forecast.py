@@ -1,48 +1,51 @@
 """A year of monthly units per model category, from the trend and the seasons of the years before.
 
 One category's history is noisy. So its growth and its seasonal pattern are blended with those of all categories
-together, and count for more the more it has sold.
+together, and count for more the more it has sold. Fleet orders and one-off spikes, such as a delivery that came
+many times, say nothing about next year and are scaled down before learning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.sales import model_category
 from starmart.sources.scratch import checkpointed
 
-# A fleet order says nothing about next year, so no sale teaches the model more than this many units.
+_MONTHS = range(1, 13)
+
+# No sale teaches the model more than this many units.
 _ORDINARY_ORDER = 10
 
+# A month is a spike beyond this multiple of what is usual both in its year and in its season.
+_SPIKE_FACTOR = 3
+
 # A category's own history and that of all categories count the same once it has sold this many units.
 _CREDIBLE_UNITS = 50_000
 
 
 def forecast_units(sales: DataFrame, year: int, training_years: int = 4) -> DataFrame:
     """Twelve rows per category seen in training: the forecast for ``year``, its actual units and last year's."""
-    months = checkpointed(_category_months(sales, year, training_years))
-    pooled = months.groupBy("sale_month").agg(F.sum("trained"), F.sum("projected")).collect()
-    all_units = sum(trained for _, trained, _ in pooled) or 1
-    pooled_growth = sum(projected for _, _, projected in pooled) / all_units
-    pooled_season = {month: trained / all_units for month, trained, _ in pooled}
-    seasons = ", ".join(f"{pooled_season.get(month, 0.0)}D" for month in range(1, 13))
-
-    category = Window.partitionBy("model_category")
-    totals = {"own_units": F.sum("trained").over(category), "own_level": F.sum("projected").over(category)}
-    level = f"greatest(trust * own_level + (1 - trust) * own_units * {pooled_growth}D, 0)"
-    season = f"trust * trained / own_units + (1 - trust) * array({seasons})[sale_month - 1]"
-    return (
-        months.withColumns(totals)
-        .withColumn("trust", F.expr(f"own_units / (own_units + {_CREDIBLE_UNITS})"))
-        .selectExpr(
-            "model_category",
-            "sale_month",
-            "actual_units",
-            "last_year_units",
-            f"{level} * ({season}) AS forecast_units",
+    training = range(year - training_years, year)
+    months = checkpointed(
+        _with_demand(_every_month(sales, training), training)
+        .groupBy("model_category", "sale_month")
+        .agg(
+            F.sum("demand").alias("demand"),
+            F.sum(F.col("demand") * _trend_weight(training)).alias("projected"),
+            F.expr(f"sum(IF(sale_year = {year}, units, 0)) AS actual_units"),
+            F.expr(f"sum(IF(sale_year = {year - 1}, units, 0)) AS last_year_units"),
         )
     )
+    pooled_growth, pooled_season = _pooled_pattern(months)
+    own_demand, own_level = (F.sum(name).over(Window.partitionBy("model_category")) for name in ("demand", "projected"))
+    trust = own_demand / (own_demand + _CREDIBLE_UNITS)
+    level = F.greatest(trust * own_level + (1 - trust) * own_demand * pooled_growth, F.lit(0))
+    season = trust * F.col("demand") / own_demand + (1 - trust) * F.lit(pooled_season)[F.col("sale_month") - 1]
+    return months.select(
+        "model_category", "sale_month", "actual_units", "last_year_units", (level * season).alias("forecast_units")
+    )
 
 
 def forecast_errors(forecast: DataFrame) -> dict[str, float | None]:
@@ -54,33 +57,50 @@ def forecast_errors(forecast: DataFrame) -> dict[str, float | None]:
     return errors.first().asDict()
 
 
-def _category_months(sales: DataFrame, year: int, training_years: int) -> DataFrame:
-    """All twelve months of each trained category. ``projected`` is the month's linear trend carried to ``year``."""
-    first = year - training_years
-    middle = (first + year - 1) / 2
-    spread = sum((each - middle) ** 2 for each in range(first, year))
-    # A least-squares line, read off at ``year``, is this weighted sum of the yearly figures.
-    weight = f"{1 / training_years}D + (sale_year - {middle}D) * {(year - middle) / (spread or 1)}D"
-    trained = f"IF(sale_year < {year}, least(units_sold, {_ORDINARY_ORDER}), 0)"
-    sums = {
-        "trained": trained,
-        "projected": f"{trained} * ({weight})",
-        "actual_units": f"IF(sale_year = {year}, units_sold, 0)",
-        "last_year_units": f"IF(sale_year = {year - 1}, units_sold, 0)",
-    }
-    return (
+def _every_month(sales: DataFrame, training: range) -> DataFrame:
+    """The ``units`` and ``ordinary_units`` of each trained category in every month up to the end of the next year."""
+    sold = (
         sales.where("model_id IS NOT NULL AND units_sold > 0 AND sale_month BETWEEN 1 AND 12")
-        .where(f"sale_year BETWEEN {first} AND {year}")
-        .groupBy(model_category(), "sale_month")
-        .agg(*(F.expr(f"sum({value}) AS {name}") for name, value in sums.items()))
-        .groupBy("model_category")
-        .agg(
-            F.expr(f"map_from_entries(collect_list(struct(sale_month, struct({', '.join(sums)})))) AS months"),
-            F.expr("sum(trained) > 0 AS is_trained"),
-        )
-        .where("is_trained")
-        .selectExpr("*", "explode(sequence(1, 12)) AS sale_month")
+        .where(F.col("sale_year").between(training.start, training.stop))
+        .groupBy(model_category(), F.expr("sale_year * 12 + sale_month - 1 AS month"))
+        .agg(F.expr("sum(units_sold) AS units"), F.expr(f"sum(least(units_sold, {_ORDINARY_ORDER})) AS ordinary"))
+    )
+    # Each map has at most twelve entries per year.
+    categories = sold.groupBy("model_category").agg(
+        F.expr("map_from_entries(collect_list(struct(month, struct(units, ordinary)))) AS sold"),
+        F.expr(f"min(month) < {training.stop * 12} AS is_trained"),
+    )
+    return (
+        categories.where("is_trained")
+        .withColumn("month", F.expr(f"explode(sequence({training.start * 12}, {training.stop * 12 + 11}))"))
         .selectExpr(
-            "model_category", "sale_month", *(f"coalesce(months[sale_month].{name}, 0) AS {name}" for name in sums)
+            "model_category",
+            "int(month div 12) AS sale_year",
+            "month % 12 + 1 AS sale_month",
+            "coalesce(sold[month].units, 0) AS units",
+            "coalesce(sold[month].ordinary, 0) AS ordinary_units",
         )
     )
+
+
+def _with_demand(months: DataFrame, training: range) -> DataFrame:
+    """Add the ``demand`` that a training month shows once spikes are cut off. It is null in later months."""
+    seen = F.when(F.col("sale_year") < training.stop, F.col("ordinary_units"))
+    medians = (F.median(seen).over(Window.partitionBy("model_category", by)) for by in ("sale_year", "sale_month"))
+    ceiling = _SPIKE_FACTOR * (F.greatest(*medians) + _ORDINARY_ORDER)
+    return months.withColumn("demand", F.when(seen > ceiling, ceiling).otherwise(seen))
+
+
+def _trend_weight(training: range) -> Column:
+    """The weight of each ``sale_year`` in a least-squares line through the years, read off at the next year."""
+    middle = sum(training) / len(training)
+    spread = sum((year - middle) ** 2 for year in training) or 1
+    return 1 / len(training) + (F.col("sale_year") - middle) * ((training.stop - middle) / spread)
+
+
+def _pooled_pattern(months: DataFrame) -> tuple[float, list[float]]:
+    """Over all categories: next year's demand as a share of past demand, and each month's share of a year."""
+    totals = months.groupBy("sale_month").agg(F.sum("demand"), F.sum("projected")).collect()
+    past = {month: demand for month, demand, _ in totals}
+    all_past = sum(past.values()) or 1
+    return sum(projected for *_, projected in totals) / all_past, [past.get(month, 0) / all_past for month in _MONTHS]

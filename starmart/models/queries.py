@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import has_valid_date
 from starmart.models import dormancy, forecast, prices, recommendations, segments
-from starmart.reporting import report
+from starmart.runlog import report
 from starmart.session import run_together
 from starmart.sources.dataset import read_mark, read_sales
 from starmart.sources.scratch import scratch_folder, written, written_and_measured

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.functions.sales import row_count
@@ -11,8 +11,8 @@ from starmart.sources.scratch import written
 
 _REPEATS_PER_BLOCK = 10_000
 
-# A stratum is cut into 2^18 ranges of hashes, so a window holds that many counts at most, or the rows of one range.
-_RANGE_BITS = 18
+# A stratum is cut into 2^16 ranges of hashes, so a window holds that many counts at most, or the rows of one range.
+_RANGE_BITS = 16
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
@@ -46,12 +46,12 @@ def stratified_sample(rows: DataFrame, stratum: str, one_in: int, seed: int) ->
 
     ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns), 1)
     ticketed = rows.withColumn("_ticket", ticket).withColumn("_range", F.shiftright("_ticket", 63 - _RANGE_BITS))
-    range_key, in_stratum = [stratum, "_range"], Window.partitionBy(stratum)
+    range_key, in_stratum = [stratum, "_range"], Window.partitionBy(stratum).orderBy("_range")
+    whole_stratum = in_stratum.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     drawn_ranges = written(
         ticketed.groupBy(*range_key)
         .agg(row_count("_rows"))
-        .withColumn("_before", F.sum("_rows").over(in_stratum.orderBy("_range")) - F.col("_rows"))
-        .withColumn("stratum_rows", F.sum("_rows").over(in_stratum))
+        .withColumns({"_before": _rows_before(in_stratum), "stratum_rows": F.sum("_rows").over(whole_stratum)})
         .where(picks > 0)
         .drop("_rows")
     )
@@ -60,7 +60,11 @@ def stratified_sample(rows: DataFrame, stratum: str, one_in: int, seed: int) ->
         lookup(ticketed, drawn_ranges, range_key, "inner", null_safe=True)
         .groupBy(*ticketed.columns, "stratum_rows", "_before")
         .agg(row_count("_rows"))
-        .withColumn("_before", F.col("_before") + F.sum("_rows").over(in_range) - F.col("_rows"))
+        .withColumn("_before", F.col("_before") + _rows_before(in_range))
         .select(*rows.columns, "stratum_rows", picks.alias("_picks"))
     )
     return repeat_rows(picked, "_picks").drop("_picks")
+
+
+def _rows_before(order: WindowSpec) -> Column:
+    return F.sum("_rows").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_rows")

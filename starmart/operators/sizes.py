@@ -5,6 +5,7 @@ PySpark has no public call for the optimizer's statistics, so this is the one mo
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 _FEWEST_BYTES_PER_TASK, _MOST_BYTES_PER_TASK = 2**20, 2**27
@@ -44,5 +45,5 @@ def clustered_for_write(rows: DataFrame, partition_column: str) -> DataFrame:
     return rows if tasks_worth_using(rows) <= _FEW_TASKS else rows.hint("rebalance", partition_column)
 
 
-def _plan(rows: DataFrame):
+def _plan(rows: DataFrame) -> JavaObject:
     return rows._jdf.queryExecution().optimizedPlan()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,21 +35,28 @@ def with_members(fact: DataFrame, dimensions: Members, ids_from: DataFrame | Non
     return rows
 
 
-def compare_grains(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per grain of either fact: ``in_old``, ``in_new`` and each side's sums of revenue and units.
+def changed_grains(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The grains of ``new`` that ``old`` lacks or sums up differently, with the ``action`` of an upsert."""
+    sums = ["old_revenue", "old_units", "new_revenue", "new_units"]
+    return (
+        side_by_side(GRAIN_IDS, old=old, new=new)
+        .where("in_new AND NOT (in_old AND old_revenue <=> new_revenue AND old_units <=> new_units)")
+        .selectExpr(*GRAIN_IDS, "IF(in_old, 'update', 'insert') AS action", *sums)
+    )
+
+
+def side_by_side(keys: Sequence[str], **sides: DataFrame) -> DataFrame:
+    """Per key of any side, nulls alike: ``in_<side>`` and the sums ``<side>_revenue`` and ``<side>_units``.
 
-    One aggregation over both sides does the work of two aggregations and a full outer join.
+    One aggregation over all sides does the work of an aggregation each and a full outer join.
     """
-    sides = {"old": old, "new": new}
     rows = union_all(
-        fact.selectExpr(
-            *GRAIN_IDS, f"true AS in_{side}", f"revenue AS {side}_revenue", f"units_sold AS {side}_units"
-        )
-        for side, fact in sides.items()
+        frame.selectExpr(*keys, f"true AS in_{side}", f"revenue AS {side}_revenue", f"units_sold AS {side}_units")
+        for side, frame in sides.items()
     )
     present = [f"count(in_{side}) > 0 AS in_{side}" for side in sides]
     sums = [f"sum({side}_{name}) AS {side}_{name}" for side in sides for name in ("revenue", "units")]
-    return rows.groupBy(*GRAIN_IDS).agg(*map(F.expr, present + sums))
+    return rows.groupBy(*keys).agg(*map(F.expr, present + sums))
 
 
 def repoint(fact: DataFrame, redirects: Members) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from starmart.operators.delimited import accepted_records, refused_lines
 from starmart.operators.mapping import apply_mapping
 from starmart.plans.mart import Mart
-from starmart.reporting import report
+from starmart.runlog import report
 from starmart.session import run_together
-from starmart.sources.deliveries import data_lines, listing_per_core, read_lines
+from starmart.sources.deliveries import data_lines, expecting_small_files, read_lines
 from starmart.sources.loads import LoadFolder
 from starmart.sources.scratch import measured, temporary_folder
 
@@ -25,9 +25,8 @@ def ingest_files(mart: Mart, path: str, load_id: str | None = None) -> dict[str,
 
     Like any insert, doing it again adds the rows again. Give the ingest a ``load_id`` to make retries harmless.
     """
-    with listing_per_core(mart.spark):
-        lines = read_lines(mart.spark.read, path)
-    return ingest_lines(mart, lines, load_id or f"ingest-{uuid.uuid4().hex}")
+    with expecting_small_files(mart.spark):
+        return ingest_lines(mart, read_lines(mart.spark.read, path), load_id or f"ingest-{uuid.uuid4().hex}")
 
 
 def ingest_lines(mart: Mart, lines: DataFrame, load_id: str) -> dict[str, int]:

@@ -17,7 +17,7 @@ from starmart.functions.sales import measure_sums, row_count
 from starmart.operators.mapping import apply_mapping, to_silver
 from starmart.operators.members import assign_ids
 from starmart.operators.merge import union_all
-from starmart.operators.star import compare_grains, with_ids
+from starmart.operators.star import changed_grains, with_ids
 from starmart.plans.adoption import adopt
 from starmart.plans.bronze import next_bounds
 from starmart.plans.corrections import backfill_late_rows, reload_date_range, repair_duplicate_members
@@ -34,7 +34,6 @@ from starmart.schemas import (
     DIM_DEALER,
     DIM_MODEL,
     FACT_MEASURES,
-    GRAIN_IDS,
     GRAIN_KEYS,
     MEASURES,
     SALES,
@@ -201,16 +200,7 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grains that an upsert would insert or change, with old and new sums, written to a folder."""
     incoming = with_ids(read_sales(spark, data_dir), read_dimensions(spark, data_dir))
-    changes = (
-        compare_grains(read_fact(spark, data_dir), incoming)
-        .where("in_new AND NOT (in_old AND old_revenue <=> new_revenue AND old_units <=> new_units)")
-        .selectExpr(
-            *GRAIN_IDS,
-            "IF(in_old, 'update', 'insert') AS action",
-            *("old_revenue", "old_units", "new_revenue", "new_units"),
-        )
-    )
-    return written(changes, scratch_folder(spark, "fact-changes"))
+    return written(changed_grains(read_fact(spark, data_dir), incoming), scratch_folder(spark, "fact-changes"))
 
 
 def fact_reload_date_range(

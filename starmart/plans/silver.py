@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.mapping import to_silver
 from starmart.plans.mart import Mart
-from starmart.reporting import report
+from starmart.runlog import report
 from starmart.session import run_together
 from starmart.sources.loads import LOAD_ID, LoadFolder
 

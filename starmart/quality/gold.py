@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.sales import row_count
 from starmart.operators.members import latest_members
 from starmart.operators.merge import union_all
-from starmart.operators.star import Members, with_members
+from starmart.operators.star import Members, side_by_side, with_members
 from starmart.schemas import MEASURES, Dimension
 
 _INT_RANGE = f"BETWEEN {-(2**31)} AND {2**31 - 1}"
@@ -54,24 +54,13 @@ def reconcile(sales: DataFrame, fact: DataFrame, dimensions: Members) -> DataFra
     """The totals of source and fact side by side, per business keys of the given dimensions, with a status."""
     keys = [dimension.key for dimension in dimensions]
     measured = fact.select(*(dimension.id for dimension in dimensions), *MEASURES)
-    sides = {"source": sales, "fact": with_members(measured, dimensions)}
-    rows = union_all(
-        side.selectExpr(*keys, f"true AS in_{name}", f"revenue AS {name}_revenue", f"units_sold AS {name}_units")
-        for name, side in sides.items()
-    )
-    totals = [f"{name}_{measure}" for name in sides for measure in ("revenue", "units")]
+    totals = ["source_revenue", "source_units", "fact_revenue", "fact_units"]
     status = """CASE WHEN NOT in_fact THEN 'source_only'
                      WHEN NOT in_source THEN 'fact_only'
                      WHEN source_revenue = fact_revenue AND source_units = fact_units THEN 'equal'
                      ELSE 'different' END AS status"""
-    return (
-        rows.groupBy(*keys)
-        .agg(
-            *(F.expr(f"coalesce(sum({total}), 0) AS {total}") for total in totals),
-            *(F.expr(f"count(in_{name}) > 0 AS in_{name}") for name in sides),
-        )
-        .selectExpr(*keys, *totals, status)
-    )
+    compared = side_by_side(keys, source=sales, fact=with_members(measured, dimensions))
+    return compared.fillna(0, totals).selectExpr(*keys, *totals, status)
 
 
 def preview_changes(silver: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:

@@ -14,7 +14,7 @@ from starmart.operators.joins import lookup
 from starmart.operators.mapping import to_silver
 from starmart.operators.merge import union_all
 from starmart.operators.ordering import lower_median
-from starmart.reporting import report
+from starmart.runlog import report
 from starmart.schemas import DELIVERED_SALES, DIMENSIONS, GRAIN_KEYS, MEASURES, SALES, Dimension, conform
 from starmart.session import run_together
 from starmart.sources.folders import Folder

@@ -26,9 +26,15 @@ from starmart.sources.scratch import written_and_measured
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
-def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
-    """For one block, list files with a task per core. Spark would start a task for every delivery."""
-    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+def expecting_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """For one block, settings that suit many small deliveries, where the session has none of its own.
+
+    Spark would start a listing task for every delivery, and pack files into tasks more by number than by size.
+    """
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "64k",
+    }
     return using_settings(spark, left_open(spark, settings))
 
 

@@ -49,8 +49,11 @@ class RelationalSource:
     connections: int = 8
 
     def append(self, sales: DataFrame) -> None:
-        """Insert rows, creating the table if it is absent. Each task inserts in a single transaction."""
-        rows = conform(sales, SALES, self.table).repartition(self.connections)
+        """Insert rows, creating the table if it is absent.
+
+        Each task inserts in a single transaction, so one that is lost before it commits leaves nothing behind.
+        """
+        rows = conform(sales, SALES, self.table).coalesce(self.connections)
         rows.write.jdbc(self.url, self.table, "append", {"batchsize": "10000", **self.properties})
 
     def extract_above(self, spark: SparkSession, mark: str) -> DataFrame:

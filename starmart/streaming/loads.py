@@ -19,7 +19,7 @@ from starmart.plans.mart import Mart
 from starmart.plans.silver import add_to_silver
 from starmart.schemas import SALES, Dimension
 from starmart.session import run_together
-from starmart.sources.deliveries import listing_per_core
+from starmart.sources.deliveries import expecting_small_files
 from starmart.sources.folders import Folder
 from starmart.sources.loads import LoadFolder
 from starmart.streaming.runner import Arrivals, start
@@ -32,7 +32,7 @@ def progress_folder(mart: Mart, stream: str) -> Folder:
 
 def ingest_arrivals(mart: Mart, arrivals: Arrivals) -> StreamingQuery:
     """Ingest each arriving CSV file once into the source table, quarantining what is refused."""
-    with listing_per_core(mart.spark):
+    with expecting_small_files(mart.spark):
         return start(
             arrivals.lines(mart.spark),
             arrivals,

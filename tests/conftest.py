@@ -6,8 +6,6 @@ from pathlib import Path
 
 import pytest
 
-pytest.register_assert_rewrite("tests.support")
-
 from starmart.plans.mart import Mart
 from tests.support import start_session
 

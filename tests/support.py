@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
@@ -137,7 +135,5 @@ def rows_per_partition(rows: DataFrame) -> list[int]:
 
 
 def plan_of(rows: DataFrame) -> str:
-    """The formatted physical plan."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    """The formatted physical plan, as ``explain`` prints it."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")

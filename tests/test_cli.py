@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pytest
+
 from starmart.cli import main
 from starmart.registry import all_queries
+from starmart.session import using_settings
+from starmart.sources.relational import URL_SETTING
 from tests.support import HEADER, bag, sale, write_tables
 
 
@@ -18,23 +24,45 @@ def test_a_query_shows_its_result(spark, tmp_path, capsys):
     assert "4321" in capsys.readouterr().out
 
 
-def test_from_files_to_an_answer(spark, mart, tmp_path):
-    def run(command: str, *arguments) -> None:
-        main([command, "--mart", mart.root.path, "--schema-prefix", mart.schema_prefix, *map(str, arguments)], spark)
-
-    def deliver(code: str, revenue: int) -> None:
-        path = tmp_path / f"{code}.csv"
-        path.write_text(f"{HEADER}\nB1,D1,AA-M1,{revenue},1,{code},1,1,2020,North,Acme,Alpha\n")
-        run("ingest", path)
-
-    run("setup")
-    deliver("DT00002", 100)
-    run("load")
-    deliver("DT00001", 20)
-    run("backfill")
-    run("reload", "DT00001", "DT00001")
-    run("repair")
-    run("compact")
-    statement = f"SELECT revenue FROM {{silver}} UNION ALL SELECT sum(revenue) FROM {mart.fact.name}"
-    run("sql", statement, "--output", tmp_path / "answer")
-    assert bag(spark.read.parquet(str(tmp_path / "answer"))) == bag([(100,), (20,), (120,)])
+@pytest.fixture
+def command(spark, mart):
+    """Runs a command on the test's mart."""
+
+    def run(name: str, *arguments) -> None:
+        main([name, "--mart", mart.root.path, "--schema-prefix", mart.schema_prefix, *map(str, arguments)], spark)
+
+    return run
+
+
+def delivery(folder: Path, code: str, revenue: int) -> Path:
+    folder.mkdir(exist_ok=True)
+    path = folder / f"{code}.csv"
+    path.write_text(f"{HEADER}\nB1,D1,AA-M1,{revenue},1,{code},1,1,2020,North,Acme,Alpha\n")
+    return path
+
+
+def test_from_files_to_an_answer(spark, mart, command, tmp_path, capsys):
+    command("setup")
+    command("ingest", delivery(tmp_path / "by hand", "DT00002", 100))
+    command("load")
+    command("stream", "source", delivery(tmp_path / "landing", "DT00001", 20).parent)
+    command("backfill")
+    command("reload", "DT00001", "DT00001")
+    for name in ("repair", "compact", "repartition", "summarise", "status", "superseded"):
+        command(name)
+    printed = capsys.readouterr().out
+    assert "silver/generation-0001\n" in printed and "generation-0002" not in printed
+
+    statement = f"""SELECT revenue FROM {{silver}} UNION ALL SELECT sum(revenue) FROM {mart.fact.name}
+                    UNION ALL SELECT row_count FROM {mart.schema_prefix}gold.branch_month_summary"""
+    command("sql", statement, "--output", tmp_path / "answer")
+    assert bag(spark.read.parquet(str(tmp_path / "answer"))) == bag([(100,), (20,), (120,), (2,)])
+
+
+def test_from_files_through_a_database_to_bronze(spark, mart, command, tmp_path):
+    command("ingest", delivery(tmp_path / "landing", "DT00007", 70), "--load-id", "july")
+    with using_settings(spark, {URL_SETTING: f"jdbc:derby:{tmp_path}/database;create=true"}):
+        command("export", "july", "--jdbc-table", "sales")
+        for _ in range(2):
+            command("load", "--jdbc-table", "sales", "--stop-after", "mark")
+    assert bag(mart.bronze.read(), "date_id", "revenue") == {("DT00007", 70): 1}

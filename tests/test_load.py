@@ -16,7 +16,7 @@ from starmart.plans.load import FactMode, Stage, run_load, unmerged_loads
 from starmart.plans.mart import Mart
 from starmart.plans.silver import build_silver, compact_silver, read_year
 from starmart.plans.summary import refresh_summary, summary_table
-from starmart.reporting import read_reports
+from starmart.runlog import read_reports
 from starmart.schemas import DIM_BRANCH, DIM_DATE, DIM_DEALER, DIM_MODEL, FACT_MEASURES, SALES, SchemaError
 from starmart.sources.loads import LoadFolder
 from tests.support import bag, data_files, frame, losing_first_attempts, sale, sales_frame

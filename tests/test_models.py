@@ -50,6 +50,12 @@ def test_forecast_extends_trend_and_season_and_ignores_its_own_year(spark):
     assert (months[4].actual_units, months[2].last_year_units) == (900, 12)
 
 
+def test_a_sale_that_was_sent_very_often_hardly_moves_the_forecast(spark):
+    steady = [sale(sale_year=2020 + month // 12, sale_month=month % 12 + 1, units_sold=10) for month in range(48)]
+    months = forecast_units(sales_frame(spark, steady * 10 + [sale(sale_year=2023, units_sold=10)] * 1000), 2024)
+    assert sum(row.forecast_units for row in months.collect()) == pytest.approx(12 * 100, rel=0.2)
+
+
 def test_dormancy_risk_does_not_depend_on_sales_after_the_mark(spark, tmp_path_factory):
     draw = random.Random(4)
     closing = {f"B{number}": draw.choice([500, 800, 1000, 1000]) for number in range(40)}

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ import pytest
 from starmart.registry import all_queries, defining_sql
 from starmart.schemas import GRAIN_KEYS, MEASURES, SALES
 from tests.awkward import awkward_tables
-from tests.support import assert_same_table, bag, run_sql, write_tables
+from tests.support import assert_same_table, bag, plan_of, run_sql, write_tables
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if defining_sql(query)]
@@ -37,11 +38,14 @@ def runs(*names: str, on: list[str] = DATASETS):
     return pytest.mark.parametrize("run", cases, indirect=True)
 
 
+@dataclass(frozen=True)
 class Run:
     """The result of one query, and DuckDB over its input, where the result is the table ``result``."""
 
-    def __init__(self, name: str, data_dir: str, result: pa.Table):
-        self.name, self.data_dir, self.result = name, data_dir, result
+    name: str
+    data_dir: str
+    plan: str
+    result: pa.Table
 
     def sql(self, statement: str) -> pa.Table:
         return run_sql(self.data_dir, statement, result=self.result)
@@ -64,7 +68,8 @@ def started(request, spark, wide_spark, sample_data, tmp_path_factory):
 
     def execute(name: str, data: str) -> Run:
         session, data_dir = inputs[data]
-        return Run(name, data_dir, QUERIES[name](session, data_dir).toArrow())
+        rows = QUERIES[name](session, data_dir)
+        return Run(name, data_dir, plan_of(rows), rows.toArrow())
 
     selected = [item.callspec.params["run"] for item in request.session.items if "run" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=6)
@@ -86,6 +91,11 @@ def test_result_equals_sql(run):
     assert_same_table(run.result, run.sql(defining_sql(QUERIES[run.name])))
 
 
+@pytest.mark.parametrize("run", [(name, "awkward") for name in QUERIES], ids=list(QUERIES), indirect=True)
+def test_result_needs_no_cross_join_and_no_python_per_row(run):
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in run.plan]
+
+
 @runs("units_by_year_branch")
 def test_units_report_comes_in_order(run):
     assert run.result.to_pylist() == run.sql(defining_sql(QUERIES[run.name])).to_pylist()
@@ -293,4 +303,5 @@ def test_every_dealer_code_belongs_to_one_master_record(run):
         SELECT master_dealer_id FROM result GROUP BY master_dealer_id
         HAVING count(*) FILTER (matched_by = 'master' AND dealer_id = master_dealer_id) <> 1
             OR min(group_size) <> count(*) OR count(DISTINCT master_name) > 1""")
-    assert not run.rows("SELECT 1 FROM result GROUP BY upper(trim(dealer_id)) HAVING count(DISTINCT master_dealer_id) > 1")
+    assert not run.rows("""
+        SELECT 1 FROM result GROUP BY upper(trim(dealer_id)) HAVING count(DISTINCT master_dealer_id) > 1""")
