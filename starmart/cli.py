@@ -9,8 +9,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.functions.dates import require_date_code
 from starmart.plans.adoption import adopt
-from starmart.plans.corrections import backfill_late_rows, reload_date_range, repair_duplicate_members
+from starmart.plans.backfill import backfill_late_rows
+from starmart.plans.corrections import reload_date_range, repair_duplicate_members
 from starmart.plans.fact import repartition_fact
 from starmart.plans.ingest import ingest_files
 from starmart.plans.load import FactMode, Stage, layer_totals, run_load, unmerged_loads
@@ -110,8 +112,10 @@ def _backfill(mart: Mart, arguments: Arguments) -> DataFrame:
 
 
 def _reload(mart: Mart, arguments: Arguments) -> None:
-    """Replace a range of date codes in the fact from the source."""
-    reload_date_range(mart, _source(mart, arguments), arguments.first, arguments.last)
+    """Replace a range of date codes in the fact from the source, after backfilling its late rows."""
+    source = _source(mart, arguments)
+    backfill_late_rows(mart, source)
+    reload_date_range(mart, source, arguments.first, arguments.last)
 
 
 def _repair(mart: Mart, _: Arguments) -> None:
@@ -160,7 +164,8 @@ def _source(mart: Mart, arguments: Arguments) -> DataFrame:
 
 
 def _database(mart: Mart, arguments: Arguments) -> RelationalSource:
-    return RelationalSource(mart.spark.conf.get(URL_SETTING), arguments.jdbc_table)
+    names = dict(pair.split("=", 1) for pair in arguments.jdbc_column)
+    return RelationalSource(mart.spark.conf.get(URL_SETTING), arguments.jdbc_table, column_names=names)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -168,12 +173,15 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    place, source, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    place, source, database, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     place.add_argument("--mart", required=True, help="the mart's root folder")
     place.add_argument("--schema-prefix", default="", help="put before the schema names silver and gold")
     for layer in ("bronze", "silver", "gold"):
         place.add_argument(f"--{layer}", help=f"the folder of {layer}, if it is not under the root")
     source.add_argument("--source", help="Parquet source table; by default the mart's own")
+    database.add_argument(
+        "--jdbc-column", action="append", default=[], help="a column's name in the database, such as sale_day=Day"
+    )
     output.add_argument("--output", help="new Parquet folder for the result; by default its start is shown")
 
     def on_mart(run: Callable[[Mart, Arguments], object], *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -187,10 +195,10 @@ def _parser() -> argparse.ArgumentParser:
     ingest = on_mart(_ingest)
     ingest.add_argument("path")
     ingest.add_argument("--load-id", help="a name under which a repeated ingest adds nothing")
-    export = on_mart(_export)
+    export = on_mart(_export, database)
     export.add_argument("load_id")
     export.add_argument("--jdbc-table", required=True, help=f"a table of the database at {URL_SETTING}")
-    load = on_mart(_load, source)
+    load = on_mart(_load, source, database)
     load.add_argument("--jdbc-table", help=f"read this table of the database at {URL_SETTING}")
     load.add_argument("--fact", default=FactMode.UPSERT.value, choices=[mode.value for mode in FactMode])
     load.add_argument("--stop-after", default="fact", choices=[stage.name.lower() for stage in Stage])
@@ -202,8 +210,8 @@ def _parser() -> argparse.ArgumentParser:
     on_mart(_summarise, source)
     on_mart(_backfill, source, output)
     reload = on_mart(_reload, source)
-    reload.add_argument("first")
-    reload.add_argument("last")
+    reload.add_argument("first", type=require_date_code)
+    reload.add_argument("last", type=require_date_code)
     for maintenance in (_repair, _compact, _repartition, _superseded):
         on_mart(maintenance)
     on_mart(_status, output)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 import unicodedata
 
 from pyspark.sql import Column
@@ -51,6 +52,11 @@ def split_fields(line: str) -> Column:
     )
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A to Z in lower case. No other letter changes, so none can turn into an ASCII one."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def normalised_name(name: str) -> Column:
     """The column ``name`` in lower case, trimmed, with each run of ASCII white space as one space."""
     return F.expr(rf"trim(regexp_replace(lower({name}), r'\s+', ' '))")

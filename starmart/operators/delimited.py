@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.text import split_fields
+from starmart.functions.text import ascii_lower, split_fields
 from starmart.schemas import SALES_MAPPING
 
 _HEADER_NAMES = "array({})".format(", ".join(f"'{field.header.lower()}'" for field in SALES_MAPPING))
@@ -17,9 +17,8 @@ def with_layout(files: DataFrame) -> DataFrame:
     ``positions`` tells where each mapped field is, from 1. ``header_ok`` means that each is there exactly once,
     in any order and case; further fields do no harm.
     """
-    names = F.expr("coalesce(transform(names, name -> lower(name)), array())")
-    described = files.withColumn("names", split_fields("header")).withColumn("names", names)
-    return described.selectExpr(
+    names = F.coalesce(F.transform(split_fields("header"), ascii_lower), F.array())
+    return files.withColumn("names", names).selectExpr(
         *files.columns,
         "size(names) AS field_count",
         f"transform({_HEADER_NAMES}, wanted -> int(array_position(names, wanted))) AS positions",

@@ -36,14 +36,7 @@ def stratified_sample(rows: DataFrame, stratum: str, one_in: int, seed: int) ->
     A first pass only counts the rows per range of hashes and finds the ranges that a step falls into. The rows
     of these alone are put in order, and equal rows travel as one row with a count.
     """
-    size = F.expr(f"(stratum_rows + {one_in - 1}) div {one_in}")
-    start = F.pmod(F.xxhash64(F.lit(seed), stratum), F.col("stratum_rows"))
-
-    def steps_within(first_rows: Column) -> Column:
-        return F.call_function("div", first_rows.cast("decimal(18)") * size + start, "stratum_rows")
-
-    picks = steps_within(F.col("_before") + F.col("_rows")) - steps_within(F.col("_before"))
-
+    picks = _picks(stratum, one_in, seed)
     ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns), 1)
     ticketed = rows.withColumn("_ticket", ticket).withColumn("_range", F.shiftright("_ticket", 63 - _RANGE_BITS))
     range_key, in_stratum = [stratum, "_range"], Window.partitionBy(stratum).orderBy("_range")
@@ -66,5 +59,19 @@ def stratified_sample(rows: DataFrame, stratum: str, one_in: int, seed: int) ->
     return repeat_rows(picked, "_picks").drop("_picks")
 
 
+def _picks(stratum: str, one_in: int, seed: int) -> Column:
+    """How many steps fall on the ``_rows`` rows that follow the first ``_before`` rows of a stratum.
+
+    The stratum is stretched evenly to the next multiple of ``one_in``, so that a whole number of steps fits.
+    """
+    stretch = f"pmod(-stratum_rows, {one_in})"
+    start = f"pmod(xxhash64({seed}, {stratum}), stratum_rows) * {one_in}"
+
+    def steps_within(rows: str) -> str:
+        return f"({rows} + (({rows}) * {stretch} + {start}) div stratum_rows) div {one_in}"
+
+    return F.expr(f"{steps_within('_before + _rows')} - {steps_within('_before')}")
+
+
 def _rows_before(order: WindowSpec) -> Column:
     return F.sum("_rows").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_rows")

@@ -21,6 +21,8 @@ def adopt(mart: Mart, dimensions: Members, fact: DataFrame | None = None, mark:
 
     An id that the fact uses is never given to a new member, even if its dimension does not know it.
     """
+    if mart.set_up().fact.exists() or mart.bronze.load_ids():
+        raise RuntimeError(f"the mart at {mart.root.path} already holds sales; adopt into a new one")
 
     def adopt_dimension(dimension: Dimension) -> None:
         members = conform(dimensions[dimension], dimension.schema, dimension.table)
@@ -30,8 +32,8 @@ def adopt(mart: Mart, dimensions: Members, fact: DataFrame | None = None, mark:
 
     jobs = [partial(adopt_dimension, dimension) for dimension in dimensions]
     if fact is not None:
-        jobs.append(partial(store_fact, mart, conform(fact, FACT_MEASURES, "fact"), dimensions[DIM_DATE]))
+        jobs.append(partial(store_fact, mart, conform(fact, FACT_MEASURES, "fact"), dimensions[DIM_DATE], adopted=True))
     if mark:
         jobs.append(partial(mart.mark.store, Mark(mark)))
-    run_together(mart.set_up().spark, *jobs)
+    run_together(mart.spark, *jobs)
     return mart

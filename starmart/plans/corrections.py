@@ -1,4 +1,4 @@
-"""Corrections between runs: late rows, a date range that went wrong, and members stored twice."""
+"""Corrections of the gold tables between runs: a date range that went wrong, and members stored twice."""
 
 from __future__ import annotations
 
@@ -8,87 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import day_of_code, has_date_within, has_valid_date
-from starmart.functions.sales import row_count
+from starmart.functions.dates import day_of_code, has_valid_date
 from starmart.operators.joins import lookup
 from starmart.operators.members import duplicate_ids
 from starmart.operators.merge import surplus, union_all
-from starmart.operators.star import repoint, with_ids, with_members
-from starmart.plans.bronze import advance_mark, bronze_starts_after
+from starmart.operators.star import repoint
 from starmart.plans.fact import UNDATED, existing_fact, priced, to_grains
-from starmart.plans.load import load_dimensions, load_fact
 from starmart.plans.mart import Mart
-from starmart.plans.silver import build_silver
-from starmart.schemas import DIM_DATE, FACT_MEASURES, GRAIN_IDS, GRAIN_KEYS, SALES, Dimension, conform
+from starmart.schemas import DIM_DATE, FACT_MEASURES, Dimension
 from starmart.session import run_together
-from starmart.sources.scratch import temporary_folder, written, written_and_measured
-from starmart.sources.tables import Version
-
-
-def backfill_late_rows(mart: Mart, source: DataFrame) -> DataFrame:
-    """Load the source rows that arrived after the mark had passed their date code. The mark stays.
-
-    They become one more load of bronze and silver and are added to their grains. Returns one row per corrected
-    grain, with its number of late rows and its sums before and after. A second backfill finds nothing.
-    """
-    before = _finish_loads(mart)
-    load_ids = _copy_late_rows(mart, conform(source, SALES, "source table"))
-    after = _finish_loads(mart)
-    return _corrected_grains(mart, mart.bronze.read(load_ids), before, after)
-
-
-def _finish_loads(mart: Mart) -> Version:
-    """Take whatever bronze holds on to silver and gold, and return the version of the fact that has it all."""
-    build_silver(mart.set_up())
-    load_dimensions(mart)
-    load_fact(mart)
-    return existing_fact(mart)
-
-
-def _copy_late_rows(mart: Mart, source: DataFrame) -> list[str]:
-    """Copy the source rows that bronze lacks in the date codes it has loaded. Returns the new load, if any.
-
-    The source only grows, so counting the rows of each code tells which codes need comparing row by row.
-    """
-    start = bronze_starts_after(mart)
-    if start is None:
-        return []
-    loaded_codes = has_date_within(start, advance_mark(mart, mart.mark.read()).last_load)
-    bronze = mart.bronze.read()
-    balance = source.selectExpr("date_id", "1L AS weight").union(bronze.selectExpr("date_id", "-1L"))
-    missing = balance.where(loaded_codes).groupBy("date_id").agg(F.expr("sum(weight) AS missing"))
-    with temporary_folder(mart.spark, "short-codes") as scratch:
-        short_codes, found = written_and_measured(missing.where("missing > 0"), scratch, first="min(date_id)")
-        if found["first"] is None:
-            return []
-
-        def in_short_codes(rows: DataFrame) -> DataFrame:
-            return lookup(rows.where(F.col("date_id") >= found["first"]), short_codes, ["date_id"], "left_semi")
-
-        load_id = f"late-{uuid.uuid4().hex}"
-        mart.bronze.add(load_id, surplus(in_short_codes(source), in_short_codes(bronze)))
-    return [load_id]
-
-
-def _corrected_grains(mart: Mart, late: DataFrame, before: Version, after: Version) -> DataFrame:
-    """The grains of the ``late`` rows, with the sums that the fact held for them in the two versions."""
-    dimensions = mart.read_dimensions()
-    late_grains = written(with_ids(late, dimensions).groupBy(*GRAIN_IDS).agg(row_count("late_rows")))
-    rewritten = [group for group, holder in after.partitions.items() if holder > before.number]
-    earlier_names = {"revenue": "revenue_before", "units_sold": "units_before"}
-    both = union_all(
-        [
-            mart.fact.read_version(before, rewritten).withColumnsRenamed(earlier_names),
-            mart.fact.read_version(after, rewritten),
-        ]
-    )
-    sums = [*earlier_names.values(), *earlier_names]
-    corrected = (
-        lookup(both, late_grains, GRAIN_IDS, "inner", null_safe=True)
-        .groupBy(*GRAIN_IDS, "late_rows")
-        .agg(*(F.sum(name).alias(name) for name in sums))
-    )
-    return with_members(corrected, dimensions, ids_from=late_grains).select(*GRAIN_KEYS, "late_rows", *sums)
+from starmart.sources.scratch import written, written_and_measured
 
 
 def reload_date_range(mart: Mart, sales: DataFrame, first: str, last: str) -> None:
@@ -97,6 +26,9 @@ def reload_date_range(mart: Mart, sales: DataFrame, first: str, last: str) -> No
     Unlike an upsert this also removes grains that ``sales`` no longer has. The dimensions are used as they are,
     so a code that the date dimension lacks gives rows without a date id. The grains are therefore kept beside
     the fact, and the next reload of the same range takes those rows out again.
+
+    Bronze and silver stay as they are. If ``sales`` has late rows that they lack, backfill those first: a backfill
+    afterwards would add them to the fact a second time.
     """
     notes = existing_fact(mart).notes
     days, reloads = notes["days_per_partition"], notes.get("reloads", {})

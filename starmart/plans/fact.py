@@ -2,6 +2,14 @@
 
 Each partition holds a run of consecutive date codes, so a load or a correction rewrites only the few that it
 touches. The larger the fact, the shorter the runs. Rows whose date id has no valid code share one partition.
+
+These notes are stored with the fact:
+
+- ``days_per_partition``: the length of the runs.
+- ``built_on``: the version in which each dimension was created, to notice one that was dropped since.
+- ``adopted``: true while it holds rows of an earlier system, which silver does not have.
+- ``loads``: the silver loads that it contains.
+- ``reloads``: where the grains of each reloaded date range are kept.
 """
 
 from __future__ import annotations
@@ -32,9 +40,8 @@ _STORED_GRAIN = [*GRAIN_IDS, DATE_GROUP]
 
 def rebuild_fact(mart: Mart, silver: DataFrame, **notes: Any) -> None:
     """Replace the fact by one row per silver row. Repeats are kept and nothing is summed."""
-    days = _days_per_partition(mart, silver)
-    rows = priced(_fact_rows(mart, silver, days))
-    mart.fact.replace(rows, days_per_partition=days, built_on=_dimension_origins(mart), reloads={}, **notes)
+    layout = _new_layout(mart, silver)
+    mart.fact.replace(priced(_fact_rows(mart, silver, layout["days_per_partition"])), **layout, **notes)
 
 
 def upsert_fact(mart: Mart, silver: DataFrame, **notes: Any) -> None:
@@ -54,11 +61,11 @@ def add_to_fact(mart: Mart, silver: DataFrame, **notes: Any) -> None:
     )
 
 
-def store_fact(mart: Mart, fact: DataFrame, dates: DataFrame) -> None:
+def store_fact(mart: Mart, fact: DataFrame, dates: DataFrame, **notes: Any) -> None:
     """Make rows that already have their ids the whole fact. ``dates`` is the date dimension that they refer to."""
     days = _days_per_partition(mart, fact, dates)
     dated = lookup(fact, dates.select(DIM_DATE.id, DIM_DATE.key), [DIM_DATE.id])
-    mart.fact.replace(priced(dated.select(*GRAIN_IDS, *MEASURES, date_group(days))), days_per_partition=days)
+    mart.fact.replace(priced(dated.select(*GRAIN_IDS, *MEASURES, _date_group(days))), days_per_partition=days, **notes)
 
 
 def repartition_fact(mart: Mart) -> None:
@@ -67,10 +74,13 @@ def repartition_fact(mart: Mart) -> None:
 
 
 def existing_fact(mart: Mart) -> Version:
-    """The current version of the fact, for jobs that cannot do without one."""
+    """The current version of the fact, after checking that there is one and that its ids still mean what they did."""
     version = mart.fact.current()
     if version is None:
         raise RuntimeError(f"{mart.fact.name} does not exist yet; run a load first")
+    origins = _dimension_origins(mart)
+    if version.notes.get("built_on", dict.fromkeys(origins, 1)) != origins:
+        raise RuntimeError(f"a dimension was dropped since {mart.fact.name} was built; rebuild the fact")
     return version
 
 
@@ -84,14 +94,14 @@ def priced(rows: DataFrame) -> DataFrame:
     return rows.select("*", revenue_per_unit())
 
 
-def date_group(days_per_partition: int) -> Column:
+def _date_group(days_per_partition: int) -> Column:
     """The partition of the fact for a row with ``dim_date_id`` and the ``date_id`` that it stands for."""
     group = F.when(F.isnotnull(DIM_DATE.id), (day_number() / days_per_partition).cast("int"))
     return F.coalesce(group, F.lit(UNDATED)).alias(DATE_GROUP)
 
 
 def _fact_rows(mart: Mart, sales: DataFrame, days_per_partition: int) -> DataFrame:
-    return with_ids(sales, mart.read_dimensions()).select(*GRAIN_IDS, *MEASURES, date_group(days_per_partition))
+    return with_ids(sales, mart.read_dimensions()).select(*GRAIN_IDS, *MEASURES, _date_group(days_per_partition))
 
 
 def _days_per_partition(mart: Mart, rows: DataFrame, dates: DataFrame | None = None) -> int:
@@ -111,12 +121,13 @@ def _dimension_origins(mart: Mart) -> dict[str, int]:
     return {name: version.created_in if version else 0 for name, version in versions.items()}
 
 
+def _new_layout(mart: Mart, silver: DataFrame) -> dict[str, Any]:
+    """The notes of a fact that is built from ``silver`` alone."""
+    days = _days_per_partition(mart, silver)
+    return {"days_per_partition": days, "built_on": _dimension_origins(mart), "adopted": False, "reloads": {}}
+
+
 def _layout_for_merge(mart: Mart, silver: DataFrame) -> dict[str, Any]:
-    """The notes that describe the fact, after checking that its ids still mean what they did."""
-    origins = _dimension_origins(mart)
-    stored = mart.fact.current()
-    if stored is None:
-        return {"days_per_partition": _days_per_partition(mart, silver), "built_on": origins}
-    if stored.notes.get("built_on", dict.fromkeys(origins, 1)) != origins:
-        raise RuntimeError(f"a dimension was dropped since {mart.fact.name} was built; rebuild the fact")
-    return {"days_per_partition": stored.notes["days_per_partition"], "built_on": origins}
+    if not mart.fact.exists():
+        return _new_layout(mart, silver)
+    return {"days_per_partition": existing_fact(mart).notes["days_per_partition"]}

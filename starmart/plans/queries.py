@@ -19,8 +19,9 @@ from starmart.operators.members import assign_ids
 from starmart.operators.merge import union_all
 from starmart.operators.star import changed_grains, with_ids
 from starmart.plans.adoption import adopt
+from starmart.plans.backfill import backfill_late_rows
 from starmart.plans.bronze import next_bounds
-from starmart.plans.corrections import backfill_late_rows, reload_date_range, repair_duplicate_members
+from starmart.plans.corrections import reload_date_range, repair_duplicate_members
 from starmart.plans.dimensions import upsert_dimension
 from starmart.plans.fact import rebuild_fact, upsert_fact
 from starmart.plans.ingest import ingest_files

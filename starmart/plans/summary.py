@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import year_group
 from starmart.functions.sales import measure_sums
 from starmart.operators.merge import union_all
-from starmart.operators.ordering import greatest
 from starmart.plans.mart import Mart
 from starmart.schemas import BIGINT, INT, MEASURES, TEXT, declare
 from starmart.sources.tables import VersionedTable
@@ -38,14 +37,14 @@ def refresh_summary(table: VersionedTable, source: DataFrame) -> None:
     """
     seen = table.note("last_delivery")
     unseen = source if seen is None else source.where(f"delivery_no > {seen}")
-    newest = greatest(unseen, "delivery_no")
+    newest, years = unseen.agg(F.max("delivery_no"), F.collect_set(year_group("sale_year"))).first()
     if newest is None:
         table.create()
         return
     rows = unseen.where(f"delivery_no <= {newest}").selectExpr(
         *_KEYS, *MEASURES, "1L AS row_count", "delivery_no AS last_delivery"
     )
-    table.merge(_summed(rows), lambda stored, new: _summed(union_all([stored, new])), last_delivery=newest)
+    table.update(lambda stored: _summed(union_all([stored, rows])), only=years, last_delivery=newest)
 
 
 def _summed(rows: DataFrame) -> DataFrame:

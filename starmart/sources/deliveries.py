@@ -69,10 +69,9 @@ def _headers(lines: DataFrame) -> DataFrame:
 
     Only lines that mention a mapped field are told apart, so each task hands on about two rows per file.
     """
-    marker = SALES_MAPPING[0].header.lower()
     placed = lines.selectExpr(
         "file_path",
-        f"IF(contains(lower(line_text), '{marker}'), line_text, NULL) AS header",
+        f"IF(line_text RLIKE '(?i){SALES_MAPPING[0].header}', line_text, NULL) AS header",
         "IF(in_first_block, monotonically_increasing_id(), NULL) AS position",
     )
     return (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -29,9 +30,11 @@ def configured_url(spark: SparkSession) -> str:
     url = spark.conf.get(URL_SETTING, None)
     if url:
         return url
-    folder = scratch_folder(spark, "database").path
-    if spark.sparkContext.master.partition("[")[0] != "local" or not folder.startswith("file:"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
+    folder = scratch_folder(spark, "database").path
+    if not folder.startswith("file:"):
+        folder = f"{tempfile.mkdtemp(prefix='starmart-')}/database"
     return f"jdbc:derby:{folder.removeprefix('file:')};create=true"
 
 
@@ -40,20 +43,22 @@ class RelationalSource:
     """The twelve business columns in a database table, used over at most ``connections`` connections.
 
     The database only narrows down what is fetched. Its collation may ignore case or trailing spaces, so every
-    condition is checked again in Spark, by code point.
+    condition is checked again in Spark, by code point. ``column_names`` gives the database's name for each
+    business column that it calls something else.
     """
 
     url: str = field(repr=False)
     table: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    column_names: Mapping[str, str] = field(default_factory=dict)
 
     def append(self, sales: DataFrame) -> None:
         """Insert rows, creating the table if it is absent.
 
         Each task inserts in a single transaction, so one that is lost before it commits leaves nothing behind.
         """
-        rows = conform(sales, SALES, self.table).coalesce(self.connections)
+        rows = conform(sales, SALES, self.table).withColumnsRenamed(dict(self.column_names)).coalesce(self.connections)
         rows.write.jdbc(self.url, self.table, "append", {"batchsize": "10000", **self.properties})
 
     def extract_above(self, spark: SparkSession, mark: str) -> DataFrame:
@@ -66,8 +71,9 @@ class RelationalSource:
             return empty_frame(spark, SALES)
         ranges = [self._between(first, last) for first, last in balanced_ranges(counts, self.connections)]
         rows = spark.read.jdbc(self.url, self.table, predicates=ranges, properties=self._read_properties)
+        renamed = rows.withColumnsRenamed({theirs: ours for ours, theirs in self.column_names.items()})
         upper_bound, _ = counts[-1]
-        return conform(rows, SALES, self.table).where(has_date_within(mark, upper_bound))
+        return conform(renamed, SALES, self.table).where(has_date_within(mark, upper_bound))
 
     def _rows_per_code(self, spark: SparkSession, mark: str) -> list[tuple[str, int]]:
         """The date codes above ``mark`` in order, counted in the database. There are at most 100,000."""
@@ -92,7 +98,8 @@ class RelationalSource:
 
     @property
     def _date_column(self) -> str:
-        name = "`date_id`" if self.url.startswith(("jdbc:mariadb:", "jdbc:mysql:")) else '"date_id"'
+        quote = "`" if self.url.startswith(("jdbc:mariadb:", "jdbc:mysql:")) else '"'
+        name = quote + self.column_names.get("date_id", "date_id") + quote
         return f"CAST({name} AS VARCHAR(8))" if self.url.startswith(_CLOB_DATABASES) else name
 
     @property

@@ -16,7 +16,7 @@ from starmart.plans.dimensions import upsert_dimension
 from starmart.plans.ingest import ingest_lines
 from starmart.plans.load import load_dimensions, load_fact
 from starmart.plans.mart import Mart
-from starmart.plans.silver import add_to_silver
+from starmart.plans.silver import add_to_silver, build_silver
 from starmart.schemas import SALES, Dimension
 from starmart.session import run_together
 from starmart.sources.deliveries import expecting_small_files
@@ -42,13 +42,19 @@ def ingest_arrivals(mart: Mart, arrivals: Arrivals) -> StreamingQuery:
 
 
 def feed_silver(mart: Mart, arrivals: Arrivals) -> StreamingQuery:
-    """Turn each arriving bronze file into silver rows."""
-    return start(
-        arrivals.sales(mart.spark),
-        arrivals,
-        progress_folder(mart, "silver"),
-        lambda sales, load_id: add_to_silver(mart, load_id, sales),
-    )
+    """Turn each arriving bronze file into silver rows.
+
+    Files of the mart's own bronze folder keep their loads, so that a regular run does not add them again.
+    """
+    is_own_bronze = Folder(mart.spark, arrivals.path).path == mart.bronze.folder.path
+
+    def store(sales: DataFrame, load_id: str) -> None:
+        if is_own_bronze:
+            build_silver(mart)
+        else:
+            add_to_silver(mart, load_id, sales)
+
+    return start(arrivals.sales(mart.spark), arrivals, progress_folder(mart, "silver"), store)
 
 
 def feed_dimension(mart: Mart, arrivals: Arrivals, dimension: Dimension) -> StreamingQuery:

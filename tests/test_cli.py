@@ -46,8 +46,8 @@ def test_from_files_to_an_answer(spark, mart, command, tmp_path, capsys):
     command("ingest", delivery(tmp_path / "by hand", "DT00002", 100))
     command("load")
     command("stream", "source", delivery(tmp_path / "landing", "DT00001", 20).parent)
-    command("backfill")
     command("reload", "DT00001", "DT00001")
+    command("backfill")
     for name in ("repair", "compact", "repartition", "summarise", "status", "superseded"):
         command(name)
     printed = capsys.readouterr().out
@@ -61,8 +61,9 @@ def test_from_files_to_an_answer(spark, mart, command, tmp_path, capsys):
 
 def test_from_files_through_a_database_to_bronze(spark, mart, command, tmp_path):
     command("ingest", delivery(tmp_path / "landing", "DT00007", 70), "--load-id", "july")
+    table = ["--jdbc-table", "sales", "--jdbc-column", "date_id=DayCode", "--jdbc-column", "sale_year=YEAR"]
     with using_settings(spark, {URL_SETTING: f"jdbc:derby:{tmp_path}/database;create=true"}):
-        command("export", "july", "--jdbc-table", "sales")
+        command("export", "july", *table)
         for _ in range(2):
-            command("load", "--jdbc-table", "sales", "--stop-after", "mark")
+            command("load", *table, "--stop-after", "mark")
     assert bag(mart.bronze.read(), "date_id", "revenue") == {("DT00007", 70): 1}

@@ -6,10 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from starmart.plans import bronze, fact, load
+from starmart.plans import backfill, bronze, fact, load
 from starmart.plans.adoption import adopt
+from starmart.plans.backfill import backfill_late_rows
 from starmart.plans.bronze import LoadCounts
-from starmart.plans.corrections import backfill_late_rows, reload_date_range, repair_duplicate_members
+from starmart.plans.corrections import reload_date_range, repair_duplicate_members
 from starmart.plans.dimensions import upsert_dimension
 from starmart.plans.fact import repartition_fact, upsert_fact
 from starmart.plans.load import FactMode, Stage, run_load, unmerged_loads
@@ -213,6 +214,14 @@ def test_an_adopted_mart_keeps_its_ids_and_rows(adopted, both):
     assert backfill_late_rows(adopted, both).collect() == []
 
 
+def test_adopted_rows_are_not_lost_to_a_rebuild_or_a_second_adoption(adopted, both):
+    with pytest.raises(RuntimeError, match="would lose them"):
+        run_load(adopted, both, FactMode.REBUILD)
+    with pytest.raises(RuntimeError, match="already holds sales"):
+        adopt(adopted, {})
+    assert adopted.read_fact().count() == 4
+
+
 def test_upserting_the_same_rows_again_changes_nothing(adopted, both):
     states = []
     for _ in range(2):
@@ -240,6 +249,15 @@ def test_backfill_adds_late_rows_once_and_keeps_newer_names(spark, mart, first,
     assert mart.silver.read().count() == 10 and mart.mark.read().last_load == "DT00004"
 
 
+def test_backfill_takes_whole_late_deliveries_without_comparing_rows(spark, mart, monkeypatch):
+    monkeypatch.delattr(backfill, "surplus")
+    on_time = [sale(), sale(delivery_no=2), sale(date_id="DT00003", delivery_no=2)]
+    run_load(mart, sales_frame(spark, on_time))
+    late = [sale(delivery_no=3), sale(delivery_no=5), sale(date_id="DT00002", delivery_no=5)]
+    corrected = backfill_late_rows(mart, sales_frame(spark, [*on_time, *late, sale(date_id="DT00004", delivery_no=5)]))
+    assert bag(corrected, "date_id", "late_rows", "revenue") == bag([("DT00001", 2, 400), ("DT00002", 1, 100)])
+
+
 def test_reload_replaces_a_range_and_can_be_repeated(spark, adopted):
     # DT00004 has no date id, and the source no longer has anything for DT00002.
     sales = sales_frame(spark, [sale(date_id=f"DT0000{day}") for day in (1, 3, 3, 4, 5)])

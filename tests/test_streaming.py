@@ -10,11 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starmart.plans.load import Stage, run_load
 from starmart.schemas import DIM_BRANCH, SALES
 from starmart.sources.loads import LoadFolder
 from starmart.streaming import loads, reports, runner
 from starmart.streaming.runner import Arrivals
-from tests.support import HEADER, arrow_table, bag, sale
+from tests.support import HEADER, arrow_table, bag, sale, sales_frame
 
 
 class Landing:
@@ -86,6 +87,15 @@ def test_silver_takes_each_file_once_however_old(mart, landing, crash_then_resum
     assert bag(mart.silver.read(), "revenue") == {(100,): 2, (1,): 1}
 
 
+def test_a_stream_and_regular_runs_can_share_the_bronze_folder(spark, mart):
+    source = sales_frame(spark, [sale()])
+    run_load(mart, source, stop_after=Stage.MARK)
+    loads.feed_silver(mart, Arrivals(mart.bronze.folder.path))
+    assert mart.silver.read().count() == 1
+    run_load(mart, source, stop_after=Stage.SILVER)
+    assert mart.silver.read().count() == 1
+
+
 def test_a_stream_with_an_interval_keeps_running(mart, landing):
     query = loads.feed_silver(mart, Arrivals(str(landing.folder), interval="100 milliseconds"))
     try:
