@@ -1,10 +1,12 @@
-"""How large a DataFrame is, without running it. Sizes only choose between plans that give the same rows.
+"""How large a DataFrame is, and how many tasks and files suit that size. None of this changes any result.
 
 PySpark has no public call for the optimizer's statistics, so this is the one module that asks the JVM for them.
 """
 
 from __future__ import annotations
 
+import math
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
@@ -13,6 +15,8 @@ _FEWEST_BYTES_PER_TASK, _MOST_BYTES_PER_TASK = 2**20, 2**27
 # Up to this many tasks may each write a file into every partition of a folder.
 _FEW_TASKS = 32
 
+_FEWEST_FILES, _FEWEST_ROWS_PER_FILE = 8, 20_000
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of ``rows``. For stored data it comes from the file sizes."""
@@ -37,6 +41,11 @@ def tasks_worth_using(rows: DataFrame) -> int:
     return max(min(size // _FEWEST_BYTES_PER_TASK + 1, cores), size // _MOST_BYTES_PER_TASK)
 
 
+def rows_per_file(row_count: int) -> int:
+    """A limit that leaves enough files for the next job to read in parallel, even if a single task writes them."""
+    return max(math.ceil(row_count / _FEWEST_FILES), _FEWEST_ROWS_PER_FILE)
+
+
 def clustered_for_write(rows: DataFrame, partition_column: str) -> DataFrame:
     """``rows`` arranged so that a partitioned write leaves few files in each partition.
 

@@ -88,8 +88,8 @@ def bronze_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as built from a bronze folder with all source rows. The job runs twice; it adds them once."""
-    mart = Mart.scratch(spark)
-    mart.bronze.add("full", read_sales(spark, data_dir))
+    mart, source = Mart.scratch(spark), read_sales(spark, data_dir)
+    mart.bronze.add("full", source, row_count=source.count())
     for run_no in (1, 2):
         build_silver(mart, run_no)
     return mart.silver.read().select(*SILVER.names)
@@ -181,11 +181,11 @@ def surrogate_keys_dense(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rebuilt from silver and the stored dimensions: one row per sale."""
-    mart = Mart.scratch(spark)
+    mart, source = Mart.scratch(spark), read_sales(spark, data_dir)
     run_together(
         spark,
         lambda: adopt(mart, read_dimensions(spark, data_dir)),
-        lambda: add_to_silver(mart, "full", read_sales(spark, data_dir)),
+        lambda: add_to_silver(mart, "full", source, source.count()),
     )
     rebuild_fact(mart, mart.silver.read())
     return mart.read_fact()

@@ -33,9 +33,9 @@ def build_silver(mart: Mart, run_no: int | None = None) -> list[str]:
     return silver.add_each(rows, expected=unseen)
 
 
-def add_to_silver(mart: Mart, load_id: str, sales: DataFrame) -> None:
+def add_to_silver(mart: Mart, load_id: str, sales: DataFrame, row_count: int | None = None) -> None:
     """Store sales that did not come through the mart's bronze folder as one silver load, once."""
-    mart.silver.add(load_id, to_silver(sales).selectExpr("*", "int(NULL) AS run_no"))
+    mart.silver.add(load_id, to_silver(sales).selectExpr("*", "int(NULL) AS run_no"), row_count=row_count)
 
 
 def loads_held(silver: LoadFolder) -> set[str]:

@@ -78,8 +78,8 @@ def sql_on_silver_files(
     spark: SparkSession, data_dir: str, statement: str = categories.PRICE_SUMMARY
 ) -> DataFrame:
     """An analyst's SQL, answered from the silver folder by its path; by default prices per category."""
-    mart = Mart.scratch(spark)
-    add_to_silver(mart, "full", read_sales(spark, data_dir))
+    mart, source = Mart.scratch(spark), read_sales(spark, data_dir)
+    add_to_silver(mart, "full", source, source.count())
     return sql_on_files(spark, statement, silver=mart.silver.folder.path)
 
 

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from starmart.operators.sizes import rows_per_file
 from starmart.schemas import TEXT, conform, declare, empty_frame
 from starmart.sources.folders import Folder
 
@@ -51,14 +52,17 @@ class LoadFolder:
         return spark.read.schema(self._schema_with_id).option("basePath", root).parquet(*paths)
 
     def add(
-        self, load_id: str, rows: DataFrame, note: dict[str, Any] | None = None, rows_per_file: int | None = None
+        self, load_id: str, rows: DataFrame, note: dict[str, Any] | None = None, row_count: int | None = None
     ) -> bool:
-        """Store ``rows``, and a note about them, as one load. Returns false if it was there already."""
+        """Store ``rows``, and a note about them, as one load. Returns false if it was there already.
+
+        With a ``row_count``, a small load is cut into enough files to be read in parallel.
+        """
         if self.has(load_id):
             return False
         writer = conform(rows, self.schema, self.folder.path).write
-        if rows_per_file:
-            writer = writer.option("maxRecordsPerFile", rows_per_file)
+        if row_count:
+            writer = writer.option("maxRecordsPerFile", rows_per_file(row_count))
         with self.folder.publishing(_partition(load_id)) as staging:
             writer.parquet(staging.path, compression=_COMPRESSION)
             if note is not None:

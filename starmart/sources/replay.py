@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.sizes import rows_per_file
 from starmart.sources.folders import Folder
 
 _LINES_AT_A_STRETCH = 20_000
@@ -61,7 +62,8 @@ def replay_sales(source: DataFrame, columns: Sequence[str], folder: Folder, stre
     Deliveries are dealt out to the waves in turn, so they do not come in order.
     """
     waves = source.selectExpr(*columns, f"pmod(delivery_no, {_WAVES}) AS wave")
-    waves.write.parquet((folder / "waiting").path, partitionBy="wave")
+    writer = waves.write.option("maxRecordsPerFile", rows_per_file(source.count() // _WAVES))
+    writer.parquet((folder / "waiting").path, partitionBy="wave")
     _release_waves(folder, stream)
 
 
