@@ -1,24 +1,24 @@
 """Resolving dealer codes into businesses, each with one master record.
 
 A shared name alone proves little: unrelated firms share names, and a name can pass from one firm to another.
-So two codes with the same name are merged only if their branches and their timing point the same way.
+So two codes with the same name are merged only if their branches or their timing point the same way.
 
 1. Codes that differ only in case or surrounding white space are one *account*.
 2. Names are compared without case, spacing and accents, and those that a chain of single typing errors
    connects are one *family*.
-3. Accounts of one family are compared with its busiest account, and with its busiest account at each of their
-   branches. That takes one comparison per account and branch, however common the name is.
-4. A comparison scores three things from 0 to 1. Name: whether the later account starts under the name that the
-   earlier one ends with. Branches: how many of the smaller account's branches the other also serves. Timing:
-   how little the two are active at the same time, as when one code takes over from another.
-5. Accounts that score enough are merged, through chains of any length.
+3. Accounts of one family are compared with its busiest account, and with its busiest account at each branch
+   where they use the name. So comparisons grow no faster than sales, however common the name is.
+4. A comparison scores three things from 0 to 1. Name: whether the two use it at the same time, or the later
+   account starts under the name that the earlier one ends with. Branches: at how many of the smaller account's
+   branches the two meet. Timing: how little they are active together, as when one code takes over from another.
+5. Accounts that score enough are merged, through chains of any length. Doubtful pairs are marked for review.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_code, day_number
@@ -28,16 +28,18 @@ from starmart.operators.components import connected_groups, with_component
 from starmart.operators.joins import lookup
 from starmart.operators.merge import union_all
 from starmart.operators.typos import one_edit_pairs
-from starmart.session import run_together
 from starmart.sources.scratch import written
 
 # In a shorter name one letter is likelier to make another name than a typing error.
 _SHORTEST_FUZZY_NAME = 8
 
+# Unrelated dealers hardly ever have this share of their branches in common, so it counts in full.
+_TELLING_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class Weights:
-    """How much each kind of evidence counts, and the score from which two accounts are merged.
+    """How much each kind of evidence counts, and the scores from which a pair is merged or reviewed.
 
     By default the name and one more full piece of evidence are just enough.
     """
@@ -46,6 +48,7 @@ class Weights:
     branches: float = 0.3
     timing: float = 0.3
     enough: float = 0.7
+    doubtful: float = 0.5
 
 
 def resolve_dealers(sales: DataFrame, stored: DataFrame, weights: Weights = Weights()) -> DataFrame:
@@ -54,23 +57,25 @@ def resolve_dealers(sales: DataFrame, stored: DataFrame, weights: Weights = Weig
     The master code is the most used spelling of the account that sold last. The master name is the most used
     spelling of the name family that was in use last. ``matched_by`` is 'master' for the master code itself,
     'code' for other spellings of it, and 'evidence' for the codes of merged accounts, with their best ``score``.
+    ``review_with`` names the account that came closest without scoring enough, for a person to decide.
     """
-    usage, served = run_together(
-        sales.sparkSession,
-        lambda: _with_families(written(_name_usage(sales, stored))),
-        lambda: written(_branches_served(sales)),
+    trade = written(_trade(sales))
+    usage = _with_families(written(_name_usage(trade, stored)))
+    pairs = written(_scored_pairs(usage, trade, weights).where(f"score >= {weights.doubtful}"))
+    ends = pairs.selectExpr(
+        "stack(2, account_a, account_b, account_b, account_a) AS (account, other)",
+        "account_a AS link",
+        "score",
+        f"score >= {weights.enough} AS is_match",
     )
-    matches = written(_scored_pairs(usage, served, weights).where(f"score >= {weights.enough}"))
-    ends = matches.selectExpr("explode(array(account_a, account_b)) AS account", "account_a AS link", "score")
-    usage = written(with_component(usage, connected_groups(ends, "account", "link"), "account"))
-
-    codes = usage.groupBy("component", "account", "dealer_id").agg(
-        F.expr("sum(sales) AS source_rows"),
-        F.expr("min(first_day) AS first_day"),
-        F.expr("max(last_day) AS last_day"),
+    usage = written(with_component(usage, connected_groups(ends.where("is_match"), "account", "link"), "account"))
+
+    codes = usage.groupBy("component", "account", "dealer_id").agg(F.expr("sum(sales) AS source_rows"), *_active_days())
+    verdicts = ends.groupBy("account").agg(
+        F.expr("max(score) FILTER (WHERE is_match) AS score"),
+        F.expr("max_by(other, struct(score, other)) FILTER (WHERE NOT is_match) AS review_with"),
     )
-    best_scores = ends.groupBy("account").agg(F.expr("max(score) AS score"))
-    scored = lookup(codes, best_scores, ["account"], keys_from=usage)
+    scored = lookup(codes, verdicts, ["account"], keys_from=usage)
     matched_by = """CASE WHEN dealer_id = master_dealer_id THEN 'master'
                          WHEN account = master_account THEN 'code' ELSE 'evidence' END AS matched_by"""
     return lookup(scored, _master_records(usage), ["component"], keys_from=usage).select(
@@ -81,25 +86,29 @@ def resolve_dealers(sales: DataFrame, stored: DataFrame, weights: Weights = Weig
         "group_size",
         F.expr(matched_by),
         "score",
+        "review_with",
         "source_rows",
         date_code("first_day").alias("first_date_id"),
         date_code("last_day").alias("last_date_id"),
     )
 
 
-def _name_usage(sales: DataFrame, stored: DataFrame) -> DataFrame:
+def _trade(sales: DataFrame) -> DataFrame:
+    """How often and when each code sold under each spelling at each branch."""
+    return (
+        sales.withColumn("day", day_number())
+        .groupBy("dealer_id", "dealer_name", "branch_id")
+        .agg(row_count("sales"), F.expr("min(day) AS first_day"), F.expr("max(day) AS last_day"))
+    )
+
+
+def _name_usage(trade: DataFrame, stored: DataFrame) -> DataFrame:
     """How often and when each code used each spelling. A stored member counts as a spelling without sales."""
-    sold = sales.select("dealer_id", "dealer_name", day_number().alias("day"), F.lit(1).alias("sales"))
     return (
-        union_all([sold, stored.withColumn("sales", F.lit(0))])
+        union_all([trade, stored.withColumn("sales", F.lit(0))])
         .where("dealer_id IS NOT NULL")
         .groupBy("dealer_id", "dealer_name")
-        .agg(
-            F.expr("sum(sales) AS sales"),
-            F.expr("min(day) AS first_day"),
-            F.expr("max(day) AS last_day"),
-            F.expr("min(dim_dealer_id) AS dim_dealer_id"),
-        )
+        .agg(F.expr("sum(sales) AS sales"), *_active_days(), F.expr("min(dim_dealer_id) AS dim_dealer_id"))
         .select(
             "*",
             normalised_key("dealer_id").alias("account"),
@@ -108,9 +117,8 @@ def _name_usage(sales: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _branches_served(sales: DataFrame) -> DataFrame:
-    pairs = sales.where("branch_id <> '' AND dealer_id IS NOT NULL").select("dealer_id", "branch_id").distinct()
-    return pairs.select(normalised_key("dealer_id").alias("account"), "branch_id").distinct()
+def _active_days() -> list[Column]:
+    return [F.expr("min(first_day) AS first_day"), F.expr("max(last_day) AS last_day")]
 
 
 def _with_families(usage: DataFrame) -> DataFrame:
@@ -122,68 +130,63 @@ def _with_families(usage: DataFrame) -> DataFrame:
     return written(families.withColumnRenamed("component", "family"))
 
 
-def _scored_pairs(usage: DataFrame, served: DataFrame, weights: Weights) -> DataFrame:
+def _scored_pairs(usage: DataFrame, trade: DataFrame, weights: Weights) -> DataFrame:
     """The compared accounts, ``account_a`` before ``account_b``, with their ``score``."""
     # A blank code collects the sales of many dealers and must not tie them together.
     usage = usage.where("account <> ''")
-    pairs = written(_pairs_to_compare(usage, served))
-    accounts = (
-        usage.groupBy("account")
-        .agg(
-            F.expr("min(first_day) AS first_day"),
-            F.expr("max(last_day) AS last_day"),
-            F.expr("max_by(family, struct(-first_day, sales, family)) FILTER (WHERE family IS NOT NULL) AS opens_as"),
-            F.expr("max_by(family, struct(last_day, sales, family)) FILTER (WHERE family IS NOT NULL) AS ends_as"),
-        )
-        .join(served.groupBy("account").agg(row_count("branches")), "account", "left")
+    pairs = written(_pairs_to_compare(usage.where("family IS NOT NULL"), trade))
+    accounts = usage.groupBy("account").agg(
+        *_active_days(),
+        F.expr("max_by(family, struct(-first_day, sales, family)) FILTER (WHERE family IS NOT NULL) AS opens_as"),
+        F.expr("max_by(family, struct(last_day, sales, family)) FILTER (WHERE family IS NOT NULL) AS ends_as"),
     )
     compared = pairs
     for side in "ab":
         described = accounts.selectExpr(f"account AS account_{side}", f"struct(* EXCEPT (account)) AS {side}")
         compared = lookup(compared, described, [f"account_{side}"], keys_from=pairs)
-    compared = written(compared)
 
-    name = """CASE WHEN a.first_day < b.first_day THEN IF(a.ends_as = b.opens_as, 1, 0.5)
+    name = """CASE WHEN same_time THEN 1
+                   WHEN a.first_day < b.first_day THEN IF(a.ends_as = b.opens_as, 1, 0.5)
                    WHEN b.first_day < a.first_day THEN IF(b.ends_as = a.opens_as, 1, 0.5)
                    ELSE IF(a.ends_as = b.ends_as, 1, 0.5) END"""
-    branches = "coalesce(shared_branches / least(a.branches, b.branches), 0)"
+    branches = f"least(shared_branches / {_TELLING_SHARE}, 1)"
     together = "greatest(least(a.last_day, b.last_day) - greatest(a.first_day, b.first_day) + 1, 0)"
     shorter = "least(a.last_day - a.first_day, b.last_day - b.first_day) + 1"
     timing = f"IF(a.first_day IS NULL OR b.first_day IS NULL, 1, 1 - {together} / ({shorter}))"
     score = f"{weights.name} * {name} + {weights.branches} * {branches} + {weights.timing} * {timing}"
-    return compared.join(_shared_branches(compared, served), ["account_a", "account_b"], "left").selectExpr(
-        "account_a", "account_b", f"bround(double({score}), 6) AS score"
-    )
+    return compared.selectExpr("account_a", "account_b", f"bround(double({score}), 6) AS score")
+
 
+def _pairs_to_compare(usage: DataFrame, trade: DataFrame) -> DataFrame:
+    """Each account with the busiest account of each of its families, overall and at each of its branches.
 
-def _pairs_to_compare(usage: DataFrame, served: DataFrame) -> DataFrame:
-    """Each account with the busiest account of each of its families, overall and at each of its branches."""
-    named = usage.where("family IS NOT NULL").groupBy("account", "family").agg(F.expr("sum(sales) AS sales"))
-    blocks = written(union_all([named, lookup(served, named, ["account"], "inner")]))
+    ``shared_branches`` is the share of the smaller one's branches, under that name, at which the two meet.
+    ``same_time`` tells whether they used a name in overlapping periods.
+    """
+    spelling, trader = ["dealer_id", "dealer_name"], ["account", "family"]
+    named_trade = lookup(trade.where("branch_id <> ''"), usage.select(*spelling, *trader), spelling, "inner")
+    served = written(named_trade.select(*trader, "branch_id").distinct())
+    traders = union_all([usage, served]).groupBy(*trader)
+    sizes = traders.agg(F.expr("sum(sales) AS sales"), F.expr("count(branch_id) AS branches"), *_active_days())
+    # A block is a family at one branch or, with a null branch, the whole family.
+    blocks = written(union_all([sizes, lookup(served, sizes, trader, "inner")]))
     busiest = (
         blocks.groupBy("family", "branch_id")
-        .agg(F.expr("max_by(account, struct(sales, account)) AS busiest"), row_count("accounts"))
+        .agg(F.expr("max(struct(sales, account, branches, first_day, last_day)) AS busiest"), row_count("accounts"))
         .where("accounts > 1")
     )
+    pair = ["least(account, busiest.account) AS account_a", "greatest(account, busiest.account) AS account_b"]
     return (
         lookup(blocks, busiest, ["family", "branch_id"], "inner", null_safe=True)
-        .where("account <> busiest")
-        .selectExpr("least(account, busiest) AS account_a", "greatest(account, busiest) AS account_b")
-        .distinct()
-    )
-
-
-def _shared_branches(compared: DataFrame, served: DataFrame) -> DataFrame:
-    """Per pair, how many branches both serve. Only the branches of the smaller account are looked up."""
-    sides = compared.where("a.branches > 0 AND b.branches > 0").selectExpr(
-        "account_a",
-        "account_b",
-        "IF(a.branches <= b.branches, account_a, account_b) AS account",
-        "IF(a.branches <= b.branches, account_b, account_a) AS larger",
+        .where("account <> busiest.account")
+        .groupBy("family", *map(F.expr, pair))
+        .agg(
+            F.expr("try_divide(count(branch_id), min(least(branches, busiest.branches))) AS share"),
+            F.expr("any(first_day <= busiest.last_day AND busiest.first_day <= last_day) AS same_time"),
+        )
+        .groupBy("account_a", "account_b")
+        .agg(F.expr("coalesce(max(share), 0) AS shared_branches"), F.expr("any(same_time) AS same_time"))
     )
-    of_smaller = lookup(served, sides, ["account"], "inner")
-    shared = of_smaller.join(served.toDF("larger", "branch_id"), ["larger", "branch_id"], "left_semi")
-    return shared.groupBy("account_a", "account_b").agg(row_count("shared_branches"))
 
 
 def _master_records(usage: DataFrame) -> DataFrame:

@@ -30,6 +30,8 @@ def resolved(spark):
         *trading("P1", "Belmar Fleet", "B6", 150, 300),
         *trading("P2", "Tessin Vehicles", "B6", 2, 140),
         *trading("P2", "Orsk Import", "B6", 160, 299),
+        *(row for branch in ("B10", "B11", "B12") for row in trading("W1", "Wexmoor Cars", branch, 1, 300)),
+        *(row for branch in ("B12", "B13", "B14") for row in trading("W2", "Wexmoor Cars", branch, 2, 299)),
         *trading("S1", "Yarrow Autos", "B7", 1, 100),
         *trading("S2", "Dunmore Autos", "B7", 101, 200),
         *trading("", "Yarrow Autos", "B7", 400),
@@ -70,6 +72,14 @@ def test_a_name_that_passes_between_two_trading_firms_does_not_merge_them(resolv
     assert business_of(resolved, "P1") == {"P1"}
 
 
+def test_two_codes_that_trade_under_one_name_at_the_same_branches_are_one_business(resolved):
+    assert business_of(resolved, "W1") == {"W1", "W2"}
+
+
+def test_only_doubtful_pairs_are_marked_for_review(resolved):
+    assert {code: row.review_with for code, row in resolved.items() if row.review_with} == {"P1": "P2", "P2": "P1"}
+
+
 def test_neither_a_shared_branch_nor_a_blank_code_merges_other_names(resolved):
     assert (business_of(resolved, "S2"), business_of(resolved, "")) == ({"S2"}, {""})
 
