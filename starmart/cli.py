@@ -9,7 +9,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.functions.dates import require_date_code
 from starmart.plans.adoption import adopt
 from starmart.plans.backfill import backfill_late_rows
 from starmart.plans.corrections import reload_date_range, repair_duplicate_members
@@ -112,10 +111,8 @@ def _backfill(mart: Mart, arguments: Arguments) -> DataFrame:
 
 
 def _reload(mart: Mart, arguments: Arguments) -> None:
-    """Replace a range of date codes in the fact from the source, after backfilling its late rows."""
-    source = _source(mart, arguments)
-    backfill_late_rows(mart, source)
-    reload_date_range(mart, source, arguments.first, arguments.last)
+    """Replace a range of loaded date codes in the fact from the source."""
+    reload_date_range(mart, _source(mart, arguments), arguments.first, arguments.last)
 
 
 def _repair(mart: Mart, _: Arguments) -> None:
@@ -210,8 +207,8 @@ def _parser() -> argparse.ArgumentParser:
     on_mart(_summarise, source)
     on_mart(_backfill, source, output)
     reload = on_mart(_reload, source)
-    reload.add_argument("first", type=require_date_code)
-    reload.add_argument("last", type=require_date_code)
+    reload.add_argument("first")
+    reload.add_argument("last")
     for maintenance in (_repair, _compact, _repartition, _superseded):
         on_mart(maintenance)
     on_mart(_status, output)

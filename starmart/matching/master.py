@@ -11,7 +11,7 @@ So two codes with the same name are merged only if their branches or their timin
 4. A comparison scores three things from 0 to 1. Name: whether the two use it at the same time, or the later
    account starts under the name that the earlier one ends with. Branches: at how many of the smaller account's
    branches the two meet. Timing: how little they are active together, as when one code takes over from another.
-5. Accounts that score enough are merged, through chains of any length. Doubtful pairs are marked for review.
+5. Accounts that score enough are merged, through chains of any length. Doubtful pairs are left to a person.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ _TELLING_SHARE = 0.25
 
 @dataclass(frozen=True)
 class Weights:
-    """How much each kind of evidence counts, and the scores from which a pair is merged or reviewed.
+    """How much each kind of evidence counts, and the scores from which a pair is merged or pointed out.
 
     By default the name and one more full piece of evidence are just enough.
     """
@@ -57,7 +57,7 @@ def resolve_dealers(sales: DataFrame, stored: DataFrame, weights: Weights = Weig
     The master code is the most used spelling of the account that sold last. The master name is the most used
     spelling of the name family that was in use last. ``matched_by`` is 'master' for the master code itself,
     'code' for other spellings of it, and 'evidence' for the codes of merged accounts, with their best ``score``.
-    ``review_with`` names the account that came closest without scoring enough, for a person to decide.
+    ``possible_match`` names the account that came closest without scoring enough, for a person to decide.
     """
     trade = written(_trade(sales))
     usage = _with_families(written(_name_usage(trade, stored)))
@@ -73,7 +73,7 @@ def resolve_dealers(sales: DataFrame, stored: DataFrame, weights: Weights = Weig
     codes = usage.groupBy("component", "account", "dealer_id").agg(F.expr("sum(sales) AS source_rows"), *_active_days())
     verdicts = ends.groupBy("account").agg(
         F.expr("max(score) FILTER (WHERE is_match) AS score"),
-        F.expr("max_by(other, struct(score, other)) FILTER (WHERE NOT is_match) AS review_with"),
+        F.expr("max_by(other, struct(score, other)) FILTER (WHERE NOT is_match) AS possible_match"),
     )
     scored = lookup(codes, verdicts, ["account"], keys_from=usage)
     matched_by = """CASE WHEN dealer_id = master_dealer_id THEN 'master'
@@ -86,7 +86,7 @@ def resolve_dealers(sales: DataFrame, stored: DataFrame, weights: Weights = Weig
         "group_size",
         F.expr(matched_by),
         "score",
-        "review_with",
+        "possible_match",
         "source_rows",
         date_code("first_day").alias("first_date_id"),
         date_code("last_day").alias("last_date_id"),

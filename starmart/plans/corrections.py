@@ -8,11 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import day_of_code, has_valid_date
+from starmart.functions.dates import day_of_code, has_valid_date, require_date_code
 from starmart.operators.joins import lookup
 from starmart.operators.members import duplicate_ids
 from starmart.operators.merge import surplus, union_all
 from starmart.operators.star import repoint
+from starmart.plans.backfill import backfill_late_rows
 from starmart.plans.fact import UNDATED, existing_fact, priced, to_grains
 from starmart.plans.mart import Mart
 from starmart.schemas import DIM_DATE, FACT_MEASURES, Dimension
@@ -20,15 +21,27 @@ from starmart.session import run_together
 from starmart.sources.scratch import written, written_and_measured
 
 
-def reload_date_range(mart: Mart, sales: DataFrame, first: str, last: str) -> None:
+def reload_date_range(mart: Mart, source: DataFrame, first: str, last: str) -> None:
+    """Make the fact agree with ``source`` for those of the date codes ``first`` to ``last`` that were loaded.
+
+    Late rows are backfilled first, and codes above the mark are left to the next run. So no later job finds
+    any of these rows missing and adds them again.
+    """
+    first, last = require_date_code(first), require_date_code(last)
+    backfill_late_rows(mart, source)
+    last_loaded = min(last, mart.mark.read().last_load)
+    if first <= last_loaded:
+        replace_date_range(mart, source, first, last_loaded)
+
+
+def replace_date_range(mart: Mart, sales: DataFrame, first: str, last: str) -> None:
     """Replace the fact's rows for the date codes ``first`` to ``last`` by the grains of ``sales``.
 
     Unlike an upsert this also removes grains that ``sales`` no longer has. The dimensions are used as they are,
     so a code that the date dimension lacks gives rows without a date id. The grains are therefore kept beside
     the fact, and the next reload of the same range takes those rows out again.
 
-    Bronze and silver stay as they are. If ``sales`` has late rows that they lack, backfill those first: a backfill
-    afterwards would add them to the fact a second time.
+    Only the fact changes. In a mart that goes on being loaded, use ``reload_date_range``.
     """
     notes = existing_fact(mart).notes
     days, reloads = notes["days_per_partition"], notes.get("reloads", {})

@@ -21,7 +21,7 @@ from starmart.operators.star import changed_grains, with_ids
 from starmart.plans.adoption import adopt
 from starmart.plans.backfill import backfill_late_rows
 from starmart.plans.bronze import next_bounds
-from starmart.plans.corrections import reload_date_range, repair_duplicate_members
+from starmart.plans.corrections import repair_duplicate_members, replace_date_range
 from starmart.plans.dimensions import upsert_dimension
 from starmart.plans.fact import rebuild_fact, upsert_fact
 from starmart.plans.ingest import ingest_files
@@ -209,7 +209,7 @@ def fact_reload_date_range(
 ) -> DataFrame:
     """The stored fact after one range of date codes, by default the year 2023, was reloaded."""
     mart = _mart_with_stored_gold(spark, data_dir)
-    reload_date_range(mart, read_sales(spark, data_dir), first, last)
+    replace_date_range(mart, read_sales(spark, data_dir), first, last)
     return mart.read_fact().select(*FACT_MEASURES.names)
 
 

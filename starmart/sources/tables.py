@@ -218,6 +218,7 @@ class VersionedTable:
         if not version.dropped:
             if shown is None:
                 shown = 0 if version.partitions else version.number
+                self._version_folder(shown).create()
                 self._entry.create(self._full_schema, self._version_folder(shown))
             if shown != version.number:
                 old = self._partition_folders(self.version(shown)) if shown and self.partition_column else {}
@@ -226,7 +227,7 @@ class VersionedTable:
         self._registered = version
 
     def _version_numbers(self) -> list[int]:
-        return [int(number) for number in self.folder.names_after("v")]
+        return [number for number in map(int, self.folder.names_after("v")) if number > 0]
 
     def _version_folder(self, number: int) -> Folder:
         return self.folder / f"v{number:08d}"

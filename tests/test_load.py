@@ -10,7 +10,7 @@ from starmart.plans import backfill, bronze, fact, load
 from starmart.plans.adoption import adopt
 from starmart.plans.backfill import backfill_late_rows
 from starmart.plans.bronze import LoadCounts
-from starmart.plans.corrections import reload_date_range, repair_duplicate_members
+from starmart.plans.corrections import repair_duplicate_members, replace_date_range
 from starmart.plans.dimensions import upsert_dimension
 from starmart.plans.fact import repartition_fact, upsert_fact
 from starmart.plans.load import FactMode, Stage, run_load, unmerged_loads
@@ -258,11 +258,11 @@ def test_backfill_takes_whole_late_deliveries_without_comparing_rows(spark, mart
     assert bag(corrected, "date_id", "late_rows", "revenue") == bag([("DT00001", 2, 400), ("DT00002", 1, 100)])
 
 
-def test_reload_replaces_a_range_and_can_be_repeated(spark, adopted):
+def test_replacing_a_date_range_can_be_repeated(spark, adopted):
     # DT00004 has no date id, and the source no longer has anything for DT00002.
     sales = sales_frame(spark, [sale(date_id=f"DT0000{day}") for day in (1, 3, 3, 4, 5)])
     for _ in range(2):
-        reload_date_range(adopted, sales, "DT00002", "DT00004")
+        replace_date_range(adopted, sales, "DT00002", "DT00004")
         assert bag(adopted.read_fact(), "dim_date_id", "dim_branch_id", "revenue") == bag(
             [(1, 8, 10), (1, 8, 10), (None, 6, 30), (1200, 3, 200), (None, 3, 100)]
         )

@@ -76,8 +76,9 @@ def test_two_codes_that_trade_under_one_name_at_the_same_branches_are_one_busine
     assert business_of(resolved, "W1") == {"W1", "W2"}
 
 
-def test_only_doubtful_pairs_are_marked_for_review(resolved):
-    assert {code: row.review_with for code, row in resolved.items() if row.review_with} == {"P1": "P2", "P2": "P1"}
+def test_only_doubtful_pairs_are_pointed_out(resolved):
+    doubtful = {code: row.possible_match for code, row in resolved.items() if row.possible_match}
+    assert doubtful == {"P1": "P2", "P2": "P1"}
 
 
 def test_neither_a_shared_branch_nor_a_blank_code_merges_other_names(resolved):

@@ -88,6 +88,20 @@ def test_a_branch_is_offered_what_branches_like_it_sell(spark):
     assert bag(plain, "place", "model_id") == bag([(1, "BB-M3"), (2, "BB-M4")])
 
 
+def test_most_sold_models_equal_ranking_all_unsold_ones(wide_spark):
+    draw = random.Random(5)
+    models = ["", *(f"M{number}" for number in range(11))]
+    sold = {f"B{number}": set(draw.sample(models, number % 12 + 1)) for number in range(60)}
+    rows = [sale(branch_id=branch, model_id=model) for branch in sold for model in sold[branch]]
+    ranking = sorted(models, key=lambda model: (-sum(model in own for own in sold.values()), model))
+    suggested = most_sold_models(sold_pairs(sales_frame(wide_spark, [*rows, *rows[::3], sale(model_id=None)])))
+    assert bag(suggested, "branch_id", "place", "model_id") == bag(
+        (branch, place, model)
+        for branch in sold
+        for place, model in enumerate([model for model in ranking if model not in sold[branch]][:5], start=1)
+    )
+
+
 def test_segments_store_their_mean_profiles(spark, mart):
     sold = {"D1": "AAAB", "D2": "AAAA", "D3": "CC", "D4": "C"}
     sales = sales_frame(

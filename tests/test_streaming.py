@@ -134,6 +134,13 @@ def test_yearly_units_survive_a_replay(spark, mart, landing, crash_then_resume):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_stream_can_have_fewer_partitions_than_its_session(spark, mart, landing):
+    landing.drop(sale())
+    query = reports.feed_weekly_revenue(mart, Arrivals(str(landing.folder), partitions=2))
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_late_sale_counts_in_its_own_week(mart, landing, crash_then_resume):
     landing.drop(sale(sale_day=5), sale(sale_day=6), sale(sale_year=2024), sale(sale_month=13))
     reports.feed_weekly_revenue(mart, landing.arrivals)
