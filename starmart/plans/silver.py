@@ -58,7 +58,7 @@ def compact_silver(mart: Mart, keep_apart: Collection[str] = ()) -> dict[str, in
 
     The result becomes the next generation of silver in one rename, and only if it has as many rows as the
     current one. Readers of the old files are not disturbed. Loads in ``keep_apart``, such as those that gold
-    has yet to merge, stay loads of their own.
+    has yet to merge, stay loads of their own unless they were compacted before.
     """
     old = mart.silver
     before = old.read()
@@ -73,7 +73,7 @@ def compact_silver(mart: Mart, keep_apart: Collection[str] = ()) -> dict[str, in
         rows_before, rows_after = run_together(mart.spark, before.count, after.count)
         if rows_before != rows_after:
             raise RuntimeError(f"compaction wrote {rows_after} of {rows_before} rows; silver stays as it was")
-        staging.write_json(_COMPACTED, sorted(loads_held(old).difference(keep_apart)))
+        staging.write_json(_COMPACTED, sorted(compacted_loads(old) | separate_loads(old).difference(keep_apart)))
         figures = {
             "rows": rows_after,
             "files_before": len(before.inputFiles()),

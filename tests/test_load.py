@@ -306,6 +306,13 @@ def test_loads_go_on_after_a_compaction(spark, mart, first, both):
     assert mart.silver.read().count() == 7
 
 
+def test_a_compacted_load_is_not_forgotten_when_asked_to_be_kept_apart(mart, first):
+    run_load(mart, first, stop_after=Stage.SILVER)
+    compact_silver(mart)
+    compact_silver(mart, keep_apart=["upto-DT00002"])
+    assert build_silver(mart) == [] and mart.silver.read().count() == 3
+
+
 def test_compaction_arranges_years_and_keeps_odd_ones(spark, mart):
     years = [2020, 2021, None, 0, -7]
     for number in range(3):
