@@ -20,7 +20,7 @@ _EDGES_AT_A_TIME = 2_000_000
 def connected_groups(links: DataFrame, member: str, link: str) -> DataFrame:
     """Each ``member`` that shares a ``link`` value with another, and a ``component`` that names its group.
 
-    ``links`` is read more than once, so it should be stored, and holds no nulls. Members are text.
+    ``links`` is read more than once, so it should be stored, and holds no nulls. Members are text or numbers.
 
     Each step merges members along the edges that meet in one partition. A member whose edges lay in several
     partitions then links the pieces that it ended up in, which is the same problem on a graph that is expected
@@ -68,7 +68,8 @@ def _contract(edges: DataFrame, step: int) -> DataFrame:
         .hint("rebalance", "worse")
         .withColumn("task", F.spark_partition_id())
     )
-    return directed.mapInArrow(_local_contraction(), "member string, component string, piece bigint")
+    kind = edges.schema["member"].dataType.simpleString()
+    return directed.mapInArrow(_local_contraction(), f"member {kind}, component {kind}, piece bigint")
 
 
 def _local_contraction() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

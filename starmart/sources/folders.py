@@ -60,8 +60,12 @@ class Folder:
 
     def write_json(self, name: str, content: Any) -> None:
         """Write a small JSON file that must not exist yet."""
+        self.write_bytes(name, json.dumps(content, indent=1).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a small file that must not exist yet."""
         with closing(self._file_system.create(self._hadoop_path(f"{self.path}/{name}"), False)) as stream:
-            stream.write(bytearray(json.dumps(content, indent=1).encode()))
+            stream.write(bytearray(content))
 
     def move_to(self, target: Folder) -> None:
         """Rename this folder to ``target``, whose parent must exist and which itself must not."""
