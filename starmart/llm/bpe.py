@@ -119,10 +119,11 @@ class ByteBpe:
         )
         for token in self._added_pattern.finditer(content):
             kinds[token.start() : token.end()] = 0
-        left, right = kinds[:-1], kinds[1:]
         cuts = np.zeros(len(content) + 1, bool)
-        cuts[1:-1] = np.logical_and(left & _LETTER, right & _NO_LETTER)
-        cuts[:-2] |= np.logical_and(left & _WHITE, right & _VISIBLE)
+        cuts[:-2] = np.logical_and(kinds[:-1] & _WHITE, kinds[1:] & _VISIBLE)
+        # What follows the last byte of a text belongs to the next one.
+        cuts[offsets - 1] = False
+        cuts[1:-1] |= np.logical_and(kinds[:-1] & _LETTER, kinds[1:] & _NO_LETTER)
         cuts[offsets] = True
         return np.flatnonzero(cuts)
 
