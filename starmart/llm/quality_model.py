@@ -60,10 +60,10 @@ class Gaussian:
         return np.linalg.inv(lower), np.log(np.diag(lower)).sum()
 
     def log_density(self, points: np.ndarray) -> np.ndarray:
-        """Weighted by the size of the class, and up to a constant that all classes share."""
+        """Up to a constant that all classes share."""
         whitening, half_log_determinant = self._factors
         whitened = np.einsum("ij,nj->ni", whitening, points - self.mean)
-        return np.log(self.examples + 1) - half_log_determinant - (whitened**2).sum(axis=1) / 2
+        return -half_log_determinant - (whitened**2).sum(axis=1) / 2
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,9 @@ class QualityModel:
     def score(self, statistics: pa.Array) -> pa.Array:
         """The probability of the good class."""
         points = statistics.flatten().to_numpy().reshape(-1, len(STATISTICS))
-        return pa.array(np.exp(-np.logaddexp(0, self.poor.log_density(points) - self.good.log_density(points))))
+        prior = np.log((self.good.examples + 1) / (self.poor.examples + 1))
+        margin = self.good.log_density(points) - self.poor.log_density(points) + prior
+        return pa.array(np.exp(-np.logaddexp(0, -margin)))
 
 
 def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -46,6 +46,7 @@ class Training:
     batch_rows: int = 256
     learning_rate: float = 0.03
     sparsity: float = 0.002
+    dropout: float = 0.3
     seed: int = 0
 
 
@@ -96,7 +97,8 @@ def train(sample: Sample, training: Training = Training()) -> ToxicityModel:
     """Fit embeddings and softmax together with Adam, on batches that hold both classes equally.
 
     A penalty on the length of each embedding lets most of them vanish. Few words make a text toxic, and without it
-    the model would rather learn the sample's other words by heart.
+    the model would rather learn the sample's other words by heart. Subwords are dropped at random, as a misspelling
+    would drop them, so that a word's meaning is spread over all its n-grams.
     """
     members = [np.flatnonzero(sample.labels == label) for label in (0, 1)]
     if not all(map(len, members)):
@@ -114,6 +116,7 @@ def train(sample: Sample, training: Training = Training()) -> ToxicityModel:
     wanted = np.repeat(np.eye(2, dtype=np.float32), training.batch_rows // 2, axis=0)
     for step in range(training.steps):
         batch = bags[np.concatenate([random.choice(rows, len(wanted) // 2) for rows in members])]
+        batch *= (random.random(batch.shape, np.float32) >= training.dropout) / np.float32(1 - training.dropout)
         hidden = batch @ embeddings
         logits = hidden @ output + bias
         error = (np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)) - wanted) / len(wanted)
