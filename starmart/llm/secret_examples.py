@@ -56,8 +56,8 @@ _CHOICES = {
         "https://{lower:3:8}.example.com/v1?{secret_name}=«{alnum:20:40}»&page={digit:1:2}",
         "«{branded}»", "«{branded}»{stop:1:1}", '"«{branded}»"', '{plain_name} = "«{branded}»"',
         "{lower:4:8}('«{branded}»')",
-        "-----BEGIN PRIVATE KEY-----\n«{base64:64:64}»\n«{base64:64:64}»\n«{base64:64:64}»\n«{base64:18:58}==»\n"
-        "-----END PRIVATE KEY-----",
+        "-----BEGIN PRIVATE KEY-----\n«{base64:64:64}»\n«{base64:64:64}»\n«{base64:64:64}»\n"
+        "«{base64:18:58}==»\n-----END PRIVATE KEY-----",
     ),
     "uuid": ("{hex:8:8}-{hex:4:4}-{hex:4:4}-{hex:4:4}-{hex:12:12}",),
     "digest": ("{hex:32:32}", "{hex:40:40}", "{hex:64:64}", "{hex:7:12}", "{uuid}"),
@@ -88,6 +88,8 @@ _CHOICES = {
     ),
 }
 
+_ENCLOSURES = (*["%s"] * 12, "'%s'", '"%s"', "(%s)", "`%s`", "%s;", "%s.", "%s,")
+
 _SLOT = re.compile(r"\{(\w+)(?::(\d+):(\d+))?\}")
 _CONTEXT_WORDS = 8
 
@@ -117,7 +119,7 @@ def make_examples(lines: Sequence[str], count: int, seed: int = 0) -> list[Examp
     examples = []
     for number in range(count):
         around, separator = random.choice([(prose, " "), (prose, " "), (prose, "\n"), (settings, "\n")])
-        middle = _SLOT.sub(fill, "{secret}" if number % 2 else "{harmless}")
+        middle = _SLOT.sub(fill, random.choice(_ENCLOSURES) % ("{secret}" if number % 2 else "{harmless}"))
         examples.append(_unmarked(separator.join(filter(None, [around(), middle, around()]))))
     return examples
 
