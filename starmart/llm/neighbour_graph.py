@@ -50,11 +50,12 @@ class Layout:
 
     size: int
     dimensions: int
+    blocks: int
     seed: int
 
     def block_of(self, nodes):
         """The block that stores each node's vector, for a numpy array or a column alike."""
-        return arrays.scatter(nodes, max(math.ceil(self.size * self.dimensions / _NUMBERS_PER_BLOCK), 1))
+        return arrays.scatter(nodes, self.blocks)
 
     def with_cells(self, rows: DataFrame) -> DataFrame:
         """Each row once per division, with the ``cell`` that its ``vector`` lies in."""
@@ -109,7 +110,7 @@ def build_index(embeddings: DataFrame, descent: Descent = Descent()) -> GraphInd
         dimensions = usable.agg(F.max(F.size("vector"))).first()[0] or 1
         rows = written(one_per_id(usable, dimensions))
         nodes, found = written_and_measured(rows.groupBy("vector").agg(F.min("vec_id").alias("node")), size="count(*)")
-        layout = Layout(found["size"], dimensions, descent.seed)
+        layout = Layout(found["size"], dimensions, found["size"] * dimensions // _NUMBERS_PER_BLOCK + 1, descent.seed)
 
         cells = written(layout.with_cells(nodes).select("node", "cell"), steps / "cells")
         graph, _ = keep_best(None, _first_edges(cells, nodes, descent, steps), descent.neighbours, steps)

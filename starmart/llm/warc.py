@@ -110,7 +110,7 @@ def _records(segments: Iterable[bytes], archive: str) -> Iterator[tuple[bytes, b
                 raise ValueError(f"{archive} ends inside a record")
             block += part + _SEPARATOR
         if not _SEPARATOR.startswith(block[length:]):
-            raise ValueError(f"{archive} has a record that is longer than it says")
+            raise ValueError(f"{archive} has a record that does not end where its length says")
         split = 0
         if _HOLDS_HTTP.search(header):
             found = block.find(_SEPARATOR, 0, length)
