@@ -1,8 +1,9 @@
 """A year of monthly units per model category, from the trend and the seasons of the years before.
 
-One category's history is noisy. So its growth and its seasonal pattern are blended with those of all categories
-together, and count for more the more it has sold. Fleet orders and one-off spikes, such as a delivery that came
-many times, say nothing about next year and are scaled down before learning.
+All units count. A month far from what its category usually sells in that season and year, such as one with a delivery
+that came many times, is pulled back towards that by Huber's rule, with a tolerance that follows the category's own
+level and scatter. A category's growth and seasons are then blended with those of all categories together, and count
+for more the steadier its history is.
 """
 
 from __future__ import annotations
@@ -15,14 +16,11 @@ from starmart.sources.scratch import checkpointed
 
 _MONTHS = range(1, 13)
 
-# No sale teaches the model more than this many units.
-_ORDINARY_ORDER = 10
+# A month counts in full within this many standard deviations of what is usual.
+_TOLERANCE = 2
 
-# A month is a spike beyond this multiple of what is usual both in its year and in its season.
-_SPIKE_FACTOR = 3
-
-# A category's own history and that of all categories count the same once it has sold this many units.
-_CREDIBLE_UNITS = 50_000
+# How far, as a share of their level, the true patterns of categories are expected to lie from the common one.
+_SPREAD_BETWEEN_CATEGORIES = 0.04
 
 
 def forecast_units(sales: DataFrame, year: int, training_years: int = 4) -> DataFrame:
@@ -33,14 +31,17 @@ def forecast_units(sales: DataFrame, year: int, training_years: int = 4) -> Data
         .groupBy("model_category", "sale_month")
         .agg(
             F.sum("demand").alias("demand"),
+            F.expr("avg(pow(demand - usual, 2)) AS scatter"),
             F.sum(F.col("demand") * _trend_weight(training)).alias("projected"),
             F.expr(f"sum(IF(sale_year = {year}, units, 0)) AS actual_units"),
             F.expr(f"sum(IF(sale_year = {year - 1}, units, 0)) AS last_year_units"),
         )
     )
     pooled_growth, pooled_season = _pooled_pattern(months)
-    own_demand, own_level = (F.sum(name).over(Window.partitionBy("model_category")) for name in ("demand", "projected"))
-    trust = own_demand / (own_demand + _CREDIBLE_UNITS)
+    category = Window.partitionBy("model_category")
+    own_demand, own_level = (F.sum(name).over(category) for name in ("demand", "projected"))
+    signal = (_SPREAD_BETWEEN_CATEGORIES * own_demand / (12 * training_years)) ** 2
+    trust = signal / (signal + F.avg("scatter").over(category))
     level = F.greatest(trust * own_level + (1 - trust) * own_demand * pooled_growth, F.lit(0))
     season = trust * F.col("demand") / own_demand + (1 - trust) * F.lit(pooled_season)[F.col("sale_month") - 1]
     return months.select(
@@ -58,16 +59,16 @@ def forecast_errors(forecast: DataFrame) -> dict[str, float | None]:
 
 
 def _every_month(sales: DataFrame, training: range) -> DataFrame:
-    """The ``units`` and ``ordinary_units`` of each trained category in every month up to the end of the next year."""
+    """The ``units`` of each trained category in every month up to the end of the next year."""
     sold = (
         sales.where("model_id IS NOT NULL AND units_sold > 0 AND sale_month BETWEEN 1 AND 12")
         .where(F.col("sale_year").between(training.start, training.stop))
         .groupBy(model_category(), F.expr("sale_year * 12 + sale_month - 1 AS month"))
-        .agg(F.expr("sum(units_sold) AS units"), F.expr(f"sum(least(units_sold, {_ORDINARY_ORDER})) AS ordinary"))
+        .agg(F.expr("sum(units_sold) AS units"))
     )
     # Each map has at most twelve entries per year.
     categories = sold.groupBy("model_category").agg(
-        F.expr("map_from_entries(collect_list(struct(month, struct(units, ordinary)))) AS sold"),
+        F.expr("map_from_entries(collect_list(struct(month, units))) AS sold"),
         F.expr(f"min(month) < {training.stop * 12} AS is_trained"),
     )
     return (
@@ -77,18 +78,32 @@ def _every_month(sales: DataFrame, training: range) -> DataFrame:
             "model_category",
             "int(month div 12) AS sale_year",
             "month % 12 + 1 AS sale_month",
-            "coalesce(sold[month].units, 0) AS units",
-            "coalesce(sold[month].ordinary, 0) AS ordinary_units",
+            "coalesce(sold[month], 0) AS units",
         )
     )
 
 
 def _with_demand(months: DataFrame, training: range) -> DataFrame:
-    """Add the ``demand`` that a training month shows once spikes are cut off. It is null in later months."""
-    seen = F.when(F.col("sale_year") < training.stop, F.col("ordinary_units"))
-    medians = (F.median(seen).over(Window.partitionBy("model_category", by)) for by in ("sale_year", "sale_month"))
-    ceiling = _SPIKE_FACTOR * (F.greatest(*medians) + _ORDINARY_ORDER)
-    return months.withColumn("demand", F.when(seen > ceiling, ceiling).otherwise(seen))
+    """Add the ``usual`` units of each training month, and its ``demand``. Both are null in later months.
+
+    What is usual is the median of the season over the years with sales, times the median ratio of the year to that.
+    """
+
+    def median(values: Column, *by: str) -> Column:
+        return F.median(values).over(Window.partitionBy("model_category", *by))
+
+    is_training = F.col("sale_year") < training.stop
+    is_active = is_training & (F.sum("units").over(Window.partitionBy("model_category", "sale_year")) > 0)
+    ratio = F.coalesce(median(F.try_divide("seen", "season"), "sale_year"), F.lit(0))
+    # The median deviation times 1.5 estimates the standard deviation. Counts scatter by their root at least.
+    deviation = F.greatest(1.5 * median(F.abs(F.col("seen") - F.col("usual"))), F.sqrt(F.col("usual") + 1))
+    return (
+        months.withColumn("seen", F.when(is_active, F.col("units")))
+        .withColumn("season", median(F.col("seen"), "sale_month"))
+        .withColumn("usual", F.when(is_training, F.col("season") * ratio))
+        .withColumn("tolerance", _TOLERANCE * deviation)
+        .withColumn("demand", F.expr("usual + greatest(least(units - usual, tolerance), -tolerance)"))
+    )
 
 
 def _trend_weight(training: range) -> Column:

@@ -2,14 +2,15 @@
 
 The logarithm of the price is the sum of the model's usual price, a drift over time, a discount that grows with
 the size of the order, and the mark-ups of the dealer and the branch. Usual prices are medians, and sales far from
-them are left out of the rest of the fit, so misplaced decimals do no harm. An unknown model takes the price of
-its category or of all sales; an unknown dealer or branch has no mark-up.
+them weigh next to nothing in the rest of the fit, so misplaced decimals do no harm. An unknown model takes the
+price of its category or of all sales; an unknown dealer or branch has no mark-up.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +24,11 @@ from starmart.sources.scratch import written, written_and_measured
 # Usual prices are found from counts of prices in bands of this width, which is 0.1%.
 _BAND = 0.001
 
-# A sale at more than twice, or less than half, the usual price is taken for an error.
-_PLAUSIBLE = math.log(2)
+# A sale at twice or half the usual price has half the weight, and one that is off a hundredfold a 2000th.
+_DOUBTFUL = math.log(2)
+
+# Beyond this logarithm a price would be infinite or zero in double precision.
+_LARGEST_LOG = 700
 
 # Each mark-up is estimated as if there were this many more sales without one.
 _PRIOR_SALES = 3
@@ -54,23 +58,12 @@ def train_price_model(history: DataFrame, model: Folder) -> None:
     residuals = (
         _with_usual_price(rows, model, overall)
         .withColumn("residual", F.expr("log_price - usual"))
-        .where(f"abs(residual) < {_PLAUSIBLE}")
+        .withColumn("weight", F.expr(f"1 / (1 + pow(residual / {_DOUBTFUL}, 4))"))
     )
-    fit = residuals.selectExpr(
-        "coalesce(regr_slope(residual, day), 0) AS per_day",
-        "coalesce(regr_slope(residual, log_units), 0) AS per_log_unit",
-        *(f"coalesce(avg({name}), 0) AS {name}" for name in ("residual", "day", "log_units")),
-    ).first()
-    terms = {
-        "overall": overall,
-        "intercept": fit.residual - fit.per_day * fit.day - fit.per_log_unit * fit.log_units,
-        "per_day": fit.per_day,
-        "per_log_unit": fit.per_log_unit,
-    }
-
+    terms = {"overall": overall, **_fit_trend(residuals)}
     cells = written(
         residuals.groupBy("dealer_id", "branch_id").agg(
-            row_count("sales"), F.expr(f"sum(residual - {_trend(terms)}) AS unexplained")
+            F.expr("sum(weight) AS sales"), F.expr(f"sum(weight * (residual - {_trend(terms)})) AS unexplained")
         )
     )
     dealers = _store_mark_ups(cells, "dealer_id", "unexplained", model)
@@ -87,8 +80,7 @@ def predict_prices(sales: DataFrame, model: Folder) -> DataFrame:
         mark_ups = model.spark.read.schema(f"{key} string, mark_up double").parquet((model / key).path)
         marked_up = F.expr("usual + coalesce(mark_up, 0)")
         rows = lookup(rows, mark_ups, [key], keys_from=sales).withColumn("usual", marked_up).drop("mark_up")
-    # The trend is bounded so that a date code far in the future cannot make a price infinite.
-    price = f"exp(usual + least(greatest({_trend(terms)}, -5), 5))"
+    price = f"exp(least(greatest(usual + {_trend(terms)}, -{_LARGEST_LOG}), {_LARGEST_LOG}))"
     return rows.selectExpr(*sales.columns, f"{price} AS predicted_price")
 
 
@@ -116,6 +108,18 @@ def _with_usual_price(rows: DataFrame, model: Folder, overall: float) -> DataFra
     return joined.withColumn("usual", F.expr(f"coalesce(of_model, of_category, {overall}D)"))
 
 
+def _fit_trend(residuals: DataFrame) -> dict[str, float]:
+    """Weighted least squares of the residual on day and order size. A feature that never varies gets no slope."""
+    names = ("day", "log_units", "residual")
+    averaged = [*names, *(f"{first} * {second}" for first in names for second in names)]
+    moments = residuals.selectExpr(*(f"coalesce(sum(weight * {each}) / sum(weight), 0)" for each in averaged))
+    means, products = np.split(np.array(moments.first()), [len(names)])
+    covariance = products.reshape(3, 3) - np.outer(means, means)
+    slopes = np.linalg.solve(covariance[:2, :2] + np.diag([1e-2, 1e-6]), covariance[:2, 2])
+    per_day, per_log_unit = slopes.tolist()
+    return {"intercept": float(means[2] - slopes @ means[:2]), "per_day": per_day, "per_log_unit": per_log_unit}
+
+
 def _trend(terms: dict[str, float]) -> str:
     return f"({terms['intercept']}D + {terms['per_day']}D * day + {terms['per_log_unit']}D * log_units)"
 

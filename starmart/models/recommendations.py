@@ -14,6 +14,9 @@ from starmart.sources.scratch import written
 
 _PAIR = ["branch_id", "model_id"]
 
+# The mix of a branch with few sales is mostly chance, so it has less say in where the clusters lie.
+_RELIABILITY = "row_count / (row_count + 15)"
+
 
 def sold_pairs(sales: DataFrame) -> DataFrame:
     """The branch and model pairs in ``sales``, each with its number of ``sales``."""
@@ -27,7 +30,7 @@ def recommend_models(sold: DataFrame, k: int = 5, segments: int = 24, seed: int
     sell it, plus a fraction that breaks ties by its branches overall. No branch is compared with another.
     """
     counts = category_counts(sold, "branch_id", weight=F.col("sales"))
-    clusters = cluster_members(counts, "branch_id", segments, seed, exponent=0.5).drop("row_count")
+    clusters = cluster_members(counts, "branch_id", segments, seed, exponent=0.5, weight=_RELIABILITY).drop("row_count")
     placed = lookup(sold, clusters, ["branch_id"])
     sellers = placed.groupBy("model_id", "segment").agg(row_count("peers"))
     scores = (

@@ -3,21 +3,17 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from starmart.functions.sales import model_category, row_count
 from starmart.operators.joins import lookup
+from starmart.operators.ordering import number_rows
 from starmart.sources.folders import Folder
 from starmart.sources.scratch import checkpointed, written
 
-# The commonest categories get an axis each. The rest, mostly mistyped model ids, share one.
-_AXES = 63
-
-# A profile made of few sales is mostly chance, so it counts in full only from this many on.
-_RELIABLE_ROWS = 30
-
 _ITERATIONS = 12
 
 
@@ -30,38 +26,33 @@ def category_counts(sales: DataFrame, key: str, weight: Column | None = None) ->
     )
 
 
-def cluster_members(counts: DataFrame, key: str, k: int, seed: int, exponent: float = 1.0) -> DataFrame:
+def cluster_members(
+    counts: DataFrame, key: str, k: int, seed: int, exponent: float = 1.0, weight: str = "1"
+) -> DataFrame:
     """Each member of ``category_counts`` with its ``row_count`` and its ``segment``, from 0 and below ``k``.
 
-    Segments come from k-means on the categories' shares. An ``exponent`` below 1 gives small shares more say.
+    Segments come from k-means on sparse vectors of the shares of all categories. An ``exponent`` below 1 gives small
+    shares more say, and the SQL expression ``weight`` may let members count by their ``row_count``. With fewer than
+    ``k`` different profiles, there are only as many segments.
     """
-    commonest = counts.groupBy("model_category").count().orderBy(F.desc("count"), "model_category")
-    axes = [row.model_category for row in commonest.take(_AXES)]
-    if len(axes) < 2:
-        return counts.groupBy(key).agg(F.expr("sum(sales) AS row_count"), F.expr("0 AS segment"))
-    axis_numbers = list(range(len(axes) + 1))
-    sales_per_axis = ", ".join(f"coalesce(`{axis}`, 0)" for axis in axis_numbers)
+    axes = number_rows(counts.select("model_category").distinct(), ["model_category"], "axis")
     points = checkpointed(
-        counts.withColumn("axis", F.array_position(F.lit(axes), F.col("model_category")))
+        lookup(counts, axes, ["model_category"], "inner")
         .groupBy(key)
-        .pivot("axis", axis_numbers)
-        .sum("sales")
-        .selectExpr(key, f"array({sales_per_axis}) AS sales")
-        .withColumn("row_count", F.expr("aggregate(sales, 0L, (total, each) -> total + each)"))
-        .withColumn("weight", F.expr(f"double(least(row_count, {_RELIABLE_ROWS}))"))
-        .withColumn("features", array_to_vector(F.expr(f"transform(sales, each -> pow(each / row_count, {exponent}))")))
-        .drop("sales")
+        .agg(F.expr("sum(sales) AS row_count"), F.expr("sort_array(collect_list(struct(axis, sales))) AS sold"))
+        .withColumn("shares", F.expr(f"transform(sold.sales, each -> pow(each / row_count, {exponent}))"))
+        .select(key, "row_count", F.expr(f"double({weight}) AS weight"), _sparse_vector(axes.count() + 1))
         .sortWithinPartitions(key)
     )
+    k = points.select("features").distinct().limit(k).count()
+    if k < 2:
+        return points.selectExpr(key, "row_count", "0 AS segment")
     means = KMeans(k=k, seed=seed, maxIter=_ITERATIONS, tol=1e-3, weightCol="weight", predictionCol="segment")
     return written(means.fit(points).transform(points).select(key, "row_count", "segment"))
 
 
 def segment_dealers(sales: DataFrame, mean_profiles: Folder, k: int = 6, seed: int = 42) -> DataFrame:
-    """Each dealer's segment and its distance from the segment's mean profile, which is stored in the folder.
-
-    Means and distances are exact and cover every category, also those without an axis of their own.
-    """
+    """Each dealer's segment and its distance from the segment's mean profile, which is stored in the folder."""
     counts = category_counts(sales, "dealer_id")
     segments = cluster_members(counts, "dealer_id", k, seed)
     placed = written(lookup(counts, segments, ["dealer_id"], "inner").withColumn("share", F.expr("sales / row_count")))
@@ -90,3 +81,9 @@ def segment_dealers(sales: DataFrame, mean_profiles: Folder, k: int = 6, seed: i
     return sold.join(F.broadcast(whole), "segment").selectExpr(
         "dealer_id", "row_count", "segment", f"sqrt(gaps + {unsold}) AS distance"
     )
+
+
+def _sparse_vector(size: int) -> Column:
+    """The ``shares`` on the axes ``sold``. No SQL function makes a sparse vector, but one reads its JSON form."""
+    stored_form = f"array(named_struct('type', 0, 'size', {size}, 'indices', sold.axis, 'values', shares))"
+    return F.from_json(F.to_json(F.expr(stored_form)), ArrayType(VectorUDT()))[0].alias("features")

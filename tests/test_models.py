@@ -8,11 +8,13 @@ import statistics
 
 import pytest
 
-from starmart.models.forecast import forecast_units
+from starmart.models import queries
+from starmart.models.forecast import forecast_errors, forecast_units
 from starmart.models.prices import predict_prices, priced_sales, train_price_model
 from starmart.models.queries import branch_dormancy_risk
 from starmart.models.recommendations import most_sold_models, recommend_models, sold_pairs
 from starmart.models.segments import segment_dealers
+from starmart.runlog import read_reports
 from tests.support import bag, sale, sales_frame, write_tables
 
 
@@ -112,3 +114,47 @@ def test_segments_store_their_mean_profiles(spark, mart):
     assert dict(distances.collect()) == pytest.approx({"D1": apart, "D2": apart, "D3": 0, "D4": 0})
     means = spark.read.parquet((mart.root / "means").path)
     assert bag(means, "model_category", "mean_share") == bag([("A", 0.875), ("B", 0.125), ("C", 1.0)])
+
+
+@pytest.mark.parametrize("most_common_sales", [1, 2])
+def test_segments_see_categories_that_few_dealers_sell(spark, mart, most_common_sales):
+    draw, rows = random.Random(6), []
+    for dealer in range(60):
+        models = [f"C{number}" for number in range(63) for _ in range(draw.randint(1, most_common_sales))]
+        rows += [sale(dealer_id=f"{dealer}", model_id=model) for model in models + [f"R{dealer % 6}"] * 200]
+    segments = segment_dealers(sales_frame(spark, rows), mart.root / "means").collect()
+    assert len({(int(row.dealer_id) % 6, row.segment) for row in segments}) == 6
+    assert {row.segment for row in segments} == set(range(6))
+
+
+def test_equal_profiles_make_one_segment(spark, mart):
+    rows = [sale(dealer_id=f"D{dealer}", model_id=model) for dealer in range(9) for model in "AB" * (dealer + 1)]
+    assert bag(segment_dealers(sales_frame(spark, rows), mart.root / "means"), "segment", "distance") == {(0, 0.0): 9}
+
+
+def test_forecast_follows_categories_of_large_orders(spark):
+    units = {"UP": (50, 55, 60, 65, 70), "DOWN": (900, 800, 700, 600, 500), "NEW": (0, 0, 0, 40, 40)}
+    rows = [
+        sale(model_id=model, sale_year=2020 + year, sale_month=month, units_sold=units[model][year])
+        for model in units
+        for year in range(5)
+        for month in range(1, 13)
+    ]
+    errors = forecast_errors(forecast_units(sales_frame(spark, rows * 10), 2024))
+    assert errors == pytest.approx({"forecast_error": 0, "last_year_error": 600 + 12_000}, abs=1e-6)
+
+
+@pytest.mark.parametrize(
+    ("query", "greater", "smaller"),
+    [
+        (queries.unit_price_model, "median_price_error", "model_error"),
+        (queries.category_units_forecast, "last_year_error", "forecast_error"),
+        (queries.model_recommendations, "hits", "most_sold_hits"),
+        (queries.branch_dormancy_risk, "other_branches", "dormant_branches"),
+    ],
+)
+def test_each_model_stores_its_report(spark, mart, sample_data, monkeypatch, query, greater, smaller):
+    monkeypatch.setattr(queries, "scratch_folder", lambda *_: mart.root)
+    query(spark, str(sample_data / "sf0.01"))
+    (figures,) = read_reports(mart.root, query.__name__)
+    assert figures[greater] > figures[smaller] > 0 and None not in figures.values()
