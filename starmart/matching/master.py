@@ -6,11 +6,13 @@ So two codes with the same name are merged only if their branches or their timin
 1. Codes that differ only in case or surrounding white space are one *account*.
 2. Names are compared without case, spacing and accents, and those that a chain of single typing errors
    connects are one *family*.
-3. Accounts of one family are compared with its busiest account, and with its busiest account at each branch
-   where they use the name. So comparisons grow no faster than sales, however common the name is.
+3. A *block* is a family, a family at one branch, or one exact name. In each of its blocks, an account is compared
+   with the busiest account and with its neighbours in time: the last to stop and the last to start before it
+   started. So comparisons grow no faster than sales, however common the name is.
 4. A comparison scores three things from 0 to 1. Name: whether the two use it at the same time, or the later
-   account starts under the name that the earlier one ends with. Branches: at how many of the smaller account's
-   branches the two meet. Timing: how little they are active together, as when one code takes over from another.
+   account starts under the name that the earlier one ends with; a typing error costs more in a short name.
+   Branches: at how many of the smaller account's branches the two meet. Timing: how little they are active
+   together, as when one code takes over from another; without dates it is neutral.
 5. Accounts that score enough are merged, through chains of any length. Doubtful pairs are left to a person.
 """
 
@@ -18,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_code, day_number
@@ -30,8 +32,10 @@ from starmart.operators.merge import union_all
 from starmart.operators.typos import one_edit_pairs
 from starmart.sources.scratch import written
 
-# In a shorter name one letter is likelier to make another name than a typing error.
-_SHORTEST_FUZZY_NAME = 8
+# The more a name falls short of this length, the likelier one letter makes another name and not a typing error.
+_TELLING_LENGTH = 8
+
+_BLOCK = ["family", "branch_id", "exact_name"]
 
 # Unrelated dealers hardly ever have this share of their branches in common, so it counts in full.
 _TELLING_SHARE = 0.25
@@ -123,7 +127,7 @@ def _active_days() -> list[Column]:
 
 def _with_families(usage: DataFrame) -> DataFrame:
     """``usage`` with the ``family`` of each name; null where there is no name."""
-    names = usage.where(f"length(name) >= {_SHORTEST_FUZZY_NAME}").select("name").distinct()
+    names = usage.select("name").dropna().distinct()
     pairs = one_edit_pairs(names, "name")
     links = written(pairs.selectExpr("explode(array(name_a, name_b)) AS name", "name_a AS link"))
     families = with_component(usage, connected_groups(links, "name", "link"), "name")
@@ -152,41 +156,77 @@ def _scored_pairs(usage: DataFrame, trade: DataFrame, weights: Weights) -> DataF
     branches = f"least(shared_branches / {_TELLING_SHARE}, 1)"
     together = "greatest(least(a.last_day, b.last_day) - greatest(a.first_day, b.first_day) + 1, 0)"
     shorter = "least(a.last_day - a.first_day, b.last_day - b.first_day) + 1"
-    timing = f"IF(a.first_day IS NULL OR b.first_day IS NULL, 1, 1 - {together} / ({shorter}))"
-    score = f"{weights.name} * {name} + {weights.branches} * {branches} + {weights.timing} * {timing}"
+    timing = f"IF(a.first_day IS NULL OR b.first_day IS NULL, 0.5, 1 - {together} / ({shorter}))"
+    score = f"{weights.name} * likeness * {name} + {weights.branches} * {branches} + {weights.timing} * {timing}"
     return compared.selectExpr("account_a", "account_b", f"bround(double({score}), 6) AS score")
 
 
 def _pairs_to_compare(usage: DataFrame, trade: DataFrame) -> DataFrame:
-    """Each account with the busiest account of each of its families, overall and at each of its branches.
+    """Each account with the accounts that it is compared with in any of its blocks.
 
     ``shared_branches`` is the share of the smaller one's branches, under that name, at which the two meet.
-    ``same_time`` tells whether they used a name in overlapping periods.
+    ``same_time`` tells whether they used a name in overlapping periods, and ``likeness`` how far it is the same name.
     """
     spelling, trader = ["dealer_id", "dealer_name"], ["account", "family"]
     named_trade = lookup(trade.where("branch_id <> ''"), usage.select(*spelling, *trader), spelling, "inner")
     served = written(named_trade.select(*trader, "branch_id").distinct())
-    traders = union_all([usage, served]).groupBy(*trader)
-    sizes = traders.agg(F.expr("sum(sales) AS sales"), F.expr("count(branch_id) AS branches"), *_active_days())
-    # A block is a family at one branch or, with a null branch, the whole family.
-    blocks = written(union_all([sizes, lookup(served, sizes, trader, "inner")]))
-    busiest = (
-        blocks.groupBy("family", "branch_id")
-        .agg(F.expr("max(struct(sales, account, branches, first_day, last_day)) AS busiest"), row_count("accounts"))
-        .where("accounts > 1")
+    sizes = (
+        union_all([usage, served])
+        .groupBy(*trader)
+        .agg(
+            F.expr("sum(sales) AS sales"),
+            F.expr("count(branch_id) AS branches"),
+            F.expr("max_by(name, struct(sales, name)) AS name"),
+            *_active_days(),
+        )
     )
-    pair = ["least(account, busiest.account) AS account_a", "greatest(account, busiest.account) AS account_b"]
+    blocks = union_all([sizes, lookup(served, sizes, trader, "inner"), sizes.withColumn("exact_name", F.col("name"))])
+    members = written(blocks.selectExpr(*_BLOCK, "struct(sales, account, branches, first_day, last_day, name) AS own"))
+
+    pair = ["least(own.account, other.account) AS account_a", "greatest(own.account, other.account) AS account_b"]
+    length = f"least(length(own.name), length(other.name), {_TELLING_LENGTH}) / {_TELLING_LENGTH}"
     return (
-        lookup(blocks, busiest, ["family", "branch_id"], "inner", null_safe=True)
-        .where("account <> busiest.account")
+        union_all(
+            lookup(members.withColumn("day", F.expr(day)), others, [*_BLOCK, "day"], "inner", null_safe=True)
+            for day, others in (("0", _busiest(members)), ("own.first_day", _forerunners(members)))
+        )
+        .where("own.account <> other.account")
         .groupBy("family", *map(F.expr, pair))
         .agg(
-            F.expr("try_divide(count(branch_id), min(least(branches, busiest.branches))) AS share"),
-            F.expr("any(first_day <= busiest.last_day AND busiest.first_day <= last_day) AS same_time"),
+            F.expr("try_divide(count(DISTINCT branch_id), min(least(own.branches, other.branches))) AS share"),
+            F.expr("any(own.first_day <= other.last_day AND other.first_day <= own.last_day) AS same_time"),
+            F.expr(f"max(IF({length} < 1, pow({length}, 2 * levenshtein(own.name, other.name)), 1)) AS likeness"),
         )
         .groupBy("account_a", "account_b")
-        .agg(F.expr("coalesce(max(share), 0) AS shared_branches"), F.expr("any(same_time) AS same_time"))
+        .agg(
+            F.expr("coalesce(max(share), 0) AS shared_branches"),
+            F.expr("any(same_time) AS same_time"),
+            F.expr("max(likeness) AS likeness"),
+        )
+    )
+
+
+def _busiest(members: DataFrame) -> DataFrame:
+    """Per block with several accounts, the one with the most sales as ``other``."""
+    busiest = members.groupBy(*_BLOCK).agg(F.expr("max(own) AS other"), row_count("accounts"))
+    return busiest.where("accounts > 1").selectExpr(*_BLOCK, "0 AS day", "other")
+
+
+def _forerunners(members: DataFrame) -> DataFrame:
+    """Per block and ``day`` on which an account starts: the last to stop and the last to start before, as ``other``.
+
+    The busiest account stands for all of one day, so a window has one row per day however large its block is.
+    """
+    events = members.where("own.first_day IS NOT NULL").selectExpr(
+        "*", "stack(2, true, own.first_day, false, own.last_day) AS (starts, day)"
+    )
+    days = events.groupBy(*_BLOCK, "day").agg(
+        F.expr("max(own) FILTER (WHERE starts) AS starter"), F.expr("max(own) FILTER (WHERE NOT starts) AS stopper")
     )
+    before = Window.partitionBy(*_BLOCK).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.array(*(F.last(name, ignorenulls=True).over(before) for name in ("starter", "stopper")))
+    starts = days.withColumn("latest", latest).where("starter IS NOT NULL")
+    return starts.selectExpr(*_BLOCK, "day", "explode(array_distinct(array_compact(latest))) AS other")
 
 
 def _master_records(usage: DataFrame) -> DataFrame:

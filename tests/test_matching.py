@@ -34,6 +34,16 @@ def resolved(spark):
         *(row for branch in ("B12", "B13", "B14") for row in trading("W2", "Wexmoor Cars", branch, 2, 299)),
         *trading("S1", "Yarrow Autos", "B7", 1, 100),
         *trading("S2", "Dunmore Autos", "B7", 101, 200),
+        *trading("H1", "Harrow Vans", "B20", 1, 100),
+        *trading("H2", "Harrow Vans", "B21", 110, 300),
+        *trading("H3", "Harrow Vans", "B22", 1, 50, 105, 200, 300),
+        *trading("U1", "Ulmen Cars", "B23", 1, 100),
+        sale(dealer_id="U2", dealer_name="Ulmen Cars", branch_id="B24", date_id="pending"),
+        *trading("K1", "Autohub", "B25", 1, 100),
+        *trading("K2", "Autohab", "B25", 101, 200),
+        *trading("L1", "ABC", "B26", 1, 100),
+        *trading("L2", "ABD", "B26", 101, 200),
+        *trading("L3", "ABE", "B27", 201, 300),
         *trading("", "Yarrow Autos", "B7", 400),
         *trading("", "Dunmore Autos", "B7", 401),
     ]
@@ -78,12 +88,22 @@ def test_two_codes_that_trade_under_one_name_at_the_same_branches_are_one_busine
 
 def test_only_doubtful_pairs_are_pointed_out(resolved):
     doubtful = {code: row.possible_match for code, row in resolved.items() if row.possible_match}
-    assert doubtful == {"P1": "P2", "P2": "P1"}
+    pairs = {"P1": "P2", "U1": "U2", "L1": "L2", "OLD": "S1"}
+    assert doubtful == pairs | {second: first for first, second in pairs.items()}
 
 
 def test_neither_a_shared_branch_nor_a_blank_code_merges_other_names(resolved):
     assert (business_of(resolved, "S2"), business_of(resolved, "")) == ({"S2"}, {""})
 
 
-def test_a_stored_code_without_sales_joins_the_firm_of_its_name(resolved):
-    assert (resolved["OLD"].master_dealer_id, resolved["OLD"].source_rows) == ("S1", 0)
+def test_a_name_alone_does_not_merge_a_code_without_dates(resolved):
+    assert (business_of(resolved, "U2"), business_of(resolved, "OLD")) == ({"U2"}, {"OLD"})
+    assert resolved["OLD"].source_rows == 0
+
+
+def test_a_busier_namesake_does_not_hide_a_handover(resolved):
+    assert (business_of(resolved, "H1"), business_of(resolved, "H3")) == ({"H1", "H2"}, {"H3"})
+
+
+def test_a_typing_error_counts_against_a_name_the_more_the_shorter_it_is(resolved):
+    assert (business_of(resolved, "K1"), business_of(resolved, "L2")) == ({"K1", "K2"}, {"L2"})
