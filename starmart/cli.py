@@ -4,27 +4,32 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans.adoption import adopt
 from starmart.plans.backfill import backfill_late_rows
 from starmart.plans.corrections import reload_date_range, repair_duplicate_members
+from starmart.plans.database import load_from_database, loaded_rows, resync_from_database
 from starmart.plans.fact import repartition_fact
 from starmart.plans.ingest import ingest_files
-from starmart.plans.load import FactMode, Stage, layer_totals, run_load, unmerged_loads
+from starmart.plans.load import FactMode, Stage, layer_totals, run_load
 from starmart.plans.mart import Mart
 from starmart.plans.silver import compact_silver
 from starmart.plans.summary import refresh_summary, summary_table
+from starmart.plans.undo import undo_load
 from starmart.registry import all_queries
 from starmart.schemas import DIMENSIONS
 from starmart.session import build_session
 from starmart.sources.adhoc import sql_on_files
 from starmart.sources.dataset import read_dimensions, read_fact, read_mark
-from starmart.sources.relational import URL_SETTING, RelationalSource
-from starmart.sources.scratch import temporary_folder, written
+from starmart.sources.folders import Folder
+from starmart.sources.relational import URL_SETTING, DatabaseMark, RelationalSource
 from starmart.streaming.loads import feed_silver, feed_star, ingest_arrivals
 from starmart.streaming.reports import feed_weekly_revenue, feed_yearly_units, weekly_revenue_table, yearly_units_table
 from starmart.streaming.runner import Arrivals
@@ -81,17 +86,35 @@ def _ingest(mart: Mart, arguments: Arguments) -> None:
 
 def _export(mart: Mart, arguments: Arguments) -> None:
     """Append the rows of one ingest to a table of a relational database."""
-    _database(mart, arguments).append(mart.source.read([arguments.load_id]))
+    _database(mart, arguments, _named_origin(mart, arguments)).append(mart.source.read([arguments.load_id]))
 
 
 def _load(mart: Mart, arguments: Arguments) -> None:
     """Load the source rows above the mark through bronze and silver into gold."""
-    with temporary_folder(mart.spark, "extract") as extract:
-        if arguments.jdbc_table:
-            source = written(_database(mart, arguments).extract_above(mart.spark, mart.mark.read().last_load), extract)
-        else:
-            source = _source(mart, arguments)
-        run_load(mart, source, FactMode(arguments.fact), Stage[arguments.stop_after.upper()])
+    origin = _named_origin(mart, arguments) if arguments.new_source else _origin(mart, arguments)
+    settings = FactMode(arguments.fact), Stage[arguments.stop_after.upper()]
+    if origin.get("table"):
+        database = _database(mart, arguments, origin)
+        database.check(mart.spark)
+        mart.record_origin(origin)
+        load_from_database(mart, database, origin["mark_table"], *settings)
+    else:
+        source = _stored_source(mart, origin)
+        mart.record_origin(origin)
+        run_load(mart, source, *settings)
+
+
+def _undo(mart: Mart, arguments: Arguments) -> None:
+    """Withdraw the latest load from every layer, and set the mark back."""
+    undo_load(mart, arguments.load_id)
+
+
+def _resync(mart: Mart, arguments: Arguments) -> None:
+    """Reload the date codes whose rows have changed in the source's database, and list them."""
+    origin = _origin(mart, arguments)
+    if not origin.get("table"):
+        raise SystemExit("this mart is not loaded from a database")
+    print(*resync_from_database(mart, _database(mart, arguments, origin)), sep="\n")
 
 
 def _stream(mart: Mart, arguments: Arguments) -> None:
@@ -102,17 +125,22 @@ def _stream(mart: Mart, arguments: Arguments) -> None:
 
 def _summarise(mart: Mart, arguments: Arguments) -> None:
     """Add the new deliveries to the stored monthly summary per branch."""
-    refresh_summary(summary_table(mart), _source(mart, arguments))
+    origin = _origin(mart, arguments)
+    if origin.get("table"):
+        raise SystemExit("the summary goes by deliveries, which a database source does not number")
+    refresh_summary(summary_table(mart), _stored_source(mart, origin))
 
 
 def _backfill(mart: Mart, arguments: Arguments) -> DataFrame:
     """Load the rows that came too late for the mark, and list the corrected grains."""
-    return backfill_late_rows(mart, _source(mart, arguments))
+    with _source(mart, arguments) as source:
+        return backfill_late_rows(mart, source)
 
 
 def _reload(mart: Mart, arguments: Arguments) -> None:
     """Replace a range of loaded date codes in the fact from the source."""
-    reload_date_range(mart, _source(mart, arguments), arguments.first, arguments.last)
+    with _source(mart, arguments) as source:
+        reload_date_range(mart, source, arguments.first, arguments.last)
 
 
 def _repair(mart: Mart, _: Arguments) -> None:
@@ -122,7 +150,7 @@ def _repair(mart: Mart, _: Arguments) -> None:
 
 def _compact(mart: Mart, _: Arguments) -> None:
     """Rewrite silver into few files per sale year."""
-    compact_silver(mart, keep_apart=unmerged_loads(mart))
+    compact_silver(mart)
 
 
 def _repartition(mart: Mart, _: Arguments) -> None:
@@ -153,16 +181,56 @@ def _sql(mart: Mart, arguments: Arguments) -> DataFrame:
 
 def _open_mart(spark: SparkSession, arguments: Arguments) -> Mart:
     layers = {"bronze_path": arguments.bronze, "silver_path": arguments.silver, "gold_path": arguments.gold}
-    return Mart(spark, arguments.mart, arguments.schema_prefix, **layers).set_up()
-
-
-def _source(mart: Mart, arguments: Arguments) -> DataFrame:
-    return mart.spark.read.parquet(arguments.source) if arguments.source else mart.source.read()
-
-
-def _database(mart: Mart, arguments: Arguments) -> RelationalSource:
-    names = dict(pair.split("=", 1) for pair in arguments.jdbc_column)
-    return RelationalSource(mart.spark.conf.get(URL_SETTING), arguments.jdbc_table, column_names=names)
+    mart = Mart(spark, arguments.mart, arguments.schema_prefix, **layers).set_up()
+    origin = mart.origin() or {}
+    if origin.get("mark_table") and "jdbc_properties" in arguments and not getattr(arguments, "new_source", False):
+        return mart.with_mark(DatabaseMark(spark, _database(mart, arguments, origin), origin["mark_table"]))
+    return mart
+
+
+def _named_origin(mart: Mart, arguments: Arguments) -> dict:
+    """The source that the arguments name; empty for the mart's own."""
+    if arguments.jdbc_table:
+        names = dict(pair.split("=", 1) for pair in arguments.jdbc_column)
+        return {"table": arguments.jdbc_table, "column_names": names, "mark_table": arguments.jdbc_mark_table}
+    return {"path": Folder(mart.spark, arguments.source).path} if arguments.source else {}
+
+
+def _origin(mart: Mart, arguments: Arguments) -> dict:
+    """The source that the mart is loaded from. Its mark only makes sense there, so another one is refused."""
+    named, recorded = _named_origin(mart, arguments), mart.origin()
+    if recorded is None:
+        return named
+    if any(value and value != recorded.get(name) for name, value in named.items()):
+        raise SystemExit(f"this mart is loaded from {recorded or 'its own source'}; see load --new-source")
+    return recorded
+
+
+def _source(mart: Mart, arguments: Arguments) -> AbstractContextManager[DataFrame]:
+    """The source's rows for a correction. From a database, those up to the mark are fetched once."""
+    origin = _origin(mart, arguments)
+    if origin.get("table"):
+        return loaded_rows(mart, _database(mart, arguments, origin))
+    return nullcontext(_stored_source(mart, origin))
+
+
+def _stored_source(mart: Mart, origin: dict) -> DataFrame:
+    if origin:
+        return mart.spark.read.parquet(origin["path"], mergeSchema=True)
+    if not mart.source.load_ids():
+        raise SystemExit("nothing was ingested into this mart; name a source with --source or --jdbc-table")
+    return mart.source.read()
+
+
+def _database(mart: Mart, arguments: Arguments, origin: dict) -> RelationalSource:
+    return RelationalSource(
+        mart.spark.conf.get(URL_SETTING),
+        origin["table"],
+        json.loads(Path(arguments.jdbc_properties).read_text()) if arguments.jdbc_properties else {},
+        arguments.jdbc_connections,
+        origin["column_names"],
+        arguments.jdbc_timeout,
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -170,15 +238,22 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    place, source, database, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    place, connection, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     place.add_argument("--mart", required=True, help="the mart's root folder")
     place.add_argument("--schema-prefix", default="", help="put before the schema names silver and gold")
     for layer in ("bronze", "silver", "gold"):
         place.add_argument(f"--{layer}", help=f"the folder of {layer}, if it is not under the root")
-    source.add_argument("--source", help="Parquet source table; by default the mart's own")
+    connection.add_argument("--jdbc-properties", help="a JSON file with connection properties, such as the password")
+    connection.add_argument("--jdbc-connections", type=int, default=RelationalSource.connections)
+    connection.add_argument("--jdbc-timeout", type=int, default=RelationalSource.timeout_seconds, help="in seconds")
+    database = argparse.ArgumentParser(add_help=False, parents=[connection])
     database.add_argument(
         "--jdbc-column", action="append", default=[], help="a column's name in the database, such as sale_day=Day"
     )
+    source = argparse.ArgumentParser(add_help=False, parents=[database])
+    source.add_argument("--source", help="Parquet source table; by default that of the first load, or the mart's own")
+    source.add_argument("--jdbc-table", help=f"read this table of the database at {URL_SETTING}")
+    source.add_argument("--jdbc-mark-table", help="keep the mark in this table of the same database")
     output.add_argument("--output", help="new Parquet folder for the result; by default its start is shown")
 
     def on_mart(run: Callable[[Mart, Arguments], object], *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -195,8 +270,9 @@ def _parser() -> argparse.ArgumentParser:
     export = on_mart(_export, database)
     export.add_argument("load_id")
     export.add_argument("--jdbc-table", required=True, help=f"a table of the database at {URL_SETTING}")
-    load = on_mart(_load, source, database)
-    load.add_argument("--jdbc-table", help=f"read this table of the database at {URL_SETTING}")
+    export.set_defaults(jdbc_mark_table=None)
+    load = on_mart(_load, source)
+    load.add_argument("--new-source", action="store_true", help="the source has moved; load from the named one")
     load.add_argument("--fact", default=FactMode.UPSERT.value, choices=[mode.value for mode in FactMode])
     load.add_argument("--stop-after", default="fact", choices=[stage.name.lower() for stage in Stage])
     stream = on_mart(_stream)
@@ -204,6 +280,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("path", help="folder of CSV files for the source, of Parquet files otherwise")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--interval", help="such as '1 minute', to keep running; by default the stream stops when done")
+    on_mart(_undo, connection).add_argument("load_id", help="the name of the load's folder in bronze")
+    on_mart(_resync, source)
     on_mart(_summarise, source)
     on_mart(_backfill, source, output)
     reload = on_mart(_reload, source)
@@ -211,7 +289,7 @@ def _parser() -> argparse.ArgumentParser:
     reload.add_argument("last")
     for maintenance in (_repair, _compact, _repartition, _superseded):
         on_mart(maintenance)
-    on_mart(_status, output)
+    on_mart(_status, connection, output)
     on_mart(_sql, output).add_argument("statement")
 
     commands.add_parser("list", help="List the ready-made queries.")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Only codes of exactly this form sort in the order of their days.
 DATE_CODE = "DT[0-9]{5}"
+FIRST_CODE, LAST_CODE = "DT00000", "DT99999"
 _IS_VALID = rf"date_id RLIKE r'\A{DATE_CODE}\z'"
 
 
@@ -34,6 +36,12 @@ def has_date_within(after: str, up_to: str) -> Column:
     return (F.col("date_id") > after) & (F.col("date_id") <= up_to) & has_valid_date()
 
 
+def has_date_among(codes: Collection[str]) -> Column:
+    """Whether ``date_id`` is one of the valid ``codes``."""
+    listed = ", ".join(f"'{require_date_code(code)}'" for code in codes)
+    return F.expr(f"date_id IN ({listed})" if codes else "false")
+
+
 def valid_date_id() -> Column:
     """``date_id`` if it is a valid code, else null."""
     return F.expr(f"IF({_IS_VALID}, date_id, NULL)")

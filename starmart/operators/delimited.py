@@ -15,9 +15,10 @@ def with_layout(files: DataFrame) -> DataFrame:
     """Describe each row's ``header`` line. One that is null or cannot be split has no fields.
 
     ``positions`` tells where each mapped field is, from 1. ``header_ok`` means that each is there exactly once,
-    in any order and case; further fields do no harm.
+    in any order and case; further fields do no harm. A byte-order mark is no part of the header.
     """
-    names = F.coalesce(F.transform(split_fields("header"), ascii_lower), F.array())
+    fields = split_fields(r"regexp_replace(header, r'\A\x{FEFF}', '')")
+    names = F.coalesce(F.transform(fields, ascii_lower), F.array())
     return files.withColumn("names", names).selectExpr(
         *files.columns,
         "size(names) AS field_count",
@@ -32,27 +33,18 @@ def is_malformed() -> Column:
     return ~F.array_size(split_fields("line_text")).eqNullSafe(F.col("field_count"))
 
 
-def accepted_records(lines: DataFrame) -> DataFrame:
-    """The sound ``lines``, which carry their file's layout, as raw text columns. Empty fields are null."""
-    # As a generator the test sees the split line; as a filter it would be pushed down and split it again.
-    sound = (
-        lines.where("header_ok")
-        .withColumn("split", split_fields("line_text"))
-        .selectExpr("*", "explode(IF(array_size(split) = field_count, array(split), NULL)) AS fields")
-    )
+def split_records(lines: DataFrame) -> DataFrame:
+    """``lines``, which carry their file's layout, as raw text columns. Empty fields are null.
+
+    A line that cannot be used has no fields, and its text and the reason in ``_refusal``. So have all lines of a
+    file with a bad header.
+    """
+    reason = """CASE WHEN NOT header_ok THEN 'bad_header'
+                     WHEN split IS NULL THEN 'broken_quoting'
+                     WHEN size(split) <> field_count THEN 'wrong_field_count' END"""
+    judged = lines.withColumn("split", split_fields("line_text")).withColumn("reason", F.expr(reason))
     values = (
-        f"nullif(get(fields, positions[{index}] - 1), '') AS {field.raw_column}"
+        f"IF(reason IS NULL, nullif(get(split, positions[{index}] - 1), ''), NULL) AS {field.raw_column}"
         for index, field in enumerate(SALES_MAPPING)
     )
-    return sound.selectExpr("file_name", *values)
-
-
-def refused_lines(lines: DataFrame) -> DataFrame:
-    """The other ``lines``, each with its reason. All lines of a file with a bad header are among them."""
-    reason = (
-        F.when(~F.col("header_ok"), "bad_header")
-        .when(split_fields("line_text").isNull(), "broken_quoting")
-        .otherwise("wrong_field_count")
-    )
-    refused = lines.where(~F.col("header_ok") | is_malformed())
-    return refused.select("file_name", "line_text", reason.alias("reason"))
+    return judged.selectExpr("file_name", *values, "IF(reason IS NULL, NULL, struct(line_text, reason)) AS _refusal")

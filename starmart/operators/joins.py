@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.sizes import fits_broadcast
+from starmart.schemas import quoted
 from starmart.session import shuffle_partitions
 
+# The hash of each hot key, and into how many pieces its rows are cut.
+Spread = dict[int, int]
+
 _SALT = "_salt"
 
 # Hot keys are found in this share of the rows. It only decides where rows are joined, never whether.
@@ -41,6 +45,7 @@ def lookup(
     *,
     null_safe: bool = False,
     keys_from: DataFrame | None = None,
+    spread: Spread | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with few rows per key: inner, left, semi or anti.
 
@@ -49,33 +54,50 @@ def lookup(
     rows for that key are copied to each of them. The result is the same either way.
 
     ``keys_from`` may name a cheaper frame with the same keys as ``rows``, such as the start of a join chain.
+    With a ``spread`` from ``spreads``, the hot keys are not searched again.
     """
-    probed = rows if keys_from is None else keys_from
+    if spread is None:
+        (spread,) = spreads(rows if keys_from is None else keys_from, [(table, keys)])
     keys = list(keys)
-    pieces = {} if fits_broadcast(table) or fits_broadcast(probed) else hot_keys(probed, keys)
-    if pieces:
-        rows, table = _salted(rows, table, keys, pieces)
+    if spread:
+        rows, table = _salted(rows, table, keys, spread)
         keys.append(_SALT)
     joined = join_null_safe(rows, table, keys, how) if null_safe else rows.join(table, keys, how)
-    return joined.drop(_SALT) if pieces else joined
+    return joined.drop(_SALT) if spread else joined
+
 
+def spreads(rows: DataFrame, joins: Sequence[tuple[DataFrame, Sequence[str]]]) -> list[Spread]:
+    """For each table and keys that ``rows`` are to be joined with, the ``spread`` to give to ``lookup``.
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For each key that would fill over half a shuffle partition: its hash and how many pieces it needs."""
-    hashes = rows.selectExpr(f"{_key_hash(keys)} AS key_hash").sample(_PROBED_SHARE, seed=0)
-    counts = hashes.rollup("key_hash").count().orderBy(F.desc("count"), F.asc_nulls_first("key_hash"))
-    frequent = dict(counts.take(_MOST_SALTED_KEYS + 1))
-    per_partition = max(frequent.pop(None, 0) / shuffle_partitions(rows.sparkSession), 1 / _PIECE_SHARE)
-    return {
-        key_hash: math.ceil(count / (per_partition * _PIECE_SHARE))
-        for key_hash, count in frequent.items()
-        if count > per_partition / 2
-    }
+    One pass over the rows serves all joins, and none is made if every join is a broadcast.
+    """
+    shuffled = [number for number, (table, _) in enumerate(joins) if not fits_broadcast(table)]
+    if not shuffled or fits_broadcast(rows):
+        return [{} for _ in joins]
+    found = dict(zip(shuffled, hot_keys(rows, [joins[number][1] for number in shuffled])))
+    return [found.get(number, {}) for number in range(len(joins))]
+
+
+def hot_keys(rows: DataFrame, key_lists: Sequence[Sequence[str]]) -> list[Spread]:
+    """For each list of key columns, the keys that would fill over half a shuffle partition."""
+    hashes = rows.selectExpr(f"array({', '.join(map(_key_hash, key_lists))}) AS hashes").sample(_PROBED_SHARE, seed=0)
+    counts = (
+        hashes.selectExpr("posexplode(hashes) AS (list_no, key_hash)")
+        .groupingSets([["list_no", "key_hash"], ["list_no"]], "list_no", "key_hash")
+        .count()
+        .orderBy(F.desc("count"), F.asc_nulls_first("key_hash"), "list_no")
+        .take((_MOST_SALTED_KEYS + 1) * len(key_lists))
+    )
+    probed = counts[0]["count"] if counts else 0
+    per_partition = max(probed / shuffle_partitions(rows.sparkSession), 1 / _PIECE_SHARE)
+    found = [{} for _ in key_lists]
+    for list_no, key_hash, count in counts:
+        if key_hash is not None and count > per_partition / 2:
+            found[list_no][key_hash] = math.ceil(count / (per_partition * _PIECE_SHARE))
+    return found
 
 
-def _salted(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], pieces: dict[int, int]
-) -> tuple[DataFrame, DataFrame]:
+def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], pieces: Spread) -> tuple[DataFrame, DataFrame]:
     """Both sides with a salt: one of its key's pieces on each row, and every piece on the table's side."""
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if any(row_types[key] != table_types[key] for key in keys):
@@ -84,7 +106,7 @@ def _salted(
     entries = ", ".join(f"{key_hash}L, {count}" for key_hash, count in pieces.items())
     piece_count = f"map({entries})[{_key_hash(keys)}]"
     # The partition number tells exact copies apart, and unlike a random number it is the same on a retry.
-    content = [name for name, data_type in row_types.items() if data_type in _EXACT_TYPES]
+    content = [quoted(name) for name, data_type in row_types.items() if data_type in _EXACT_TYPES]
     spread = f"bigint(hash({', '.join(content) or 0})) + spark_partition_id()"
     return (
         rows.withColumn(_SALT, F.expr(f"IF({is_hot}, int(pmod({spread}, {piece_count})), 0)")),

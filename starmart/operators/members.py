@@ -11,6 +11,7 @@ from starmart.operators.merge import union_all
 from starmart.operators.ordering import greatest, number_rows
 from starmart.schemas import Dimension
 from starmart.sources.folders import Folder
+from starmart.sources.scratch import written
 
 
 def smallest_ids(stored: DataFrame, dimension: Dimension) -> DataFrame:
@@ -37,45 +38,73 @@ def latest_members(sales: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
+def latest_sightings(sightings: DataFrame, dimension: Dimension) -> DataFrame:
+    """Of several rows of ``latest_members`` for one key, the one from the latest sale."""
+    latest = F.expr(f"max({_dated(dimension)}) AS latest")
+    return sightings.groupBy(dimension.key).agg(latest).select(dimension.key, "latest.*")
+
+
 def assign_ids(
-    members: DataFrame,
+    members: DataFrame, stored: DataFrame, dimension: Dimension, reserved_up_to: int | None = None
+) -> DataFrame:
+    """Give each member its stored id or, with ``is_new`` true, the one that ``number_members`` gives it."""
+    known = written(members.join(smallest_ids(stored, dimension), dimension.key, "left"))
+    new = number_members(known.where(F.isnull(dimension.id)).drop(dimension.id), stored, dimension, reserved_up_to)
+    old = known.where(F.isnotnull(dimension.id))
+    return union_all([old.selectExpr("*", "false AS is_new"), new.selectExpr("*", "true AS is_new")])
+
+
+def number_members(
+    new: DataFrame,
     stored: DataFrame,
     dimension: Dimension,
     reserved_up_to: int | None = None,
     scratch: Folder | None = None,
 ) -> DataFrame:
-    """Give each member its stored id or, with ``is_new`` true, a new one.
+    """Give ``new`` members the ids after the greatest stored or reserved one, without gaps and in key order.
 
-    New ids follow the greatest stored or reserved id without gaps, in the order of their keys. The same input
-    therefore gives the same ids, however it is partitioned and however often a task is retried. The result is
-    read from the folder ``scratch``.
+    The same input therefore gives the same ids, however it is partitioned and however often a task is retried.
+    The result is read from the folder ``scratch``.
     """
     highest = greatest(stored, dimension.id, default=0)
     if reserved_up_to is not None:
         highest = max(highest, reserved_up_to)
-    known = members.join(smallest_ids(stored, dimension), dimension.key, "left")
-    flagged = known.withColumn("is_new", F.isnull(dimension.id))
-    numbered = number_rows(flagged, [F.desc("is_new"), dimension.key], "_number", scratch)
-    final_id = F.expr(f"IF(is_new, {highest}L + _number, {dimension.id})")
-    return numbered.withColumn(dimension.id, final_id).drop("_number")
+    numbered = number_rows(new, [dimension.key], dimension.id, scratch)
+    return numbered.withColumn(dimension.id, F.expr(f"{highest}L + {dimension.id}"))
+
+
+def changed_members(members: DataFrame, stored: DataFrame, dimension: Dimension) -> DataFrame:
+    """The ``members`` that are new or come from a later sale than a stored row, with ``is_new`` and ``is_renamed``."""
+    key, attribute = dimension.key, dimension.attribute
+    if attribute is None:
+        return members.join(stored, key, "left_anti").selectExpr(key, "true AS is_new", "false AS is_renamed")
+    known = stored.groupBy(key).agg(
+        F.expr(f"min({_dated(dimension)}) AS oldest"),
+        F.expr(f"min(struct({attribute})) = max(struct({attribute})) AS is_uniform"),
+    )
+    return (
+        members.join(known, key, "left")
+        .where(f"oldest IS NULL OR {_dated(dimension)} > oldest")
+        .selectExpr(
+            *members.columns,
+            "oldest IS NULL AS is_new",
+            f"oldest IS NOT NULL AND NOT (is_uniform AND {attribute} <=> oldest.{attribute}) AS is_renamed",
+        )
+    )
 
 
-def merge_members(stored: DataFrame, assigned: DataFrame, dimension: Dimension) -> DataFrame:
-    """The dimension after a type-1 upsert of the members that ``assign_ids`` returned.
+def refresh_members(stored: DataFrame, sightings: DataFrame, dimension: Dimension) -> DataFrame:
+    """The stored rows after a type-1 update by rows of ``latest_members``.
 
     Every stored row keeps its id, even with a null or repeated key. It takes the incoming attribute unless its
     own comes from a later sale.
     """
-    columns = dimension.stored_schema.names
-    if dimension.attribute:
-        dated = f"struct(last_date_id, {dimension.attribute})"
-        incoming = assigned.where("NOT is_new").selectExpr(dimension.key, f"{dated} AS incoming")
-        stored = (
-            lookup(stored, incoming, [dimension.key])
-            .selectExpr(dimension.key, dimension.id, f"greatest({dated}, incoming) AS latest")
-            .selectExpr(dimension.key, dimension.id, "latest.*")
-        )
-    return union_all([stored.selectExpr(*columns), assigned.where("is_new").selectExpr(*columns)])
+    incoming = sightings.selectExpr(dimension.key, f"{_dated(dimension)} AS incoming")
+    return (
+        lookup(stored, incoming, [dimension.key])
+        .selectExpr(dimension.key, dimension.id, f"greatest({_dated(dimension)}, incoming) AS latest")
+        .selectExpr(dimension.key, dimension.id, "latest.*")
+    )
 
 
 def duplicate_ids(stored: DataFrame, dimension: Dimension) -> DataFrame:
@@ -91,3 +120,7 @@ def duplicate_ids(stored: DataFrame, dimension: Dimension) -> DataFrame:
         .where(f"{dimension.id} <> surviving_id")
         .selectExpr(f"{dimension.key} AS member_key", f"{dimension.id} AS removed_id", "surviving_id")
     )
+
+
+def _dated(dimension: Dimension) -> str:
+    return f"struct(last_date_id, {dimension.attribute})"

@@ -8,8 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, spreads
 from starmart.operators.sampling import repeat_rows
+from starmart.schemas import quoted
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -28,18 +29,33 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def accumulate(stored: DataFrame, changes: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
-    """Each change is added to the stored rows with its key, which become one. Others stay as they are."""
+    """Each change is added to the stored rows with its key, which become one. Others stay as they are.
+
+    The matched and the other rows come out of one shuffle of the stored ones, or of none if the changes are few.
+    """
     stored, changes = stored.select(*keys, *sums), changes.select(*keys, *sums)
+    changed_keys = changes.select(*keys)
+    (spread,) = spreads(stored, [(changed_keys, keys)])
     untouched, matched = (
-        lookup(stored, changes.select(*keys), keys, how, null_safe=True) for how in ("left_anti", "left_semi")
+        lookup(stored, changed_keys, keys, how, null_safe=True, spread=spread) for how in ("left_anti", "left_semi")
     )
     summed = matched.unionByName(changes).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums))
     return untouched.unionByName(summed)
 
 
 def surplus(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows that ``stored`` lacks, copies counted. Unlike ``exceptAll``, many copies use many tasks."""
-    columns = rows.columns
-    weighted = rows.selectExpr(*columns, "1L AS _weight").union(stored.selectExpr(*columns, "-1L"))
-    balance = weighted.groupBy(*columns).agg(F.expr("sum(_weight) AS _weight"))
-    return repeat_rows(balance, "_weight").drop("_weight")
+    """The rows that ``stored`` lacks, copies counted. Unlike ``exceptAll``, many copies use many tasks.
+
+    Only the columns that both have are compared. The others come from any one of the rows that are then equal.
+    """
+    compared = [quoted(name) for name in rows.columns if name in stored.columns]
+    carried = [quoted(name) for name in rows.columns if name not in stored.columns]
+    rest = f"struct({', '.join(carried)})" if carried else "0"
+    weighted = rows.selectExpr(*compared, "1L AS _weight", f"{rest} AS _rest")
+    balance = (
+        weighted.union(stored.selectExpr(*compared, "-1L", "NULL"))
+        .groupBy(*compared)
+        .agg(F.expr("sum(_weight) AS _weight"), F.expr("any_value(_rest, true) AS _rest"))
+        .selectExpr(*compared, "_weight", *(f"_rest.{name}" for name in carried))
+    )
+    return repeat_rows(balance, "_weight", compared).selectExpr(*map(quoted, rows.columns))

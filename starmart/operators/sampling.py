@@ -2,29 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.functions.sales import row_count
 from starmart.operators.joins import lookup
-from starmart.sources.scratch import written
+from starmart.schemas import quoted
+from starmart.sources.scratch import written_and_measured
 
 _REPEATS_PER_BLOCK = 10_000
 
-# A stratum is cut into 2^16 ranges of hashes, so a window holds that many counts at most, or the rows of one range.
-_RANGE_BITS = 16
+# A stratum is cut into ranges of hashes with about this many rows, which is what one window then holds.
+_ROWS_PER_RANGE = 100_000
+
 
+def repeat_rows(rows: DataFrame, times: str, dealt_by: Sequence[str] = ()) -> DataFrame:
+    """Each row as often as the SQL expression ``times`` says. Many repeats are made by many tasks.
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as the SQL expression ``times`` says. Many repeats are made by many tasks."""
+    Rows go to their tasks by the columns ``dealt_by``, by default by all.
+    """
+    columns = list(map(quoted, rows.columns))
     blocks = (
         rows.selectExpr("*", f"{times} AS _times")
         .where("_times > 0")
         .selectExpr("*", f"explode(sequence(1, _times, {_REPEATS_PER_BLOCK})) AS _first")
-        .repartition(*rows.columns, "_first")
+        .repartition(*(dealt_by or columns), "_first")
     )
-    repeats = f"explode(sequence(_first, least(_times, _first + {_REPEATS_PER_BLOCK - 1})))"
-    return blocks.selectExpr("*", repeats).selectExpr(*rows.columns)
+    repeats = f"explode(sequence(_first, least(_times, _first + {_REPEATS_PER_BLOCK - 1}))) AS _copy"
+    return blocks.selectExpr("*", repeats).selectExpr(*columns)
 
 
 def stratified_sample(rows: DataFrame, stratum: str, one_in: int, seed: int) -> DataFrame:
@@ -33,30 +40,46 @@ def stratified_sample(rows: DataFrame, stratum: str, one_in: int, seed: int) ->
     Each stratum is put in the order of a seeded hash of its rows and sampled at even steps from a random start,
     so every row has the same chance. The sample depends only on the seed and the rows, not on their order.
 
-    A first pass only counts the rows per range of hashes and finds the ranges that a step falls into. The rows
-    of these alone are put in order, and equal rows travel as one row with a count.
+    The rows are shuffled once. A large stratum is cut into as many ranges of that order as its size asks for.
     """
-    picks = _picks(stratum, one_in, seed)
-    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns), 1)
-    ticketed = rows.withColumn("_ticket", ticket).withColumn("_range", F.shiftright("_ticket", 63 - _RANGE_BITS))
-    range_key, in_stratum = [stratum, "_range"], Window.partitionBy(stratum).orderBy("_range")
-    whole_stratum = in_stratum.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    drawn_ranges = written(
-        ticketed.groupBy(*range_key)
-        .agg(row_count("_rows"))
-        .withColumns({"_before": _rows_before(in_stratum), "stratum_rows": F.sum("_rows").over(whole_stratum)})
-        .where(picks > 0)
-        .drop("_rows")
+    ticketed = rows.withColumn("_ticket", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns), 2))
+    in_range = Window.partitionBy(stratum, "_range").orderBy("_ticket", *rows.columns)
+    whole_range = in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = _in_ranges(ticketed, stratum).withColumns(
+        {
+            "_before": F.coalesce("_before", F.lit(0)) + _rows_before(in_range),
+            "stratum_rows": F.coalesce("stratum_rows", F.sum("_rows").over(whole_range)),
+        }
     )
-    in_range = Window.partitionBy(*range_key).orderBy("_ticket", *rows.columns)
-    picked = (
-        lookup(ticketed, drawn_ranges, range_key, "inner", null_safe=True)
-        .groupBy(*ticketed.columns, "stratum_rows", "_before")
+    picked = placed.select(*rows.columns, "stratum_rows", _picks(stratum, one_in, seed).alias("_picks"))
+    return repeat_rows(picked, "_picks").drop("_picks")
+
+
+def _in_ranges(ticketed: DataFrame, stratum: str) -> DataFrame:
+    """Add each row's ``_range``, the rows ``_before`` that and the ``stratum_rows``; all null in a small stratum.
+
+    A row stands for ``_rows`` equal ones. They are only combined where copies crowd a range.
+    """
+    sizes = ticketed.groupBy(stratum).agg(row_count("stratum_rows"))
+    large, found = written_and_measured(sizes.where(f"stratum_rows > {_ROWS_PER_RANGE}"), strata="count(*)")
+    if not found["strata"]:
+        unknown = (f"bigint(NULL) AS {name}" for name in ("stratum_rows", "_range", "_before"))
+        return ticketed.selectExpr("*", *unknown, "1L AS _rows")
+    width = f"{2**62} div (stratum_rows div {_ROWS_PER_RANGE} + 1)"
+    ranged = lookup(ticketed, large, [stratum], null_safe=True).withColumn("_range", F.expr(f"_ticket div ({width})"))
+    ranges, found = written_and_measured(
+        ranged.where("stratum_rows IS NOT NULL")
+        .groupBy(stratum, "_range")
         .agg(row_count("_rows"))
-        .withColumn("_before", F.col("_before") + _rows_before(in_range))
-        .select(*rows.columns, "stratum_rows", picks.alias("_picks"))
+        .withColumn("_before", _rows_before(Window.partitionBy(stratum).orderBy("_range")))
+        .selectExpr(stratum, "_range", "_before", f"_rows > {2 * _ROWS_PER_RANGE} AS _crowded"),
+        crowded="count_if(_crowded)",
     )
-    return repeat_rows(picked, "_picks").drop("_picks")
+    placed = lookup(ranged, ranges, [stratum, "_range"], null_safe=True)
+    single = placed.where("_crowded IS NOT TRUE").selectExpr("*", "1L AS _rows")
+    if not found["crowded"]:
+        return single
+    return single.union(placed.where("_crowded").groupBy(*placed.columns).agg(row_count("_rows")))
 
 
 def _picks(stratum: str, one_in: int, seed: int) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, spreads
 from starmart.operators.members import smallest_ids
 from starmart.operators.merge import union_all
 from starmart.schemas import GRAIN_IDS, GRAIN_KEYS, MEASURES, Dimension
@@ -17,10 +17,8 @@ Members = Mapping[Dimension, DataFrame]
 
 def with_ids(sales: DataFrame, dimensions: Members) -> DataFrame:
     """The business keys and measures of each sale, and the ids of these keys; null for null or unknown ones."""
-    keyed = rows = sales.selectExpr(*GRAIN_KEYS, *MEASURES)
-    for dimension, members in dimensions.items():
-        rows = lookup(rows, smallest_ids(members, dimension), [dimension.key], keys_from=keyed)
-    return rows
+    ids = [(smallest_ids(members, dimension), [dimension.key]) for dimension, members in dimensions.items()]
+    return _join_all(sales.selectExpr(*GRAIN_KEYS, *MEASURES), ids)
 
 
 def with_members(fact: DataFrame, dimensions: Members, ids_from: DataFrame | None = None) -> DataFrame:
@@ -28,11 +26,8 @@ def with_members(fact: DataFrame, dimensions: Members, ids_from: DataFrame | Non
 
     ``ids_from`` may name a frame with the same ids as ``fact`` that is cheaper to search for hot ones.
     """
-    rows, probed = fact, fact if ids_from is None else ids_from
-    for dimension, members in dimensions.items():
-        described = members.selectExpr(dimension.id, *dimension.member_columns)
-        rows = lookup(rows, described, [dimension.id], keys_from=probed).drop(dimension.id)
-    return rows
+    described = [(members.select(each.id, *each.member_columns), [each.id]) for each, members in dimensions.items()]
+    return _join_all(fact, described, ids_from).drop(*(dimension.id for dimension in dimensions))
 
 
 def changed_grains(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -61,12 +56,19 @@ def side_by_side(keys: Sequence[str], **sides: DataFrame) -> DataFrame:
 
 def repoint(fact: DataFrame, redirects: Members) -> DataFrame:
     """Replace each ``removed_id`` by its ``surviving_id``; ``repointed`` tells whether a row changed."""
-    rows = fact.withColumn("repointed", F.lit(False))
-    for dimension, redirect in redirects.items():
-        targets = redirect.selectExpr(f"removed_id AS {dimension.id}", "surviving_id")
-        changes = {
-            dimension.id: F.coalesce("surviving_id", dimension.id),
-            "repointed": F.expr("repointed OR surviving_id IS NOT NULL"),
-        }
-        rows = lookup(rows, targets, [dimension.id], keys_from=fact).withColumns(changes).drop("surviving_id")
-    return rows.selectExpr(*fact.columns, "repointed")
+    targets = [
+        (redirect.selectExpr(f"removed_id AS {each.id}", f"surviving_id AS new_{each.id}"), [each.id])
+        for each, redirect in redirects.items()
+    ]
+    changed = " OR ".join(f"new_{each.id} IS NOT NULL" for each in redirects) or "false"
+    rows = _join_all(fact, targets).withColumns({each.id: F.coalesce(f"new_{each.id}", each.id) for each in redirects})
+    return rows.selectExpr(*fact.columns, f"{changed} AS repointed")
+
+
+def _join_all(
+    rows: DataFrame, joins: Sequence[tuple[DataFrame, Sequence[str]]], keys_from: DataFrame | None = None
+) -> DataFrame:
+    """Left-join each table on its keys, after one search for the hot keys of all."""
+    for (table, keys), spread in zip(joins, spreads(rows if keys_from is None else keys_from, joins)):
+        rows = lookup(rows, table, keys, spread=spread)
+    return rows

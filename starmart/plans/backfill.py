@@ -12,11 +12,10 @@ from starmart.functions.sales import row_count
 from starmart.operators.joins import lookup
 from starmart.operators.merge import surplus, union_all
 from starmart.operators.star import with_ids, with_members
-from starmart.plans.bronze import advance_mark, bronze_starts_after, delivered_sales
+from starmart.plans.bronze import advance_mark, delivered_sales, first_run
 from starmart.plans.fact import existing_fact
-from starmart.plans.load import load_dimensions, load_fact
+from starmart.plans.load import finish_loads
 from starmart.plans.mart import Mart
-from starmart.plans.silver import build_silver
 from starmart.schemas import GRAIN_IDS, GRAIN_KEYS, SALES
 from starmart.sources.scratch import temporary_folder, written, written_and_measured
 from starmart.sources.tables import Version
@@ -27,19 +26,14 @@ def backfill_late_rows(mart: Mart, source: DataFrame) -> DataFrame:
 
     They become one more load of bronze and silver and are added to their grains. Returns one row per corrected
     grain, with its number of late rows and its sums before and after. A second backfill finds nothing.
+
+    In an adopted mart, the earlier system is taken to have had all deliveries that this mart's first run saw.
     """
-    before = _finish_loads(mart)
+    finish_loads(mart)
+    before = existing_fact(mart)
     load_ids = _copy_late_rows(mart, delivered_sales(source))
-    after = _finish_loads(mart)
-    return _corrected_grains(mart, mart.bronze.read(load_ids), before, after)
-
-
-def _finish_loads(mart: Mart) -> Version:
-    """Take whatever bronze holds on to silver and gold, and return the version of the fact that has it all."""
-    build_silver(mart.set_up())
-    load_dimensions(mart)
-    load_fact(mart)
-    return existing_fact(mart)
+    finish_loads(mart)
+    return _corrected_grains(mart, mart.bronze.read(load_ids), before, existing_fact(mart))
 
 
 def _copy_late_rows(mart: Mart, source: DataFrame) -> list[str]:
@@ -48,11 +42,13 @@ def _copy_late_rows(mart: Mart, source: DataFrame) -> list[str]:
     Usually whole deliveries of a code are missing, and only those are read. The rows of a code are compared one
     by one only if a run took part of a delivery.
     """
-    start = bronze_starts_after(mart)
-    if start is None:
+    first = first_run(mart)
+    if first is None:
         return []
-    loaded_codes = has_date_within(start, advance_mark(mart, mart.mark.read()).last_load)
-    source, bronze = source.where(loaded_codes), mart.bronze.read().where(loaded_codes)
+    loaded_codes = has_date_within("", advance_mark(mart, mart.mark.read()).last_load)
+    source, bronze = source.where(loaded_codes), mart.bronze.read().where(loaded_codes).select(*SALES.names)
+    if adopted_mark := first.before.last_load:
+        source = source.where((F.col("date_id") > adopted_mark) | (F.col("delivery_no") > first.reached.last_delivery))
     with temporary_folder(mart.spark, "short-codes") as scratch:
         short_codes, found = written_and_measured(
             _short_codes(source, bronze),
@@ -63,12 +59,13 @@ def _copy_late_rows(mart: Mart, source: DataFrame) -> list[str]:
         late = []
         if found["first_whole"] is not None:
             recent = source.where(F.col("delivery_no") >= found["first_whole"])
-            whole = lookup(recent, short_codes.where("is_whole"), ["date_id"], "inner")
-            late.append(whole.where("delivery_no >= first_late").select(*SALES.names))
+            starts = short_codes.where("is_whole").selectExpr("date_id", "first_late AS _first_late")
+            whole = lookup(recent, starts, ["date_id"], "inner").where("delivery_no >= _first_late")
+            late.append(whole.drop("delivery_no", "_first_late"))
         if found["first_partial"] is not None:
-            partial = short_codes.where("NOT is_whole")
-            sides = (rows.where(F.col("date_id") >= found["first_partial"]) for rows in (source, bronze))
-            late.append(surplus(*(lookup(rows.select(*SALES.names), partial, ["date_id"], "semi") for rows in sides)))
+            partial, recent = short_codes.where("NOT is_whole"), F.col("date_id") >= found["first_partial"]
+            sides = (rows.where(recent).drop("delivery_no") for rows in (source, bronze))
+            late.append(surplus(*(lookup(rows, partial, ["date_id"], "semi") for rows in sides)))
         if not late:
             return []
         load_id = f"late-{uuid.uuid4().hex}"

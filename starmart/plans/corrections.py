@@ -14,9 +14,10 @@ from starmart.operators.members import duplicate_ids
 from starmart.operators.merge import surplus, union_all
 from starmart.operators.star import repoint
 from starmart.plans.backfill import backfill_late_rows
-from starmart.plans.fact import UNDATED, existing_fact, priced, to_grains
-from starmart.plans.mart import Mart
-from starmart.schemas import DIM_DATE, FACT_MEASURES, Dimension
+from starmart.plans.fact import UNDATED, date_groups, existing_fact, layout_for_merge, priced, to_grains
+from starmart.plans.mart import DATE_GROUP, Mart
+from starmart.plans.silver import streamed_loads
+from starmart.schemas import DIM_DATE, FACT_MEASURES, SALES, Dimension
 from starmart.session import run_together
 from starmart.sources.scratch import written, written_and_measured
 
@@ -25,13 +26,19 @@ def reload_date_range(mart: Mart, source: DataFrame, first: str, last: str) -> N
     """Make the fact agree with ``source`` for those of the date codes ``first`` to ``last`` that were loaded.
 
     Late rows are backfilled first, and codes above the mark are left to the next run. So no later job finds
-    any of these rows missing and adds them again.
+    any of these rows missing and adds them again. Streamed sales, which the source never had, stay in the fact.
+    A source without any rows is taken for the wrong one and refused.
     """
     first, last = require_date_code(first), require_date_code(last)
+    if source.isEmpty():
+        raise ValueError(f"the source has no rows; reloading from it would empty {first} to {last}")
     backfill_late_rows(mart, source)
-    last_loaded = min(last, mart.mark.read().last_load)
+    last_loaded, sales = min(last, mart.mark.read().last_load), source.select(*SALES.names)
+    if streamed_loads(mart):
+        layers = (layer.read().where(F.col("date_id").between(first, last)) for layer in (mart.silver, mart.bronze))
+        sales = sales.union(surplus(*(rows.select(*SALES.names) for rows in layers)))
     if first <= last_loaded:
-        replace_date_range(mart, source, first, last_loaded)
+        replace_date_range(mart, sales, first, last_loaded)
 
 
 def replace_date_range(mart: Mart, sales: DataFrame, first: str, last: str) -> None:
@@ -43,12 +50,11 @@ def replace_date_range(mart: Mart, sales: DataFrame, first: str, last: str) -> N
 
     Only the fact changes. In a mart that goes on being loaded, use ``reload_date_range``.
     """
-    notes = existing_fact(mart).notes
-    days, reloads = notes["days_per_partition"], notes.get("reloads", {})
-    groups = [UNDATED, *range(day_of_code(first) // days, day_of_code(last) // days + 1)]
+    reloads, layout = existing_fact(mart).notes.get("reloads", {}), layout_for_merge(mart, sales)
+    groups = {UNDATED, *date_groups(layout, range(day_of_code(first), day_of_code(last) + 1))}
     in_range = has_valid_date() & F.col("date_id").between(first, last)
     reload_folder, range_name, this_reload = mart.fact.folder / "_reloads", f"{first}-{last}", uuid.uuid4().hex
-    fresh = written(priced(to_grains(mart, sales.where(in_range), days)), reload_folder / this_reload)
+    fresh = written(priced(to_grains(mart, sales.where(in_range), layout)), reload_folder / this_reload)
     stale_dates = mart.dimensions[DIM_DATE].read().where(in_range).select(DIM_DATE.id)
 
     def reloaded(stored: DataFrame) -> DataFrame:
@@ -60,7 +66,7 @@ def replace_date_range(mart: Mart, sales: DataFrame, first: str, last: str) -> N
             undated = surplus(undated, earlier.where(is_undated))
         return union_all([dated, undated, fresh])
 
-    mart.fact.update(reloaded, groups, reloads=reloads | {range_name: this_reload})
+    mart.fact.update(reloaded, groups, reloads=reloads | {range_name: this_reload}, **layout)
 
 
 def repair_duplicate_members(mart: Mart) -> DataFrame:
@@ -82,7 +88,8 @@ def repair_duplicate_members(mart: Mart) -> DataFrame:
     affected = {dimension: redirect for dimension, (redirect, top) in found.items() if top is not None}
     if affected:
         # Ids of one date code lie in the same partition, so every row stays in its own.
-        mart.fact.update(lambda stored: repoint(stored, affected), only=before.partitions)
+        touched = repoint(mart.fact.read(), affected).where("repointed").agg(F.collect_set(DATE_GROUP)).first()[0]
+        mart.fact.update(lambda stored: repoint(stored, affected), only=touched)
 
     def remove_members(dimension: Dimension) -> None:
         table, (redirect, top) = mart.dimensions[dimension], found[dimension]

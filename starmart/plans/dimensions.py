@@ -2,27 +2,65 @@
 
 from __future__ import annotations
 
+import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from starmart.operators.members import assign_ids, latest_members, merge_members
+from starmart.operators.members import (
+    changed_members,
+    latest_members,
+    latest_sightings,
+    number_members,
+    refresh_members,
+)
+from starmart.operators.merge import union_all
 from starmart.plans.mart import Mart
 from starmart.schemas import Dimension
-from starmart.sources.scratch import temporary_folder
+from starmart.sources.scratch import temporary_folder, written_and_measured
 
+_SIGHTINGS = "_sightings"
 
-def upsert_dimension(mart: Mart, dimension: Dimension, silver: DataFrame, **notes: Any) -> None:
+
+def upsert_dimension(
+    mart: Mart, dimension: Dimension, silver: DataFrame, *, defer_dates: bool = False, **notes: Any
+) -> None:
     """Type-1 upsert: stored ids stay, attributes follow the latest sale and new members get new ids.
 
     An absent table counts as empty, so the first load needs no switch. The ids are stored before any fact row
-    uses them, and a failure leaves the old table in place.
+    uses them, and a failure leaves the old table in place. Only new members are numbered, and a dimension in which
+    nothing changes is not rewritten.
+
+    With ``defer_dates``, it is not rewritten for later ``last_date_id`` values alone either. Those sightings then
+    wait beside the table, count in every later upsert, and go into the table with its next real change.
     """
     table, members = mart.dimensions[dimension], latest_members(silver, dimension)
+    reserved, waiting = table.note("reserved_up_to"), table.folder / _SIGHTINGS
+    if earlier := table.note("sightings"):
+        members = latest_sightings(members.unionByName(mart.spark.read.parquet((waiting / earlier).path)), dimension)
     with temporary_folder(mart.spark, "members") as scratch:
+        if not table.exists():
+            table.replace(number_members(members, table.read(), dimension, reserved, scratch), **notes)
+            return
+        changed, found = written_and_measured(
+            changed_members(members, table.read(), dimension),
+            scratch / "changed",
+            new="count_if(is_new)",
+            renamed="count_if(is_renamed)",
+            seen_again="count_if(NOT is_new)",
+        )
 
         def merged(stored: DataFrame) -> DataFrame:
-            assigned = assign_ids(members, stored, dimension, table.note("reserved_up_to"), scratch)
-            return merge_members(stored, assigned, dimension)
+            parts = [refresh_members(stored, changed.where("NOT is_new"), dimension) if found["seen_again"] else stored]
+            if found["new"]:
+                parts.append(number_members(changed.where("is_new"), stored, dimension, reserved, scratch / "new"))
+            return union_all(parts)
 
-        table.update(merged, **notes)
+        if found["new"] or found["renamed"] or (found["seen_again"] and not defer_dates):
+            table.update(merged, sightings=None, **notes)
+        elif found["seen_again"]:
+            name = uuid.uuid4().hex
+            changed.select(*members.columns).write.parquet((waiting / name).path)
+            table.annotate(sightings=name, **notes)
+        else:
+            table.annotate(**notes)

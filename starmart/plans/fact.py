@@ -1,19 +1,22 @@
 """The fact of the gold layer: rebuilding it, merging sales into it, and how it is partitioned.
 
-Each partition holds a run of consecutive date codes, so a load or a correction rewrites only the few that it
-touches. The larger the fact, the shorter the runs. Rows whose date id has no valid code share one partition.
+Each partition holds a run of consecutive date codes. Codes that are later than all known ones start new runs, so
+a regular load rewrites no stored row, and a correction only the few partitions that it touches. The larger a load,
+the shorter its runs. Rows whose date id has no valid code share one partition.
 
 These notes are stored with the fact:
 
-- ``days_per_partition``: the length of the runs.
+- ``run_starts`` and ``last_day``: the first day of each run, and the last day that the runs were planned for.
 - ``built_on``: the version in which each dimension was created, to notice one that was dropped since.
 - ``adopted``: true while it holds rows of an earlier system, which silver does not have.
-- ``loads``: the silver loads that it contains.
+- ``merged_through``: the number of the last silver load that it contains.
 - ``reloads``: where the grains of each reloaded date range are kept.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -29,8 +32,11 @@ from starmart.plans.mart import DATE_GROUP, Mart
 from starmart.schemas import DIM_DATE, GRAIN_IDS, MEASURES
 from starmart.sources.tables import Version
 
+Layout = dict[str, Any]
+
 UNDATED = -1
 
+_NO_RUNS = {"run_starts": [], "last_day": -1}
 _BYTES_PER_PARTITION = 2**30
 _MOST_DAYS_PER_PARTITION = 256
 
@@ -41,20 +47,20 @@ _STORED_GRAIN = [*GRAIN_IDS, DATE_GROUP]
 def rebuild_fact(mart: Mart, silver: DataFrame, **notes: Any) -> None:
     """Replace the fact by one row per silver row. Repeats are kept and nothing is summed."""
     layout = _new_layout(mart, silver)
-    mart.fact.replace(priced(_fact_rows(mart, silver, layout["days_per_partition"])), **layout, **notes)
+    mart.fact.replace(priced(_fact_rows(mart, silver, layout)), **layout, **notes)
 
 
 def upsert_fact(mart: Mart, silver: DataFrame, **notes: Any) -> None:
     """Sum ``silver`` per grain. Each sum replaces the stored rows of its grain, or is inserted."""
-    layout = _layout_for_merge(mart, silver)
-    mart.fact.upsert(priced(to_grains(mart, silver, layout["days_per_partition"])), GRAIN_IDS, **layout, **notes)
+    layout = layout_for_merge(mart, silver)
+    mart.fact.upsert(priced(to_grains(mart, silver, layout)), GRAIN_IDS, **layout, **notes)
 
 
 def add_to_fact(mart: Mart, silver: DataFrame, **notes: Any) -> None:
     """Add ``silver`` to the sums of its grains. The caller's ``notes`` must keep it from doing so twice."""
-    layout = _layout_for_merge(mart, silver)
+    layout = layout_for_merge(mart, silver)
     mart.fact.merge(
-        priced(to_grains(mart, silver, layout["days_per_partition"])),
+        priced(to_grains(mart, silver, layout)),
         lambda stored, grains: priced(accumulate(stored, grains, _STORED_GRAIN, MEASURES)),
         **layout,
         **notes,
@@ -63,9 +69,9 @@ def add_to_fact(mart: Mart, silver: DataFrame, **notes: Any) -> None:
 
 def store_fact(mart: Mart, fact: DataFrame, dates: DataFrame, **notes: Any) -> None:
     """Make rows that already have their ids the whole fact. ``dates`` is the date dimension that they refer to."""
-    days = _days_per_partition(mart, fact, dates)
+    layout = _with_new_runs(mart, _NO_RUNS, fact, dates)
     dated = lookup(fact, dates.select(DIM_DATE.id, DIM_DATE.key), [DIM_DATE.id])
-    mart.fact.replace(priced(dated.select(*GRAIN_IDS, *MEASURES, _date_group(days))), days_per_partition=days, **notes)
+    mart.fact.replace(priced(dated.select(*GRAIN_IDS, *MEASURES, _date_group(layout))), **layout, **notes)
 
 
 def repartition_fact(mart: Mart) -> None:
@@ -84,9 +90,22 @@ def existing_fact(mart: Mart) -> Version:
     return version
 
 
-def to_grains(mart: Mart, sales: DataFrame, days_per_partition: int) -> DataFrame:
+def layout_for_merge(mart: Mart, sales: DataFrame) -> Layout:
+    """The notes on the fact's partitions once ``sales`` are in it, which must be stored together with them."""
+    if not mart.fact.exists():
+        return _new_layout(mart, sales)
+    return _with_new_runs(mart, existing_fact(mart).notes, sales, mart.dimensions[DIM_DATE].read())
+
+
+def date_groups(layout: Layout, days: Iterable[int]) -> set[int]:
+    """The partitions that hold the given days."""
+    starts = layout["run_starts"]
+    return {starts[max(bisect_right(starts, day) - 1, 0)] for day in days if starts}
+
+
+def to_grains(mart: Mart, sales: DataFrame, layout: Layout) -> DataFrame:
     """The measures of ``sales`` summed per four ids, null ids alike, each grain with its partition."""
-    return _fact_rows(mart, sales, days_per_partition).groupBy(*_STORED_GRAIN).agg(*measure_sums())
+    return _fact_rows(mart, sales, layout).groupBy(*_STORED_GRAIN).agg(*measure_sums())
 
 
 def priced(rows: DataFrame) -> DataFrame:
@@ -94,25 +113,26 @@ def priced(rows: DataFrame) -> DataFrame:
     return rows.select("*", revenue_per_unit())
 
 
-def _date_group(days_per_partition: int) -> Column:
-    """The partition of the fact for a row with ``dim_date_id`` and the ``date_id`` that it stands for."""
-    group = F.when(F.isnotnull(DIM_DATE.id), (day_number() / days_per_partition).cast("int"))
-    return F.coalesce(group, F.lit(UNDATED)).alias(DATE_GROUP)
+def _date_group(layout: Layout) -> Column:
+    """The partition for a row with ``dim_date_id`` and the ``date_id`` that it stands for: the start of its run."""
+    starts = layout["run_starts"] or [0]
+    runs = (f"array_repeat({start}, {end - start})" for start, end in zip(starts, [*starts[1:], starts[-1] + 1]))
+    place = F.least(F.greatest(day_number(), F.lit(starts[0])), F.lit(starts[-1])) - starts[0]
+    is_dated = F.isnotnull(DIM_DATE.id) & F.isnotnull(day_number())
+    return F.when(is_dated, F.get(F.expr(f"concat({', '.join(runs)})"), place)).otherwise(UNDATED).alias(DATE_GROUP)
 
 
-def _fact_rows(mart: Mart, sales: DataFrame, days_per_partition: int) -> DataFrame:
-    return with_ids(sales, mart.read_dimensions()).select(*GRAIN_IDS, *MEASURES, _date_group(days_per_partition))
+def _fact_rows(mart: Mart, sales: DataFrame, layout: Layout) -> DataFrame:
+    return with_ids(sales, mart.read_dimensions()).select(*GRAIN_IDS, *MEASURES, _date_group(layout))
 
 
-def _days_per_partition(mart: Mart, rows: DataFrame, dates: DataFrame | None = None) -> int:
-    """How many date codes share a partition in a fact built from ``rows``: a single one in the largest."""
-    if mart.days_per_partition:
-        return mart.days_per_partition
-    size = estimated_bytes(rows)
-    if size <= _BYTES_PER_PARTITION:
-        return _MOST_DAYS_PER_PARTITION
-    all_days = (mart.dimensions[DIM_DATE].read() if dates is None else dates).count()
-    return min(max(all_days * _BYTES_PER_PARTITION // size, 1), _MOST_DAYS_PER_PARTITION)
+def _with_new_runs(mart: Mart, layout: Layout, rows: DataFrame, dates: DataFrame) -> Layout:
+    """Divide the later days of the date dimension, 100,000 at most, into runs that suit the size of ``rows``."""
+    later = dates.select(day_number().alias("day")).where(F.col("day") > layout["last_day"])
+    days = sorted(later.agg(F.collect_set("day")).first()[0])
+    fitting = len(days) * _BYTES_PER_PARTITION // max(estimated_bytes(rows), 1)
+    length = mart.days_per_partition or min(max(fitting, 1), _MOST_DAYS_PER_PARTITION)
+    return {"run_starts": layout["run_starts"] + days[::length], "last_day": max(days, default=layout["last_day"])}
 
 
 def _dimension_origins(mart: Mart) -> dict[str, int]:
@@ -121,13 +141,7 @@ def _dimension_origins(mart: Mart) -> dict[str, int]:
     return {name: version.created_in if version else 0 for name, version in versions.items()}
 
 
-def _new_layout(mart: Mart, silver: DataFrame) -> dict[str, Any]:
+def _new_layout(mart: Mart, silver: DataFrame) -> Layout:
     """The notes of a fact that is built from ``silver`` alone."""
-    days = _days_per_partition(mart, silver)
-    return {"days_per_partition": days, "built_on": _dimension_origins(mart), "adopted": False, "reloads": {}}
-
-
-def _layout_for_merge(mart: Mart, silver: DataFrame) -> dict[str, Any]:
-    if not mart.fact.exists():
-        return _new_layout(mart, silver)
-    return {"days_per_partition": existing_fact(mart).notes["days_per_partition"]}
+    runs = _with_new_runs(mart, _NO_RUNS, silver, mart.dimensions[DIM_DATE].read())
+    return runs | {"built_on": _dimension_origins(mart), "adopted": False, "reloads": {}}

@@ -3,48 +3,62 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.delimited import accepted_records, refused_lines
+from starmart.operators.delimited import split_records
 from starmart.operators.mapping import apply_mapping
+from starmart.operators.merge import union_all
 from starmart.plans.mart import Mart
 from starmart.runlog import report
-from starmart.session import run_together
-from starmart.sources.deliveries import data_lines, expecting_small_files, read_lines
-from starmart.sources.loads import LoadFolder
+from starmart.schemas import REFUSED_LINES
+from starmart.sources.deliveries import data_lines, expecting_small_files, read_lines, unread_files
+from starmart.sources.folders import Folder
 from starmart.sources.scratch import measured, temporary_folder
 
-_LOADED_COUNTS = {"loaded_rows": "count(*)", "unconvertible_numbers": "coalesce(sum(rejected_values), 0)"}
-_REFUSED_COUNTS = {"refused_lines": "count(*)"}
+_COUNTS = {
+    "loaded_rows": "count_if(_refusal IS NULL)",
+    "unconvertible_numbers": "coalesce(sum(rejected_values), 0)",
+    "refused_lines": "count(_refusal)",
+}
 
 
 def ingest_files(mart: Mart, path: str, load_id: str | None = None) -> dict[str, int]:
     """Append the sound lines of a file or folder to the source table and quarantine the rest.
 
-    Like any insert, doing it again adds the rows again. Give the ingest a ``load_id`` to make retries harmless.
+    A file that is empty, or whose name Spark hides, leaves one row without a line in the quarantine. Like any
+    insert, doing it again adds the rows again. Give the ingest a ``load_id`` to make retries harmless.
     """
     with expecting_small_files(mart.spark):
-        return ingest_lines(mart, read_lines(mart.spark.read, path), load_id or f"ingest-{uuid.uuid4().hex}")
-
-
-def ingest_lines(mart: Mart, lines: DataFrame, load_id: str) -> dict[str, int]:
-    """Store the lines of whole files as the next delivery. Returns and reports the counts of what was stored."""
-    delivery_no = len(mart.source.load_ids()) + 1
-    with temporary_folder(mart.spark, "layouts") as scratch:
-        described = data_lines(lines, scratch)
-        typed = apply_mapping(accepted_records(described), keep=["file_name"])
-        delivered = typed.withColumn("delivery_no", F.lit(delivery_no))
-        loaded, quarantined = run_together(
-            mart.spark,
-            lambda: _add_and_count(mart.source, load_id, delivered, _LOADED_COUNTS),
-            lambda: _add_and_count(mart.refused_lines, load_id, refused_lines(described), _REFUSED_COUNTS),
-        )
-    report(mart.root, "ingest", {"load_id": load_id} | loaded | quarantined)
-    return loaded | quarantined
-
-
-def _add_and_count(target: LoadFolder, load_id: str, rows: DataFrame, counts: dict[str, str]) -> dict[str, int]:
-    observed, figures = measured(rows, **counts)
-    return figures.get if target.add(load_id, observed) else dict.fromkeys(counts, 0)
+        listed = Folder(mart.spark, path).files()
+        return ingest_lines(mart, read_lines(mart.spark.read, path), load_id or f"ingest-{uuid.uuid4().hex}", listed)
+
+
+def ingest_lines(mart: Mart, lines: DataFrame, load_id: str, listed: Sequence[str] = ()) -> dict[str, int]:
+    """Store the lines of whole files as the next delivery. Returns and reports the counts of what was stored.
+
+    One pass splits every line and writes the sound and the refused ones apart. The source comes last, so an ingest
+    that it holds is complete. Any of the ``listed`` files that gave no line is refused as a whole.
+    """
+    counts = dict.fromkeys(_COUNTS, 0)
+    if not mart.source.has(load_id):
+        with temporary_folder(mart.spark, "layouts") as scratch, mart.source.folder.staging() as staging:
+            described, files_read = data_lines(lines, scratch)
+            typed = apply_mapping(split_records(described), keep=["file_name", "_refusal"])
+            typed, figures = measured(typed, **_COUNTS)
+            added = {"delivery_no": F.lit(len(mart.source.load_ids()) + 1), "refused": F.isnotnull("_refusal")}
+            typed.drop("rejected_values").withColumns(added).write.parquet(staging.path, partitionBy="refused")
+
+            counts, refused = figures.get, []
+            if counts["refused_lines"]:
+                stored = mart.spark.read.schema(typed.schema).parquet((staging / "refused=true").path)
+                refused.append(stored.select("file_name", "_refusal.*"))
+            if unread := unread_files(lines, listed, files_read):
+                refused.append(mart.spark.createDataFrame(unread, REFUSED_LINES))
+                counts["refused_lines"] += len(unread)
+            mart.refused_lines.add(load_id, union_all(refused) if refused else None)
+            mart.source.add_written(load_id, staging / "refused=false")
+    report(mart.root, "ingest", {"load_id": load_id} | counts)
+    return counts

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,8 +15,8 @@ from starmart.operators.star import with_members
 from starmart.schemas import DIMENSIONS, INT, Dimension, declare
 from starmart.sources.catalog import create_schema
 from starmart.sources.folders import Folder
-from starmart.sources.loads import LoadFolder
-from starmart.sources.mark import MarkTable
+from starmart.sources.loads import LoadFolder, LoadJournal
+from starmart.sources.mark import MarkStore, MarkTable
 from starmart.sources.scratch import scratch_folder
 from starmart.sources.tables import VersionedTable
 
@@ -29,7 +31,7 @@ class Mart:
 
     Everything lies under ``root`` unless a layer is given a path of its own. The catalog schemas are
     ``<schema_prefix>silver`` and ``<schema_prefix>gold``. ``days_per_partition`` overrides the number of
-    date codes that would share a partition of a newly built fact, going by its size.
+    new date codes that would share a partition of the fact, going by the size of their load.
     """
 
     def __init__(
@@ -53,8 +55,9 @@ class Mart:
         self.source = LoadFolder(self.root / "source", schemas.INGESTED_SALES)
         self.refused_lines = LoadFolder(self.root / "quarantine" / "refused_lines", schemas.REFUSED_LINES)
         self.invalid_dates = LoadFolder(self.root / "quarantine" / "invalid_dates", schemas.SALES)
-        self.bronze = LoadFolder(self._layer("bronze", bronze_path), schemas.SALES)
-        self.mark = MarkTable(self.root / "state" / "load_mark")
+        self.bronze = LoadFolder(self._layer("bronze", bronze_path), schemas.SALES, keeps_extra_columns=True)
+        self.mark: MarkStore = MarkTable(self.root / "state" / "load_mark")
+        self.journal = LoadJournal(self.root / "state" / "journal")
         self.dimensions = {each: self.gold_table(each.table, each.stored_schema) for each in DIMENSIONS}
         self.fact = self.gold_table("fact", schemas.FACT, DATE_GROUP)
 
@@ -63,6 +66,24 @@ class Mart:
         """A new, empty mart in the shared checkpoint folder, with catalog schemas of its own."""
         return cls(spark, scratch_folder(spark, "mart").path, f"scratch_{uuid.uuid4().hex[:12]}_")
 
+    def with_mark(self, mark: MarkStore) -> Mart:
+        """The same mart with its mark kept elsewhere, such as in the source's database."""
+        mart = copy.copy(self)
+        mart.mark = mark
+        return mart
+
+    def origin(self) -> dict[str, Any] | None:
+        """Where the mart is loaded from, as last given to ``record_origin``; None before that."""
+        records = self.root / "state" / "origin"
+        numbers = records.names_after("no-")
+        return (records / f"no-{numbers[-1]}").read_json("origin.json") if numbers else None
+
+    def record_origin(self, origin: dict[str, Any]) -> None:
+        records = self.root / "state" / "origin"
+        if origin != self.origin():
+            with records.publishing(f"no-{len(records.names_after('no-')) + 1:06d}") as staging:
+                staging.write_json("origin.json", origin)
+
     @property
     def silver(self) -> LoadFolder:
         """The silver folder. Each compaction starts a new generation of it."""
@@ -75,7 +96,7 @@ class Mart:
 
     @staticmethod
     def silver_at(folder: Folder) -> LoadFolder:
-        return LoadFolder(folder, _STORED_SILVER)
+        return LoadFolder(folder, _STORED_SILVER, keeps_extra_columns=True)
 
     def gold_table(self, name: str, schema: StructType, partition_column: str | None = None) -> VersionedTable:
         """A table of the gold schema, at its own path."""

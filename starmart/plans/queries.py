@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.sales import measure_sums, row_count
+from starmart.operators.joins import join_null_safe
 from starmart.operators.mapping import apply_mapping, to_silver
 from starmart.operators.members import assign_ids
 from starmart.operators.merge import union_all
@@ -22,13 +23,15 @@ from starmart.plans.adoption import adopt
 from starmart.plans.backfill import backfill_late_rows
 from starmart.plans.bronze import next_bounds
 from starmart.plans.corrections import repair_duplicate_members, replace_date_range
+from starmart.plans.database import load_from_database
 from starmart.plans.dimensions import upsert_dimension
 from starmart.plans.fact import rebuild_fact, upsert_fact
 from starmart.plans.ingest import ingest_files
 from starmart.plans.load import FactMode, Stage, layer_totals, run_load
 from starmart.plans.mart import Mart
 from starmart.plans.silver import add_to_silver, build_silver, compact_silver
-from starmart.plans.summary import refresh_summary, summary_table
+from starmart.plans.summary import SUMMARY_KEYS, SUMMARY_SUMS, refresh_summary, summary_table
+from starmart.plans.undo import undo_load
 from starmart.schemas import (
     DIM_BRANCH,
     DIM_DATE,
@@ -44,7 +47,7 @@ from starmart.schemas import (
 from starmart.session import run_together
 from starmart.sources.dataset import read_dimensions, read_fact, read_mark, read_sales, read_table
 from starmart.sources.loads import LOAD_ID
-from starmart.sources.relational import RelationalSource, configured_url
+from starmart.sources.relational import DatabaseMark, RelationalSource, configured_url
 from starmart.sources.replay import as_of, by_delivery, restore_files
 from starmart.sources.scratch import checkpointed, scratch_folder, written
 
@@ -297,6 +300,38 @@ def mart_rerun_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(measured)
 
 
+def mart_from_database(spark: SparkSession, data_dir: str, first_up_to: int = 48, url: str | None = None) -> DataFrame:
+    """The fact and the quarantine by business keys after two runs from a database, which also holds the mark."""
+    mart, source, name = Mart.scratch(spark), read_sales(spark, data_dir), uuid.uuid4().hex[:12]
+    database = RelationalSource(url or configured_url(spark), f"sales_{name}")
+    for arrived in (f"delivery_no <= {first_up_to}", f"delivery_no > {first_up_to}"):
+        database.append(source.where(arrived))
+        load_from_database(mart, database, mark_table=f"mark_{name}")
+    layers = {"fact": mart.read_star(), "quarantine": mart.invalid_dates.read()}
+    return (
+        union_all(rows.selectExpr(f"'{layer}' AS stored_in", *GRAIN_KEYS, *MEASURES) for layer, rows in layers.items())
+        .groupBy("stored_in", *GRAIN_KEYS)
+        .agg(row_count("stored_rows"), *measure_sums())
+        .withColumn("mark", F.lit(DatabaseMark(spark, database, f"mark_{name}").read().last_load))
+    )
+
+
+def mart_undo_load(spark: SparkSession, data_dir: str, first_up_to: int = 48, sound_up_to: int = 49) -> DataFrame:
+    """Each grain with its names and silver rows, after a second run was undone and repeated with fewer deliveries."""
+    mart, source = Mart.scratch(spark), read_sales(spark, data_dir)
+    run_load(mart, as_of(source, first_up_to))
+    first_loads = mart.bronze.load_ids()
+    run_load(mart, source)
+    for load_id in set(mart.bronze.load_ids()).difference(first_loads):
+        for _ in range(2):
+            undo_load(_reopened(mart), load_id)
+    run_load(mart, as_of(source, sound_up_to))
+    in_silver = mart.silver.read().groupBy(*GRAIN_KEYS).agg(row_count("silver_rows"))
+    names = [*DIM_BRANCH.member_columns, *DIM_DEALER.member_columns]
+    grains = join_null_safe(mart.read_star(), in_silver, GRAIN_KEYS)
+    return grains.select(DIM_DATE.key, DIM_MODEL.key, *names, *MEASURES, "silver_rows")
+
+
 def late_rows_backfill(spark: SparkSession, data_dir: str, loaded_up_to: int = 48) -> DataFrame:
     """The grains that a backfill corrects in a mart that was last loaded at delivery ``loaded_up_to``."""
     mart, source = Mart.scratch(spark), read_sales(spark, data_dir)
@@ -309,9 +344,7 @@ def summary_incremental_refresh(spark: SparkSession, data_dir: str, first_up_to:
     table, source = summary_table(Mart.scratch(spark).set_up()), read_sales(spark, data_dir)
     refresh_summary(table, as_of(source, first_up_to))
     refresh_summary(table, source)
-    return table.read().selectExpr(
-        "* EXCEPT (last_delivery, year_group)", f"last_delivery > {first_up_to} AS refreshed"
-    )
+    return table.read().selectExpr(*SUMMARY_KEYS, *SUMMARY_SUMS, f"last_delivery > {first_up_to} AS refreshed")
 
 
 def _mart_with_ingested_files(spark: SparkSession, data_dir: str) -> Mart:

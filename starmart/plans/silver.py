@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from starmart.operators.mapping import to_silver
 from starmart.plans.mart import Mart
 from starmart.runlog import report
+from starmart.schemas import SALES, quoted, undeclared
 from starmart.session import run_together
 from starmart.sources.loads import LOAD_ID, LoadFolder
+from starmart.sources.tables import VersionedTable
 
 _YEAR_LOAD = "year-"
 _COMPACTED = "_compacted.json"
@@ -29,13 +31,12 @@ def build_silver(mart: Mart, run_no: int | None = None) -> list[str]:
     unseen = sorted(set(mart.bronze.load_ids()) - loads_held(silver))
     if not unseen:
         return []
-    rows = to_silver(mart.bronze.read(unseen), keep=[LOAD_ID]).withColumn("run_no", F.lit(run_no).cast("int"))
-    return silver.add_each(rows, expected=unseen)
+    return silver.add_each(_silver_rows(mart.bronze.read(unseen), run_no), expected=unseen)
 
 
 def add_to_silver(mart: Mart, load_id: str, sales: DataFrame, row_count: int | None = None) -> None:
     """Store sales that did not come through the mart's bronze folder as one silver load, once."""
-    mart.silver.add(load_id, to_silver(sales).selectExpr("*", "int(NULL) AS run_no"), row_count=row_count)
+    mart.silver.add(load_id, _silver_rows(sales, None), row_count=row_count)
 
 
 def loads_held(silver: LoadFolder) -> set[str]:
@@ -53,14 +54,37 @@ def compacted_loads(silver: LoadFolder) -> set[str]:
     return set(silver.folder.read_json(_COMPACTED)) if (silver.folder / _COMPACTED).exists() else set()
 
 
+def numbered_loads(mart: Mart) -> dict[str, int]:
+    """The loads in silver, numbered in the order in which gold takes them in."""
+    return mart.journal.numbered(loads_held(mart.silver))
+
+
+def loads_ahead_of(table: VersionedTable, loads: dict[str, int]) -> list[str]:
+    """Those ``numbered_loads`` that a gold table has yet to take in. It notes the number of the last one it has."""
+    merged_through = table.note("merged_through", 0)
+    return [load_id for load_id, number in loads.items() if number > merged_through]
+
+
+def unmerged_loads(mart: Mart) -> set[str]:
+    """The silver loads that an existing gold table has yet to take in."""
+    tables = [table for table in mart.gold_tables().values() if table.exists()]
+    loads = numbered_loads(mart) if tables else {}
+    return {load_id for table in tables for load_id in loads_ahead_of(table, loads)}
+
+
+def streamed_loads(mart: Mart) -> set[str]:
+    """The silver loads that did not come through bronze, and so not from the source."""
+    return loads_held(mart.silver) - set(mart.bronze.load_ids())
+
+
 def compact_silver(mart: Mart, keep_apart: Collection[str] = ()) -> dict[str, int]:
     """Rewrite silver into few large files, one folder per sale year, and report the file counts.
 
     The result becomes the next generation of silver in one rename, and only if it has as many rows as the
-    current one. Readers of the old files are not disturbed. Loads in ``keep_apart``, such as those that gold
-    has yet to merge, stay loads of their own unless they were compacted before.
+    current one. Readers of the old files are not disturbed. Loads that gold has yet to merge, and those in
+    ``keep_apart``, stay loads of their own unless they were compacted before.
     """
-    old = mart.silver
+    old, keep_apart = mart.silver, unmerged_loads(mart).union(keep_apart)
     before = old.read()
     year = f"IF(sale_year BETWEEN {_FIRST_YEAR} AND {_LAST_YEAR}, string(sale_year), 'other')"
     target = F.when(F.col(LOAD_ID).isin(list(keep_apart)), F.col(LOAD_ID)).otherwise(
@@ -88,3 +112,9 @@ def read_year(mart: Mart, year: int) -> DataFrame:
     own = f"{_YEAR_LOAD}{year if _FIRST_YEAR <= year <= _LAST_YEAR else 'other'}"
     folders = f"{LOAD_ID} = '{own}' OR NOT startswith({LOAD_ID}, '{_YEAR_LOAD}')"
     return mart.silver.read().where(f"({folders}) AND sale_year = {year}")
+
+
+def _silver_rows(sales: DataFrame, run_no: int | None) -> DataFrame:
+    """Every column beyond the business columns is carried along."""
+    carried = [quoted(field.name) for field in undeclared(sales, *SALES.names, "delivery_no")]
+    return to_silver(sales, keep=carried).withColumn("run_no", F.lit(run_no).cast("int"))

@@ -5,7 +5,10 @@ WITH split AS (
                CASE WHEN f LIKE '"%' THEN regexp_replace(f[2:-3], '\\(["\\])', '\1', 'g') ELSE rtrim(f, ',') END
                FOR f IN regexp_extract_all(line_text || ',', '(?s)(?:"(?:[^"\\]|\\.)*"|[^",]*),')
            ] END AS fields
-    FROM csv_lines
+    FROM (
+        SELECT * REPLACE (IF(line_no = 1, regexp_replace(line_text, '^\x{FEFF}', ''), line_text) AS line_text)
+        FROM csv_lines
+    )
 ),
 headers AS (
     SELECT file_name, names,

@@ -6,22 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import year_group
-from starmart.functions.sales import measure_sums
 from starmart.operators.merge import union_all
 from starmart.plans.mart import Mart
 from starmart.schemas import BIGINT, INT, MEASURES, TEXT, declare
 from starmart.sources.tables import VersionedTable
 
+SUMMARY_KEYS = ["branch_id", "sale_year", "sale_month"]
+SUMMARY_SUMS = ["row_count", *MEASURES]
+
+# "newest_<sum>" is the share of the row's last delivery in that sum.
 _SCHEMA = declare(
     branch_id=TEXT,
     sale_year=INT,
     sale_month=INT,
-    row_count=BIGINT,
-    revenue=BIGINT,
-    units_sold=BIGINT,
+    **dict.fromkeys(SUMMARY_SUMS, BIGINT),
     last_delivery=INT,
+    **{f"newest_{name}": BIGINT for name in SUMMARY_SUMS},
 )
-_KEYS = ["branch_id", "sale_year", "sale_month"]
 
 
 def summary_table(mart: Mart) -> VersionedTable:
@@ -32,23 +33,40 @@ def summary_table(mart: Mart) -> VersionedTable:
 def refresh_summary(table: VersionedTable, source: DataFrame) -> None:
     """Add the deliveries that the summary has not seen. Rows count in the month they report, however late.
 
-    Only the years with new rows are rewritten. The last delivery taken is stored with the sums, so repeating a
-    refresh changes nothing.
+    Only the years with new rows are rewritten. The last delivery taken and its number of rows are stored with the
+    sums, so repeating a refresh changes nothing. If that delivery has grown since, its share is taken anew.
     """
-    seen = table.note("last_delivery")
-    unseen = source if seen is None else source.where(f"delivery_no > {seen}")
-    newest, years = unseen.agg(F.max("delivery_no"), F.collect_set(year_group("sale_year"))).first()
+    seen, seen_rows = table.note("last_delivery"), table.note("last_delivery_rows")
+    recent = source if seen is None else source.where(f"delivery_no >= {seen}")
+    deliveries = recent.groupBy("delivery_no").agg(
+        F.expr("count(*) AS sales"), F.collect_set(year_group("sale_year")).alias("years")
+    )
+    if seen is not None:
+        deliveries = deliveries.where(f"delivery_no > {seen} OR sales > {seen_rows}")
+    first, newest, newest_rows, years = deliveries.selectExpr(
+        "min(delivery_no)",
+        "max(delivery_no)",
+        "max_by(sales, delivery_no)",
+        "array_distinct(flatten(collect_set(years)))",
+    ).first()
     if newest is None:
         table.create()
         return
-    rows = unseen.where(f"delivery_no <= {newest}").selectExpr(
-        *_KEYS, *MEASURES, "1L AS row_count", "delivery_no AS last_delivery"
+    rows = (
+        source.where(f"delivery_no BETWEEN {first} AND {newest}")
+        .selectExpr(*SUMMARY_KEYS, *MEASURES, "1L AS row_count", "delivery_no AS last_delivery")
+        .selectExpr("*", *(f"IF(last_delivery = {newest}, {name}, NULL) AS newest_{name}" for name in SUMMARY_SUMS))
+    )
+    earlier = [f"{name} - IF(last_delivery = {first}, nvl(newest_{name}, 0), 0) AS {name}" for name in SUMMARY_SUMS]
+    table.update(
+        lambda stored: _summed(union_all([stored.selectExpr(*SUMMARY_KEYS, *earlier, "last_delivery"), rows])),
+        only=years,
+        last_delivery=newest,
+        last_delivery_rows=newest_rows,
     )
-    table.update(lambda stored: _summed(union_all([stored, rows])), only=years, last_delivery=newest)
 
 
 def _summed(rows: DataFrame) -> DataFrame:
-    totals = rows.groupBy(*_KEYS).agg(
-        F.expr("sum(row_count) AS row_count"), *measure_sums(), F.expr("max(last_delivery) AS last_delivery")
-    )
+    sums = (F.sum(prefix + name).alias(prefix + name) for prefix in ("", "newest_") for name in SUMMARY_SUMS)
+    totals = rows.groupBy(*SUMMARY_KEYS).agg(*sums, F.expr("max(last_delivery) AS last_delivery"))
     return totals.select("*", year_group("sale_year"))

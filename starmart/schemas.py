@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ class SchemaError(ValueError):
     """An input lacks a declared column or holds it with another type."""
 
 
-def declare(*bases: StructType, **columns: DataType) -> StructType:
+def declare(*bases: Iterable[StructField], **columns: DataType) -> StructType:
     """A schema made of the fields of ``bases`` followed by the nullable ``columns``."""
     inherited = [field for base in bases for field in base]
     return StructType(inherited + [StructField(name, data_type) for name, data_type in columns.items()])
@@ -34,21 +35,33 @@ def conform(rows: DataFrame, schema: StructType, what: str) -> DataFrame:
     found = {field.name.lower(): field.dataType for field in rows.schema}
     problems = []
     for field in schema:
-        actual = found.get(field.name)
+        actual = found.get(field.name.lower())
         if actual is None:
             problems.append(f"column {field.name} is missing")
-        elif actual != field.dataType:
+        elif actual.simpleString() != field.dataType.simpleString():
             problems.append(
                 f"column {field.name} is {actual.simpleString()}, not {field.dataType.simpleString()}"
             )
     if problems:
         raise SchemaError(f"{what}: {'; '.join(problems)}")
-    return rows if rows.columns == schema.names else rows.selectExpr(*schema.names)
+    return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))
+
+
+def undeclared(rows: DataFrame, *known: str) -> list[StructField]:
+    """The columns of ``rows`` other than the ``known`` ones and those whose name starts with an underscore."""
+    names = {name.lower() for name in known}
+    others = (field for field in rows.schema if field.name.lower() not in names and not field.name.startswith("_"))
+    return [StructField(field.name, field.dataType) for field in others]
+
+
+def quoted(name: str) -> str:
+    """A column name as SQL, whatever it is made of."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A relation without rows, which the optimizer removes from any join or union."""
-    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
     return spark.sql(f"SELECT {nulls} WHERE false")
 
 

@@ -18,45 +18,60 @@ def create_schema(spark: SparkSession, name: str, folder: Folder) -> None:
 
 @dataclass(frozen=True)
 class CatalogEntry:
-    """The catalog's record of one external table. No statement here touches the table's files."""
+    """The catalog's record of one external table. No statement here touches the table's files.
+
+    Partitions can only be moved one statement at a time. So a partitioned table is a view of one of two external
+    tables: the other is prepared while nobody reads it, and one statement then turns the view to it.
+    """
 
     spark: SparkSession
     name: str
     partition_column: str | None = None
 
     def location(self) -> str | None:
-        """The path that the entry points at: '' for a view, None if there is no entry."""
+        """The path that the entry shows: '' for somebody else's view, None if there is no entry."""
         if not self.spark.catalog.tableExists(self.name):
             return None
-        details = self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()
-        return next((row.data_type for row in details if row.col_name == "Location"), "")
+        details = self._details()
+        side = self._side_shown(details)
+        return CatalogEntry(self.spark, side).location() if side else details.get("Location", "")
+
+    def show(self, schema: StructType, folder: Folder, partitions: Mapping[int, Folder]) -> None:
+        """Make the name show ``folder``, or its ``partitions``. Readers see all of the change or nothing of it."""
+        exists = self.spark.catalog.tableExists(self.name)
+        if not self.partition_column:
+            move = f"ALTER TABLE {self.name} SET LOCATION {_quoted(folder)}"
+            self.spark.sql(move if exists else self._creation(self.name, schema, folder))
+            return
+        shown = self._side_shown(self._details()) if exists else None
+        idle = next(side for side in self._sides if side != shown)
+        if self.spark.catalog.tableExists(idle):
+            self.spark.sql(f"DROP TABLE {idle}")
+        self.spark.sql(self._creation(idle, schema, folder))
+        places = (f"PARTITION ({self.partition_column} = {n}) LOCATION {_quoted(at)}" for n, at in partitions.items())
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {idle} ADD {' '.join(places)}")
+        self.spark.sql(f"{'ALTER' if exists else 'CREATE'} VIEW {self.name} AS SELECT * FROM {idle}")
+
+    def drop(self) -> None:
+        self.spark.sql(f"DROP {'VIEW' if self.partition_column else 'TABLE'} IF EXISTS {self.name}")
+        for side in self._sides:
+            self.spark.sql(f"DROP TABLE IF EXISTS {side}")
+
+    @property
+    def _sides(self) -> list[str]:
+        return [f"{self.name}__{side}" for side in "ab"] if self.partition_column else []
 
-    def create(self, schema: StructType, folder: Folder) -> None:
+    def _side_shown(self, details: Mapping[str, str]) -> str | None:
+        return next((side for side in self._sides if details.get("View Text") == f"SELECT * FROM {side}"), None)
+
+    def _details(self) -> dict[str, str]:
+        return {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
+
+    def _creation(self, name: str, schema: StructType, folder: Folder) -> str:
         columns = ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in schema)
         layout = f"PARTITIONED BY ({self.partition_column})" if self.partition_column else ""
-        self.spark.sql(f"CREATE TABLE {self.name} ({columns}) USING parquet {layout} LOCATION {_quoted(folder)}")
-
-    def drop(self) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-
-    def move(self, folder: Folder) -> None:
-        self._alter(f"SET LOCATION {_quoted(folder)}")
-
-    def move_partitions(self, old: Mapping[int, Folder], new: Mapping[int, Folder]) -> None:
-        """Go from the ``old`` partitions to the ``new`` ones. Safe to repeat after an interruption."""
-        for value in old.keys() & new.keys():
-            if old[value].path != new[value].path:
-                self._alter(f"{self._partition(value)} SET LOCATION {_quoted(new[value])}")
-        if added := [f"{self._partition(value)} LOCATION {_quoted(new[value])}" for value in new.keys() - old]:
-            self._alter(f"ADD IF NOT EXISTS {' '.join(added)}")
-        if emptied := [self._partition(value) for value in old.keys() - new]:
-            self._alter(f"DROP IF EXISTS {', '.join(emptied)}")
-
-    def _partition(self, value: int) -> str:
-        return f"PARTITION ({self.partition_column} = {value})"
-
-    def _alter(self, change: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name} {change}")
+        return f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {_quoted(folder)}"
 
 
 def _quoted(folder: Folder) -> str:

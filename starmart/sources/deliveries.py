@@ -8,7 +8,9 @@ A delivery is a single file, or a folder ``file_name=<name>`` of part files that
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +32,12 @@ def expecting_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     """For one block, settings that suit many small deliveries, where the session has none of its own.
 
     Spark would start a listing task for every delivery, and pack files into tasks more by number than by size.
+    It would also sort the lines to write the sound and the refused ones apart.
     """
     settings = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
         "spark.sql.files.openCostInBytes": "64k",
+        "spark.sql.maxConcurrentOutputFileWriters": "3",
     }
     return using_settings(spark, left_open(spark, settings))
 
@@ -47,21 +51,36 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     )
 
 
-def data_lines(lines: DataFrame, scratch: Folder) -> DataFrame:
-    """The lines of ``read_lines`` without the accepted headers, each with its file's name and layout.
+def data_lines(lines: DataFrame, scratch: Folder) -> tuple[DataFrame, int]:
+    """The lines of ``read_lines`` without the accepted headers, and the number of files that had any line.
 
-    The layouts are read from the folder ``scratch``.
+    Each line has its file's name and layout, which are read from the folder ``scratch``.
     """
     files, found = written_and_measured(
-        with_layout(_headers(lines)), scratch, repeating="count_if(header_ok AND header_copies > 1)"
+        with_layout(_headers(lines)), scratch, repeating="count_if(header_ok AND header_copies > 1)", files="count(*)"
     )
-    described = lookup(lines.select("file_path", "line_text"), files, ["file_path"], "inner")
+    # A row per thousand lines shows which files are large, without reading them again.
+    by_size = files.selectExpr("file_path", "explode(sequence(0, line_count div 1000))")
+    described = lookup(lines.select("file_path", "line_text"), files, ["file_path"], "inner", keys_from=by_size)
     below_header = described.where("NOT header_ok OR line_text <> header")
-    if not found["repeating"]:
-        return below_header
-    # A later line that equals the header is a data line like any other.
-    repeats = repeat_rows(files.where("header_ok"), "header_copies - 1")
-    return below_header.unionByName(repeats.withColumn("line_text", F.col("header")))
+    if found["repeating"]:
+        # A later line that equals the header is a data line like any other.
+        repeats = repeat_rows(files.where("header_ok"), "header_copies - 1")
+        below_header = below_header.unionByName(repeats.withColumn("line_text", F.col("header")))
+    return below_header, found["files"]
+
+
+def unread_files(lines: DataFrame, listed: Sequence[str], files_read: int) -> list[tuple[str, None, str]]:
+    """The name, no line and a reason for each ``listed`` file that gave none of the ``lines``."""
+    delivered = [path for path in listed if not path.endswith("/_SUCCESS")]
+    if len(delivered) <= files_read:
+        return []
+    spark = lines.sparkSession
+    visible = {unquote(uri).replace(":///", ":/", 1) for uri in lines.inputFiles()}
+    reasons = {path: "hidden_file" for path in delivered if path not in visible}
+    if len(visible) > files_read:
+        reasons |= {path: "empty_file" for path in delivered if not Folder(spark, path).size()}
+    return [(path.rpartition("/")[2], None, reason) for path, reason in reasons.items()]
 
 
 def _headers(lines: DataFrame) -> DataFrame:
@@ -78,8 +97,11 @@ def _headers(lines: DataFrame) -> DataFrame:
         placed.groupBy("file_path", "header")
         .agg(F.expr("min(position) AS position"), F.expr("count(*) AS header_copies"))
         .groupBy("file_path")
-        .agg(F.expr("min_by(struct(header, header_copies), position) AS first_line"))
-        .select("file_path", _delivery_name().alias("file_name"), "first_line.*")
+        .agg(
+            F.expr("min_by(struct(header, header_copies), position) AS first_line"),
+            F.expr("sum(header_copies) AS line_count"),
+        )
+        .select("file_path", _delivery_name().alias("file_name"), "line_count", "first_line.*")
     )
 
 

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import copy
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, closing, contextmanager
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _STAGING = "_staging"
@@ -24,6 +26,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        self._array_util = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils")
         given = self._hadoop_path(str(path))
         self._file_system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._file_system.makeQualified(given).toString().rstrip("/")
@@ -46,10 +50,21 @@ class Folder:
         """What follows ``prefix`` in the names of the entries that start with it, in ascending order."""
         if not self.exists():
             return []
-        entries = self._file_system.listStatus(self._hadoop_path(self.path))
-        names = (entry.getPath().getName() for entry in entries)
+        paths = self._as_text(self._paths(self._file_system.listStatus(self._hadoop_path(self.path))))
+        names = (path.rpartition("/")[2] for path in paths)
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
+    def files(self) -> list[str]:
+        """The paths of all files at or below this path, which may be a pattern; also those that Spark hides."""
+        level, known = self._paths(self._file_system.globStatus(self._hadoop_path(self.path))), []
+        while level is not None and (paths := self._as_text(level)) != known:
+            level, known = self._paths(self._file_system.listStatus(level)), paths
+        return sorted(known)
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def file_count(self) -> int:
         """The number of files in this folder and below it."""
         return self._file_system.getContentSummary(self._hadoop_path(self.path)).getFileCount()
@@ -97,3 +112,11 @@ class Folder:
         with self.staging() as staging:
             yield staging
             staging.move_to(self / name)
+
+    def _paths(self, entries: JavaObject) -> JavaObject:
+        return self._file_util.stat2Paths(entries)
+
+    def _as_text(self, paths: JavaObject) -> list[str]:
+        """A listing comes from the JVM as one text, because a call for each entry would make long ones slow."""
+        listed, scheme = self._array_util.toString(paths)[1:-1], self.path.partition(":")[0]
+        return re.split(f",(?={re.escape(scheme)}:/)", listed) if listed else []

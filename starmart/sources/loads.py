@@ -3,70 +3,90 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from starmart.operators.sizes import rows_per_file
-from starmart.schemas import TEXT, conform, declare, empty_frame
+from starmart.schemas import TEXT, conform, declare, empty_frame, undeclared
 from starmart.sources.folders import Folder
 
 LOAD_ID = "load_id"
 _PREFIX = f"{LOAD_ID}="
 _NOTE = "_load.json"
 _COMPRESSION = "snappy"
+_COLUMNS, _REVISED, _WITHDRAWN = "_columns", "_revised", "_withdrawn"
 
 
 class LoadFolder:
     """A Parquet folder with one ``load_id=<name>`` partition per load.
 
-    A load appears whole or not at all and never changes afterwards. So the folder itself records what has
-    been done, and a job that is repeated under the same load id adds nothing.
+    A load appears whole or not at all. So the folder itself records what has been done, and a job that is
+    repeated under the same load id adds nothing. Loads that are withdrawn or revised are kept under ``_withdrawn``.
+
+    With ``keeps_extra_columns``, columns beyond the declared ones are stored too. Each keeps the type that it
+    first came with, and is null in the loads that lack it.
     """
 
-    def __init__(self, folder: Folder, schema: StructType):
+    def __init__(self, folder: Folder, schema: StructType, keeps_extra_columns: bool = False):
         self.folder = folder
         self.schema = schema
-        self._schema_with_id = declare(schema, **{LOAD_ID: TEXT})
+        self.keeps_extra_columns = keeps_extra_columns
 
     def load_ids(self) -> list[str]:
+        self._finish_revisions()
         return self.folder.names_after(_PREFIX)
 
     def has(self, load_id: str) -> bool:
+        self._finish_revisions()
         return (self.folder / _partition(load_id)).exists()
 
+    def was_withdrawn(self, load_id: str) -> bool:
+        return (self.folder / _WITHDRAWN / _partition(load_id)).exists() and not self.has(load_id)
+
+    def extra_columns(self) -> list[StructField]:
+        """The undeclared columns that loads have brought, in the order of their arrival."""
+        lists = self.folder / _COLUMNS
+        counts = lists.names_after("first-") if self.keeps_extra_columns else []
+        return StructType.fromJson((lists / f"first-{counts[-1]}").read_json("schema.json")).fields if counts else []
+
     def read(self, load_ids: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given loads, or of all, with their ``load_id``.
 
         The schema is the declared one, so a column that older files lack is null in their rows.
         """
+        self._finish_revisions()
         spark, root = self.folder.spark, self.folder.path
         if load_ids is None:
             paths = [root] if self.folder.exists() else []
         else:
             paths = [f"{root}/{_partition(load_id)}" for load_id in load_ids]
+        schema = declare(self.schema, self.extra_columns(), **{LOAD_ID: TEXT})
         if not paths:
-            return empty_frame(spark, self._schema_with_id)
-        return spark.read.schema(self._schema_with_id).option("basePath", root).parquet(*paths)
+            return empty_frame(spark, schema)
+        return spark.read.schema(schema).option("basePath", root).parquet(*paths)
 
     def add(
-        self, load_id: str, rows: DataFrame, note: dict[str, Any] | None = None, row_count: int | None = None
+        self, load_id: str, rows: DataFrame | None, note: dict[str, Any] | None = None, row_count: int | None = None
     ) -> bool:
-        """Store ``rows``, and a note about them, as one load. Returns false if it was there already.
+        """Store ``rows``, if any, and a note about them, as one load. Returns false if it was there already.
 
         With a ``row_count``, a small load is cut into enough files to be read in parallel.
         """
         if self.has(load_id):
             return False
-        writer = conform(rows, self.schema, self.folder.path).write
-        if row_count:
-            writer = writer.option("maxRecordsPerFile", rows_per_file(row_count))
         with self.folder.publishing(_partition(load_id)) as staging:
-            writer.parquet(staging.path, compression=_COMPRESSION)
-            if note is not None:
-                staging.write_json(_NOTE, note)
+            self._write(rows, staging, note, row_count)
+        return True
+
+    def add_written(self, load_id: str, files: Folder) -> bool:
+        """Move a folder of finished files into place as one load; if it is absent, the load is empty."""
+        if self.has(load_id):
+            return False
+        files.create()
+        files.move_to(self.folder / _partition(load_id))
         return True
 
     def add_each(self, rows: DataFrame, expected: Sequence[str] = ()) -> list[str]:
@@ -77,7 +97,7 @@ class LoadFolder:
         if len(expected) == 1:
             # A single load can do without the sort that a partitioned write needs.
             return list(expected) if self.add(expected[0], rows) else []
-        writer = conform(rows, self._schema_with_id, self.folder.path).write
+        writer = self._conformed(rows, **{LOAD_ID: TEXT}).write
         with self.folder.staging() as staging:
             writer.parquet(staging.path, partitionBy=LOAD_ID, compression=_COMPRESSION)
             filled = set(staging.names_after(_PREFIX))
@@ -93,6 +113,64 @@ class LoadFolder:
         """The note that was stored with a load."""
         return (self.folder / _partition(load_id)).read_json(_NOTE)
 
+    def withdraw(self, load_id: str) -> None:
+        """Take a load out of what is read, if it is there. Its files are kept."""
+        load, kept = self.folder / _partition(load_id), self.folder / _WITHDRAWN / _partition(load_id)
+        if load.exists():
+            kept.create()
+            load.move_to(kept.unique("files"))
+
+    def revise(self, load_id: str, rows: DataFrame) -> None:
+        """Give a load other ``rows``, which may be made from its own. Its note stays."""
+        has_note = (self.folder / _partition(load_id) / _NOTE).exists()
+        with (self.folder / _REVISED).publishing(_partition(load_id)) as staging:
+            self._write(rows, staging, self.note(load_id) if has_note else None)
+        self._finish_revisions()
+
+    def _finish_revisions(self) -> None:
+        """A swap takes two renames, so every use first completes one that a job may have stopped in."""
+        for load_id in (self.folder / _REVISED).names_after(_PREFIX):
+            self.withdraw(load_id)
+            (self.folder / _REVISED / _partition(load_id)).move_to(self.folder / _partition(load_id))
+
+    def _write(
+        self, rows: DataFrame | None, staging: Folder, note: dict[str, Any] | None, row_count: int | None = None
+    ) -> None:
+        staging.create()
+        if rows is not None:
+            limit = {"maxRecordsPerFile": rows_per_file(row_count)} if row_count else {}
+            self._conformed(rows).write.options(**limit).parquet(staging.path, "append", compression=_COMPRESSION)
+        if note is not None:
+            staging.write_json(_NOTE, note)
+
+    def _conformed(self, rows: DataFrame, **further: DataType) -> DataFrame:
+        """The columns to store. New extra ones are listed before any file has them."""
+        brought = undeclared(rows, *self.schema.names, LOAD_ID) if self.keeps_extra_columns else []
+        known = {field.name.lower(): field for field in self.extra_columns()} if brought else {}
+        extra = [known.get(field.name.lower(), field) for field in brought]
+        checked = conform(rows, declare(self.schema, extra, **further), self.folder.path)
+        if new := [field for field in brought if field.name.lower() not in known]:
+            listed = StructType([*known.values(), *new])
+            with (self.folder / _COLUMNS).publishing(f"first-{len(listed):05d}") as staging:
+                staging.write_json("schema.json", listed.jsonValue())
+        return checked
+
+
+class LoadJournal:
+    """Numbers loads in the order in which they were first seen, so that one number can stand for all up to it."""
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+
+    def numbered(self, load_ids: Collection[str]) -> dict[str, int]:
+        """The given loads with their numbers, in that order. Each entry of the journal is an empty file."""
+        entries = (name.split("-", 1) for name in self.folder.names_after("entry-"))
+        numbers = {load_id: int(number) for number, load_id in entries}
+        for load_id in sorted(set(load_ids) - numbers.keys()):
+            numbers[load_id] = len(numbers) + 1
+            self.folder.write_bytes(f"entry-{numbers[load_id]:012d}-{load_id}", b"")
+        return {load_id: number for load_id, number in numbers.items() if load_id in load_ids}
+
 
 def _partition(load_id: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9_.-]+", load_id):

@@ -2,40 +2,67 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import Protocol
 
 from pyspark.sql import functions as F
 
-from starmart.schemas import BIGINT, LOAD_MARK, declare
+from starmart.schemas import BIGINT, INT, LOAD_MARK, declare
 from starmart.sources.folders import Folder
 
-_SCHEMA = declare(LOAD_MARK, rows_covered=BIGINT)
+_SCHEMA = declare(LOAD_MARK, rows_covered=BIGINT, last_delivery=INT)
+_PERIOD = "period="
 
 
 @dataclass(frozen=True)
 class Mark:
-    """A date code, and how many source rows were at or below it when it was set, if that is known."""
+    """A date code and, as far as it is known, what the source held when the mark was set.
+
+    That is its ``last_delivery``, and the number of rows of that delivery at or below the mark. Any further such
+    rows in that delivery or a later one came late.
+    """
 
     last_load: str = ""
     rows_covered: int | None = None
+    last_delivery: int | None = None
+
+
+class MarkStore(Protocol):
+    """Where a mart keeps its mark. ``store`` is for advancing it, and ``set_back`` for undoing a load."""
+
+    def read(self) -> Mark: ...
+
+    def store(self, mark: Mark) -> None: ...
+
+    def set_back(self, mark: Mark) -> None: ...
 
 
 class MarkTable:
-    """A Parquet table with one row per advance of the mark. The greatest row counts, so it never falls."""
+    """A Parquet table with one row per advance of the mark.
+
+    The greatest row of the newest period counts, so the mark only falls when ``set_back`` starts a new period.
+    """
 
     def __init__(self, folder: Folder):
         self.folder = folder
 
     def read(self) -> Mark:
-        if not self.folder.exists():
+        period = self.folder / self._period()
+        if not period.exists():
             return Mark()
-        rows = self.folder.spark.read.schema(_SCHEMA).parquet(self.folder.path)
-        newest = rows.orderBy(F.desc("last_load")).first()
+        newest = self.folder.spark.read.schema(_SCHEMA).parquet(period.path).orderBy(F.desc("last_load")).first()
         return Mark(*newest) if newest else Mark()
 
     def store(self, mark: Mark) -> None:
-        row = self.folder.spark.range(1, numPartitions=1).select(
-            F.lit(mark.last_load).alias("last_load"),
-            F.lit(mark.rows_covered).cast(BIGINT).alias("rows_covered"),
-        )
-        row.write.parquet(self.folder.path, mode="append")
+        self._append(mark, self.folder / self._period())
+
+    def set_back(self, mark: Mark) -> None:
+        with self.folder.publishing(self._period(ahead=1)) as staging:
+            self._append(mark, staging)
+
+    def _period(self, ahead: int = 0) -> str:
+        return f"{_PERIOD}{max(map(int, self.folder.names_after(_PERIOD)), default=1) + ahead}"
+
+    def _append(self, mark: Mark, folder: Folder) -> None:
+        values = (F.lit(value).cast(_SCHEMA[name].dataType).alias(name) for name, value in asdict(mark).items())
+        self.folder.spark.range(1, numPartitions=1).select(*values).write.parquet(folder.path, mode="append")

@@ -1,24 +1,47 @@
-"""A source table that lives in a relational database, reached over JDBC."""
+"""A source table, and a high-water mark, that live in a relational database reached over JDBC."""
 
 from __future__ import annotations
 
+import math
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import has_date_within, require_date_code
-from starmart.schemas import SALES, conform, empty_frame
+from starmart.functions.dates import FIRST_CODE, LAST_CODE, has_date_within, has_valid_date, require_date_code
+from starmart.operators.ordering import greatest
+from starmart.schemas import LOAD_MARK, SALES, conform, declare, empty_frame, undeclared
+from starmart.sources.mark import Mark
 from starmart.sources.scratch import scratch_folder
 
 URL_SETTING = "spark.starmart.jdbc.url"
 
-_FIRST_CODE, _LAST_CODE = "DT00000", "DT99999"
 
-# In these databases Spark creates text columns as CLOBs, which can only be compared after a cast.
-_CLOB_DATABASES = ("jdbc:db2:", "jdbc:derby:")
+@dataclass(frozen=True)
+class _Dialect:
+    """How a database quotes a name, makes text comparable, compares it by code point, and does two small sums."""
+
+    name: str = '"{}"'
+    comparable: str = "{}"
+    exact: str = "{}"
+    letter: str = "SUBSTR({}, {}, 1)"
+    remainder: str = "MOD({}, {})"
+
+
+# In Db2 and Derby, Spark creates text columns as CLOBs, which can only be compared after a cast.
+_DIALECTS = {
+    "db2": _Dialect(comparable="CAST({} AS VARCHAR(8))"),
+    "derby": _Dialect(comparable="CAST({} AS VARCHAR(8))"),
+    "mariadb": _Dialect(name="`{}`", exact="CAST({} AS BINARY)"),
+    "mysql": _Dialect(name="`{}`", exact="CAST({} AS BINARY)"),
+    "sqlserver": _Dialect(exact="{} COLLATE Latin1_General_BIN2", letter="SUBSTRING({}, {}, 1)", remainder="({} % {})"),
+}
+
+# The rows of a busy date code are dealt to connections by their revenue modulo this prime.
+_SPREAD = 9973
 
 
 def configured_url(spark: SparkSession) -> str:
@@ -40,11 +63,11 @@ def configured_url(spark: SparkSession) -> str:
 
 @dataclass(frozen=True)
 class RelationalSource:
-    """The twelve business columns in a database table, used over at most ``connections`` connections.
+    """The business columns, and any others, in a database table that is used over about ``connections`` connections.
 
     The database only narrows down what is fetched. Its collation may ignore case or trailing spaces, so every
     condition is checked again in Spark, by code point. ``column_names`` gives the database's name for each
-    business column that it calls something else.
+    business column that it calls something else. No statement may take longer than ``timeout_seconds``.
     """
 
     url: str = field(repr=False)
@@ -52,42 +75,82 @@ class RelationalSource:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     column_names: Mapping[str, str] = field(default_factory=dict)
+    timeout_seconds: int = 2 * 60 * 60
 
     def append(self, sales: DataFrame) -> None:
-        """Insert rows, creating the table if it is absent.
+        """Insert the business columns of ``sales``, creating the table if it is absent.
 
         Each task inserts in a single transaction, so one that is lost before it commits leaves nothing behind.
         """
-        rows = conform(sales, SALES, self.table).withColumnsRenamed(dict(self.column_names)).coalesce(self.connections)
-        rows.write.jdbc(self.url, self.table, "append", {"batchsize": "10000", **self.properties})
+        rows = conform(sales, SALES, self.table).withColumnsRenamed(dict(self.column_names))
+        rows.repartition(self.connections).write.jdbc(self.url, self.table, "append", self.options)
 
-    def extract_above(self, spark: SparkSession, mark: str) -> DataFrame:
-        """The rows with a valid date code above ``mark``, up to the greatest that the database holds now.
+    def check(self, spark: SparkSession) -> None:
+        """Raise an error unless the table can be reached and has the business columns."""
+        self._fetch(spark, [])
 
-        They are fetched as disjoint ranges of codes with about equal numbers of rows.
+    def extract_above(self, spark: SparkSession, mark: str, up_to: str = LAST_CODE) -> DataFrame:
+        """The rows with a valid date code above ``mark``, up to the greatest that the database holds now or ``up_to``.
+
+        They are fetched in parts with about equal numbers of rows: ranges of codes, or pieces of a busy code.
         """
-        counts = self._rows_per_code(spark, mark)
-        if not counts:
-            return empty_frame(spark, SALES)
-        ranges = [self._between(first, last) for first, last in balanced_ranges(counts, self.connections)]
-        rows = spark.read.jdbc(self.url, self.table, predicates=ranges, properties=self._read_properties)
-        renamed = rows.withColumnsRenamed({theirs: ours for ours, theirs in self.column_names.items()})
-        upper_bound, _ = counts[-1]
-        return conform(renamed, SALES, self.table).where(has_date_within(mark, upper_bound))
-
-    def _rows_per_code(self, spark: SparkSession, mark: str) -> list[tuple[str, int]]:
+        counts = self._rows_per_code(spark, mark, up_to)
+        upper_bound = counts[-1][0] if counts else mark
+        return self._fetch(spark, self._parts(counts)).where(has_date_within(mark, upper_bound))
+
+    def extract_invalid(self, spark: SparkSession) -> DataFrame:
+        """The rows without a valid date code. A database that cannot tell 'dt' from 'DT' has to send all rows."""
+        code = self.dialect.exact.format(self._date_column)
+        digits = ", ".join(f"'{digit}'" for digit in range(10))
+        valid = [f"{code} LIKE 'DT%'", f"{code} NOT LIKE 'dt%'", f"{code} NOT LIKE '________%'"]
+        numbered = " AND ".join(f"{self.dialect.letter.format(code, place)} IN ({digits})" for place in range(3, 8))
+        fits = f"CASE WHEN {code} LIKE '_______' THEN CASE WHEN {' AND '.join(valid)} AND {numbered} THEN 1 END END"
+        return self._fetch(spark, [f"{fits} IS NULL"]).where(~has_valid_date())
+
+    @property
+    def dialect(self) -> _Dialect:
+        return _DIALECTS.get(self.url.split(":")[1], _Dialect())
+
+    @property
+    def options(self) -> dict[str, str]:
+        """The settings of Spark's JDBC reader and writer, with the connection properties."""
+        defaults = {"batchsize": "10000", "fetchsize": "10000", "queryTimeout": str(self.timeout_seconds)}
+        return {**defaults, **self.properties, "pushDownPredicate": "false"}
+
+    def _fetch(self, spark: SparkSession, conditions: Sequence[str]) -> DataFrame:
+        rows = spark.read.jdbc(self.url, self.table, predicates=list(conditions) or ["1 = 0"], properties=self.options)
+        rows = rows.withColumnsRenamed({theirs: ours for ours, theirs in self.column_names.items()})
+        return conform(rows, declare(SALES, undeclared(rows, *SALES.names)), self.table)
+
+    def _parts(self, counts: list[tuple[str, int]]) -> list[str]:
+        """Conditions that divide the rows of the counted codes among the connections."""
+        share = sum(rows for _, rows in counts) / self.connections
+        pieces = {code: math.ceil(rows / share) for code, rows in counts if rows > 2 * share}
+        revenue = self.dialect.remainder.format(f"COALESCE({self._column('revenue')}, 0)", _SPREAD)
+        parts = [
+            f"{self._between(code, code)} AND ABS({self.dialect.remainder.format(revenue, count)}) = {piece}"
+            for code, count in pieces.items()
+            for piece in range(count)
+        ]
+        others = [(code, rows) for code, rows in counts if code not in pieces]
+        for first, last in balanced_ranges(others, max(self.connections - len(parts), 1)):
+            busy = [f"NOT ({self._between(code, code)})" for code in pieces if first < code < last]
+            parts.append(" AND ".join([self._between(first, last), *busy]))
+        return parts
+
+    def _rows_per_code(self, spark: SparkSession, mark: str, up_to: str) -> list[tuple[str, int]]:
         """The date codes above ``mark`` in order, counted in the database. There are at most 100,000."""
         try:
-            first = require_date_code(mark)
+            bounds = self._between(mark or FIRST_CODE, up_to)
         except ValueError:
-            first = _FIRST_CODE
-        codes = f"SELECT {self._date_column} AS code FROM {self.table} WHERE {self._between(first, _LAST_CODE)}"
+            bounds = self._between(FIRST_CODE, LAST_CODE)
+        codes = f"SELECT {self._date_column} AS code FROM {self.table} WHERE {bounds}"
         query = f"(SELECT code, COUNT(*) AS sales FROM ({codes}) codes GROUP BY code) counted"
-        counted = spark.read.jdbc(self.url, query, properties=self._read_properties)
+        counted = spark.read.jdbc(self.url, query, properties=self.options)
         # Where 'dt00001 ' equals 'DT00001', the database may name the group by either.
         return sorted(
             counted.selectExpr("upper(rtrim(code)) AS date_id", "bigint(sales) AS sales")
-            .where(has_date_within(mark, _LAST_CODE))
+            .where(has_date_within(mark, up_to))
             .groupBy("date_id")
             .agg(F.sum("sales"))
             .collect()
@@ -96,15 +159,51 @@ class RelationalSource:
     def _between(self, first: str, last: str) -> str:
         return f"{self._date_column} BETWEEN '{require_date_code(first)}' AND '{require_date_code(last)}'"
 
+    def _column(self, name: str) -> str:
+        return self.dialect.name.format(self.column_names.get(name, name))
+
     @property
     def _date_column(self) -> str:
-        quote = "`" if self.url.startswith(("jdbc:mariadb:", "jdbc:mysql:")) else '"'
-        name = quote + self.column_names.get("date_id", "date_id") + quote
-        return f"CAST({name} AS VARCHAR(8))" if self.url.startswith(_CLOB_DATABASES) else name
+        return self.dialect.comparable.format(self._column("date_id"))
 
-    @property
-    def _read_properties(self) -> dict[str, str]:
-        return {"fetchsize": "10000", **self.properties, "pushDownPredicate": "false"}
+
+@dataclass(frozen=True)
+class DatabaseMark:
+    """The mark as column ``last_load`` of a one-row ``table`` in the database of ``source``."""
+
+    spark: SparkSession
+    source: RelationalSource
+    table: str
+
+    def create(self) -> DatabaseMark:
+        """Create the table unless it exists. While it has no row, nothing counts as loaded."""
+        options = self.source.options | {"createTableColumnTypes": "last_load VARCHAR(32)"}
+        empty_frame(self.spark, LOAD_MARK).write.jdbc(self.source.url, self.table, "append", options)
+        return self
+
+    def read(self) -> Mark:
+        rows = self.spark.read.jdbc(self.source.url, self.table, properties=self.source.options)
+        return Mark(greatest(rows, "last_load", default=""))
+
+    def store(self, mark: Mark) -> None:
+        column = self.source.dialect.name.format("last_load")
+        if not self._execute(f"UPDATE {self.table} SET {column} = ?", mark.last_load):
+            self._execute(f"INSERT INTO {self.table} ({column}) VALUES (?)", mark.last_load)
+
+    set_back = store
+
+    def _execute(self, statement: str, value: str) -> int:
+        """Spark can only insert or overwrite, and a failure in between would lose the mark. So this goes to JDBC."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.source.properties))
+        with (
+            closing(java.sql.DriverManager.getConnection(self.source.url, properties)) as connection,
+            closing(connection.prepareStatement(statement)) as prepared,
+        ):
+            prepared.setQueryTimeout(self.source.timeout_seconds)
+            prepared.setString(1, value)
+            return prepared.executeUpdate()
 
 
 def balanced_ranges(counts: list[tuple[str, int]], parts: int) -> list[tuple[str, str]]:

@@ -1,7 +1,7 @@
 """Catalog tables that are changed by writing new Parquet files and then pointing the catalog at them.
 
 Plain Parquet tables have no MERGE, and overwriting one in place destroys it if the job fails. So each change
-goes to the next numbered folder under the table's path, and ``ALTER TABLE ... SET LOCATION`` switches over
+goes to the next numbered folder under the table's path, and one catalog statement switches over
 once that folder is complete. A partitioned table keeps the partitions that a change does not touch where
 they are. Earlier versions stay readable.
 """
@@ -9,7 +9,7 @@ they are. Earlier versions stay readable.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -30,13 +30,14 @@ _VERSION_FILE = "_version.json"
 class Version:
     """One state of a table.
 
-    ``created_in`` is the version that created the table, or created it anew after a drop. ``partitions`` maps
-    each partition to the version whose folder holds it. ``notes`` are stored in the same step as the rows,
-    which lets a job record exactly which input they contain.
+    ``created_in`` is the version that created the table, or created it anew after a drop, and ``written_in`` the
+    one that wrote its rows last. ``partitions`` maps each partition to the version whose folder holds it.
+    ``notes`` are stored in the same step as the rows, which lets a job record exactly which input they contain.
     """
 
     number: int
     created_in: int
+    written_in: int
     partitions: dict[int, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
     dropped: bool = False
@@ -96,7 +97,7 @@ class VersionedTable:
     def read_version(self, version: Version, partitions: Iterable[int] | None = None) -> DataFrame:
         """The rows, or the given partitions, as they were in ``version``, whatever has changed since."""
         if self.partition_column is None:
-            folders = [self._version_folder(version.number)]
+            folders = [self._version_folder(version.written_in)]
         else:
             held = self._partition_folders(version)
             folders = [held[value] for value in sorted(held if partitions is None else held.keys() & partitions)]
@@ -107,7 +108,7 @@ class VersionedTable:
     def superseded_folders(self) -> list[Folder]:
         """The version folders that the table no longer reads. They may be removed once no query does either."""
         newest = self.sync_catalog()
-        in_use = {newest.number, *newest.partitions.values()} if newest else set()
+        in_use = {newest.number, newest.written_in, *newest.partitions.values()} if newest else set()
         return [self._version_folder(number) for number in self._version_numbers() if number not in in_use]
 
     def create(self) -> None:
@@ -122,6 +123,21 @@ class VersionedTable:
             with self.folder.staging() as staging:
                 self._publish(staging, after=current, dropped=True)
 
+    def annotate(self, **notes: Any) -> None:
+        """Store notes with the rows as they are, creating the table if it is absent."""
+        self.create()
+        current = self.current()
+        if current.notes | notes != current.notes:
+            self.restore(replace(current, notes=current.notes | notes))
+
+    def restore(self, version: Version) -> None:
+        """Make the rows and notes of ``version`` current again. No row is copied, so its files must still be there."""
+        folders = [self._version_folder(version.written_in), *self._partition_folders(version).values()]
+        if missing := [folder.path for folder in folders if not folder.exists()]:
+            raise FileNotFoundError(f"version {version.number} of {self.name} needs {missing[0]}")
+        with self.folder.staging() as staging:
+            self._store(staging, replace(version, number=self.sync_catalog().number + 1))
+
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole content of the table, creating it if it is absent."""
         newest = self.sync_catalog()
@@ -185,16 +201,20 @@ class VersionedTable:
         """Make ``staging`` the next version. It stands for the partitions ``replacing``, or for the whole table."""
         number = after.number + 1 if after else 1
         is_new = after is None or after.dropped
-        base = Version(number, created_in=number) if is_new else after
+        base = Version(number, created_in=number, written_in=number) if is_new else after
         replaced = base.partitions if replacing is None else replacing
         kept = {value: holder for value, holder in base.partitions.items() if value not in replaced}
         filled = dict.fromkeys(self._partitions_in(staging), number)
         if strays := kept.keys() & filled:
             raise ValueError(f"rows for {self.name} fall into partitions not being replaced: {strays}")
-        version = Version(number, base.created_in, kept | filled, base.notes | (notes or {}), dropped)
+        notes = base.notes | (notes or {})
+        self._store(staging, Version(number, base.created_in, number, kept | filled, notes, dropped))
+
+    def _store(self, staging: Folder, version: Version) -> None:
         staging.write_json(_VERSION_FILE, asdict(version))
-        staging.move_to(self._version_folder(number))
-        self._register(version, shown=None if is_new else after.number)
+        staging.move_to(self._version_folder(version.number))
+        before = self._registered
+        self._register(version, shown=before.written_in if before and not before.dropped else None)
 
     def _number_in_catalog(self) -> int | None:
         """The version that the catalog points at. A table of this name that lies elsewhere is not touched."""
@@ -207,23 +227,12 @@ class VersionedTable:
         return int(number)
 
     def _register(self, version: Version, shown: int | None) -> None:
-        """Move the catalog to ``version`` from the one that it has ``shown`` so far.
-
-        The table's own location moves after its partitions, so that an interrupted move is noticed and repeated.
-        A new entry therefore starts at version 0, which has no files, until its partitions are known.
-        """
-        if shown is not None and (version.dropped or shown < version.created_in):
+        """Move the catalog to ``version``, unless the folder that it has ``shown`` so far holds the same rows."""
+        if version.dropped:
             self._entry.drop()
-            shown = None
-        if not version.dropped:
-            if shown is None:
-                shown = 0 if version.partitions else version.number
-                self._version_folder(shown).create()
-                self._entry.create(self._full_schema, self._version_folder(shown))
-            if shown != version.number:
-                old = self._partition_folders(self.version(shown)) if shown and self.partition_column else {}
-                self._entry.move_partitions(old, self._partition_folders(version))
-                self._entry.move(self._version_folder(version.number))
+        elif shown != version.written_in:
+            folder = self._version_folder(version.written_in)
+            self._entry.show(self._full_schema, folder, self._partition_folders(version))
         self._registered = version
 
     def _version_numbers(self) -> list[int]:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -47,6 +48,7 @@ def start_session(folder: Path) -> SparkSession:
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={folder}",
             "spark.driver.memory": "6g",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
         },
@@ -137,3 +139,19 @@ def rows_per_partition(rows: DataFrame) -> list[int]:
 def plan_of(rows: DataFrame) -> str:
     """The formatted physical plan, as ``explain`` prints it."""
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Yields a list that holds, after the block, the formatted plan of every query and write that ran in it."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator()
+
+    earlier, plans = executions(), []
+    last_before = earlier.next().executionId() if earlier.hasNext() else -1
+    yield plans
+    newest_first = executions()
+    while newest_first.hasNext() and (execution := newest_first.next()).executionId() > last_before:
+        plans.insert(0, execution.physicalPlanDescription())

@@ -59,11 +59,38 @@ def test_from_files_to_an_answer(spark, mart, command, tmp_path, capsys):
     assert bag(spark.read.parquet(str(tmp_path / "answer"))) == bag([(100,), (20,), (120,), (2,)])
 
 
-def test_from_files_through_a_database_to_bronze(spark, mart, command, tmp_path):
-    command("ingest", delivery(tmp_path / "landing", "DT00007", 70), "--load-id", "july")
+def test_from_files_through_a_database_to_gold(spark, mart, command, tmp_path, capsys):
+    for name, code, revenue in (("july", "DT00007", 70), ("late", "DT00006", 6), ("later", "DT00005", 5)):
+        command("ingest", delivery(tmp_path / "landing", code, revenue), "--load-id", name)
+    (tmp_path / "connection.json").write_text('{"create": "true"}')
     table = ["--jdbc-table", "sales", "--jdbc-column", "date_id=DayCode", "--jdbc-column", "sale_year=YEAR"]
-    with using_settings(spark, {URL_SETTING: f"jdbc:derby:{tmp_path}/database;create=true"}):
-        command("export", "july", *table)
+    connection = ["--jdbc-properties", tmp_path / "connection.json", "--jdbc-connections", 2, "--jdbc-timeout", 60]
+    with using_settings(spark, {URL_SETTING: f"jdbc:derby:{tmp_path}/database"}):
+        command("export", "july", *table, *connection)
+        command("load", *table, "--jdbc-mark-table", "mark")
+        command("undo", "upto-DT00007")
+        assert mart.bronze.load_ids() == []
         for _ in range(2):
-            command("load", *table, "--stop-after", "mark")
-    assert bag(mart.bronze.read(), "date_id", "revenue") == {("DT00007", 70): 1}
+            command("load")
+        assert bag(mart.read_star(), "date_id", "revenue") == {("DT00007", 70): 1}
+        command("export", "late", *table)
+        command("reload", "--jdbc-table", "sales", "DT00001", "DT00009")
+        command("export", "later", *table)
+        command("resync")
+    assert capsys.readouterr().out == "DT00005\n"
+    assert bag(mart.read_star(), "date_id", "revenue") == bag([("DT00007", 70), ("DT00006", 6), ("DT00005", 5)])
+
+
+def test_corrections_read_the_source_that_the_mart_was_loaded_from(mart, command, tmp_path_factory):
+    rows = {"source_cars": [sale(), sale(date_id="DT00002")]}
+    source, other = (f"{write_tables(tmp_path_factory.mktemp('data'), rows)}/source_cars.parquet" for _ in range(2))
+    with pytest.raises(SystemExit, match="name a source"):
+        command("reload", "DT00001", "DT00002")
+    command("load", "--source", source)
+    command("reload", "DT00001", "DT00002")
+    assert mart.read_fact().count() == 2
+    for name in ("load", "backfill"):
+        with pytest.raises(SystemExit, match="is loaded from"):
+            command(name, "--source", other)
+    command("load", "--source", other, "--new-source")
+    assert mart.origin() == {"path": f"file:{other}"}

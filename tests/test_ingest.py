@@ -7,10 +7,11 @@ import gzip
 import pytest
 
 from starmart.plans.ingest import ingest_files
+from starmart.quality.files import audit_files
 from starmart.quality.source import split_valid
-from starmart.schemas import SALES, SchemaError
+from starmart.schemas import CSV_LINES, SALES, SchemaError
 from starmart.sources.relational import RelationalSource, balanced_ranges
-from tests.support import HEADER, bag, sale, sales_frame
+from tests.support import HEADER, bag, frame, rows_per_partition, sale, sales_frame
 
 LINE = "B1,D1,AA-M1,100,2,DT00001,1,1,2020,North,Acme,Alpha"
 
@@ -58,6 +59,23 @@ def test_byte_order_marks_windows_line_ends_and_gzip_are_understood(mart, landin
     assert bag(mart.source.read(), "branch_id", "model_name") == {("B1", "Alpha"): 2}
 
 
+def test_the_audit_accepts_a_byte_order_mark_as_the_ingest_does(spark):
+    lines = frame(spark, [("a.csv", 1, f"\ufeff{HEADER}"), ("a.csv", 2, LINE)], CSV_LINES)
+    assert bag(audit_files(lines), "header_ok", "missing_fields") == {(True, 0): 1}
+
+
+def test_files_that_give_no_line_leave_a_trace(mart, landing):
+    (landing / "_old, 100%").mkdir()
+    for name in ("a b%20.csv", "_b.csv", ".c.csv", "_old, 100%/d.csv"):
+        (landing / name).write_text(f"{HEADER}\n{LINE}\n")
+    for name in ("empty.csv", "_SUCCESS"):
+        (landing / name).touch()
+    assert ingest_files(mart, str(landing)) == {"loaded_rows": 1, "unconvertible_numbers": 0, "refused_lines": 4}
+    assert bag(mart.refused_lines.read(), "file_name", "reason") == bag(
+        [("_b.csv", "hidden_file"), (".c.csv", "hidden_file"), ("d.csv", "hidden_file"), ("empty.csv", "empty_file")]
+    )
+
+
 def test_a_file_read_by_many_tasks_has_only_one_header(spark, mart, landing):
     other_header = ",".join(reversed(HEADER.split(",")))
     (landing / "large.csv").write_text("\n".join([HEADER] + [other_header, LINE, HEADER] * 200))
@@ -88,6 +106,16 @@ def test_database_extract_is_exact_whatever_the_collation(spark, tmp_path, colla
     database.append(sales_frame(spark, [sale(date_id="DT00011")]))
     assert bag(extract) == bag(sales_frame(spark, wanted), *SALES.names)
     assert database.extract_above(spark, "DT00011").collect() == []
+    assert bag(database.extract_invalid(spark)) == bag(sales_frame(spark, others[:2] + others[3:]), *SALES.names)
+
+
+def test_a_busy_date_code_is_fetched_over_several_connections(spark, tmp_path):
+    database = RelationalSource(f"jdbc:derby:{tmp_path}/sales;create=true", "sales", connections=6)
+    rows = [sale(date_id="DT00005", revenue=revenue) for revenue in (None, *range(-900_000, 900_000, 6000))]
+    rows += [sale(date_id=f"DT0000{day}") for day in (1, 4, 6, 9)]
+    database.append(sales_frame(spark, rows))
+    extract = database.extract_above(spark, "")
+    assert bag(extract) == bag(sales_frame(spark, rows), *SALES.names) and max(rows_per_partition(extract)) < 100
 
 
 def test_ranges_are_disjoint_and_balanced():

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import re
 from pathlib import Path
 
 import pytest
@@ -10,17 +12,19 @@ from starmart.plans import backfill, bronze, fact, load
 from starmart.plans.adoption import adopt
 from starmart.plans.backfill import backfill_late_rows
 from starmart.plans.bronze import LoadCounts
-from starmart.plans.corrections import repair_duplicate_members, replace_date_range
+from starmart.plans.corrections import reload_date_range, repair_duplicate_members, replace_date_range
 from starmart.plans.dimensions import upsert_dimension
-from starmart.plans.fact import repartition_fact, upsert_fact
-from starmart.plans.load import FactMode, Stage, run_load, unmerged_loads
+from starmart.plans.fact import rebuild_fact, repartition_fact, upsert_fact
+from starmart.plans.load import FactMode, Stage, run_load
 from starmart.plans.mart import Mart
-from starmart.plans.silver import build_silver, compact_silver, read_year
+from starmart.plans.silver import build_silver, compact_silver, read_year, unmerged_loads
 from starmart.plans.summary import refresh_summary, summary_table
+from starmart.plans.undo import undo_load
 from starmart.runlog import read_reports
 from starmart.schemas import DIM_BRANCH, DIM_DATE, DIM_DEALER, DIM_MODEL, FACT_MEASURES, SALES, SchemaError
 from starmart.sources.loads import LoadFolder
-from tests.support import bag, data_files, frame, losing_first_attempts, sale, sales_frame
+from starmart.streaming.loads import store_star_batch
+from tests.support import bag, data_files, executed_plans, frame, losing_first_attempts, sale, sales_frame
 
 
 def delivered(delivery_no: int, rows: list[tuple]) -> list[dict]:
@@ -144,7 +148,7 @@ def test_invalid_rows_are_quarantined_once_if_deliveries_do_not_tell_them_apart(
 
 def test_a_fact_that_outgrew_its_partitions_gets_shorter_ones(mart, first, both, monkeypatch):
     run_load(mart, first)
-    assert mart.fact.current().partitions == {0: 1}
+    assert mart.fact.current().partitions == {1: 1}
     monkeypatch.setattr(fact, "_BYTES_PER_PARTITION", 100)
     repartition_fact(mart)
     run_load(mart, both)
@@ -277,6 +281,7 @@ def test_repair_keeps_the_smallest_id_and_records_the_removed_one(spark, adopted
     (id_map,) = (tmp_path / "repairs").iterdir()
     assert spark.read.parquet(str(id_map)).collect() == [("B1", 8, 3, "branch")]
     assert repair_duplicate_members(adopted).where("repointed").collect() == []
+    assert adopted.fact.current().partitions == {fact.UNDATED: 1, 1: 2, 2: 1}
 
 
 def test_silver_reads_older_bronze_files_without_a_dealer_name(spark, mart, first):
@@ -321,6 +326,7 @@ def test_compaction_arranges_years_and_keeps_odd_ones(spark, mart):
     rows = bag(mart.silver.read().drop("load_id"))
     assert compact_silver(mart) == {"rows": 15, "files_before": 6, "files_after": 3}
     assert compact_silver(mart) == {"rows": 15, "files_before": 3, "files_after": 3}
+    assert [figures["files_before"] for figures in read_reports(mart.root, "compaction")] == [6, 3]
     assert bag(mart.silver.read().drop("load_id")) == rows and build_silver(mart) == []
     assert bag(read_year(mart, 2021), "sale_year", "load_id") == {(2021, "year-2021"): 3}
     assert read_year(mart, -7).count() == 3
@@ -344,3 +350,158 @@ def test_summary_refresh_needs_only_new_deliveries_and_takes_them_once(spark, ma
         [(2019, 1, None, 1), (2020, 2, 200, 2), (None, 1, 100, 3)]
     )
     assert table.current().partitions == {19: 1, 20: 2, -1: 2}
+
+
+def test_summary_takes_the_rest_of_a_delivery_that_it_saw_in_part(spark, mart):
+    table = summary_table(mart.set_up())
+    rows = [sale(revenue=1), sale(delivery_no=2, revenue=None), sale(delivery_no=2, revenue=10)]
+    rows += [sale(delivery_no=2, revenue=100), sale(delivery_no=3, revenue=1000)]
+    for arrived, revenue in ((2, 1), (3, 11), (3, 11), (5, 1111)):
+        refresh_summary(table, sales_frame(spark, rows[:arrived]))
+        assert bag(table.read(), "row_count", "revenue") == {(arrived, revenue): 1}
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_neither_a_load_nor_a_reload_erases_streamed_sales(spark, mart, compacted):
+    store_star_batch(mart.set_up(), sales_frame(spark, [sale(revenue=7)]), "star-0")
+    if compacted:
+        compact_silver(mart)
+    source = sales_frame(spark, [sale(revenue=100)])
+    run_load(mart, source)
+    assert bag(mart.read_fact(), "revenue") == {(107,): 1}
+    reload_date_range(mart, source, "DT00001", "DT00001")
+    assert bag(mart.read_fact(), "revenue") == {(107,): 1}
+
+
+def test_a_reload_from_an_empty_source_is_refused(adopted):
+    with pytest.raises(ValueError, match="no rows"):
+        reload_date_range(adopted, adopted.source.read(), "DT00001", "DT00002")
+    assert adopted.read_fact().count() == 4
+
+
+@pytest.mark.parametrize("first_code", ["DT00002", "DT00003"])
+def test_an_adopted_mart_backfills_late_rows_below_its_adopted_mark(spark, adopted, first_code):
+    seen = [sale(), sale(date_id=first_code)]
+    run_load(adopted, sales_frame(spark, seen))
+    source = sales_frame(spark, [*seen, sale(revenue=5, delivery_no=2)])
+    assert bag(backfill_late_rows(adopted, source), "date_id", "late_rows", "revenue") == {("DT00001", 1, 5): 1}
+    assert backfill_late_rows(adopted, source).collect() == []
+
+
+@pytest.mark.parametrize("change", ["upsert", "reload", "rebuild"])
+def test_the_fact_is_the_old_one_whichever_catalog_statement_fails(spark, mart, monkeypatch, change):
+    def sales(revenue: int):
+        return sales_frame(spark, [sale(date_id=f"DT0000{day}", revenue=revenue) for day in (1, 2, 3)])
+
+    def fail_in_turn(statement: str, run=spark.sql):
+        if statement.startswith(("ALTER", "CREATE", "DROP")) and next(statements) == doomed:
+            raise InterruptedError
+        return run(statement)
+
+    changes = {
+        "upsert": upsert_fact,
+        "reload": lambda mart, rows: replace_date_range(mart, rows, "DT00001", "DT00003"),
+        "rebuild": rebuild_fact,
+    }
+    mart.days_per_partition = 1
+    run_load(mart, sales(1))
+    original = mart.fact.current()
+    for doomed in itertools.count():
+        statements = itertools.count()
+        try:
+            with monkeypatch.context() as patch:
+                patch.setattr(spark, "sql", fail_in_turn)
+                changes[change](mart, sales(1000))
+            break
+        except InterruptedError:
+            assert bag(spark.table(mart.fact.name), "revenue") == {(1,): 3}
+            mart.fact.restore(original)
+    assert doomed >= 3 and bag(spark.table(mart.fact.name), "revenue") == {(1000,): 3}
+
+
+def test_a_later_run_filters_every_scan_of_the_source(spark, mart, first, both, tmp_path):
+    run_load(mart, first)
+    both.write.parquet(str(tmp_path / "all-sales"))
+    with executed_plans(spark) as plans:
+        counts = run_load(mart, spark.read.parquet(str(tmp_path / "all-sales")))
+    scans = [step for plan in plans for step in plan.split("\n\n") if "Scan parquet" in step and "all-sales" in step]
+    assert len(scans) >= 3 and all(re.search(r"PushedFilters: .*GreaterThan", scan) for scan in scans)
+    assert counts == LoadCounts("DT00002", "DT00004", loaded_rows=4, late_rows=1, invalid_rows=2)
+
+
+def test_late_rows_are_counted_within_a_delivery_that_goes_on(spark, mart):
+    rows = [sale(), sale(date_id="DT00005", delivery_no=2), sale(delivery_no=2), sale(delivery_no=3)]
+    runs = [run_load(mart, sales_frame(spark, rows[:arrived]), stop_after=Stage.MARK) for arrived in (2, 3, 4)]
+    assert [counts.late_rows for counts in runs] == [0, 1, 2]
+
+
+def test_a_new_day_rewrites_neither_the_fact_nor_an_unchanged_dimension(spark, mart, tmp_path):
+    rows = [sale(), sale(date_id="DT00002"), sale(date_id="DT00009", delivery_no=2)]
+    run_load(mart, sales_frame(spark, rows[:2]))
+    files = data_files(tmp_path / "gold" / "fact")
+    run_load(mart, sales_frame(spark, rows))
+    assert spark.read.parquet(*(data_files(tmp_path / "gold" / "fact") - files)).count() == 1
+    written_in = {each.name: table.current().written_in for each, table in mart.dimensions.items()}
+    assert written_in == {"date": 2, "model": 1, "branch": 1, "dealer": 1}
+    assert all(table.note("merged_through") == 2 for table in mart.gold_tables().values())
+
+    # The sale of day 9 still counts, although the dimension was not rewritten for it.
+    backfill_late_rows(mart, sales_frame(spark, [*rows, sale(date_id="DT00005", branch_name="Old", delivery_no=3)]))
+    assert members(mart, DIM_BRANCH) == {("B1", "North", 1): 1}
+
+
+def test_extra_source_columns_reach_silver_but_not_gold(spark, mart, first, both):
+    run_load(mart, first)
+    wider = both.selectExpr("*", "array(revenue) AS `Lot.no`", "'theirs' AS model_category")
+    assert run_load(mart, wider).new_columns == ("Lot.no", "source_model_category")
+    assert run_load(mart, wider).new_columns == ()
+    backfill_late_rows(mart, wider)
+    compact_silver(mart)
+    assert bag(mart.silver.read().selectExpr("revenue", "`Lot.no`[0]")) == bag(
+        [(100, None), (90, None), (50, None), *((revenue, revenue) for revenue in (300, 70, 10, 30, 5))]
+    )
+    assert len(mart.read_fact().columns) == 7
+    with pytest.raises(SchemaError, match="Lot.no is string"):
+        run_load(mart, sales_frame(spark, [sale(date_id="DT00009")]).selectExpr("*", "'text' AS `lot.no`"))
+
+
+def state_of(mart: Mart) -> list:
+    layers = [mart.bronze, mart.silver, mart.invalid_dates, *mart.gold_tables().values()]
+    return [mart.mark.read(), *(bag(layer.read().drop("load_id")) for layer in layers)]
+
+
+def test_undo_restores_every_layer_and_the_load_can_be_repeated(mart, first, both):
+    states = [state_of(mart.set_up())]
+    for source in (first, both):
+        run_load(mart, source)
+        states.append(state_of(mart))
+    with pytest.raises(ValueError, match="only the latest"):
+        undo_load(mart, "upto-DT00002")
+    assert undo_load(mart, "upto-DT00004") and state_of(mart) == states[1]
+
+    assert run_load(mart, both) == LoadCounts("DT00002", "DT00004", loaded_rows=4, late_rows=1, invalid_rows=2)
+    assert not undo_load(mart, "upto-DT00004") and state_of(mart) == states[2]
+    assert undo_load(mart, "upto-DT00004.again") and undo_load(mart, "upto-DT00002")
+    assert state_of(mart) == states[0]
+
+
+def test_an_undo_that_fails_can_be_run_again_and_keeps_earlier_loads(mart, first, both, monkeypatch):
+    def refuse(_):
+        raise OSError("disk full")
+
+    run_load(mart, first, stop_after=Stage.SILVER)
+    run_load(mart, both)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(mart.mark, "set_back", refuse)
+        undo_load(mart, "upto-DT00004")
+    assert undo_load(mart, "upto-DT00004")
+    assert bag(mart.read_fact()) == bag(FIRST_FACT) and mart.mark.read().last_load == "DT00002"
+
+
+def test_undo_does_not_take_a_later_correction_with_it(adopted, both):
+    run_load(adopted, both)
+    repair_duplicate_members(adopted)
+    before = state_of(adopted)
+    with pytest.raises(ValueError, match="changed after the load"):
+        undo_load(adopted, "upto-DT00004")
+    assert state_of(adopted) == before

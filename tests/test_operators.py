@@ -12,7 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starmart.operators import components
+from starmart.operators import components, sampling
 from starmart.operators.components import connected_groups
 from starmart.operators.joins import lookup
 from starmart.operators.mapping import apply_mapping
@@ -162,6 +162,13 @@ def test_sample_depends_on_the_seed_but_not_on_order_or_partitions(spark, wide_s
     assert sample(spark, rows, 1) == sample(wide_spark, rows[::-1], 1) != sample(spark, rows, 2)
 
 
+def test_cutting_strata_into_ranges_does_not_change_the_sample(spark, monkeypatch):
+    rows = frame(spark, [(number % 3 or None, max(number, 900)) for number in range(3000)] + [(7, 7)] * 20, PAIRS)
+    whole = bag(stratified_sample(rows, "key", 10, seed=1))
+    monkeypatch.setattr(sampling, "_ROWS_PER_RANGE", 50)
+    assert bag(stratified_sample(rows, "key", 10, seed=1)) == whole and whole.total() == 302
+
+
 def test_sample_gives_copies_the_same_chance_as_single_rows(spark):
     rows = [(stratum, value) for stratum in range(2000) for value in (1, 2, 2, 3, 3, 3, 3, 3, 3, 3)]
     drawn = bag(stratified_sample(frame(spark, rows, PAIRS), "key", 4, seed=42), "value")

@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame
 from starmart.functions.dates import has_date_within
 from starmart.operators.mapping import apply_mapping, to_silver
 from starmart.operators.members import latest_members
+from starmart.operators.merge import accumulate
+from starmart.operators.sampling import stratified_sample
 from starmart.operators.sizes import tasks_worth_using
 from starmart.operators.star import with_ids
+from starmart.plans import queries
+from starmart.quality.source import shared_grains
 from starmart.reports.branches import daily_running_totals, top_branches, units_per_year_and_name
 from starmart.schemas import DIM_BRANCH, GRAIN_KEYS, MEASURES
 from starmart.sources.dataset import read_dimensions, read_sales, read_table
-from tests.support import plan_of
+from tests.support import executed_plans, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -74,3 +78,37 @@ def test_both_running_totals_share_a_shuffle(sales):
 def test_the_number_of_tasks_follows_the_size_of_the_input(spark):
     tiny, huge = (tasks_worth_using(spark.range(rows)) for rows in (10, 10**12))
     assert tiny == 1 and huge > 10_000
+
+
+def test_a_star_join_without_broadcasts_searches_hot_keys_once(wide_spark, data_dir):
+    sales, dimensions = read_sales(wide_spark, data_dir), read_dimensions(wide_spark, data_dir)
+    with executed_plans(wide_spark) as plans:
+        fact = with_ids(sales, dimensions)
+    assert len(plans) == 1 and steps(fact, "SortMergeJoin") == 4
+
+
+def test_accumulating_shuffles_the_stored_rows_once(wide_spark):
+    stored, changes = (wide_spark.range(size).selectExpr("id AS key", "id * 2 AS value") for size in (100, 10))
+    merged = accumulate(stored, changes, ["key"], ["value"])
+    merged.collect()
+    assert steps(merged, "ReusedExchange") == 2
+
+
+def test_the_audit_sample_shuffles_all_rows_once_and_then_only_those_drawn(sales):
+    sample = stratified_sample(sales, "dealer_id", 100, seed=1)
+    assert (steps(sample, "Scan"), steps(sample, "Exchange")) == (1, 2) and "Join" not in plan_of(sample)
+
+
+def test_grain_conflicts_come_from_one_scan_without_a_join(spark, sales):
+    with executed_plans(spark) as plans:
+        conflicts = shared_grains(sales)
+    assert plans == [] and (steps(conflicts, "Scan"), steps(conflicts, "Exchange")) == (1, 2)
+
+
+@pytest.mark.parametrize("name", ["mart_from_csv_files", "mart_incremental_run", "late_rows_backfill"])
+def test_no_write_of_a_run_needs_a_cross_join_or_python(wide_spark, data_dir, name):
+    with executed_plans(wide_spark) as plans:
+        getattr(queries, name)(wide_spark, data_dir)
+    assert sum("InsertIntoHadoopFsRelationCommand" in plan for plan in plans) > 10
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "Python") if step in "".join(plans)]
+    assert sum("Scan text" in plan for plan in plans) <= 2

@@ -68,11 +68,31 @@ def test_a_load_id_cannot_leave_its_folder(spark, loads):
         loads.add("../elsewhere", frame(spark, [], PAIRS))
 
 
-def test_the_mark_never_falls(mart):
+def test_a_revision_that_stopped_between_its_renames_is_finished_by_the_next_read(spark, loads, monkeypatch):
+    def stop_after_withdrawing(load_id, withdraw=loads.withdraw):
+        withdraw(load_id)
+        raise InterruptedError
+
+    loads.add("a", frame(spark, [(1, 1), (2, 2)], PAIRS), note={"rows": 2})
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(loads, "withdraw", stop_after_withdrawing)
+        loads.revise("a", loads.read().where("key = 2"))
+    assert loads.read().collect() == [(2, 2, "a")] and loads.note("a") == {"rows": 2}
+
+
+def test_the_journal_numbers_loads_as_they_come(mart):
+    assert mart.journal.numbered({"m", "k-1"}) == {"k-1": 1, "m": 2}
+    assert list(mart.journal.numbered({"a", "m"}).items()) == [("m", 2), ("a", 3)]
+
+
+def test_the_mark_only_falls_when_it_is_set_back(mart):
     assert mart.mark.read() == Mark("")
     mart.mark.store(Mark("DT00009", 5))
     mart.mark.store(Mark("DT00002"))
     assert mart.mark.read() == Mark("DT00009", 5)
+    mart.mark.set_back(Mark("DT00001"))
+    mart.mark.store(Mark("DT00003"))
+    assert mart.mark.read() == Mark("DT00003")
 
 
 def test_merge_rewrites_only_the_partitions_it_touches(spark, table):
@@ -136,19 +156,20 @@ def test_a_failed_merge_leaves_rows_and_notes_as_they_were(spark, table):
 
 def test_a_stop_before_the_catalog_moved_is_finished_by_the_next_use(spark, table, monkeypatch):
     def stop_at_last_statement(statement, run=spark.sql):
-        if statement.startswith(f"ALTER TABLE {table.name} SET LOCATION"):
+        if statement.startswith(f"ALTER VIEW {table.name} "):
             raise InterruptedError
         return run(statement)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(spark, "sql", stop_at_last_statement)
         table.replace(frame(spark, [(2, 21, 0), (4, 40, 2)], PARTED))
+    assert bag(spark.table(table.name)) == bag([(1, 10, -1), (2, 20, 0), (3, 30, 1)])
     assert bag(reopened(table).read()) == bag([(2, 21, 0), (4, 40, 2)])
 
 
 def test_a_catalog_that_forgot_the_table_learns_it_from_the_folder(spark, table):
     table.merge(frame(spark, [(2, 21, 0)], PARTED), upsert_by_key)
-    spark.sql(f"DROP TABLE {table.name}")
+    spark.sql(f"DROP VIEW {table.name}")
     assert bag(reopened(table).read()) == bag([(1, 10, -1), (2, 21, 0), (3, 30, 1)])
 
 
