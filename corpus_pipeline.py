@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns of the documents.
+return the columns of the documents, further ones included, whatever their names.
+
+A null text counts as empty: it is not toxic, fails the quality rules, has no duplicates and no secrets, and packs
+into one token. Texts of any length are read whole. Repeated rows, and rows without an id, go with the near
+duplicates; on a tie the smallest id stays. An empty table stays empty.
 """
 
 from __future__ import annotations

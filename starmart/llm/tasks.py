@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import io
-import weakref
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -23,7 +23,9 @@ _BATCH_LIMIT = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20)}
 
 _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_contexts_with_package = weakref.WeakSet()
+_ARCHIVE = "starmart-tasks.zip"
+
+_shipping = threading.Lock()
 
 
 def prepare_tasks(spark: SparkSession) -> None:
@@ -31,17 +33,17 @@ def prepare_tasks(spark: SparkSession) -> None:
     for name, value in left_open(spark, _BATCH_LIMIT).items():
         spark.conf.set(name, value)
     package = Path(starmart.__file__).parent
-    # A package that is no folder came from --py-files, which the executors have as well.
-    if spark.sparkContext in _contexts_with_package or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = scratch_folder(spark, "code")
-    folder.write_bytes("starmart-tasks.zip", content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.path}/starmart-tasks.zip")
-    _contexts_with_package.add(spark.sparkContext)
+    with _shipping:
+        # A package that is no folder came from --py-files, which the executors have as well.
+        if not package.is_dir() or any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        folder = scratch_folder(spark, "code")
+        folder.write_bytes(_ARCHIVE, content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.path}/{_ARCHIVE}")
 
 
 def batch_column(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], values: Column, returns: str) -> Column:
