@@ -98,10 +98,12 @@ def matrix_rows(texts: DataFrame, wanted: DataFrame, entries: int, similarity: S
 
     def by_column(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _route_by_column(batch.sort_by("doc_id"), routes, similarity.words)
+            yield _route_by_column(batch, routes, similarity.words)
 
+    # Where an entry goes depends on its batch, so a task that is run again must get its rows in the same order.
     shared = (
-        texts.mapInArrow(by_column, _PACKED)
+        texts.sortWithinPartitions("doc_id")
+        .mapInArrow(by_column, _PACKED)
         .groupBy("route")
         .applyInArrow(lambda packed: _route_by_document(packed, routes), _PACKED)
     )
