@@ -8,7 +8,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import combinations
+from itertools import combinations, groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -142,7 +142,8 @@ def _exchange(bins: list[Bin], lengths: Sequence[int], capacity: int) -> bool:
 
     def choices(number: int, count: int) -> dict[int, tuple[int, ...]]:
         """One way to pick ``count`` pieces of a bin for each total length."""
-        picks = combinations(bins[number], count)
+        alike = groupby(sorted(bins[number], key=lengths.__getitem__), lengths.__getitem__)
+        picks = combinations([piece for _, pieces in alike for piece in islice(pieces, count)], count)
         return {sum(lengths[piece] for piece in picked): picked for picked in picks}
 
     def offer(donor: int) -> None:
