@@ -29,7 +29,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short or too repetitive, and all those of sources that mostly fail the rules."""
+    """Drop documents that are too short or too repetitive, and those that the verdict on their source rejects."""
     return keep_documents(docs)
 
 

@@ -1,7 +1,9 @@
 """Rules that a document can fail, and verdicts on the hosts whose documents mostly fail them.
 
-A spam site also has pages that happen to pass every rule, so failures are counted per host and the host's verdict
-goes back to all its documents. Everything here is made of built-in SQL functions.
+A spam site also has pages that happen to pass every rule, and a sound one has the odd page full of symbols. So
+failures are counted per host, and the host's verdict goes back to all its documents: a *rejected* host loses them
+all, an *ordinary* one those with too many symbols, and a *trusted* one only those that fail a base rule. Everything
+here is made of built-in SQL functions.
 """
 
 from __future__ import annotations
@@ -29,9 +31,10 @@ _PRIOR_WEIGHTS = (4.0, 1000.0)
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits. The first two are the base rules, which reject a document; the next two only count against its host.
+    """The limits. The first two are the base rules, and failing any of the first four counts against the host.
 
-    A host is rejected if its shrunken failure rate is above ``most_host_failures`` and above the prior's mean.
+    A host is rejected if its shrunken failure rate is above ``most_host_failures`` and above the prior's mean. It is
+    trusted if that rate is at most ``trusted_host_failures``.
     """
 
     fewest_words: int = 10
@@ -39,6 +42,7 @@ class QualityRules:
     most_symbols_per_100_words: int = 10
     most_duplicate_line_percent: int = 30
     most_host_failures: float = 0.5
+    trusted_host_failures: float = 0.05
 
 
 def text_counts(text: Column) -> dict[str, Column]:
@@ -64,30 +68,29 @@ def text_counts(text: Column) -> dict[str, Column]:
 def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules(), origin: str = "source") -> DataFrame:
     """One row per input row: ``doc_id``, the ``text_counts``, ``base_failed``, ``kept`` and its host's verdict.
 
-    ``origin`` holds a URL or a host name. Where it is null or blank, a document has no host and only the base rules
-    decide. A null or empty text fails them. Repeated rows each count, a rate exactly at a limit passes, and an empty
+    ``origin`` holds a URL or a host name. Where it is null or blank, a document counts as from an ordinary host. A
+    null or empty text fails the base rules. Repeated rows each count, a rate exactly at a limit passes, and an empty
     table gives no rows. Only ``doc_id``, ``text`` and ``origin`` are read.
     """
     counts = text_counts(F.col("text"))
     host = F.nullif(F.regexp_extract(F.lower(F.trim(origin)), _HOST, 1), F.lit(""))
     counted = written(docs.select("doc_id", host.alias("host"), *(count.alias(name) for name, count in counts.items())))
     base = f"n_words < {rules.fewest_words} OR 100 * n_repeat_words > {rules.most_repeat_percent} * n_words"
-    further = (
-        f"100 * n_symbols > {rules.most_symbols_per_100_words} * n_words"
-        f" OR 100 * n_dup_lines > {rules.most_duplicate_line_percent} * n_lines"
-    )
-    checked = counted.withColumns({"base_failed": F.expr(base), "rule_failed": F.expr(f"{base} OR {further}")})
-    verdicts = written(judge_hosts(checked, rules).select("host", "host_failure_rate", "host_rejected"))
+    symbols = f"100 * n_symbols > {rules.most_symbols_per_100_words} * n_words"
+    lines = f"100 * n_dup_lines > {rules.most_duplicate_line_percent} * n_lines"
+    checked = counted.selectExpr("*", f"{base} AS base_failed", f"{base} OR {symbols} OR {lines} AS rule_failed")
+    verdicts = written(judge_hosts(checked, rules).select("host", "host_failure_rate", "host_verdict"))
+    allowed = f"CASE host_verdict WHEN 'trusted' THEN true WHEN 'rejected' THEN false ELSE NOT {symbols} END"
     return (
         lookup(checked, verdicts, ["host"])
-        .fillna({"host_rejected": False})
-        .withColumn("kept", F.expr("NOT (base_failed OR host_rejected)"))
-        .select("doc_id", *counts, "base_failed", "kept", "rule_failed", "host", "host_failure_rate", "host_rejected")
+        .fillna({"host_verdict": "ordinary"})
+        .withColumn("kept", F.expr(f"NOT base_failed AND {allowed}"))
+        .select("doc_id", *counts, "base_failed", "kept", "rule_failed", *verdicts.columns)
     )
 
 
 def judge_hosts(checked: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Per ``host`` of rows with ``rule_failed``: its counts, its shrunken ``host_failure_rate`` and ``host_rejected``.
+    """Per ``host`` of rows with ``rule_failed``: its counts, its shrunken ``host_failure_rate`` and ``host_verdict``.
 
     The rate is the mean of the beta posterior, under a prior that is fitted to all hosts.
     """
@@ -101,8 +104,12 @@ def judge_hosts(checked: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     )
     mean, weight = beta_prior(**moments)
     rate = F.round((F.col("failures") + mean * weight) / (F.col("documents") + weight), 9)
-    limit = max(rules.most_host_failures, round(mean, 9))
-    return tallies.withColumns({"host_failure_rate": rate, "host_rejected": rate > limit})
+    verdict = (
+        F.when(rate > max(rules.most_host_failures, round(mean, 9)), "rejected")
+        .when(rate <= rules.trusted_host_failures, "trusted")
+        .otherwise("ordinary")
+    )
+    return tallies.withColumns({"host_failure_rate": rate, "host_verdict": verdict})
 
 
 def keep_documents(docs: DataFrame, rules: QualityRules = QualityRules(), origin: str = "source") -> DataFrame:

@@ -58,8 +58,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's rule counts, and whether it and its source are kept."""
-    return judge_documents(read_corpus(spark, data_dir, "documents"))
+    """Each document's rule counts, whether it is kept, and the verdict on its source."""
+    return judge_documents(read_corpus(spark, data_dir, "documents")).drop("n_lines")
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:

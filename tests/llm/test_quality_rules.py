@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.llm.quality_rules import beta_prior, judge_documents, keep_documents
 from tests.llm.brute_force import rule_counts
@@ -34,18 +35,24 @@ def test_a_document_exactly_at_a_limit_passes(spark):
 
 
 @pytest.mark.parametrize("session_name", ["spark", "wide_spark"])
-def test_a_large_bad_host_loses_its_clean_pages_and_a_small_one_does_not(request, session_name):
+def test_the_verdict_on_a_host_decides_its_pages_and_needs_enough_of_them(request, session_name):
     random, rows = Random(2), []
     pages = {f"site{number}.example": (27, 3) for number in range(12)}
     pages |= {"https://user@WWW.Spam.example:8080/a?b": (5, 45), "spam.example/c": (5, 45)}
-    pages |= {"unlucky.example": (1, 2), None: (2, 30), " ": (2, 30)}
+    pages |= {"sound.example": (198, 2), "unlucky.example": (1, 2), None: (2, 30), " ": (2, 30)}
     for origin, (clean, spam) in pages.items():
         texts = [prose(random, 40) + " $$$ ###" * (5 if number < spam else 0) for number in range(clean + spam)]
         rows += [(len(rows) + number, text, origin) for number, text in enumerate(texts)]
     docs = frame(request.getfixturevalue(session_name), rows, "doc_id bigint, text string, source string")
-    judged = judge_documents(docs)
-    assert bag(judged.where("NOT kept"), "host", "base_failed") == {("spam.example", False): 100}
-    rates = dict(judged.select("host", "host_failure_rate").collect())
+    hosts = judge_documents(docs).groupBy("host", "host_verdict", "host_failure_rate").agg(F.count_if("kept")).collect()
+    assert {host: (verdict, kept) for host, verdict, _, kept in hosts} == {
+        **{f"site{number}.example": ("ordinary", 27) for number in range(12)},
+        "spam.example": ("rejected", 0),
+        "sound.example": ("trusted", 200),
+        "unlucky.example": ("ordinary", 1),
+        None: ("ordinary", 4),
+    }
+    rates = {host: rate for host, _, rate, _ in hosts}
     assert rates[None] is None and 0.1 < rates["site0.example"] < rates["unlucky.example"] < 0.5
     assert 0.8 < rates["spam.example"] < 0.9
 
