@@ -73,7 +73,10 @@ class Layout:
 
 @dataclass(frozen=True)
 class GraphIndex:
-    """Stored tables. A ``node`` is a distinct vector, named by the smallest id that has it."""
+    """Stored tables. A ``node`` is a distinct vector, named by the smallest id among the ``rows`` that have it.
+
+    ``links`` has each node's neighbours, ``blocks`` the vectors in bounded groups, and ``entries`` one node per cell.
+    """
 
     layout: Layout
     rows: DataFrame
@@ -126,7 +129,7 @@ def build_index(embeddings: DataFrame, descent: Descent = Descent()) -> GraphInd
             .agg(F.expr("sort_array(collect_list(struct(node, vector))) AS members"))
             .selectExpr("block", "members.node AS nodes", "flatten(members.vector) AS vector")
         )
-        entries = cells.groupBy("cell").agg(F.min("node").alias("node"))
+        entries = cells.groupBy("cell").agg(F.min("node").alias("node")).join(nodes, "node")
         return GraphIndex(layout, rows, nodes, written(links), written(blocks), written(entries))
 
 

@@ -29,9 +29,12 @@ from starmart.llm.neighbour_graph import (
 )
 from starmart.llm.tasks import prepare_tasks, workspace
 from starmart.operators.joins import lookup
-from starmart.operators.ordering import top_per_group
+from starmart.operators.ordering import greatest, top_per_group
+from starmart.sources.folders import Folder
 from starmart.sources.scratch import written
 
+_INNER_PRODUCT = "aggregate(zip_with(vector, other, (a, b) -> a * double(b)), 0D, (total, product) -> total + product)"
+
 _log = logging.getLogger("starmart")
 
 
@@ -81,24 +84,34 @@ def nearest_neighbours(index: GraphIndex, queries: DataFrame, count: int, search
 
 
 def _search(index: GraphIndex, queries: DataFrame, count: int, search: Search) -> DataFrame:
-    """A query starts at one node of each cell that it lies in, and at its own vector if that is indexed."""
+    """Queries with equal vectors share one beam."""
     with workspace(queries.sparkSession, "search") as steps:
-        entries = index.entries.selectExpr("cell", "array(node) AS neighbours")
-        by_cell = lookup(index.layout.with_cells(queries), entries, ["cell"], "inner")
-        own = index.nodes.selectExpr("CAST(vector AS array<double>) AS vector", "array(node) AS neighbours")
-        by_vector = lookup(queries, own, ["vector"], "inner")
-        anywhere = queries.withColumn("neighbours", F.array(F.lit(index.nodes.agg(F.min("node")).first()[0])))
-        reached = anywhere.where(F.lit(index.layout.size > 0)).select("node", F.col("neighbours").cast("array<bigint>"))
-        reached = reached.union(by_cell.select("node", "neighbours")).union(by_vector.select("node", "neighbours"))
-
-        beams, asking = None, queries.withColumn("floor", F.lit(-np.inf))
-        while True:
-            beams, renewed = keep_best(beams, _score(index, asking, reached), search.beam, steps)
-            if renewed <= search.tolerance:
-                return written(_ranked(index, queries, beams.where(f"place <= {count + 1}"), count))
-            frontier = beams.where("fresh").select("node", "neighbour")
-            reached = lookup(frontier, index.links.withColumnRenamed("node", "neighbour"), ["neighbour"], "inner")
-            asking = with_floors(queries, beams, search.beam)
+        distinct = written(queries.groupBy("vector").agg(F.min("node").alias("node")), steps / "distinct")
+        beams, renewed = keep_best(None, _entry_edges(index, distinct, steps), search.beam, steps)
+        links = index.links.withColumnRenamed("node", "neighbour")
+        while renewed > search.tolerance:
+            reached = lookup(beams.where("fresh").select("node", "neighbour"), links, ["neighbour"], "inner")
+            edges = _score(index, with_floors(distinct, beams, search.beam), reached)
+            beams, renewed = keep_best(beams, edges, search.beam, steps)
+        best = beams.where(f"place <= {count + 1}").groupBy("node").agg(F.collect_list("neighbour").alias("best"))
+        found = lookup(queries, best.join(distinct, "node").drop("node"), ["vector"], "inner")
+        return written(_ranked(index, queries, found.selectExpr("node", "explode(best) AS neighbour"), count))
+
+
+def _entry_edges(index: GraphIndex, queries: DataFrame, steps: Folder) -> DataFrame:
+    """A query starts at its own vector if that is indexed, and else at one node of each cell that it lies in."""
+    own = index.nodes.selectExpr("CAST(vector AS array<double>) AS vector", "node AS neighbour")
+    matched = written(queries.join(own, "vector", "left"), steps / "matched")
+    starts = matched.where("neighbour IS NOT NULL").selectExpr("node", "vector", "neighbour", "vector AS other")
+    strangers = matched.where("neighbour IS NULL").drop("neighbour")
+    if not strangers.isEmpty():
+        # A query whose cell has no node borrows the entry of another.
+        spare = F.lit(greatest(index.entries, "cell")).cast("bigint")
+        cells = lookup(index.layout.with_cells(strangers), index.entries.selectExpr("cell", "cell AS filled"), ["cell"])
+        entries = index.entries.selectExpr("cell", "node AS neighbour", "vector AS other")
+        entered = lookup(cells.withColumn("cell", F.coalesce("filled", spare)), entries, ["cell"], "inner")
+        starts = starts.union(entered.select(*starts.columns))
+    return starts.selectExpr("node", "neighbour", f"{_INNER_PRODUCT} AS score")
 
 
 def _score(index: GraphIndex, queries: DataFrame, reached: DataFrame) -> DataFrame:
@@ -164,12 +177,11 @@ def _ranked(index: GraphIndex, queries: DataFrame, edges: DataFrame, count: int)
     copies = first_copies.select(
         F.min("vec_id").over(Window.partitionBy("vector")).alias("neighbour"), "vec_id", F.col("vector").alias("other")
     )
-    score = "aggregate(zip_with(vector, other, (a, b) -> a * double(b)), 0D, (total, product) -> total + product)"
     scored = (
         lookup(written(edges.select("node", "neighbour")), copies, ["neighbour"], "inner")
         .where("vec_id <> node")
         .join(queries, "node")
-        .selectExpr("node AS query_id", "vec_id", f"{score} AS score")
+        .selectExpr("node AS query_id", "vec_id", f"{_INNER_PRODUCT} AS score")
     )
     best = top_per_group(scored, ["query_id"], [F.desc("score"), F.asc("vec_id")], count)
     return best.selectExpr("query_id", "place AS rank", "vec_id", "score")
