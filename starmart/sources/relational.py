@@ -182,16 +182,18 @@ class DatabaseMark:
         return self
 
     def read(self) -> Mark:
-        rows = self.spark.read.jdbc(self.source.url, self.table, properties=self.source.options)
-        return Mark(greatest(rows, "last_load", default=""))
+        return Mark(greatest(self._rows(), "last_load", default=""))
 
     def store(self, mark: Mark) -> None:
-        column = self.source.dialect.name.format("last_load")
+        (column,) = (self.source.dialect.name.format(n) for n in self._rows().columns if n.lower() == "last_load")
         if not self._execute(f"UPDATE {self.table} SET {column} = ?", mark.last_load):
             self._execute(f"INSERT INTO {self.table} ({column}) VALUES (?)", mark.last_load)
 
     set_back = store
 
+    def _rows(self) -> DataFrame:
+        return self.spark.read.jdbc(self.source.url, self.table, properties=self.source.options)
+
     def _execute(self, statement: str, value: str) -> int:
         """Spark can only insert or overwrite, and a failure in between would lose the mark. So this goes to JDBC."""
         java = self.spark._jvm.java

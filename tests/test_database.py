@@ -11,6 +11,7 @@ from starmart.plans.bronze import LoadCounts
 from starmart.plans.database import load_from_database, resync_from_database
 from starmart.plans.load import Stage, run_load
 from starmart.plans.silver import compact_silver
+from starmart.plans.undo import undo_load
 from starmart.runlog import read_reports
 from starmart.schemas import DIM_BRANCH, SALES
 from starmart.sources.loads import LoadFolder
@@ -77,9 +78,22 @@ def test_two_runs_reach_gold_and_quarantine_each_invalid_row_once(spark, mart, d
     assert reported == [(3, 1, None), (4, 2, None), (0, 0, None)]
 
 
+def test_a_run_after_an_undo_sets_the_databases_mark_back_and_sees_replaced_invalid_rows(spark, mart, database):
+    tables = [replace(database, table=f"{database.table}_{number}") for number in range(3)]
+    for table, codes in zip(tables, (["DT00001", "a"], ["DT00009", "a"], ["DT00002", "b"])):
+        table.append(sales_frame(spark, [sale(date_id=code) for code in codes]))
+    for table in tables[:2]:
+        load_from_database(mart, table, f"{database.table}_mark", stop_after=Stage.MARK)
+    undo_load(mart, "upto-DT00009")
+    load_from_database(mart, tables[2], f"{database.table}_mark", stop_after=Stage.MARK)
+    assert bag(mart.bronze.read(), "date_id") == bag([("DT00001",), ("DT00002",)])
+    assert bag(mart.invalid_dates.read(), "date_id") == bag([("a",), ("b",)])
+
+
 def test_statements_time_out_after_two_hours_unless_told_otherwise(database):
     assert database.options["queryTimeout"] == "7200"
-    assert replace(database, timeout_seconds=5, properties={"user": "x"}).options.items() >= {("queryTimeout", "5")}
+    options = replace(database, timeout_seconds=5, properties={"user": "x"}).options
+    assert (options["queryTimeout"], options["user"]) == ("5", "x")
 
 
 @pytest.mark.parametrize("compacted", [False, True])
