@@ -25,15 +25,19 @@ def connected_groups(links: DataFrame, member: str, link: str) -> DataFrame:
     Each step merges members along the edges that meet in one partition. A member whose edges lay in several
     partitions then links the pieces that it ended up in, which is the same problem on a graph that is expected
     to be at least a quarter smaller. So steps grow with the logarithm of the graph, not with its longest chain.
+    Once the rest is no more than a task takes at a time, a last step finishes it.
     """
     remaining = links.selectExpr(f"{member} AS member", f"{link} AS link")
-    merges = []
+    merges, fits_one_task = [], False
     for step in itertools.count():
         hubs = remaining.groupBy("link").agg(F.expr("min(member) AS hub"))
         if step:
             merges.append(hubs.selectExpr("link AS member", "hub AS component"))
         edges = lookup(remaining, hubs, ["link"], "inner").where("member <> hub").select("member", "hub")
-        contracted, found = written_and_measured(_contract(edges, step), first="min(piece)", last="max(piece)")
+        contracted, found = written_and_measured(
+            _contract(edges, step, fits_one_task), first="min(piece)", last="max(piece)", members="count(*)"
+        )
+        fits_one_task = found["members"] < _EDGES_AT_A_TIME
         if found["first"] == found["last"]:
             break
         remaining = contracted.selectExpr("component AS member", "member AS link")
@@ -54,7 +58,7 @@ def with_component(members: DataFrame, components: DataFrame, member: str) -> Da
     return lookup(members, components, [member]).withColumn("component", F.coalesce("component", member))
 
 
-def _contract(edges: DataFrame, step: int) -> DataFrame:
+def _contract(edges: DataFrame, step: int, fits_one_task: bool) -> DataFrame:
     """Each end of an edge with its ``component`` within the ``piece`` of the graph that a task saw.
 
     Members are ranked by a hash that changes with the step, and every edge goes to the partition of its worse
@@ -65,11 +69,11 @@ def _contract(edges: DataFrame, step: int) -> DataFrame:
         edges.selectExpr(f"greatest({', '.join(ends)}) AS worse", f"least({', '.join(ends)}) AS better")
         .selectExpr("worse.member AS worse", "better.member AS better", "better.rank AS better_rank")
         .distinct()
-        .hint("rebalance", "worse")
-        .withColumn("task", F.spark_partition_id())
     )
+    dealt = directed.repartition(1) if fits_one_task else directed.hint("rebalance", "worse")
     kind = edges.schema["member"].dataType.simpleString()
-    return directed.mapInArrow(_local_contraction(), f"member {kind}, component {kind}, piece bigint")
+    schema = f"member {kind}, component {kind}, piece bigint"
+    return dealt.withColumn("task", F.spark_partition_id()).mapInArrow(_local_contraction(), schema)
 
 
 def _local_contraction() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
