@@ -10,13 +10,13 @@ Entries travel between tasks in packed arrays, because a row for each would take
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -33,6 +33,9 @@ _COMMON_IN_BATCH = 32
 
 _ENTRIES_PER_TASK = 1_500_000
 
+# A batch is cut into this many arrays at most, so that each has enough entries to be worth a row.
+_FAN_OUT = 4096
+
 _PACKED = "route bigint, doc_ids binary, columns binary"
 
 
@@ -95,21 +98,20 @@ def matrix_rows(texts: DataFrame, wanted: DataFrame, entries: int, similarity: S
     ``columns`` of the others, and the ``prefix`` of those in which it must meet any document that it links to.
     """
     routes = max(math.ceil(entries / _ENTRIES_PER_TASK), 1)
+    by_column, by_document = (_Routing(rule, routes, math.ceil(routes / _FAN_OUT)) for rule in (_home, _owner))
 
-    def by_column(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _route_by_column(batch, routes, similarity.words)
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (by_column.pack(*_entries(batch, similarity.words)) for batch in batches)
+
+    def count(packed: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([by_document.pack(*_shared_entries(*_unpack(packed)))])
 
     # Where an entry goes depends on its batch, so a task that is run again must get its rows in the same order.
-    shared = (
-        texts.sortWithinPartitions("doc_id")
-        .mapInArrow(by_column, _PACKED)
-        .groupBy("route")
-        .applyInArrow(lambda packed: _route_by_document(packed, routes), _PACKED)
-    )
+    sent = texts.sortWithinPartitions("doc_id").mapInArrow(send, _PACKED)
+    shared = by_column.gather(sent).applyInArrow(count, _PACKED)
     sizes = wanted.select("doc_id", "size", arrays.scatter(F.col("doc_id"), routes).alias("route"))
     return (
-        shared.groupBy("route")
+        by_document.gather(shared)
         .cogroup(sizes.groupBy("route"))
         .applyInArrow(
             lambda packed, sizes: _rows(packed, sizes, similarity),
@@ -118,11 +120,63 @@ def matrix_rows(texts: DataFrame, wanted: DataFrame, entries: int, similarity: S
     )
 
 
-def _route_by_column(batch: pa.RecordBatch, routes: int, words: int) -> pa.RecordBatch:
-    """Send each entry to the task that counts its column. Of equal sets in the batch, only the first is sent.
+@dataclass(frozen=True)
+class _Routing:
+    """Brings entries together by the route that ``rule`` gives each.
+
+    With very many routes they take two steps: first to a bundle of ``span`` routes, and from there to their own.
+    """
+
+    rule: Callable[[np.ndarray, np.ndarray, int], np.ndarray]
+    routes: int
+    span: int
+
+    def pack(self, doc_ids: np.ndarray, columns: np.ndarray) -> pa.RecordBatch:
+        """One row per bundle. Its ids mostly repeat or rise in small steps, so their differences compress well."""
+        bundle = self.rule(doc_ids, columns, self.routes) // self.span
+        order = np.argsort(bundle.astype(np.min_scalar_type(self.routes)), kind="stable")
+        doc_ids, offsets, codec = doc_ids[order], arrays.run_offsets(bundle[order]), pa.Codec("zstd")
+        steps = (np.diff(doc_ids[start:end], prepend=0) for start, end in zip(offsets, offsets[1:]))
+        packed = {
+            "route": bundle[order[offsets[:-1]]],
+            "doc_ids": pa.array([codec.compress(each.data, asbytes=True) for each in steps], pa.binary()),
+            "columns": arrays.unflatten(columns[order], offsets),
+        }
+        return pa.record_batch(packed)
+
+    def gather(self, packed: DataFrame) -> GroupedData:
+        def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (replace(self, span=1).pack(*_unpack(batch)) for batch in batches)
+
+        if self.span > 1:
+            packed = packed.hint("rebalance", "route").sortWithinPartitions("route").mapInArrow(relay, _PACKED)
+        return packed.groupBy("route")
+
 
-    A common column sends only one entry there, to announce its level. The rest go by document, and so no task gets
-    more than a few entries per batch for any column.
+def _unpack(packed: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    columns, offsets = arrays.flatten(packed["columns"], np.int64)
+    doc_ids, codec = np.empty_like(columns), pa.Codec("zstd")
+    for steps, own in zip(packed["doc_ids"].to_pylist(), np.split(doc_ids, offsets[1:-1])):
+        np.cumsum(np.frombuffer(codec.decompress(steps, own.nbytes), np.int64), out=own)
+    return doc_ids, columns
+
+
+def _owner(doc_ids: np.ndarray, _: np.ndarray, routes: int) -> np.ndarray:
+    return arrays.scatter(doc_ids, routes)
+
+
+def _home(doc_ids: np.ndarray, columns: np.ndarray, routes: int) -> np.ndarray:
+    """Where each entry's column is counted. Entries that have the top level already can go anywhere."""
+    route, is_counted = (columns & _HASH_MASK) % routes, columns >> _HASH_BITS == _TOP_LEVEL
+    route[is_counted] = arrays.scatter(doc_ids[is_counted], routes)
+    return route
+
+
+def _entries(batch: pa.RecordBatch, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and columns of a batch's entries. Of equal sets in the batch, only the first has any.
+
+    The entries of a common column get the top level, except for one that takes the news to where the column is
+    counted. So no task gets more than a few entries per batch for any column.
     """
     hashes, offsets = shingle_sets(batch["text"], words)
     is_first = np.zeros(len(batch), bool)
@@ -133,23 +187,20 @@ def _route_by_column(batch: pa.RecordBatch, routes: int, words: int) -> pa.Recor
     ordered, gap = np.sort(hashes), _COMMON_IN_BATCH - 1
     common_hashes = np.unique(ordered[gap:][ordered[gap:] == ordered[:-gap]])
     common = np.flatnonzero(pc.is_in(hashes, pa.array(common_hashes)))
-    by_document = np.delete(common, np.unique(hashes[common], return_index=True)[1])
-    route = hashes % routes
-    route[by_document] = arrays.scatter(doc_ids[by_document], routes)
-    hashes[common] |= _TOP_LEVEL << _HASH_BITS
-    return _pack(route, doc_ids, hashes)
+    levels = np.full(len(common), _TOP_LEVEL)
+    levels[np.unique(hashes[common], return_index=True)[1]] = 1
+    hashes[common] |= levels << _HASH_BITS
+    return doc_ids, hashes
 
 
-def _route_by_document(packed: pa.Table, routes: int) -> pa.Table:
+def _shared_entries(doc_ids: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Give each column its level, four for every doubling of its documents, and drop those of a single document."""
-    doc_ids, columns = _unpack(packed)
     hashes = columns & _HASH_MASK
     _, codes, counts = np.unique(hashes, return_inverse=True, return_counts=True)
     levels = np.minimum(4 * np.log2(counts), _TOP_LEVEL).astype(np.int64)
     levels[codes[columns != hashes]] = _TOP_LEVEL
     shared = np.flatnonzero(levels[codes])
-    doc_ids, columns = doc_ids[shared], hashes[shared] | levels[codes[shared]] << _HASH_BITS
-    return pa.Table.from_batches([_pack(arrays.scatter(doc_ids, routes), doc_ids, columns)])
+    return doc_ids[shared], hashes[shared] | levels[codes[shared]] << _HASH_BITS
 
 
 def _rows(packed: pa.Table, wanted: pa.Table, similarity: Similarity) -> pa.Table:
@@ -175,14 +226,3 @@ def _rows(packed: pa.Table, wanted: pa.Table, similarity: Similarity) -> pa.Tabl
 
 def _fingerprints(hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.array([xxh3_128_digest(hashes[start:end]) for start, end in zip(offsets, offsets[1:])], pa.binary())
-
-
-def _pack(route: np.ndarray, doc_ids: np.ndarray, columns: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(route.astype(np.min_scalar_type(route.max(initial=0))), kind="stable")
-    offsets = arrays.run_offsets(route[order])
-    packed = [arrays.unflatten(values[order], offsets) for values in (doc_ids, columns)]
-    return pa.record_batch([route[order[offsets[:-1]]], *packed], ["route", "doc_ids", "columns"])
-
-
-def _unpack(packed: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return arrays.flatten(packed["doc_ids"], np.int64)[0], arrays.flatten(packed["columns"], np.int64)[0]

@@ -12,7 +12,7 @@ from starmart.llm.incidence import Similarity, shingle_sets
 from starmart.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import bag, frame
+from tests.support import bag, frame, losing_first_attempts
 
 
 def edited(random: Random, text: str, edits: int) -> str:
@@ -43,6 +43,7 @@ def small_blocks(monkeypatch):
     """Blocks and counting tasks so small that a few hundred documents need many."""
     monkeypatch.setattr(jaccard, "_BLOCK_ROWS", 12)
     monkeypatch.setattr(incidence, "_ENTRIES_PER_TASK", 9000)
+    monkeypatch.setattr(incidence, "_FAN_OUT", 3)
 
 
 @pytest.mark.parametrize("size", [1, 4, 5])
@@ -89,5 +90,11 @@ def test_one_row_stays_of_each_group_whatever_ids_repeat(spark):
     assert bag(kept, "doc_id", "text") == bag([(7, text), (3, None), (4, None), (5, "zz other")])
 
 
+def test_lost_tasks_change_no_group(spark):
+    text = prose(Random(4), 200)
+    docs = losing_first_attempts(documents(spark, [text, "other", f"{text} more", text]))
+    assert bag(near_duplicate_groups(docs), "doc_id", "component_id") == bag([(0, 0), (1, 1), (2, 0), (3, 0)])
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
