@@ -2,7 +2,7 @@
 
 Sound prose lies in a narrow region of these statistics, and junk strays from it in many directions. No single
 plane separates the two, but one Gaussian per class does. The class moments are summed in Spark over all labelled
-documents; only their means and covariances reach the driver.
+documents; only their means and covariances are collected.
 """
 
 from __future__ import annotations

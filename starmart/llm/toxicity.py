@@ -36,7 +36,7 @@ _SCALE = 1000
 
 @dataclass(frozen=True)
 class Training:
-    """``most_rows`` and ``most_bytes`` bound the texts of each class that the driver fits on."""
+    """``most_rows`` and ``most_bytes`` bound the texts of each class that are collected for fitting."""
 
     most_rows: int = 4000
     most_bytes: int = 8 * 2**20
