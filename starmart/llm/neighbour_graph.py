@@ -1,6 +1,6 @@
 """A graph of near neighbours by inner product, built by NN-descent (Dong, Charikar and Li, 2011).
 
-A neighbour of a neighbour is likely to be a neighbour too. Each round joins every node's neighbours, in both
+A neighbour of a neighbour is likely to be a neighbour too. Each step joins every node's neighbours, in both
 directions, with their vectors, compares them with one another, and keeps the best edges of each node. Equal vectors
 are one node, and a node's neighbourhood is bounded, so neither copies nor hubs make a task grow.
 """
@@ -36,10 +36,10 @@ _NUMBERS_PER_BLOCK = 2**18
 
 @dataclass(frozen=True)
 class Descent:
-    """Each node keeps ``neighbours`` edges. Rounds end when one renews less than the share ``tolerance`` of them."""
+    """Each node keeps ``neighbours`` edges. Steps end when one renews less than the share ``tolerance`` of them."""
 
     neighbours: int = 32
-    most_rounds: int = 10
+    most_steps: int = 10
     tolerance: float = 0.15
     seed: int = 0
 
@@ -117,7 +117,7 @@ def build_index(embeddings: DataFrame, descent: Descent = Descent()) -> GraphInd
 
         cells = written(layout.with_cells(nodes).select("node", "cell"), steps / "cells")
         graph, _ = keep_best(None, _first_edges(cells, nodes, descent, steps), descent.neighbours, steps)
-        for _ in range(descent.most_rounds if layout.size > _CELL_NODES else 0):
+        for _ in range(descent.most_steps if layout.size > _CELL_NODES else 0):
             graph, renewed = keep_best(graph, _proposals(graph, nodes, layout, descent), descent.neighbours, steps)
             if renewed < descent.tolerance:
                 break
@@ -138,8 +138,8 @@ def keep_best(known: DataFrame | None, proposed: DataFrame, count: int, steps: F
     edges = proposed.withColumn("fresh", F.lit(True))
     if known is not None:
         edges = edges.union(known.selectExpr("node", "neighbour", "score", "false"))
-    distinct = edges.groupBy("node", "neighbour").agg(F.expr("max(score) AS score"), F.expr("min(fresh) AS fresh"))
-    best = top_per_group(distinct, ["node"], [F.desc("score"), F.asc("neighbour")], count)
+    # One edge may come with scores that differ in their last bit, so the first cut leaves room for each twice.
+    best = top_per_group(_distinct_best(edges, 2 * count), ["node"], [F.desc("score"), F.asc("neighbour")], count)
     best, found = written_and_measured(best, steps.unique("edges"), fresh="coalesce(avg(int(fresh)), 0)")
     return best, found["fresh"]
 
@@ -169,15 +169,16 @@ def _first_edges(cells: DataFrame, nodes: DataFrame, descent: Descent, steps: Fo
 
 def _neighbourhoods(graph: DataFrame, descent: Descent) -> DataFrame:
     """Around each ``pivot``, its best edges in either direction: twice as many at most as it has of its own."""
-    ends = "inline(array(struct(node AS pivot, neighbour AS node), struct(neighbour AS pivot, node AS node)))"
-    rank = F.dense_rank().over(Window.partitionBy("pivot").orderBy(F.desc("score"), "node"))
-    return (
-        graph.selectExpr(ends, "score", "fresh")
-        .withColumn("rank", rank)
-        .where(f"rank <= {2 * descent.neighbours}")
-        .groupBy("pivot", "node")
-        .agg(F.max("fresh").alias("fresh"))
-    )
+    ends = "inline(array(struct(node, neighbour), struct(neighbour AS node, node AS neighbour)))"
+    best = _distinct_best(graph.selectExpr(ends, "score", "fresh"), 2 * descent.neighbours)
+    return best.selectExpr("node AS pivot", "neighbour AS node", "fresh")
+
+
+def _distinct_best(edges: DataFrame, count: int) -> DataFrame:
+    """Each node's ``count`` best edges, once each, in one shuffle. Spark cuts before it too, which spares hubs."""
+    rank = F.dense_rank().over(Window.partitionBy("node").orderBy(F.desc("score"), "neighbour"))
+    best = edges.withColumn("rank", rank).where(f"rank <= {count}")
+    return best.groupBy("node", "neighbour").agg(F.expr("max(score) AS score"), F.expr("min(fresh) AS fresh"))
 
 
 def _proposals(graph: DataFrame, nodes: DataFrame, layout: Layout, descent: Descent) -> DataFrame:

@@ -28,7 +28,7 @@ from starmart.llm.neighbour_graph import (
     with_floors,
 )
 from starmart.llm.tasks import prepare_tasks, workspace
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, spreads
 from starmart.operators.ordering import greatest, top_per_group
 from starmart.sources.folders import Folder
 from starmart.sources.scratch import written
@@ -89,8 +89,9 @@ def _search(index: GraphIndex, queries: DataFrame, count: int, search: Search) -
         distinct = written(queries.groupBy("vector").agg(F.min("node").alias("node")), steps / "distinct")
         beams, renewed = keep_best(None, _entry_edges(index, distinct, steps), search.beam, steps)
         links = index.links.withColumnRenamed("node", "neighbour")
+        (hubs,) = spreads(index.links.selectExpr("explode(neighbours) AS neighbour"), [(links, ["neighbour"])])
         while renewed > search.tolerance:
-            reached = lookup(beams.where("fresh").select("node", "neighbour"), links, ["neighbour"], "inner")
+            reached = lookup(beams.where("fresh"), links, ["neighbour"], "inner", spread=hubs)
             edges = _score(index, with_floors(distinct, beams, search.beam), reached)
             beams, renewed = keep_best(beams, edges, search.beam, steps)
         best = beams.where(f"place <= {count + 1}").groupBy("node").agg(F.collect_list("neighbour").alias("best"))

@@ -39,8 +39,8 @@ def test_descent_finds_the_edges_that_the_first_cells_miss(spark, small_cells):
     vectors = random_vectors(2000, seed=1)
     expected = brute_force.nearest(vectors, {vec_id: vectors[vec_id] for vec_id in range(100)}, 10)
 
-    def edge_recall(rounds: int) -> float:
-        links = build_index(frame(spark, vectors.items(), EMBEDDINGS), Descent(16, most_rounds=rounds)).links
+    def edge_recall(steps: int) -> float:
+        links = build_index(frame(spark, vectors.items(), EMBEDDINGS), Descent(16, most_steps=steps)).links
         return recall(links.selectExpr("node AS query_id", "explode(neighbours) AS vec_id"), expected)
 
     assert edge_recall(0) < 0.6 and edge_recall(4) > 0.85
