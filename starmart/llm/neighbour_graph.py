@@ -29,6 +29,9 @@ EDGE_COLUMNS = ["node", "neighbour", "score"]
 # The first edges come from this many divisions of the space by random planes, into cells of about this many nodes.
 _DIVISIONS, _CELL_NODES = 3, 1000
 
+# One more cell holds all nodes. Like any large cell it is cut at random, which gives every outlier its edges.
+WHOLE_SPACE = -1
+
 _PIVOTS_PER_GROUP = 512
 _PROPOSALS_PER_MEMBER = 4
 _NUMBERS_PER_BLOCK = 2**18
@@ -115,22 +118,25 @@ def build_index(embeddings: DataFrame, descent: Descent = Descent()) -> GraphInd
         nodes, found = written_and_measured(rows.groupBy("vector").agg(F.min("vec_id").alias("node")), size="count(*)")
         layout = Layout(found["size"], dimensions, found["size"] * dimensions // _NUMBERS_PER_BLOCK + 1, descent.seed)
 
-        cells = written(layout.with_cells(nodes).select("node", "cell"), steps / "cells")
+        cells = layout.with_cells(nodes).select("node", "cell").union(nodes.select("node", F.lit(WHOLE_SPACE)))
+        cells = written(cells, steps / "cells")
         graph, _ = keep_best(None, _first_edges(cells, nodes, descent, steps), descent.neighbours, steps)
         for _ in range(descent.most_steps if layout.size > _CELL_NODES else 0):
             graph, renewed = keep_best(graph, _proposals(graph, nodes, layout, descent), descent.neighbours, steps)
             if renewed < descent.tolerance:
                 break
 
-        around = _neighbourhoods(graph, descent).selectExpr("pivot AS node", "node AS neighbour")
-        links = around.groupBy("node").agg(F.collect_list("neighbour").alias("neighbours"))
-        blocks = (
+        blocks = written(
             nodes.groupBy(layout.block_of(F.col("node")).alias("block"))
             .agg(F.expr("sort_array(collect_list(struct(node, vector))) AS members"))
             .selectExpr("block", "members.node AS nodes", "flatten(members.vector) AS vector")
         )
+        # A short vector may be nobody's best neighbour. A ring through each block still leads to every node.
+        rings = blocks.selectExpr("inline(arrays_zip(nodes, concat(slice(nodes, 2, size(nodes)), slice(nodes, 1, 1))))")
+        edges = rings.toDF("node", "neighbour").union(_neighbourhoods(graph, descent).drop("fresh"))
+        links = edges.groupBy("node").agg(F.collect_list("neighbour").alias("neighbours"))
         entries = cells.groupBy("cell").agg(F.min("node").alias("node")).join(nodes, "node")
-        return GraphIndex(layout, rows, nodes, written(links), written(blocks), written(entries))
+        return GraphIndex(layout, rows, nodes, written(links), blocks, written(entries))
 
 
 def keep_best(known: DataFrame | None, proposed: DataFrame, count: int, steps: Folder) -> tuple[DataFrame, float]:

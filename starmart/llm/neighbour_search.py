@@ -20,6 +20,7 @@ from starmart.llm import arrays
 from starmart.llm.neighbour_graph import (
     EDGE_COLUMNS,
     EDGES,
+    WHOLE_SPACE,
     GraphIndex,
     as_matrix,
     keep_best,
@@ -29,7 +30,7 @@ from starmart.llm.neighbour_graph import (
 )
 from starmart.llm.tasks import prepare_tasks, workspace
 from starmart.operators.joins import lookup, spreads
-from starmart.operators.ordering import greatest, top_per_group
+from starmart.operators.ordering import top_per_group
 from starmart.sources.folders import Folder
 from starmart.sources.scratch import written
 
@@ -106,12 +107,10 @@ def _entry_edges(index: GraphIndex, queries: DataFrame, steps: Folder) -> DataFr
     starts = matched.where("neighbour IS NOT NULL").selectExpr("node", "vector", "neighbour", "vector AS other")
     strangers = matched.where("neighbour IS NULL").drop("neighbour")
     if not strangers.isEmpty():
-        # A query whose cell has no node borrows the entry of another.
-        spare = F.lit(greatest(index.entries, "cell")).cast("bigint")
         cells = lookup(index.layout.with_cells(strangers), index.entries.selectExpr("cell", "cell AS filled"), ["cell"])
         entries = index.entries.selectExpr("cell", "node AS neighbour", "vector AS other")
-        entered = lookup(cells.withColumn("cell", F.coalesce("filled", spare)), entries, ["cell"], "inner")
-        starts = starts.union(entered.select(*starts.columns))
+        cells = cells.withColumn("cell", F.coalesce("filled", F.lit(WHOLE_SPACE)))
+        starts = starts.union(lookup(cells, entries, ["cell"], "inner").select(*starts.columns))
     return starts.selectExpr("node", "neighbour", f"{_INNER_PRODUCT} AS score")
 
 

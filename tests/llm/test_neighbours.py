@@ -57,6 +57,13 @@ def test_indexed_and_new_queries_reach_the_recall_that_is_reported(wide_spark, s
         assert row.score == pytest.approx(math.sumprod(queries[row.query_id], vectors[row.vec_id]), rel=1e-12)
 
 
+def test_outliers_that_share_no_cell_with_the_rest_get_all_their_neighbours(spark, small_cells):
+    rows = [(at, [value + (-50 if at < 2 else 50) for value in own]) for at, own in random_vectors(300, seed=5).items()]
+    embeddings = frame(spark, rows, EMBEDDINGS)
+    found = nearest_neighbours(build_index(embeddings), embeddings.where("vec_id < 3"), 20)
+    assert bag(found.rows, "query_id") == {(0,): 20, (1,): 20, (2,): 20} and found.recall >= 0.92
+
+
 def test_ties_copies_and_odd_vectors(spark):
     usable = {vec_id: [float(vec_id % 3), 1.0] for vec_id in range(90)} | {90: [-1.0, -1.0], 91: [1e30, 0.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
