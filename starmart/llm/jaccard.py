@@ -55,9 +55,9 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Sim
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and how many ``copies`` of its id the input has.
 
-    ``component_id`` is the smallest id that it reaches by links. Pairs never leave their tile. A first round
+    ``component_id`` is the smallest id that it reaches by links. Pairs never leave their tile. A first pass
     multiplies each block with itself and its most central document, which joins up most of any group of near copies
-    in linear work. The second round covers all pairs that the first did not show to be connected.
+    in linear work. The second pass covers all pairs that the first did not show to be connected.
     """
     with workspace(docs.sparkSession, "groups") as steps:
         members, matrix = _build_matrix(docs, similarity, steps)
@@ -124,14 +124,23 @@ class _Matrix:
 
     A column's ``hub`` is its document with the fewest private shingles, which is the nearest to what the others
     were copied from. A document's ``leader`` is the best hub of its columns, so similar documents share one.
+
+    Linked sets differ in a bounded share of their summed sizes, and all private shingles count against that. What a
+    document leaves of its part is its *slack*. It is dropped from a column where no other has enough to make up for
+    it, which spares comparing the many pages that add a little of their own to one template.
     """
 
     def __init__(self, rows: DataFrame, similarity: Similarity, steps: Folder):
         self._rows, self._percent, self._steps = rows.drop("prefix"), similarity.percent, steps
-        postings = rows.selectExpr("explode(prefix) AS column", "doc_id", "size", "private")
-        hubs = postings.groupBy("column").agg(F.expr("min(struct(private, doc_id)) AS hub"), F.expr("count(*) AS uses"))
-        hubs = written(hubs.where("uses > 1").drop("uses"), steps / "hubs")
-        self.postings = written(lookup(postings, hubs, ["column"], "inner").drop("private"), steps / "postings")
+        slack = f"{100 - similarity.percent} * size - {100 + similarity.percent} * private AS slack"
+        postings = rows.selectExpr("explode(prefix) AS column", "doc_id", "size", "private", slack)
+        hubs = (
+            postings.groupBy("column")
+            .agg(*map(F.expr, ["min(struct(private, doc_id)) AS hub", "max(slack) AS most_slack", "count(*) AS uses"]))
+            .where("uses > 1 AND most_slack >= 0")
+        )
+        postings = lookup(postings, written(hubs, steps / "hubs"), ["column"], "inner").where("slack + most_slack >= 0")
+        self.postings = written(postings.select("column", "doc_id", "size", "hub"), steps / "postings")
 
     def tiles_by_leader(self) -> DataFrame:
         """The tiles on the diagonal, each with its block's leader added."""
