@@ -1,4 +1,4 @@
-"""Cutting groups of any size into chunks that one task can hold."""
+"""Keeping shuffles small: cutting groups of any size into chunks, and dropping rows without moving the others."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from starmart.operators.joins import lookup
 from starmart.sources.folders import Folder
 from starmart.sources.scratch import written
 
+_FILTER_WORDS = 2**20
+
 
 def in_chunks(rows: DataFrame, group_by: Sequence[str], member: str, share: Column, steps: Folder) -> DataFrame:
     """Add a ``chunk`` number within each group, such that the ``share`` of a chunk's rows sums to about 1 at most.
@@ -21,3 +23,23 @@ def in_chunks(rows: DataFrame, group_by: Sequence[str], member: str, share: Colu
     oversized = written(needed.where("chunks > 1"), steps.unique("oversized"))
     chunk = F.pmod(F.xxhash64(member, *group_by), F.coalesce("chunks", F.lit(1)))
     return lookup(rows, oversized, group_by).withColumn("chunk", chunk).drop("chunks")
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose ``doc_id`` is not among the stored, distinct ``ids``; null matches null.
+
+    An anti-join would shuffle every text to drop a few. So the ids are hashed into a bit set of fixed size, 8 MB,
+    and only the rows whose bit is set go through the join. With too many ids for that to help, all rows do.
+    """
+
+    def exact(rows: DataFrame) -> DataFrame:
+        return rows.alias("rows").join(ids.alias("ids"), F.expr("rows.doc_id <=> ids.doc_id"), "left_anti")
+
+    if ids.count() > 32 * _FILTER_WORDS:
+        return exact(docs)
+    word = f"pmod(xxhash64(string(doc_id)) >> 6, {_FILTER_WORDS})"
+    bit = "shiftleft(1L, int(xxhash64(string(doc_id)) & 63))"
+    words = ids.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bit}) AS bits")).alias("filter")
+    is_set = F.expr(f"filter.word = {word} AND filter.bits & {bit} <> 0")
+    clear, doubtful = (docs.join(F.broadcast(words), is_set, how) for how in ("left_anti", "left_semi"))
+    return clear.union(exact(doubtful))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import arrays
-from starmart.llm.groups import in_chunks
+from starmart.llm.groups import in_chunks, without_ids
 from starmart.llm.incidence import Similarity, matrix_rows, set_profiles
 from starmart.llm.tasks import whole_text, workspace
 from starmart.operators.components import connected_groups
@@ -81,9 +81,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each group, one row with the smallest ``doc_id``, unchanged."""
-    firsts = near_duplicate_groups(docs, similarity).where("doc_id = component_id")
-    firsts, found = written_and_measured(firsts.select("doc_id", "copies"), repeated="count_if(copies > 1)")
-    kept = docs.join(firsts, docs["doc_id"] == firsts["doc_id"], "left_semi")
+    groups = near_duplicate_groups(docs, similarity).where("doc_id <> component_id OR copies > 1")
+    groups, found = written_and_measured(groups, repeated="count_if(doc_id = component_id)")
+    kept = without_ids(docs.where("doc_id IS NOT NULL"), groups.where("doc_id <> component_id").select("doc_id"))
     if not found["repeated"]:
         return kept
     return kept.groupBy("doc_id").agg(F.max_by(F.struct("*"), whole_text("text")).alias("row")).select("row.*")

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.groups import without_ids
 from starmart.operators.joins import lookup
 from starmart.sources.scratch import written, written_and_measured
 
@@ -115,7 +116,7 @@ def judge_hosts(checked: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 def keep_documents(docs: DataFrame, rules: QualityRules = QualityRules(), origin: str = "source") -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``doc_id`` has no rejected row. Null ids count as one id."""
     rejected = written(judge_documents(docs, rules, origin).where("NOT kept").select("doc_id").distinct())
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["doc_id"]), "left_anti")
+    return without_ids(docs, rejected)
 
 
 def beta_prior(mean: float | None, variance: float | None, noise: float | None) -> tuple[float, float]:
