@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.tasks import whole_text
 from starmart.operators.ordering import top_per_group
+from starmart.sources.scratch import temporary_folder, written_and_measured
 
 
 class Sample(NamedTuple):
@@ -29,17 +30,30 @@ def known_labels(labels: DataFrame, column: str) -> DataFrame:
     return given.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
 
 
+def among_lowest(draw: Column, wanted: int, total: int) -> Column:
+    """Whether a 64-bit hash is among about twice the ``wanted`` lowest of ``total``.
+
+    Filtering by this first keeps every task from offering ``wanted`` rows of its own to the final choice.
+    """
+    return draw <= min((2 * wanted + 50) * 2**64 // max(total, 1), 2**64 - 1) - 2**63
+
+
 def bounded_sample(docs: DataFrame, labels: DataFrame, most_rows: int, most_bytes: int) -> Sample:
-    """Whole texts for fitting on the driver: of each label at most ``most_rows`` rows and ``most_bytes`` bytes.
+    """Whole texts for fitting in one process: of each label at most ``most_rows`` rows and ``most_bytes`` bytes.
 
     ``labels`` come from ``known_labels``. Texts are drawn in the order of their hashes, each distinct text once per
     label, so the sample depends on neither ids nor layout and a large group of copies cannot fill it.
     """
     texts = docs.select("doc_id", whole_text("text").alias("text")).withColumn("draw", F.xxhash64("text"))
     sizes = texts.select("doc_id", "draw", F.octet_length("text").alias("size")).join(labels, "doc_id")
-    drawn = top_per_group(sizes.select("label", "draw", "size").distinct(), ["label"], [F.col("draw")], most_rows)
+    with temporary_folder(docs.sparkSession, "draws") as scratch:
+        totals = "array(count_if(label = 0), count_if(label = 1))"
+        sizes, found = written_and_measured(sizes.drop("doc_id").distinct(), scratch, totals=totals)
+        is_early = F.array(*(among_lowest(F.col("draw"), most_rows, each) for each in found["totals"]))[F.col("label")]
+        drawn = top_per_group(sizes.where(is_early), ["label"], [F.col("draw")], most_rows)
+        drawn = sorted(drawn.select("draw", "label", "size").collect())
     chosen, room = [], [most_bytes, most_bytes]
-    for draw, label, size in sorted(drawn.select("draw", "label", "size").collect()):
+    for draw, label, size in drawn:
         if size <= room[label]:
             room[label] -= size
             chosen.append((draw, label))
