@@ -203,6 +203,18 @@ def decode(rows: DataFrame, tokenizer: ByteBpe, ids: str = "ids", into: str = "t
     return rows.withColumn(into, batch_column(spark, lambda batch: shared.value.decode(batch), given, "string"))
 
 
+def round_trip(docs: DataFrame, tokenizer: ByteBpe, text: str = "text") -> DataFrame:
+    """Add the ``ids`` of ``encode`` and the text ``decoded`` from them, with one Python worker per task for both."""
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = shared.value.encode(texts)
+        return pa.StructArray.from_arrays([ids, shared.value.decode(ids)], ["ids", "text"])
+
+    both = batch_column(docs.sparkSession, there_and_back, whole_text(text), "ids binary, text string")
+    return docs.withColumn("decoded", both).withColumns({"ids": F.col("decoded.ids"), "decoded": F.col("decoded.text")})
+
+
 def _require_plain_byte_level(settings: dict) -> None:
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

@@ -86,12 +86,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of its ids and of the text that they decode to."""
     tokenizer = bpe.ByteBpe(bpe.tokenizer_file(TOKENIZER))
-    encoded = bpe.encode(read_corpus(spark, data_dir, "documents"), tokenizer).select("doc_id", "ids")
-    return bpe.decode(encoded, tokenizer).selectExpr(
+    return bpe.round_trip(read_corpus(spark, data_dir, "documents"), tokenizer).selectExpr(
         "doc_id",
         f"octet_length(ids) div {bpe.ID_BYTES} AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",
-        "sha2(text, 256) AS decoded_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 

@@ -56,6 +56,7 @@ def test_odd_rows_make_the_round_trip_in_spark(spark):
     decoded = bpe.decode(bpe.encode(docs.union(docs), tokenizer), tokenizer)
     expected = [(doc_id, id_bytes(token_ids(text)), text or "") for doc_id, text in enumerate(texts)]
     assert bag(decoded, "doc_id", "ids", "text") == bag(expected * 2)
+    assert bag(bpe.round_trip(docs, tokenizer), "doc_id", "ids", "decoded") == bag(expected)
     assert bpe.encode(docs.limit(0), tokenizer).collect() == []
     assert bpe.decode(frame(spark, [(None,)], "ids binary"), tokenizer).collect() == [(None, "")]
 
