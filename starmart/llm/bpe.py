@@ -17,6 +17,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
@@ -31,8 +32,10 @@ _MAYBE_WHITE = b"\xc2\xe1\xe2\xe3"
 
 _WHITE, _VISIBLE, _LETTER, _NO_LETTER = 1, 2, 4, 8
 
-# These two bound a worker's memory, and change no result.
-_MOST_REMEMBERED, _LONGEST_REMEMBERED = 600_000, 32
+# This bounds a worker's memory, and changes no result.
+_REMEMBERED_BYTES = 20 * 2**20
+
+_REMEMBERED = pa.schema({"chunk": pa.binary(), "ids": pa.binary(), "uses": pa.int32()})
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -54,17 +57,15 @@ class ByteBpe:
         self.added = {token["content"].encode(): token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self.added, key=len, reverse=True)
         self._added_pattern = re.compile(b"(" + (b"|".join(map(re.escape, longest_first)) or b"(?!)") + b")")
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = pa.RecordBatch.from_pylist([], _REMEMBERED)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         content, offsets = flatten(texts)
         cuts = self._chunk_offsets(content, offsets)
         chunks = unflatten(content, cuts).dictionary_encode()
-        if len(self._remembered) > _MOST_REMEMBERED:
-            self._remembered.clear()
-        known, distinct = self._remembered.get, chunks.dictionary.to_numpy(zero_copy_only=False)
-        encoded = pa.array([known(chunk) or self._encode_chunk(chunk) for chunk in distinct], pa.binary())
-        ids, id_offsets = flatten(encoded.take(chunks.indices))
+        ids, id_offsets = flatten(self._ids_of(chunks.dictionary).take(chunks.indices))
+        # Arrow would keep the room of the earlier copies of what is remembered.
+        pa.default_memory_pool().release_unused()
         return unflatten(ids, id_offsets[np.searchsorted(cuts, offsets)])
 
     def decode(self, ids: pa.Array) -> pa.Array:
@@ -127,6 +128,24 @@ class ByteBpe:
         cuts[offsets] = True
         return np.flatnonzero(cuts)
 
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks. New ones are remembered, and when memory is full the least used make room."""
+        known = self._remembered
+        places = pc.index_in(known["chunk"], chunks)
+        is_used = places.is_valid().to_numpy(zero_copy_only=False)
+        rows = np.full(len(chunks), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(is_used)
+        new = chunks.filter(rows < 0)
+        rows[rows < 0] = len(known) + np.arange(len(new))
+
+        ids = [self._encode_chunk(chunk) for chunk in new.to_numpy(zero_copy_only=False)]
+        parts = [known["chunk"], known["ids"], known["uses"].to_numpy() + is_used], [new, ids, [1] * len(new)]
+        known = self._remembered = pa.concat_batches([pa.record_batch(part, _REMEMBERED) for part in parts])
+        if known.nbytes > _REMEMBERED_BYTES:
+            most_used = pc.array_sort_indices(known["uses"], order="descending")
+            self._remembered = known.take(most_used[: len(known) * 2 // 3])
+        return known["ids"].take(rows)
+
     def _encode_chunk(self, chunk: bytes) -> bytes:
         if chunk.removeprefix(b" ").isalpha():
             ids = self.merge(chunk.decode().replace(" ", _BYTE_ALPHABET[ord(" ")]))
@@ -138,10 +157,7 @@ class ByteBpe:
                 else:
                     for word, _ in self._splitter.pre_tokenize_str(part.decode()):
                         ids += self.merge(word)
-        encoded = struct.pack(f"<{len(ids)}I", *ids)
-        if len(chunk) <= _LONGEST_REMEMBERED:
-            self._remembered[chunk] = encoded
-        return encoded
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     @cached_property
     def _splitter(self) -> pre_tokenizers.PreTokenizer:

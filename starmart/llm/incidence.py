@@ -31,7 +31,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # A shingle that this many documents of one batch share gets the top level without being counted any further.
 _COMMON_IN_BATCH = 32
 
-_ENTRIES_PER_TASK = 1_500_000
+_ENTRIES_PER_TASK = 800_000
 
 # A batch is cut into this many arrays at most, so that each has enough entries to be worth a row.
 _FAN_OUT = 4096

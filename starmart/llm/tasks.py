@@ -19,7 +19,7 @@ from starmart.sources.folders import Folder
 from starmart.sources.scratch import scratch_folder, temporary_folder
 
 # A task's memory is a small multiple of the batch that it is handed, so batches are limited by bytes.
-_BATCH_LIMIT = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20)}
+_BATCH_LIMIT = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 2**20)}
 
 _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 

@@ -38,7 +38,7 @@ def test_ties_and_stale_entries_in_one_long_word(tokenizer, word):
 
 
 def test_forgetting_chunks_changes_no_id(tokenizer, monkeypatch):
-    monkeypatch.setattr(bpe, "_MOST_REMEMBERED", 3)
+    monkeypatch.setattr(bpe, "_REMEMBERED_BYTES", 30)
     for text in ("one two three four five", "five four and one"):
         assert tokenizer.encode(pa.array([text])).to_pylist() == [id_bytes(token_ids(text))]
 
