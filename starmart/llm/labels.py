@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import groupby, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.tasks import whole_text
-from starmart.operators.ordering import top_per_group
 from starmart.sources.scratch import temporary_folder, written_and_measured
 
 
@@ -50,13 +50,14 @@ def bounded_sample(docs: DataFrame, labels: DataFrame, most_rows: int, most_byte
         totals = "array(count_if(label = 0), count_if(label = 1))"
         sizes, found = written_and_measured(sizes.drop("doc_id").distinct(), scratch, totals=totals)
         is_early = F.array(*(among_lowest(F.col("draw"), most_rows, each) for each in found["totals"]))[F.col("label")]
-        drawn = top_per_group(sizes.where(is_early), ["label"], [F.col("draw")], most_rows)
-        drawn = sorted(drawn.select("draw", "label", "size").collect())
-    chosen, room = [], [most_bytes, most_bytes]
-    for draw, label, size in drawn:
-        if size <= room[label]:
-            room[label] -= size
-            chosen.append((draw, label))
+        drawn = sorted(sizes.where(is_early).select("label", "draw", "size").collect())
+    chosen = []
+    for _, rows in groupby(drawn, lambda row: row.label):
+        room = most_bytes
+        for label, draw, size in islice(rows, most_rows):
+            if size <= room:
+                room -= size
+                chosen.append((draw, label))
     draws, classes = np.array(chosen, np.int64).reshape(-1, 2).T
     wanted = docs.sparkSession.createDataFrame(pa.table({"draw": draws}))
     fetched = texts.join(F.broadcast(wanted), "draw", "left_semi").select("draw", "text").distinct().toArrow()
