@@ -17,8 +17,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.tasks import workspace
 from starmart.operators.joins import lookup
 from starmart.operators.ordering import running_totals
+from starmart.sources.folders import Folder
 from starmart.sources.scratch import written
 
 _TURN = ["conv_id", "turn", "role", "digest"]
@@ -46,7 +48,8 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
     Of equal conversations, the one with the smallest id stands for all.
     """
-    return _maximal(_numbered(_cleaned(turns)))
+    with workspace(turns.sparkSession, "prefixes") as steps:
+        return _maximal(_numbered(_cleaned(turns), steps), steps)
 
 
 def render_conversations(
@@ -58,10 +61,12 @@ def render_conversations(
     ``turns_per_part`` turns start a new row, numbered by ``part`` from 0, so no row has to hold an endless log.
     """
     cleaned = _cleaned(turns)
-    numbered = _numbered(cleaned)
-    later_parts = numbered.where(f"position > {turns_per_part}")
-    later_parts = written(later_parts.selectExpr(*_TURN, f"int((position - 1) div {turns_per_part}) AS part"))
-    kept = _maximal(numbered).selectExpr("*", f"explode(sequence(0, int((n_turns - 1) div {turns_per_part}))) AS part")
+    with workspace(turns.sparkSession, "prefixes") as steps:
+        numbered = _numbered(cleaned, steps)
+        later_parts = numbered.where(f"position > {turns_per_part}")
+        later_parts = written(later_parts.selectExpr(*_TURN, f"int((position - 1) div {turns_per_part}) AS part"))
+        maximal = _maximal(numbered, steps)
+    kept = maximal.selectExpr("*", f"explode(sequence(0, int((n_turns - 1) div {turns_per_part}))) AS part")
 
     lead = F.concat(F.lit(template.opening), _defused("role", template), F.lit(template.after_role))
     body = F.concat(_defused("text", template), F.lit(template.closing))
@@ -87,26 +92,23 @@ def _cleaned(turns: DataFrame) -> DataFrame:
     return named.where("conv_id IS NOT NULL").withColumn("digest", F.unhex(F.sha2("text", 256)))
 
 
-def _numbered(cleaned: DataFrame) -> DataFrame:
+def _numbered(cleaned: DataFrame, steps: Folder) -> DataFrame:
     """The distinct turns without their texts, with their ``position`` from 1 and the conversation's ``n_turns``."""
     order = [F.asc_nulls_last("turn"), "role", "digest"]
-    counted = running_totals(written(cleaned.select(*_TURN).distinct()), {"turns": "1"}, order, ["conv_id"])
-    return written(counted.selectExpr(*_TURN, "running_turns AS position", "total_turns AS n_turns"))
+    distinct = written(cleaned.select(*_TURN).distinct(), steps / "distinct")
+    counted = running_totals(distinct, {"turns": "1"}, order, ["conv_id"])
+    return written(counted.selectExpr(*_TURN, "running_turns AS position", "total_turns AS n_turns"), steps / "turns")
 
 
-def _maximal(numbered: DataFrame) -> DataFrame:
+def _maximal(numbered: DataFrame, steps: Folder) -> DataFrame:
     """The hash of a prefix is the sum of 88 bits per turn, taken from its position, role and text."""
-    term = "CAST(conv(substr(link, {}, 11), 16, 10) AS decimal(14, 0))"
-    prefixes = running_totals(
-        numbered.selectExpr(
-            "conv_id", "position", "n_turns", "sha2(concat_ws(' ', position, hex(digest), role), 256) AS link"
-        ).selectExpr("conv_id", "position", "n_turns", f"{term.format(1)} * {2**44}BD + {term.format(12)} AS term"),
-        {"hash": "term"},
-        ["position"],
-        ["conv_id"],
-        slice_by=F.expr(f"position div {_SLICE_TURNS}"),
-    )
-    prefixes = written(prefixes.selectExpr("conv_id", "position", "running_hash", "position = n_turns AS is_whole"))
+    half = "CAST(conv(substr(link, {}, 11), 16, 10) AS decimal(14, 0))"
+    linked = numbered.selectExpr("*", "sha2(concat_ws(' ', position, hex(digest), role), 256) AS link")
+    term = f"{half.format(1)} * {2**44}BD + {half.format(12)} AS term"
+    terms = linked.selectExpr("conv_id", "position", "position = n_turns AS is_whole", term)
+    slices = F.expr(f"position div {_SLICE_TURNS}")
+    prefixes = running_totals(terms, {"hash": "term"}, ["position"], ["conv_id"], slice_by=slices)
+    prefixes = written(prefixes.select("conv_id", "position", "running_hash", "is_whole"), steps / "prefixes")
     wholes = (
         prefixes.where("is_whole")
         .groupBy("position", "running_hash")
@@ -114,7 +116,7 @@ def _maximal(numbered: DataFrame) -> DataFrame:
     )
     continued = prefixes.where("NOT is_whole").select("position", "running_hash").distinct()
     maximal = wholes.join(continued, ["position", "running_hash"], "left_anti")
-    return maximal.selectExpr("conv_id", "position AS n_turns", "copies")
+    return written(maximal.selectExpr("conv_id", "position AS n_turns", "copies"))
 
 
 def _defused(column: str, template: ChatTemplate) -> Column:
