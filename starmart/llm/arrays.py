@@ -59,6 +59,11 @@ def owners_of(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
 
 
+def places_in(offsets: np.ndarray) -> np.ndarray:
+    """For each value, its place in the item that it belongs to, from 0."""
+    return np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
+
+
 def sums_of(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each item's values, 0 for an empty item."""
     filled = np.diff(offsets) > 0

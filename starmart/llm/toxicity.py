@@ -1,7 +1,10 @@
-"""A toxicity classifier: the mean of a text's subword embeddings goes into a linear softmax.
+"""A toxicity classifier: the mean of a bag of subword embeddings goes into a linear softmax.
 
 The subwords of a word are the word itself and its character n-grams, with marks for both ends. A misspelling that
 was never seen still shares most n-grams with the word it stands for, and so most of its vector.
+
+A mean over a long text would let clean pages hide an abusive one. So a text is covered by overlapping passages,
+each passage is a bag, and the text scores as its worst passage.
 """
 
 from __future__ import annotations
@@ -30,6 +33,9 @@ _LEAST_CONTRAST, _LEAST_EVIDENCE = 4, 6
 # A mean runs over this many blank subwords as well, so one odd word in a text of three does not decide alone.
 _BLANK_SUBWORDS = 200
 
+# A passage has this many words, unless its text is shorter, and shares half of them with the next.
+_PASSAGE_WORDS = 256
+
 # Means are taken per thousand subwords, which keeps the weights near 1.
 _SCALE = 1000
 
@@ -42,7 +48,8 @@ class Training:
     most_bytes: int = 8 * 2**20
     subwords: int = 2048
     dimensions: int = 16
-    steps: int = 600
+    rounds: int = 2
+    steps: int = 300
     batch_rows: int = 256
     learning_rate: float = 0.03
     sparsity: float = 0.002
@@ -60,14 +67,15 @@ class ToxicityModel:
     bias: np.ndarray
 
     def score(self, texts: pa.Array) -> pa.Array:
-        """The probability of the toxic class. Both layers are linear, so each subword is projected before the mean."""
-        words = _words_of(texts)
-        word, row, sizes = _known_subwords(words, self.vocabulary)
-        leaning = self.embeddings @ (self.output[:, 1] - self.output[:, 0])
-        by_word = np.bincount(word, leaning[row], len(words.distinct))
-        margin = arrays.sums_of(by_word[words.codes], words.offsets) * _SCALE / sizes + self.bias[1] - self.bias[0]
+        """The probability of the toxic class in each text's worst passage."""
+        passages = _Passages(_words_of(texts), self.vocabulary)
+        margin = np.maximum.reduceat(self.margins(passages), passages.offsets[:-1])
         return pa.array(np.exp(-np.logaddexp(0, -margin)))
 
+    def margins(self, passages: _Passages) -> np.ndarray:
+        """The log odds of each passage. Both layers are linear, so each subword is projected before the mean."""
+        return passages.means(self.embeddings @ (self.output[:, 1] - self.output[:, 0])) + self.bias[1] - self.bias[0]
+
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", training: Training = Training()
@@ -94,24 +102,39 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, te
 
 
 def train(sample: Sample, training: Training = Training()) -> ToxicityModel:
-    """Fit embeddings and softmax together with Adam, on batches that hold both classes equally.
+    """Fit embeddings and softmax together.
 
-    A penalty on the length of each embedding lets most of them vanish. Few words make a text toxic, and without it
-    the model would rather learn the sample's other words by heart. Subwords are dropped at random, as a misspelling
-    would drop them, so that a word's meaning is spread over all its n-grams.
+    A label does not say which passage earned it. So each round learns from one passage per text: at first the one
+    with most subwords of toxic texts, and then the one that the model so far finds worst.
     """
     members = [np.flatnonzero(sample.labels == label) for label in (0, 1)]
     if not all(map(len, members)):
         counts = np.array([len(rows) + 1 for rows in members]) + [1, 0]
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros((0, 1)), np.zeros((1, 2)), np.log(counts))
     words = _words_of(sample.texts)
-    vocabulary = _telling_subwords(words, sample.labels, training.subwords)
-    bags = _mean_bags(words, vocabulary)
+    vocabulary, is_suspect = _telling_subwords(words, sample.labels, training.subwords)
+    passages = _Passages(words, vocabulary)
 
     random = np.random.default_rng(training.seed)
     embeddings = random.normal(0, 0.01, (len(vocabulary), training.dimensions)).astype(np.float32)
     output = random.normal(0, training.dimensions**-0.5, (training.dimensions, 2)).astype(np.float32)
-    bias = np.zeros(2, np.float32)
+    model = ToxicityModel(vocabulary, embeddings, output, np.zeros(2, np.float32))
+    for done in range(training.rounds):
+        suspicion = model.margins(passages) if done else passages.means(is_suspect)
+        _descend(model, passages.bags(passages.worst(suspicion)), members, random, training)
+    return ToxicityModel(vocabulary, *(weights.astype(np.float64) for weights in (embeddings, output, model.bias)))
+
+
+def _descend(
+    model: ToxicityModel, bags: np.ndarray, members: list[np.ndarray], random: np.random.Generator, training: Training
+) -> None:
+    """Improve the model's weights in place with Adam, on batches that hold the ``members`` of both classes equally.
+
+    A penalty on the length of each embedding lets most of them vanish. Few words make a text toxic, and without it
+    the model would rather learn the sample's other words by heart. Subwords are dropped at random, as a misspelling
+    would drop them, so that a word's meaning is spread over all its n-grams.
+    """
+    embeddings, output, bias = model.embeddings, model.output, model.bias
     optimizer = Adam([embeddings, output, bias])
     wanted = np.repeat(np.eye(2, dtype=np.float32), training.batch_rows // 2, axis=0)
     for step in range(training.steps):
@@ -127,7 +150,57 @@ def train(sample: Sample, training: Training = Training()) -> ToxicityModel:
             error.sum(axis=0),
         ]
         optimizer.step(gradients, training.learning_rate * (1 - step / training.steps))
-    return ToxicityModel(vocabulary, *(weights.astype(np.float64) for weights in (embeddings, output, bias)))
+
+
+class _Passages:
+    """The passages of a batch of texts as bags of subwords. ``offsets`` divide them into texts, at least one each.
+
+    A word with a vector counts less each time it comes again in a passage, and never more than twice in all. So
+    repeating a harmless word that shares an n-gram with an insult does not add up to one.
+    """
+
+    def __init__(self, words: Words, vocabulary: np.ndarray):
+        lengths, stride = np.diff(words.offsets), _PASSAGE_WORDS // 2
+        last_starts = np.maximum(lengths - _PASSAGE_WORDS, 0)
+        self.offsets = arrays.offsets_of(-(-last_starts // stride) + 1)
+        text = arrays.owners_of(self.offsets)
+        starts = words.offsets[text] + np.minimum(arrays.places_in(self.offsets) * stride, last_starts[text])
+        ends = starts + np.minimum(lengths, _PASSAGE_WORDS)[text]
+
+        self._word, self._row, counts = _known_subwords(words.distinct, vocabulary)
+        self._shape = len(counts), len(vocabulary)
+        known = np.flatnonzero((np.bincount(self._word, minlength=len(counts)) > 0)[words.codes])
+        first, last = np.searchsorted(known, [starts, ends])
+        offsets = arrays.offsets_of(last - first)
+        codes = words.codes[known[first[arrays.owners_of(offsets)] + arrays.places_in(offsets)]]
+        passage, self._codes, times = _tally(codes, offsets)
+        self._code_offsets = np.searchsorted(passage, np.arange(len(offsets)))
+
+        counted, subwords_before = 2 * times / (times + 1), arrays.offsets_of(counts[words.codes])
+        discounted = arrays.sums_of((times - counted) * counts[self._codes], self._code_offsets)
+        sizes = subwords_before[ends] - subwords_before[starts] - discounted + _BLANK_SUBWORDS
+        self._weights = counted * _SCALE / sizes[passage]
+
+    def means(self, values: np.ndarray) -> np.ndarray:
+        """Each passage's mean of ``values``, which has a number for each row of the vocabulary."""
+        by_word = np.bincount(self._word, values[self._row], self._shape[0])
+        return arrays.sums_of(by_word[self._codes] * self._weights, self._code_offsets)
+
+    def worst(self, margins: np.ndarray) -> np.ndarray:
+        """The number of each text's passage with the greatest margin."""
+        return np.lexsort((-margins, arrays.owners_of(self.offsets)))[self.offsets[:-1]]
+
+    def bags(self, chosen: np.ndarray) -> np.ndarray:
+        """For each ``chosen`` passage, the weight of each row of the vocabulary in its mean."""
+        words, rows = self._shape
+        by_word = arrays.offsets_of(np.bincount(self._word, minlength=words))
+        rows_of_words = arrays.unflatten(self._row[np.argsort(self._word, kind="stable")], by_word)
+        bags = np.zeros((len(chosen), rows), np.float32)
+        for bag, passage in zip(bags, chosen):
+            own = slice(*self._code_offsets[passage : passage + 2])
+            found, offsets = arrays.flatten(rows_of_words.take(self._codes[own]), self._row.dtype)
+            bag[:] = np.bincount(found, self._weights[own][arrays.owners_of(offsets)], rows)
+        return bags
 
 
 def _words_of(texts: pa.Array) -> Words:
@@ -149,21 +222,27 @@ def _subwords(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield word[inside], hashes[inside]
 
 
-def _known_subwords(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each distinct word's subwords in the vocabulary, as word numbers and rows, and each text's subword count."""
-    found, counts = [], np.zeros(len(words.distinct), np.int64)
-    for word, hashes in _subwords(words.distinct):
+def _known_subwords(words: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The subwords that are in the vocabulary, as word numbers and rows, and each word's count of all subwords."""
+    found, counts = [], np.zeros(len(words), np.int64)
+    for word, hashes in _subwords(words):
         counts += np.bincount(word, minlength=len(counts))
         rows = pc.index_in(hashes, pa.array(vocabulary)).fill_null(-1).to_numpy()
         found.append((word[rows >= 0], rows[rows >= 0]))
-    word, row = map(np.concatenate, zip(*found))
-    return word, row, arrays.sums_of(counts[words.codes], words.offsets) + _BLANK_SUBWORDS
+    return *map(np.concatenate, zip(*found)), counts
+
+
+def _tally(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct codes of each item in the order in which they appear: item numbers, codes and how often."""
+    pairs, times = pc.value_counts(arrays.owners_of(offsets).astype(np.int64) << 32 | codes).flatten()
+    return *np.divmod(pairs.to_numpy(), 1 << 32), times.to_numpy()
 
 
-def _telling_subwords(words: Words, labels: np.ndarray, count: int) -> np.ndarray:
-    """The hashes of up to ``count`` subwords that differ most between the classes, by a likelihood-ratio test.
+def _telling_subwords(words: Words, labels: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of up to ``count`` subwords that differ most between the classes, and whether each leans toxic.
 
-    A word counts once per text, so that a text that repeats it over and over is a single witness.
+    The measure is a likelihood-ratio test. A word counts once per text, so that a text that repeats it over and over
+    is a single witness.
     """
     size = len(words.distinct)
     pairs = pc.unique(arrays.owners_of(words.offsets).astype(np.int64) * size + words.codes).to_numpy()
@@ -177,18 +256,7 @@ def _telling_subwords(words: Words, labels: np.ndarray, count: int) -> np.ndarra
         evidence = (seen * np.log(np.maximum(seen, 1) / (shares * seen.sum(axis=0)))).sum(axis=0)
         rates = seen / shares + 1
         telling = (evidence > _LEAST_EVIDENCE) & (rates.max(axis=0) > _LEAST_CONTRAST * rates.min(axis=0))
-        candidates.append((distinct[telling], evidence[telling]))
-    hashes, evidence = map(np.concatenate, zip(*candidates))
-    return hashes[np.argsort(-evidence, kind="stable")[:count]]
-
-
-def _mean_bags(words: Words, vocabulary: np.ndarray) -> np.ndarray:
-    """Per text, the weight of each vocabulary row in the mean of its subwords."""
-    word, row, sizes = _known_subwords(words, vocabulary)
-    by_word = arrays.offsets_of(np.bincount(word, minlength=len(words.distinct)))
-    rows_of_words = arrays.unflatten(row[np.argsort(word, kind="stable")], by_word)
-    bags = np.zeros((len(sizes), len(vocabulary)), np.float32)
-    for text, codes in enumerate(np.split(words.codes, words.offsets[1:-1])):
-        rows, _ = arrays.flatten(rows_of_words.take(codes), row.dtype)
-        bags[text] = np.bincount(rows, minlength=len(vocabulary)) * _SCALE / sizes[text]
-    return bags
+        candidates.append((distinct[telling], evidence[telling], (rates[1] > rates[0])[telling]))
+    hashes, evidence, is_suspect = map(np.concatenate, zip(*candidates))
+    best = np.argsort(-evidence, kind="stable")[:count]
+    return hashes[best], is_suspect[best]

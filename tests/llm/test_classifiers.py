@@ -71,6 +71,24 @@ def test_the_end_of_a_long_text_counts_as_much_as_its_start(toxicity):
     assert first == pytest.approx(last) and last > 0.5 > neither
 
 
+@pytest.mark.parametrize("place", [0, 200, 256, 7777, 20_000])
+def test_clean_pages_do_not_hide_an_abusive_passage(toxicity, place):
+    random = Random(place)
+    words, abuse = prose(random, 20_000).split(), insulting(random, INSULTS)
+    hidden = " ".join([*words[:place], abuse, *INSULTS, *words[place:]])
+    with_abuse, without = toxicity.score(pa.array([hidden, " ".join(words)])).to_pylist()
+    assert with_abuse > 0.5 > without
+
+
+def test_a_text_scores_as_the_worst_of_its_passages_alone(toxicity):
+    random = Random(6)
+    choices = [*prose(random, 150).replace(".", "").split(), *INSULTS]
+    texts = [random.choices(choices, k=length) for length in (0, 1, 255, 256, 257, 0, 384, 385, 1000)]
+    for words, score in zip(texts, toxicity.score(pa.array(map(" ".join, texts))).to_pylist()):
+        passages = [words[start : start + 256] for start in range(0, len(words) - 256, 128)] + [words[-256:]]
+        assert score == max(toxicity.score(pa.array([" ".join(each)]))[0].as_py() for each in passages)
+
+
 def test_quality_tells_unseen_junk_from_prose(spark, quality):
     docs, _ = labelled(spark, junk, seed=5)
     assert score_quality(with_statistics(docs), quality).where("(score >= 0.3) <> (doc_id % 5 <> 0)").count() <= 2
