@@ -6,6 +6,7 @@ and ``payload``, the bytes after them.
 
 from __future__ import annotations
 
+import gzip
 import itertools
 import re
 from collections.abc import Iterable, Iterator, Mapping
@@ -14,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.tasks import prepare_tasks
+from starmart.llm.tasks import batch_column, prepare_tasks
+from starmart.sources.folders import Folder
 
 # It ends a header and it ends a record, so Spark can use it as the line separator.
 _BLANK_LINE = "\r\n\r\n"
@@ -53,12 +55,17 @@ def payload_digest(payload: Column) -> Column:
 
 
 def write_warc(records: DataFrame, path: str) -> None:
-    """Write each partition of ``records`` as one gzip-compressed WARC file in the new folder ``path``.
+    """Write each partition of ``records`` as one ``.warc.gz`` file in the new folder ``path``.
 
-    Spark names the files and commits them, so a task that is lost and run again leaves no record twice.
+    Every record is a gzip member of its own, so that replay tools can seek to it. Spark commits the files, so a task
+    that is lost and run again leaves no record twice.
     """
-    options = {"lineSep": _BLANK_LINE, "compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
-    records.select(F.concat("head", "payload").cast("string")).write.options(**options).text(path)
+    spark = records.sparkSession
+    members = batch_column(spark, _gzip_lines, F.concat("head", "payload", F.lit(_SEPARATOR)), "binary")
+    records.select(members.cast("string")).write.text(path, compression="none", lineSep="\0")
+    folder = Folder(spark, path)
+    for name in folder.names_after("part-"):
+        (folder / f"part-{name}").move_to(folder / f"part-{name.removesuffix('.txt')}.warc.gz")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -76,6 +83,16 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return parts.mapInArrow(_read_partition, "archive string, position bigint, head binary, payload binary")
 
 
+def _gzip_lines(records: pa.Array) -> pa.Array:
+    """Each record compressed, without the last zero byte, which Spark's text writer puts back as the line's end.
+
+    A member ends in the highest byte of its record's size. From 16 MB on that is not zero, so an empty member follows.
+    """
+    members = (gzip.compress(record, compresslevel=6, mtime=0) for record in records.to_pylist())
+    ended = (member if member[-1] == 0 else member + gzip.compress(b"", mtime=0) for member in members)
+    return pa.array([member[:-1] for member in ended], pa.binary())
+
+
 def _read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
     held, held_bytes = [], 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import re
+import zlib
 from pathlib import Path
 from random import Random
 
@@ -33,6 +34,16 @@ def split_strictly(content: bytes) -> list[bytes]:
     return records
 
 
+def gzip_members(content: bytes) -> list[bytes]:
+    members = []
+    while content:
+        stream = zlib.decompressobj(wbits=31)
+        members.append(stream.decompress(content))
+        assert stream.eof
+        content = stream.unused_data
+    return members
+
+
 def foreign_record(kind: str, block: bytes, content_type: str = "application/http; msgtype=response") -> bytes:
     header = f"WARC/1.0\r\nwarc-type:  {kind}\r\nContent-Length: {len(block)}\r\nContent-Type: {content_type}"
     return header.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
@@ -58,6 +69,15 @@ def test_pages_make_the_round_trip(request, tmp_path, session_name, least_bytes)
     assert bag(records.selectExpr("concat(head, payload)")) == in_files
 
 
+def test_each_record_is_compressed_on_its_own_whatever_its_size(spark, tmp_path):
+    pages = dict(enumerate(["<p>small</p>", "x" * 2**24, "", "<p>small</p>", "\0"]))
+    rows = frame(spark, [(page_id, "a", html) for page_id, html in pages.items()], PAGES)
+    store_pages(rows, f"{tmp_path}/store").export(f"{tmp_path}/warc")
+    members = [member for path in (tmp_path / "warc").glob("*.warc.gz") for member in gzip_members(path.read_bytes())]
+    assert [len(split_strictly(member)) for member in members if member] == [1] * len(pages)
+    assert bag(list_pages(read_warc(spark, f"{tmp_path}/warc")), *LISTED) == bag(page_listing(pages, 0))
+
+
 def test_odd_ids_and_addresses_cannot_break_a_header(spark, tmp_path):
     rows = [(None, "a", "same"), (2, "http://é.example/a b\r\nWARC-Type: forged", "same"), (3, None, "same")]
     listed = list_pages(store_pages(frame(spark, rows, PAGES), f"{tmp_path}/store").records())
