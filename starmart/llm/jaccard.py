@@ -32,6 +32,8 @@ from starmart.sources.scratch import written, written_and_measured
 _BLOCK_ROWS, _BLOCK_ENTRIES = 1000, 1_000_000
 _PANEL_COLUMNS = 1024
 
+_STARS = "doc_id bigint, root bigint"
+
 
 class SimilarPairs(NamedTuple):
     """``members`` has ``doc_id``, ``n_shingles`` and ``representative``, the smallest id with the same non-empty set.
@@ -47,9 +49,25 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Sim
     """All links between different sets. A group of near copies can have as many as the square of its size."""
     with workspace(docs.sparkSession, "pairs") as steps:
         members, matrix = _build_matrix(docs, similarity, steps)
-        tiles = matrix.tiles_around(matrix.postings.withColumn("is_open", F.lit(True)))
-        pairs = matrix.multiply(tiles, _pairs, "left_id bigint, right_id bigint, overlap bigint, union_size bigint")
-        return SimilarPairs(members.drop("copies"), written(pairs))
+        schema = "left_id bigint, right_id bigint, overlap bigint, union_size bigint"
+        return SimilarPairs(members.drop("copies"), written(matrix.multiply(matrix.all_tiles(), _pairs, schema)))
+
+
+def link_counts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``, the other documents it links to.
+
+    Links are counted inside their tiles, so the result has one row per document however many there are. Every
+    candidate pair is multiplied; ``near_duplicate_groups`` gives the same groups with less work.
+    """
+    with workspace(docs.sparkSession, "links") as steps:
+        members, matrix = _build_matrix(docs, similarity, steps)
+        equals = written(members.groupBy("representative").agg(F.expr("count(*) AS equals")))
+        tiles = lookup(matrix.all_tiles(), equals.withColumnRenamed("representative", "doc_id"), ["doc_id"])
+        found = written(matrix.multiply(tiles, _counted_stars, f"{_STARS}, links bigint"), steps / "found")
+        links = written(found.groupBy(F.col("doc_id").alias("representative")).agg(F.sum("links").alias("links")))
+        grouped = _with_components(members, found.drop("links"))
+    counted = lookup(grouped, equals.join(links, "representative", "left"), ["representative"], keys_from=members)
+    return counted.selectExpr("doc_id", "n_shingles", "component_id", "equals - 1 + coalesce(links, 0) AS n_links")
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -61,22 +79,15 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     with workspace(docs.sparkSession, "groups") as steps:
         members, matrix = _build_matrix(docs, similarity, steps)
-        stars = "doc_id bigint, root bigint"
-        first = written(matrix.multiply(matrix.tiles_by_leader(), _stars, stars), steps / "first")
+        first = written(matrix.multiply(matrix.tiles_by_leader(), _stars, _STARS), steps / "first")
         rooted = lookup(matrix.postings, first.where("doc_id <> root"), ["doc_id"])
         rooted = written(rooted.withColumn("root", F.coalesce("root", "doc_id")), steps / "rooted")
         main = F.expr("max(IF(doc_id = hub.doc_id, root, NULL)) AS main")
         divided = rooted.groupBy("column").agg(main, F.expr("min(root) <> max(root) AS divided")).where("divided")
         unsettled = lookup(rooted, written(divided, steps / "divided"), ["column"], "inner")
         tiles = matrix.tiles_around(unsettled.withColumn("is_open", F.expr("root <> main")))
-        second = written(matrix.multiply(tiles, _stars, stars), steps / "second")
-
-        grouped = connected_groups(first.union(second), "doc_id", "root")
-        smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("smallest"))
-        named = written(lookup(grouped, smallest, ["component"]).selectExpr("doc_id AS representative", "smallest"))
-    return lookup(members, named, ["representative"]).selectExpr(
-        "doc_id", "n_shingles", "coalesce(smallest, representative) AS component_id", "copies"
-    )
+        second = written(matrix.multiply(tiles, _stars, _STARS), steps / "second")
+        return _with_components(members, first.union(second)).select("doc_id", "n_shingles", "component_id", "copies")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -89,6 +100,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.groupBy("doc_id").agg(F.max_by(F.struct("*"), whole_text("text")).alias("row")).select("row.*")
 
 
+def _with_components(members: DataFrame, stars: DataFrame) -> DataFrame:
+    """Add the ``component_id``: the smallest id that a member's representative reaches through ``stars``."""
+    grouped = connected_groups(stars, "doc_id", "root")
+    smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("smallest"))
+    named = written(lookup(grouped, smallest, ["component"]).selectExpr("doc_id AS representative", "smallest"))
+    component_id = F.coalesce("smallest", "representative")
+    return lookup(members, named, ["representative"]).withColumn("component_id", component_id).drop("smallest")
+
+
 def _build_matrix(docs: DataFrame, similarity: Similarity, steps: Folder) -> tuple[DataFrame, _Matrix]:
     """Each document with its representative, and the matrix of the representatives."""
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text("text").alias("text"))
@@ -147,6 +167,10 @@ class _Matrix:
         blocks = self._blocks(self.postings.withColumn("is_open", F.lit(True)))
         return blocks.selectExpr("explode(array(doc_id, leader)) AS doc_id", "block", "block AS other").distinct()
 
+    def all_tiles(self) -> DataFrame:
+        """Tiles that cover every candidate pair exactly once."""
+        return self.tiles_around(self.postings.withColumn("is_open", F.lit(True)))
+
     def tiles_around(self, postings: DataFrame) -> DataFrame:
         """Tiles that cover every two ``postings`` of one column of which at least one ``is_open``.
 
@@ -168,7 +192,10 @@ class _Matrix:
         )
 
     def multiply(self, tiles: DataFrame, report: Callable[[pa.Table, _Links], pa.Table], schema: str) -> DataFrame:
-        """Send each ``doc_id`` to the tile of its ``block`` and the ``other`` one, and report each tile's links."""
+        """Send each ``doc_id`` to the tile of its ``block`` and the ``other`` one, and report each tile's links.
+
+        Further columns of ``tiles`` go with it.
+        """
         percent = self._percent
 
         def multiply_tile(tile: pa.Table) -> pa.Table:
@@ -176,8 +203,8 @@ class _Matrix:
             return report(tile, _links(tile, percent))
 
         sides = tiles.selectExpr(
-            "doc_id", "least(block, other) AS low", "greatest(block, other) AS high", "block > other AS is_right"
-        )
+            "*", "least(block, other) AS low", "greatest(block, other) AS high", "block > other AS is_right"
+        ).drop("block", "other")
         loaded = lookup(written(sides, self._steps.unique("tiles")), self._rows, ["doc_id"], "inner")
         return loaded.groupBy("low", "high").applyInArrow(multiply_tile, schema)
 
@@ -245,3 +272,10 @@ def _stars(tile: pa.Table, links: _Links) -> pa.Table:
         left, right = root[left[apart]], root[right[apart]]
     ids, linked = tile["doc_id"].to_numpy(), np.bincount(root)[root] > 1
     return pa.table({"doc_id": ids[linked], "root": ids[root[linked]]})
+
+
+def _counted_stars(tile: pa.Table, links: _Links) -> pa.Table:
+    """The ``_stars`` with each document's ``links`` in the tile. A partner counts with all its ``equals``."""
+    ends, partners = np.concatenate([links.left, links.right]), np.concatenate([links.right, links.left])
+    counts = np.bincount(ends, tile["equals"].to_numpy()[partners]).astype(np.int64)
+    return _stars(tile, links).append_column("links", pa.array(counts[counts > 0]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from random import Random
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 
 from starmart.llm import incidence, jaccard
 from starmart.llm.incidence import Similarity, shingle_sets
-from starmart.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from starmart.llm.jaccard import drop_near_duplicates, link_counts, near_duplicate_groups, similar_pairs
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import bag, frame, losing_first_attempts
@@ -74,6 +75,16 @@ def test_pairs_equal_all_pairs_between_representatives(spark, small_blocks):
     assert bag(found.pairs) == bag(brute_force.links({doc_id: own for own, doc_id in firsts.items()}, 70))
 
 
+def test_link_counts_equal_those_of_all_pairs(spark, small_blocks):
+    texts = families(3)
+    sets = {doc_id: brute_force.shingles(text, 5) for doc_id, text in enumerate(texts)}
+    links = brute_force.links(sets, 80)
+    smallest, counts = brute_force.components(sets, links), Counter(doc_id for link in links for doc_id in link[:2])
+    docs = with_clashing_columns(documents(spark, texts))
+    expected = [(doc_id, len(sets[doc_id]), smallest[doc_id], counts[doc_id]) for doc_id in sets]
+    assert bag(link_counts(docs.union(docs.where("doc_id < 30")))) == bag(expected)
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     texts = [" ".join(f"{letter}{word}" for word in range(count)) for letter, count in zip("aabb", (23, 20, 23, 19))]
     groups = near_duplicate_groups(documents(spark, texts), Similarity(4, 85))
@@ -98,3 +109,4 @@ def test_lost_tasks_change_no_group(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
+    assert link_counts(documents(spark, [])).collect() == []
