@@ -15,7 +15,7 @@ from starmart.session import shuffle_partitions
 # The hash of each hot key, and into how many pieces its rows are cut.
 Spread = dict[int, int]
 
-_SALT = "_salt"
+SALT = "_salt"
 
 # Hot keys are found in this share of the rows. It only decides where rows are joined, never whether.
 _PROBED_SHARE = 0.02
@@ -60,10 +60,10 @@ def lookup(
         (spread,) = spreads(rows if keys_from is None else keys_from, [(table, keys)])
     keys = list(keys)
     if spread:
-        rows, table = _salted(rows, table, keys, spread)
-        keys.append(_SALT)
+        rows, table = salted(rows, table, keys, spread)
+        keys.append(SALT)
     joined = join_null_safe(rows, table, keys, how) if null_safe else rows.join(table, keys, how)
-    return joined.drop(_SALT) if spread else joined
+    return joined.drop(SALT) if spread else joined
 
 
 def spreads(rows: DataFrame, joins: Sequence[tuple[DataFrame, Sequence[str]]]) -> list[Spread]:
@@ -97,7 +97,7 @@ def hot_keys(rows: DataFrame, key_lists: Sequence[Sequence[str]]) -> list[Spread
     return found
 
 
-def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], pieces: Spread) -> tuple[DataFrame, DataFrame]:
+def salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], pieces: Spread) -> tuple[DataFrame, DataFrame]:
     """Both sides with a salt: one of its key's pieces on each row, and every piece on the table's side."""
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if any(row_types[key] != table_types[key] for key in keys):
@@ -109,8 +109,8 @@ def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], pieces: Spre
     content = [quoted(name) for name, data_type in row_types.items() if data_type in _EXACT_TYPES]
     spread = f"bigint(hash({', '.join(content) or 0})) + spark_partition_id()"
     return (
-        rows.withColumn(_SALT, F.expr(f"IF({is_hot}, int(pmod({spread}, {piece_count})), 0)")),
-        table.withColumn(_SALT, F.expr(f"explode(sequence(0, IF({is_hot}, {piece_count} - 1, 0)))")),
+        rows.withColumn(SALT, F.expr(f"IF({is_hot}, int(pmod({spread}, {piece_count})), 0)")),
+        table.withColumn(SALT, F.expr(f"explode(sequence(0, IF({is_hot}, {piece_count} - 1, 0)))")),
     )
 
 
