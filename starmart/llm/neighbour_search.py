@@ -29,13 +29,16 @@ from starmart.llm.neighbour_graph import (
     with_floors,
 )
 from starmart.llm.tasks import prepare_tasks, workspace
-from starmart.operators.joins import lookup, spreads
+from starmart.operators.joins import SALT, Spread, lookup, salted, spreads
 from starmart.operators.ordering import top_per_group
 from starmart.sources.folders import Folder
 from starmart.sources.scratch import written
 
 _INNER_PRODUCT = "aggregate(zip_with(vector, other, (a, b) -> a * double(b)), 0D, (total, product) -> total + product)"
 
+# Blocks beyond these draw under a thousandth of the links each, and one task answers for each of them.
+_MOST_COPIED_BLOCKS = 1000
+
 _log = logging.getLogger("starmart")
 
 
@@ -91,9 +94,10 @@ def _search(index: GraphIndex, queries: DataFrame, count: int, search: Search) -
         beams, renewed = keep_best(None, _entry_edges(index, distinct, steps), search.beam, steps)
         links = index.links.withColumnRenamed("node", "neighbour")
         (hubs,) = spreads(index.links.selectExpr("explode(neighbours) AS neighbour"), [(links, ["neighbour"])])
+        busy = _busy_blocks(index)
         while renewed > search.tolerance:
             reached = lookup(beams.where("fresh"), links, ["neighbour"], "inner", spread=hubs)
-            edges = _score(index, with_floors(distinct, beams, search.beam), reached)
+            edges = _score(index, with_floors(distinct, beams, search.beam), reached, busy)
             beams, renewed = keep_best(beams, edges, search.beam, steps)
         best = beams.where(f"place <= {count + 1}").groupBy("node").agg(F.collect_list("neighbour").alias("best"))
         found = lookup(queries, best.join(distinct, "node").drop("node"), ["vector"], "inner")
@@ -114,7 +118,22 @@ def _entry_edges(index: GraphIndex, queries: DataFrame, steps: Folder) -> DataFr
     return starts.selectExpr("node", "neighbour", f"{_INNER_PRODUCT} AS score")
 
 
-def _score(index: GraphIndex, queries: DataFrame, reached: DataFrame) -> DataFrame:
+def _busy_blocks(index: GraphIndex) -> Spread:
+    """The blocks that several times the mean number of links lead to, each with that multiple.
+
+    Nearly every query reaches a hub, so its block is copied to that many tasks. This at most doubles the blocks.
+    """
+    layout = index.layout
+    if layout.blocks == 1:
+        return {}
+    targets = index.links.selectExpr("explode(neighbours) AS node")
+    counts = targets.select(F.xxhash64(layout.block_of(F.col("node"))).alias("key")).rollup("key").count()
+    busiest = counts.orderBy(F.desc("count"), F.asc_nulls_first("key")).take(_MOST_COPIED_BLOCKS + 1)
+    multiples = {key: links * layout.blocks // busiest[0]["count"] for key, links in busiest[1:]}
+    return {key: multiple for key, multiple in multiples.items() if multiple > 1}
+
+
+def _score(index: GraphIndex, queries: DataFrame, reached: DataFrame, busy: Spread) -> DataFrame:
     """Edges from each query to those of the ``neighbours`` it has ``reached`` that are at or above its floor."""
     layout = index.layout
 
@@ -133,9 +152,13 @@ def _score(index: GraphIndex, queries: DataFrame, reached: DataFrame) -> DataFra
     requests = queries.join(wanted, "node").mapInArrow(
         by_block, "node bigint, vector array<double>, floor double, block bigint, nodes array<bigint>"
     )
+    blocks, keys = index.blocks, ["block"]
+    if busy:
+        requests, blocks = salted(requests, blocks, keys, busy)
+        keys.append(SALT)
     # A block has no node, so it sorts before its requests, and those can stream past it however many they are.
-    together = requests.unionByName(index.blocks, allowMissingColumns=True)
-    return together.repartition("block").sortWithinPartitions("block", "node").mapInArrow(_answer, EDGES)
+    together = requests.unionByName(blocks, allowMissingColumns=True)
+    return together.repartition(*keys).sortWithinPartitions("block", "node").mapInArrow(_answer, EDGES)
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from starmart.llm import neighbour_graph
+from starmart.llm import neighbour_graph, neighbour_search
 from starmart.llm.neighbour_graph import Descent, build_index
 from starmart.llm.neighbour_search import Search, nearest_neighbours
 from tests.llm import brute_force
@@ -64,6 +64,20 @@ def test_outliers_that_share_no_cell_with_the_rest_get_all_their_neighbours(spar
     assert bag(found.rows, "query_id") == {(0,): 20, (1,): 20, (2,): 20} and found.recall >= 0.92
 
 
+def test_the_block_of_the_hubs_is_shared_out_and_loses_no_answer(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "_NUMBERS_PER_BLOCK", 500)
+    layout = neighbour_graph.Layout(size=300, dimensions=16, blocks=10, seed=0)
+    vectors = {
+        at: [float(round(100 * abs(value))) * (64 if layout.block_of(at) == 3 else 1) for value in own]
+        for at, own in random_vectors(300, seed=6).items()
+    }
+    embeddings = frame(spark, vectors.items(), EMBEDDINGS)
+    index = build_index(embeddings)
+    (copies,) = neighbour_search._busy_blocks(index).values()
+    assert index.layout == layout and copies >= 5
+    assert bag(nearest_neighbours(index, embeddings, 20).rows) == bag(brute_force.nearest(vectors, vectors, 20))
+
+
 def test_ties_copies_and_odd_vectors(spark):
     usable = {vec_id: [float(vec_id % 3), 1.0] for vec_id in range(90)} | {90: [-1.0, -1.0], 91: [1e30, 0.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
