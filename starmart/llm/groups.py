@@ -26,20 +26,25 @@ def in_chunks(rows: DataFrame, group_by: Sequence[str], member: str, share: Colu
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose ``doc_id`` is not among the stored, distinct ``ids``; null matches null.
+    """The rows of ``docs``, unchanged, whose ``doc_id`` is not among the stored, distinct ``ids``; null matches null."""
+    return split_by_ids(docs, ids)[0]
 
-    An anti-join would shuffle every text to drop a few. So the ids are hashed into a bit set of fixed size, 8 MB,
-    and only the rows whose bit is set go through the join. With too many ids for that to help, all rows do.
+
+def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` whose ``doc_id`` is not among the stored, distinct ``ids``, and those whose id is.
+
+    A join would shuffle every text to pick a few. So the ids are hashed into a bit set of fixed size, 8 MB, and
+    only the rows whose bit is set go through the join. With too many ids for that to help, all rows do.
     """
 
-    def exact(rows: DataFrame) -> DataFrame:
-        return rows.alias("rows").join(ids.alias("ids"), F.expr("rows.doc_id <=> ids.doc_id"), "left_anti")
+    def exact(rows: DataFrame, how: str) -> DataFrame:
+        return rows.alias("rows").join(ids.alias("ids"), F.expr("rows.doc_id <=> ids.doc_id"), how)
 
     if ids.count() > 32 * _FILTER_WORDS:
-        return exact(docs)
+        return exact(docs, "left_anti"), exact(docs, "left_semi")
     word = f"pmod(xxhash64(string(doc_id)) >> 6, {_FILTER_WORDS})"
     bit = "shiftleft(1L, int(xxhash64(string(doc_id)) & 63))"
     words = ids.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bit}) AS bits")).alias("filter")
     is_set = F.expr(f"filter.word = {word} AND filter.bits & {bit} <> 0")
     clear, doubtful = (docs.join(F.broadcast(words), is_set, how) for how in ("left_anti", "left_semi"))
-    return clear.union(exact(doubtful))
+    return clear.union(exact(doubtful, "left_anti")), exact(doubtful, "left_semi")

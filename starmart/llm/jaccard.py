@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import arrays
-from starmart.llm.groups import in_chunks, without_ids
+from starmart.llm.groups import in_chunks, split_by_ids
 from starmart.llm.incidence import Similarity, matrix_rows, set_profiles
 from starmart.llm.tasks import whole_text, workspace
 from starmart.operators.components import connected_groups
@@ -94,10 +94,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Of each group, one row with the smallest ``doc_id``, unchanged."""
     groups = near_duplicate_groups(docs, similarity).where("doc_id <> component_id OR copies > 1")
     groups, found = written_and_measured(groups, repeated="count_if(doc_id = component_id)")
-    kept = without_ids(docs.where("doc_id IS NOT NULL"), groups.where("doc_id <> component_id").select("doc_id"))
+    kept, others = split_by_ids(docs.where("doc_id IS NOT NULL"), groups.select("doc_id"))
     if not found["repeated"]:
         return kept
-    return kept.groupBy("doc_id").agg(F.max_by(F.struct("*"), whole_text("text")).alias("row")).select("row.*")
+    repeated = others.join(groups.where("doc_id = component_id"), "doc_id", "left_semi")
+    chosen = repeated.groupBy("doc_id").agg(F.max_by(F.struct("*"), whole_text("text")).alias("row"))
+    return kept.unionByName(chosen.select("row.*"))
 
 
 def _with_components(members: DataFrame, stars: DataFrame) -> DataFrame:
@@ -127,9 +129,7 @@ def _build_matrix(docs: DataFrame, similarity: Similarity, steps: Folder) -> tup
         disputed="count_if(disputed)",
     )
     if found["disputed"]:
-        texts = written(texts.groupBy("doc_id").agg(F.max("text").alias("text")), steps / "texts")
-        settled = set_profiles(texts, similarity).join(profiles.select("doc_id", "copies"), "doc_id")
-        profiles = written(settled, steps / "settled")
+        texts, profiles = _settle_disputes(texts, profiles, similarity, steps)
     sets = profiles.where("size > 0").groupBy("fingerprint", "size").agg(F.min("doc_id").alias("first"))
     sets = written(sets, steps / "sets")
     members = lookup(profiles, sets.drop("size"), ["fingerprint"]).selectExpr(
@@ -139,6 +139,18 @@ def _build_matrix(docs: DataFrame, similarity: Similarity, steps: Folder) -> tup
     return written(members), _Matrix(written(rows, steps / "rows"), similarity, steps)
 
 
+def _settle_disputes(
+    texts: DataFrame, profiles: DataFrame, similarity: Similarity, steps: Folder
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables with only the greatest text of each id that has several sets. No other text is moved."""
+    disputed = written(profiles.where("disputed").select("doc_id", "copies"), steps / "disputed")
+    undisputed, rivals = split_by_ids(texts, disputed.select("doc_id"))
+    winners = written(rivals.groupBy("doc_id").agg(F.max("text").alias("text")), steps / "winners")
+    settled = set_profiles(winners, similarity).join(disputed, "doc_id")
+    profiles = profiles.where("NOT disputed").drop("disputed").unionByName(settled)
+    return undisputed.unionByName(winners), written(profiles, steps / "settled")
+
+
 class _Matrix:
     """Stored rows, with the ``postings`` of the prefix columns that two or more of them share.
 

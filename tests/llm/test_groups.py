@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm import groups
-from starmart.llm.groups import in_chunks, without_ids
+from starmart.llm.groups import in_chunks, split_by_ids, without_ids
 from starmart.sources.scratch import scratch_folder
 from tests.support import bag, frame
 
@@ -24,5 +24,6 @@ def test_dropping_ids_is_exact_however_full_the_bit_set_is(wide_spark, monkeypat
     monkeypatch.setattr(groups, "_FILTER_WORDS", words)
     rows, dropped = [(doc_id, "word") for doc_id in (None, *range(-500, 500))] * 2, {None, *range(-500, 500, 10)}
     ids = frame(wide_spark, [(doc_id,) for doc_id in dropped], "doc_id bigint")
-    kept = without_ids(frame(wide_spark, rows, "doc_id int, word string"), ids)
-    assert bag(kept) == bag(row for row in rows if row[0] not in dropped)
+    docs = frame(wide_spark, rows, "doc_id int, word string")
+    assert bag(without_ids(docs, ids)) == bag(row for row in rows if row[0] not in dropped)
+    assert bag(split_by_ids(docs, ids)[1]) == bag(row for row in rows if row[0] in dropped)
