@@ -26,7 +26,7 @@ def in_chunks(rows: DataFrame, group_by: Sequence[str], member: str, share: Colu
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose ``doc_id`` is not among the stored, distinct ``ids``; null matches null."""
+    """The rows of ``docs`` whose ``doc_id`` is not among the stored, distinct ``ids``; null matches null."""
     return split_by_ids(docs, ids)[0]
 
 
