@@ -159,19 +159,20 @@ class _Matrix:
 
     Linked sets differ in a bounded share of their summed sizes, and all private shingles count against that. What a
     document leaves of its part is its *slack*. It is dropped from a column where no other has enough to make up for
-    it, which spares comparing the many pages that add a little of their own to one template.
+    it, which spares comparing the many pages that add a little of their own to one template. Hubs are chosen among the
+    documents that remain, because a column's other postings are judged against the group of its hub's posting.
     """
 
     def __init__(self, rows: DataFrame, similarity: Similarity, steps: Folder):
         self._rows, self._percent, self._steps = rows.drop("prefix"), similarity.percent, steps
         slack = f"{100 - similarity.percent} * size - {100 + similarity.percent} * private AS slack"
         postings = rows.selectExpr("explode(prefix) AS column", "doc_id", "size", "private", slack)
-        hubs = (
-            postings.groupBy("column")
-            .agg(*map(F.expr, ["min(struct(private, doc_id)) AS hub", "max(slack) AS most_slack", "count(*) AS uses"]))
-            .where("uses > 1 AND most_slack >= 0")
-        )
-        postings = lookup(postings, written(hubs, steps / "hubs"), ["column"], "inner").where("slack + most_slack >= 0")
+        shared = postings.groupBy("column").agg(F.expr("max(slack) AS most_slack"), F.expr("count(*) AS uses"))
+        shared = written(shared.where("uses > 1 AND most_slack >= 0"), steps / "shared")
+        postings = lookup(postings, shared, ["column"], "inner").where("slack + most_slack >= 0")
+        postings = written(postings.select("column", "doc_id", "size", "private"), steps / "remaining")
+        hubs = postings.groupBy("column").agg(F.expr("min(struct(private, doc_id)) AS hub"), F.expr("count(*) AS uses"))
+        postings = lookup(postings, written(hubs.where("uses > 1"), steps / "hubs"), ["column"], "inner")
         self.postings = written(postings.select("column", "doc_id", "size", "hub"), steps / "postings")
 
     def tiles_by_leader(self) -> DataFrame:

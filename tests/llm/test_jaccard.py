@@ -66,6 +66,19 @@ def test_groups_equal_those_of_all_pairs(request, small_blocks, session_name, si
     assert bag(groups) == bag((doc_id, len(sets[doc_id]), smallest[doc_id], 1) for doc_id in sets)
 
 
+@pytest.mark.parametrize(("similarity", "length"), [(Similarity(4, 85), 26), (Similarity(5, 80), 20)])
+def test_pages_of_one_template_stay_one_group_beside_a_page_without_slack(spark, small_blocks, similarity, length):
+    template = [f"word{place}" for place in range(length)]
+    # The first page wins the tie for the fewest private shingles, but is a word too short to link to any other.
+    bodies = [template[:-1], *[template] * 150]
+    texts = [" ".join([*body, f"own{doc_id}", f"end{doc_id}"]) for doc_id, body in enumerate(bodies)]
+    sets = {doc_id: brute_force.shingles(text, similarity.words) for doc_id, text in enumerate(texts)}
+    smallest = brute_force.components(sets, brute_force.links(sets, similarity.percent))
+    groups = near_duplicate_groups(documents(spark, texts), similarity)
+    assert len(bag(groups, "component_id")) == 2
+    assert bag(groups) == bag((doc_id, len(sets[doc_id]), smallest[doc_id], 1) for doc_id in sets)
+
+
 def test_pairs_equal_all_pairs_between_representatives(spark, small_blocks):
     texts, firsts = families(2), {}
     sets = {doc_id: brute_force.shingles(text, 5) for doc_id, text in enumerate(texts)}
