@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,6 @@ class Training:
 
     most_rows: int = 4000
     most_bytes: int = 8 * 2**20
-    subwords: int = 2048
     dimensions: int = 16
     rounds: int = 2
     steps: int = 300
@@ -112,7 +112,7 @@ def train(sample: Sample, training: Training = Training()) -> ToxicityModel:
         counts = np.array([len(rows) + 1 for rows in members]) + [1, 0]
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros((0, 1)), np.zeros((1, 2)), np.log(counts))
     words = _words_of(sample.texts)
-    vocabulary, is_suspect = _telling_subwords(words, sample.labels, training.subwords)
+    vocabulary, is_suspect = _telling_subwords(words, sample.labels)
     passages = _Passages(words, vocabulary)
 
     random = np.random.default_rng(training.seed)
@@ -126,7 +126,7 @@ def train(sample: Sample, training: Training = Training()) -> ToxicityModel:
 
 
 def _descend(
-    model: ToxicityModel, bags: np.ndarray, members: list[np.ndarray], random: np.random.Generator, training: Training
+    model: ToxicityModel, bags: list[_Bag], members: list[np.ndarray], random: np.random.Generator, training: Training
 ) -> None:
     """Improve the model's weights in place with Adam, on batches that hold the ``members`` of both classes equally.
 
@@ -138,20 +138,37 @@ def _descend(
     optimizer = Adam([embeddings, output, bias])
     wanted = np.repeat(np.eye(2, dtype=np.float32), training.batch_rows // 2, axis=0)
     for step in range(training.steps):
-        batch = bags[np.concatenate([random.choice(rows, len(wanted) // 2) for rows in members])]
-        batch *= (random.random(batch.shape, np.float32) >= training.dropout) / np.float32(1 - training.dropout)
-        hidden = batch @ embeddings
-        logits = hidden @ output + bias
+        batch = [bags[text] for texts in members for text in random.choice(texts, len(wanted) // 2)]
+        owners = np.repeat(np.arange(len(batch)), [len(bag.rows) for bag in batch])
+        rows, weights = map(np.concatenate, zip(*batch))
+        draws = np.concatenate([random.random(len(embeddings), np.float32)[bag.rows] for bag in batch])
+        weights *= (draws >= training.dropout) / np.float32(1 - training.dropout)
+        logits = _sparse_product(owners, rows, weights, embeddings @ output, len(batch)) + bias
         error = (np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)) - wanted) / len(wanted)
+        subword_error = _sparse_product(rows, owners, weights, error, len(embeddings))
         direction = embeddings / (np.linalg.norm(embeddings, axis=1, keepdims=True) + 1e-3)
         gradients = [
-            batch.T @ (error @ output.T) + training.sparsity * direction,
-            hidden.T @ error + training.sparsity * output,
+            subword_error @ output.T + training.sparsity * direction,
+            embeddings.T @ subword_error + training.sparsity * output,
             error.sum(axis=0),
         ]
         optimizer.step(gradients, training.learning_rate * (1 - step / training.steps))
 
 
+def _sparse_product(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, height: int
+) -> np.ndarray:
+    """A matrix of ``height`` rows, zero except for ``values`` at ``rows`` and ``columns``, times a ``dense`` one."""
+    return np.stack([np.bincount(rows, values * each[columns], height) for each in dense.T], axis=1).astype(np.float32)
+
+
+class _Bag(NamedTuple):
+    """The ``rows`` of the vocabulary that occur in a passage, and their ``weights`` in its mean."""
+
+    rows: np.ndarray
+    weights: np.ndarray
+
+
 class _Passages:
     """The passages of a batch of texts as bags of subwords. ``offsets`` divide them into texts, at least one each.
 
@@ -168,7 +185,7 @@ class _Passages:
         ends = starts + np.minimum(lengths, _PASSAGE_WORDS)[text]
 
         self._word, self._row, counts = _known_subwords(words.distinct, vocabulary)
-        self._shape = len(counts), len(vocabulary)
+        self._word_count = len(counts)
         known = np.flatnonzero((np.bincount(self._word, minlength=len(counts)) > 0)[words.codes])
         first, last = np.searchsorted(known, [starts, ends])
         offsets = arrays.offsets_of(last - first)
@@ -183,23 +200,24 @@ class _Passages:
 
     def means(self, values: np.ndarray) -> np.ndarray:
         """Each passage's mean of ``values``, which has a number for each row of the vocabulary."""
-        by_word = np.bincount(self._word, values[self._row], self._shape[0])
+        by_word = np.bincount(self._word, values[self._row], self._word_count)
         return arrays.sums_of(by_word[self._codes] * self._weights, self._code_offsets)
 
     def worst(self, margins: np.ndarray) -> np.ndarray:
         """The number of each text's passage with the greatest margin."""
         return np.lexsort((-margins, arrays.owners_of(self.offsets)))[self.offsets[:-1]]
 
-    def bags(self, chosen: np.ndarray) -> np.ndarray:
-        """For each ``chosen`` passage, the weight of each row of the vocabulary in its mean."""
-        words, rows = self._shape
-        by_word = arrays.offsets_of(np.bincount(self._word, minlength=words))
+    def bags(self, chosen: np.ndarray) -> list[_Bag]:
+        """The bag of each ``chosen`` passage. Its size follows the passage, not the vocabulary."""
+        by_word = arrays.offsets_of(np.bincount(self._word, minlength=self._word_count))
         rows_of_words = arrays.unflatten(self._row[np.argsort(self._word, kind="stable")], by_word)
-        bags = np.zeros((len(chosen), rows), np.float32)
-        for bag, passage in zip(bags, chosen):
+        bags = []
+        for passage in chosen:
             own = slice(*self._code_offsets[passage : passage + 2])
             found, offsets = arrays.flatten(rows_of_words.take(self._codes[own]), self._row.dtype)
-            bag[:] = np.bincount(found, self._weights[own][arrays.owners_of(offsets)], rows)
+            rows, places = np.unique(found, return_inverse=True)
+            weights = np.bincount(places, self._weights[own][arrays.owners_of(offsets)])
+            bags.append(_Bag(rows, weights.astype(np.float32)))
         return bags
 
 
@@ -238,8 +256,8 @@ def _tally(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return *np.divmod(pairs.to_numpy(), 1 << 32), times.to_numpy()
 
 
-def _telling_subwords(words: Words, labels: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of up to ``count`` subwords that differ most between the classes, and whether each leans toxic.
+def _telling_subwords(words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all subwords that differ between the classes, most telling first, and whether each leans toxic.
 
     The measure is a likelihood-ratio test. A word counts once per text, so that a text that repeats it over and over
     is a single witness.
@@ -258,5 +276,5 @@ def _telling_subwords(words: Words, labels: np.ndarray, count: int) -> tuple[np.
         telling = (evidence > _LEAST_EVIDENCE) & (rates.max(axis=0) > _LEAST_CONTRAST * rates.min(axis=0))
         candidates.append((distinct[telling], evidence[telling], (rates[1] > rates[0])[telling]))
     hashes, evidence, is_suspect = map(np.concatenate, zip(*candidates))
-    best = np.argsort(-evidence, kind="stable")[:count]
-    return hashes[best], is_suspect[best]
+    order = np.argsort(-evidence, kind="stable")
+    return hashes[order], is_suspect[order]

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from starmart.llm.labels import bounded_sample, known_labels
+from starmart.llm.labels import Sample, bounded_sample, known_labels
 from starmart.llm.quality_model import STATISTICS, fit_quality, score_quality, with_statistics
-from starmart.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from starmart.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity, train
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import bag, frame
 
@@ -65,6 +66,17 @@ def test_toxic_texts_go_also_if_their_spelling_was_never_seen(spark, toxicity, i
     assert dropped <= toxic and len(dropped) >= least_recall * len(toxic)
 
 
+def test_the_rarer_words_of_a_large_toxic_vocabulary_are_learnt_too():
+    random = Random(7)
+    # Random letters, made up for the test, stand for insults. A text uses only one, so each has to be learnt.
+    common, rare = (["".join(random.choices(ascii_lowercase, k=8)) for _ in range(100)] for _ in range(2))
+    clean = [prose(random, random.randint(30, 200)) for _ in range(3300)]
+    toxic = [insulting(random, [insult]) for insult in common * 20 + rare * 13]
+    model = train(Sample(pa.array(clean[:-100] + toxic[:-100]), np.repeat([0, 1], 3200)))
+    flagged = [int(sum(model.score(pa.array(texts[-100:])).to_numpy() >= 0.5)) for texts in (clean, toxic)]
+    assert flagged == [0, 100]
+
+
 def test_the_end_of_a_long_text_counts_as_much_as_its_start(toxicity):
     clean, abuse = prose(Random(4), 100_000), " ".join(INSULTS * 3000)
     first, last, neither = toxicity.score(pa.array([f"{abuse} {clean}", f"{clean} {abuse}", clean])).to_pylist()
