@@ -7,6 +7,7 @@ query to the blocks that store the linked vectors. Neither the graph nor the que
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -39,6 +40,9 @@ _INNER_PRODUCT = "aggregate(zip_with(vector, other, (a, b) -> a * double(b)), 0D
 # Blocks beyond these draw under a thousandth of the links each, and one task answers for each of them.
 _MOST_COPIED_BLOCKS = 1000
 
+# Brute force sends its queries to every task, so it takes them in passes of about this many components.
+_QUERY_NUMBERS_PER_PASS = 2**19
+
 _log = logging.getLogger("starmart")
 
 
@@ -47,7 +51,7 @@ class Search:
     """A query keeps ``beam`` nodes. Steps end when less than the share ``tolerance`` of all beams is new.
 
     Recall is measured on ``probes`` of the queries. While it is below ``least_recall``, the search is repeated with
-    twice the beam, up to ``widest_beam``.
+    twice the beam, up to ``widest_beam``. If that still falls short, all queries are answered by brute force.
     """
 
     beam: int = 256
@@ -78,15 +82,35 @@ def nearest_neighbours(index: GraphIndex, queries: DataFrame, count: int, search
     search = replace(search, beam=max(search.beam, count + 1))
     while True:
         rows = _search(index, queries, count, search)
-        hits = truth.join(rows.selectExpr("query_id", "vec_id", "1 AS hit"), ["query_id", "vec_id"], "left")
-        recall = hits.agg(F.expr("coalesce(avg(coalesce(hit, 0)), 1)")).first()[0]
+        recall = _recall(rows, truth)
         reached = recall >= search.least_recall
         _log.log(logging.INFO if reached else logging.WARNING, "recall %.3f with a beam of %d", recall, search.beam)
-        if reached or search.beam >= min(search.widest_beam, index.layout.size):
+        if reached:
             return Neighbours(rows, recall)
+        if search.beam >= min(search.widest_beam, index.layout.size):
+            _log.warning("the widest beam falls short, so every query is compared with every node")
+            rows = _search_exactly(index, queries, count)
+            return Neighbours(rows, _recall(rows, truth))
         search = replace(search, beam=2 * search.beam)
 
 
+def _recall(rows: DataFrame, truth: DataFrame) -> float:
+    hits = truth.join(rows.selectExpr("query_id", "vec_id", "1 AS hit"), ["query_id", "vec_id"], "left")
+    return hits.agg(F.expr("coalesce(avg(coalesce(hit, 0)), 1)")).first()[0]
+
+
+def _search_exactly(index: GraphIndex, queries: DataFrame, count: int) -> DataFrame:
+    """Brute force for any number of queries, in passes of bounded size. Equal vectors are compared once."""
+    with workspace(queries.sparkSession, "exact") as steps:
+        distinct = written(queries.groupBy("vector").agg(F.min("node").alias("node")), steps / "distinct")
+        passes = max(math.ceil(distinct.count() * index.layout.dimensions / _QUERY_NUMBERS_PER_PASS), 1)
+        path = (steps / "best").path
+        for number in range(passes):
+            part = distinct.where(f"pmod(xxhash64(node), {passes}) = {number}")
+            _compare_with_all(index, part, count + 1).write.parquet(path, mode="append")
+        return _for_all_queries(index, queries, distinct, queries.sparkSession.read.parquet(path), count)
+
+
 def _search(index: GraphIndex, queries: DataFrame, count: int, search: Search) -> DataFrame:
     """Queries with equal vectors share one beam."""
     with workspace(queries.sparkSession, "search") as steps:
@@ -99,9 +123,16 @@ def _search(index: GraphIndex, queries: DataFrame, count: int, search: Search) -
             reached = lookup(beams.where("fresh"), links, ["neighbour"], "inner", spread=hubs)
             edges = _score(index, with_floors(distinct, beams, search.beam), reached, busy)
             beams, renewed = keep_best(beams, edges, search.beam, steps)
-        best = beams.where(f"place <= {count + 1}").groupBy("node").agg(F.collect_list("neighbour").alias("best"))
-        found = lookup(queries, best.join(distinct, "node").drop("node"), ["vector"], "inner")
-        return written(_ranked(index, queries, found.selectExpr("node", "explode(best) AS neighbour"), count))
+        return _for_all_queries(index, queries, distinct, beams, count)
+
+
+def _for_all_queries(
+    index: GraphIndex, queries: DataFrame, distinct: DataFrame, edges: DataFrame, count: int
+) -> DataFrame:
+    """The stored rows of all ``queries``, from the ``edges`` that were found for their ``distinct`` vectors."""
+    best = edges.where(f"place <= {count + 1}").groupBy("node").agg(F.collect_list("neighbour").alias("best"))
+    found = lookup(queries, best.join(distinct, "node").drop("node"), ["vector"], "inner")
+    return written(_ranked(index, queries, found.selectExpr("node", "explode(best) AS neighbour"), count))
 
 
 def _entry_edges(index: GraphIndex, queries: DataFrame, steps: Folder) -> DataFrame:

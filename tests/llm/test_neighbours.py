@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -78,6 +79,19 @@ def test_the_block_of_the_hubs_is_shared_out_and_loses_no_answer(spark, monkeypa
     assert bag(nearest_neighbours(index, embeddings, 20).rows) == bag(brute_force.nearest(vectors, vectors, 20))
 
 
+def test_a_graph_too_poor_for_the_widest_beam_gives_way_to_exact_answers(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_search, "_QUERY_NUMBERS_PER_PASS", 400)
+    vectors = {at: [float(round(100 * value)) for value in own] for at, own in random_vectors(300, seed=7).items()}
+    vectors[300] = vectors[0]
+    queries = {at: vectors[at] for at in range(0, 301, 5)} | {900: [1.0] * 16}
+    index = build_index(frame(spark, vectors.items(), EMBEDDINGS))
+    dead_ends = replace(index, links=index.links.selectExpr("node", "array(node) AS neighbours"))
+    search = Search(beam=16, probes=10, widest_beam=32)
+    found = nearest_neighbours(dead_ends, frame(spark, queries.items(), EMBEDDINGS), 10, search)
+    assert found.recall == 1
+    assert bag(found.rows) == bag(brute_force.nearest(vectors, queries, 10))
+
+
 def test_ties_copies_and_odd_vectors(spark):
     usable = {vec_id: [float(vec_id % 3), 1.0] for vec_id in range(90)} | {90: [-1.0, -1.0], 91: [1e30, 0.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
