@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 from dataclasses import replace
 from random import Random
@@ -10,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starmart.llm import crf
+from starmart.llm import crf, queries
 from starmart.llm.secret_examples import make_examples
 from starmart.llm.secret_scan import TAGGED, find_secrets, fit_tagger, redact_secrets
 from tests.llm.brute_force import pattern_spans
@@ -37,6 +38,20 @@ def test_pattern_spans_equal_brute_force(spark, tagger):
     assert spans == dict(enumerate(map(pattern_spans, texts))) and sum(map(len, spans.values())) > 100
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_must_be_long(spark, tmp_path):
+    expected = {
+        'é Password = "abcdefgh"': "assign:2:22",
+        "password = abcdefg": "",
+        f"token:{'ab12' * 8}": "assign:0:38,hex:6:38",
+        f"{'ab12' * 8}api_key=AKIA{'Q7' * 6}": "hex:0:33,assign:32:56,access:40:56",
+    }
+    documents(spark, list(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    for row, spans in zip(rows, expected.values(), strict=True):
+        assert ",".join(span for span in row.spans.split(",") if not span.startswith(TAGGED)) == spans
+        assert row.base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+
+
 def test_viterbi_finds_the_best_of_all_paths():
     random = np.random.default_rng(3)
     for length in list(range(6)) * 5:
