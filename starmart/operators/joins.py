@@ -102,7 +102,7 @@ def salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], pieces: Sprea
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     if any(row_types[key] != table_types[key] for key in keys):
         raise TypeError(f"join keys {keys} must have the same types on both sides")
-    is_hot = f"{_key_hash(keys)} IN ({', '.join(f'{key_hash}L' for key_hash in pieces)})"
+    is_hot = has_hot_key(keys, pieces)
     entries = ", ".join(f"{key_hash}L, {count}" for key_hash, count in pieces.items())
     piece_count = f"map({entries})[{_key_hash(keys)}]"
     # The partition number tells exact copies apart, and unlike a random number it is the same on a retry.
@@ -114,5 +114,10 @@ def salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], pieces: Sprea
     )
 
 
+def has_hot_key(keys: Sequence[str], spread: Spread) -> str:
+    """The SQL condition, never null, that a row's key is in ``spread``, which must not be empty."""
+    return f"{_key_hash(keys)} IN ({', '.join(f'{key_hash}L' for key_hash in spread)})"
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"

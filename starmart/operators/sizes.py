@@ -10,8 +10,16 @@ import math
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
+from starmart.session import shuffle_partitions
+
 _FEWEST_BYTES_PER_TASK, _MOST_BYTES_PER_TASK = 2**20, 2**27
 
+# The stored bytes that a task is given to hold in a hash table or a sort, where they take about 25 times the space.
+HELD_BYTES_PER_TASK = 2**22
+
+# What the optimizer reports for an input without statistics.
+_UNKNOWN_BYTES = 2**63 - 1
+
 # Up to this many tasks may each write a file into every partition of a folder.
 _FEW_TASKS = 32
 
@@ -41,6 +49,12 @@ def tasks_worth_using(rows: DataFrame) -> int:
     return max(min(size // _FEWEST_BYTES_PER_TASK + 1, cores), size // _MOST_BYTES_PER_TASK)
 
 
+def tasks_to_hold(rows: DataFrame) -> int:
+    """How many tasks it takes to hold the input of ``rows`` in memory. If its size is unknown, the session decides."""
+    size = scanned_bytes(rows)
+    return size // HELD_BYTES_PER_TASK + 1 if size < _UNKNOWN_BYTES else shuffle_partitions(rows.sparkSession)
+
+
 def rows_per_file(row_count: int) -> int:
     """A limit that leaves enough files for the next job to read in parallel, even if a single task writes them."""
     return max(math.ceil(row_count / _FEWEST_FILES), _FEWEST_ROWS_PER_FILE)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import has_valid_date, sale_date
 from starmart.functions.sales import IS_PRICED, measure_sums, revenue_per_unit, row_count
 from starmart.functions.text import normalised_key
+from starmart.operators.grouping import aggregate_many_groups
 from starmart.operators.joins import lookup
 from starmart.operators.mapping import to_silver
 from starmart.operators.merge import union_all
@@ -83,7 +84,9 @@ def split_valid(source: DataFrame, clean: Folder, quarantine: Folder) -> DataFra
 
 def without_copies(source: DataFrame) -> DataFrame:
     """Each distinct sale once, with its number of copies and the first and last delivery that brought it."""
-    return source.groupBy(*SALES.names).agg(
+    return aggregate_many_groups(
+        source,
+        SALES.names,
         row_count("copies"),
         F.expr("min(delivery_no) AS first_delivery"),
         F.expr("max(delivery_no) AS last_delivery"),

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from starmart.quality.source import misspelt_keys
+import pytest
+
+from starmart.operators import sizes
+from starmart.quality.source import misspelt_keys, without_copies
 from starmart.quality.timeline import lag_of_late_rows, propose_codes
 from starmart.schemas import DIM_BRANCH
-from tests.support import bag, sale, sales_frame
+from starmart.sources.dataset import read_sales
+from tests.support import bag, plan_of, rows_per_partition, sale, sales_frame, write_tables
 
 
 def test_a_broken_code_is_repaired_from_its_spelling_its_calendar_date_or_both(spark):
@@ -35,3 +39,21 @@ def test_a_key_is_a_variant_of_its_most_used_spelling_or_on_a_tie_the_smallest(s
     assert bag(misspelt_keys(sales_frame(spark, rows), [DIM_BRANCH])) == bag(
         [("branch", "B1", "b1", 2, 200), ("branch", "b1\t", "b1", 1, 100), ("branch", "b2", "B2", 1, 100)]
     )
+
+
+@pytest.mark.parametrize("copies", [1, 20_000])
+def test_a_large_source_loses_its_copies_in_as_many_tasks_as_its_size_needs(spark, tmp_path, monkeypatch, copies):
+    twice = [sale(revenue=revenue, delivery_no=delivery) for revenue in range(3000) for delivery in (2, 5)]
+    source = read_sales(spark, write_tables(tmp_path, {"source_cars": twice + [sale(branch_name=None)] * copies}))
+    monkeypatch.setattr(sizes, "scanned_bytes", lambda rows: 100 * 2**20)
+    cleaned = without_copies(source)
+    assert ("Union" in plan_of(cleaned)) == (copies > 1)
+    assert max(rows_per_partition(cleaned)) < 200
+    assert bag(cleaned, "revenue", "branch_name", "copies", "first_delivery", "last_delivery") == bag(
+        [(100, None, copies, 1, 1), *((revenue, "North", 2, 2, 5) for revenue in range(3000))]
+    )
+
+
+def test_a_source_of_unknown_size_loses_its_copies(spark):
+    source = sales_frame(spark, [sale(), sale()])
+    assert bag(without_copies(spark.createDataFrame(source.rdd, source.schema)), "copies") == bag([(2,)])
