@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.sizes import rows_per_file
+from starmart.session import run_together
 from starmart.sources.folders import Folder
 
 _LINES_AT_A_STRETCH = 20_000
@@ -17,6 +19,9 @@ _LINES_AT_A_STRETCH = 20_000
 _WAVES_BY_RUN = ((0, 1), (2,))
 _WAVES = 3
 
+# The size of a batch follows from the number of files in a wave, so a wave holds only data files.
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 # Takes the landing path and a number of files per batch, works off what has arrived and stops.
 Stream = Callable[[str, int], object]
 
@@ -59,11 +64,18 @@ def restore_files(lines: DataFrame, folder: Folder, subfolders: Sequence[str] =
 def replay_sales(source: DataFrame, columns: Sequence[str], folder: Folder, stream: Stream) -> None:
     """Feed the ``columns`` of all source rows to ``stream`` as Parquet files.
 
-    Deliveries are dealt out to the waves in turn, so they do not come in order.
+    Deliveries are dealt out to the waves in turn, so they do not come in order. Each wave has a job of its own,
+    because in a partitioned write every task sorts all that it reads.
     """
-    waves = source.selectExpr(*columns, f"pmod(delivery_no, {_WAVES}) AS wave")
-    writer = waves.write.option("maxRecordsPerFile", rows_per_file(source.count() // _WAVES))
-    writer.parquet((folder / "waiting").path, partitionBy="wave")
+    wave_of_row = F.expr(f"pmod(delivery_no, {_WAVES})")
+    row_counts = dict(source.groupBy(wave_of_row).count().collect())
+    file_rows = rows_per_file(sum(row_counts.values()) // _WAVES)
+
+    def write(wave: int) -> None:
+        writer = source.where(wave_of_row == wave).selectExpr(*columns).write
+        writer.options(maxRecordsPerFile=file_rows, **_NO_SUCCESS_FILE).parquet(_waiting(folder, wave).path)
+
+    run_together(source.sparkSession, *(partial(write, wave) for wave in range(_WAVES) if wave in row_counts))
     _release_waves(folder, stream)
 
 
@@ -74,6 +86,10 @@ def replay_files(lines: DataFrame, folder: Folder, stream: Stream) -> None:
     _release_waves(folder, stream)
 
 
+def _waiting(folder: Folder, wave: int) -> Folder:
+    return folder / "waiting" / f"wave={wave}"
+
+
 def _release_waves(folder: Folder, stream: Stream) -> None:
     """Move the waiting waves to the landing folder and run the stream, with about one batch per wave."""
     landing = folder / "landing"
@@ -81,7 +97,7 @@ def _release_waves(folder: Folder, stream: Stream) -> None:
     for waves in _WAVES_BY_RUN:
         files = 0
         for wave in waves:
-            waiting = folder / "waiting" / f"wave={wave}"
+            waiting = _waiting(folder, wave)
             if waiting.exists():
                 files += waiting.file_count()
                 waiting.move_to(landing / f"wave-{wave}")

@@ -19,7 +19,9 @@ from starmart.quality.source import shared_grains
 from starmart.reports.branches import daily_running_totals, top_branches, units_per_year_and_name
 from starmart.schemas import DIM_BRANCH, GRAIN_KEYS, MEASURES
 from starmart.sources.dataset import read_dimensions, read_sales, read_table
-from tests.support import executed_plans, plan_of
+from starmart.sources.folders import Folder
+from starmart.sources.replay import replay_sales
+from tests.support import bag, executed_plans, plan_of, sale, sales_frame
 
 
 @pytest.fixture(scope="module")
@@ -112,3 +114,15 @@ def test_no_write_of_a_run_needs_a_cross_join_or_python(wide_spark, data_dir, na
     assert sum("InsertIntoHadoopFsRelationCommand" in plan for plan in plans) > 10
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "Python") if step in "".join(plans)]
     assert sum("Scan text" in plan for plan in plans) <= 2
+
+
+def test_sales_are_replayed_in_waves_without_a_sort(spark, tmp_path):
+    source, arrived = sales_frame(spark, [sale(revenue=number, delivery_no=number) for number in (1, 2, 2, 3, 5)]), []
+
+    def stream(path: str, files_per_batch: int) -> None:
+        arrived.append(bag(spark.read.parquet(path, recursiveFileLookup=True)))
+
+    with executed_plans(spark) as plans:
+        replay_sales(source, ["revenue"], Folder(spark, str(tmp_path)), stream)
+    assert arrived == [bag([(1,), (3,)]), bag(source, "revenue")]
+    assert plans and not any(") Sort" in plan for plan in plans)
