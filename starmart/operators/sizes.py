@@ -55,6 +55,11 @@ def tasks_to_hold(rows: DataFrame) -> int:
     return size // HELD_BYTES_PER_TASK + 1 if size < _UNKNOWN_BYTES else shuffle_partitions(rows.sparkSession)
 
 
+def fits_memory(rows: DataFrame) -> bool:
+    """Whether one task per core is enough to hold the input of ``rows`` in memory."""
+    return tasks_to_hold(rows) <= rows.sparkSession.sparkContext.defaultParallelism
+
+
 def rows_per_file(row_count: int) -> int:
     """A limit that leaves enough files for the next job to read in parallel, even if a single task writes them."""
     return max(math.ceil(row_count / _FEWEST_FILES), _FEWEST_ROWS_PER_FILE)

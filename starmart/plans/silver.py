@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.mapping import to_silver
+from starmart.operators.sizes import fits_memory
 from starmart.plans.mart import Mart
 from starmart.runlog import report
 from starmart.schemas import SALES, quoted, undeclared
@@ -17,6 +20,7 @@ from starmart.sources.tables import VersionedTable
 
 _YEAR_LOAD = "year-"
 _COMPACTED = "_compacted.json"
+_LOADS_AT_ONCE = 16
 
 # Years outside this range are typing errors. They share one folder, so that they cannot make thousands.
 _FIRST_YEAR, _LAST_YEAR = 1900, 2199
@@ -31,7 +35,10 @@ def build_silver(mart: Mart, run_no: int | None = None) -> list[str]:
     unseen = sorted(set(mart.bronze.load_ids()) - loads_held(silver))
     if not unseen:
         return []
-    return silver.add_each(_silver_rows(mart.bronze.read(unseen), run_no), expected=unseen)
+    sales = mart.bronze.read(unseen)
+    if len(unseen) > 1 and not fits_memory(sales):
+        return _add_load_by_load(mart, unseen, run_no)
+    return silver.add_each(_silver_rows(sales, run_no), expected=unseen)
 
 
 def add_to_silver(mart: Mart, load_id: str, sales: DataFrame, row_count: int | None = None) -> None:
@@ -114,6 +121,19 @@ def read_year(mart: Mart, year: int) -> DataFrame:
     return mart.silver.read().where(f"({folders}) AND sale_year = {year}")
 
 
+def _add_load_by_load(mart: Mart, load_ids: Sequence[str], run_no: int | None) -> list[str]:
+    """Give each bronze load a job of its own, whose tasks pass the rows on without sorting or shuffling them."""
+    bronze, silver = mart.bronze, mart.silver
+
+    def add(names: Sequence[str]) -> list[str]:
+        return [name for name in names if silver.add(name, _silver_rows(bronze.read([name]), run_no))]
+
+    # The first load lists all of bronze's new columns in silver, which two jobs must not do at once.
+    first, others = add(load_ids[:1]), load_ids[1:]
+    jobs = (partial(add, others[lane::_LOADS_AT_ONCE]) for lane in range(min(len(others), _LOADS_AT_ONCE)))
+    return sorted(chain(first, *run_together(mart.spark, *jobs)))
+
+
 def _silver_rows(sales: DataFrame, run_no: int | None) -> DataFrame:
     """Every column beyond the business columns is carried along."""
     carried = [quoted(field.name) for field in undeclared(sales, *SALES.names, "delivery_no")]

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructField, StructType
 
-from starmart.operators.sizes import rows_per_file
+from starmart.operators.sizes import fits_memory, rows_per_file
 from starmart.schemas import TEXT, conform, declare, empty_frame, undeclared
 from starmart.sources.folders import Folder
 
@@ -97,6 +97,9 @@ class LoadFolder:
         if len(expected) == 1:
             # A single load can do without the sort that a partitioned write needs.
             return list(expected) if self.add(expected[0], rows) else []
+        if not fits_memory(rows):
+            # Each task sorts all that it writes, so large inputs are first cut into even pieces.
+            rows = rows.hint("rebalance", LOAD_ID)
         writer = self._conformed(rows, **{LOAD_ID: TEXT}).write
         with self.folder.staging() as staging:
             writer.parquet(staging.path, partitionBy=LOAD_ID, compression=_COMPRESSION)

@@ -9,13 +9,14 @@ import pytest
 
 from starmart.operators import sizes
 from starmart.operators.merge import upsert
+from starmart.plans.silver import build_silver
 from starmart.schemas import BIGINT, declare
 from starmart.sources.folders import Folder
 from starmart.sources.loads import LoadFolder
 from starmart.sources.mark import Mark
 from starmart.sources.scratch import scratch_folder
 from starmart.sources.tables import VersionedTable
-from tests.support import bag, data_files, failing, frame
+from tests.support import bag, data_files, executed_plans, failing, frame, sale, sales_frame
 
 PAIRS = declare(key=BIGINT, value=BIGINT)
 PARTED = "key bigint, value bigint, part int"
@@ -211,3 +212,23 @@ def test_a_cluster_gets_no_machine_local_scratch_space():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "job")
+
+
+def test_large_bronze_loads_reach_silver_without_a_sort_or_a_shuffle(spark, mart, monkeypatch):
+    sales = sales_frame(spark, [sale(), sale()]).drop("delivery_no")
+    for load_id, rows in {"a": None, "b": sales, "c": sales.selectExpr("*", "'red' AS colour")}.items():
+        mart.bronze.add(load_id, rows)
+    monkeypatch.setattr(sizes, "scanned_bytes", lambda rows: 2**40)
+    with executed_plans(spark) as plans:
+        assert build_silver(mart, 7) == ["a", "b", "c"]
+    assert plans and not any(") Sort" in plan or ") Exchange" in plan for plan in plans)
+    assert bag(mart.silver.read(), "load_id", "colour", "run_no") == {("b", None, 7): 2, ("c", "red", 7): 2}
+    assert build_silver(mart) == []
+
+
+def test_large_mixed_loads_are_cut_into_even_pieces_before_their_sort(spark, loads, monkeypatch):
+    rows = frame(spark, [(1, 1, "a"), (2, 2, "b"), (1, 1, "a")], "key bigint, value bigint, load_id string")
+    monkeypatch.setattr(sizes, "scanned_bytes", lambda rows: 2**40)
+    with executed_plans(spark) as plans:
+        assert loads.add_each(rows) == ["a", "b"]
+    assert "REBALANCE_PARTITIONS_BY_COL" in plans[0] and bag(loads.read()) == bag(rows)
