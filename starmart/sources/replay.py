@@ -15,6 +15,9 @@ from starmart.sources.folders import Folder
 
 _LINES_AT_A_STRETCH = 20_000
 
+# A batch takes whole files, so a longer history comes as more files and not as larger ones.
+_MOST_ROWS_PER_FILE = 250_000
+
 # Replayed files arrive in three waves: two before the stream's first run and one while it is stopped.
 _WAVES_BY_RUN = ((0, 1), (2,))
 _WAVES = 3
@@ -69,7 +72,7 @@ def replay_sales(source: DataFrame, columns: Sequence[str], folder: Folder, stre
     """
     wave_of_row = F.expr(f"pmod(delivery_no, {_WAVES})")
     row_counts = dict(source.groupBy(wave_of_row).count().collect())
-    file_rows = rows_per_file(sum(row_counts.values()) // _WAVES)
+    file_rows = min(rows_per_file(sum(row_counts.values()) // _WAVES), _MOST_ROWS_PER_FILE)
 
     def write(wave: int) -> None:
         writer = source.where(wave_of_row == wave).selectExpr(*columns).write

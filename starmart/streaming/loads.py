@@ -93,10 +93,12 @@ def drop_resent_rows(arrivals: Arrivals, target: LoadFolder, progress: Folder) -
     """Append each distinct sale to ``target`` when it first arrives. Copies are dropped however late they come.
 
     ``dropDuplicates`` would send every copy of a row to one task. An aggregation combines copies before the
-    shuffle instead, and a sale is new if the first and the last batch that brought it are the same.
+    shuffle instead, and a sale is new if the first and the last batch that brought it are the same. It holds the
+    distinct rows of a batch in memory, so a backlog is worked off in batches that fit there.
     """
     seen = (
-        arrivals.sales(progress.spark)
+        arrivals.fitting_memory(progress.spark)
+        .sales(progress.spark)
         .withColumn("batch_time", F.current_timestamp())
         .groupBy(*SALES.names)
         .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from starmart.operators.sizes import HELD_BYTES_PER_TASK
 from starmart.schemas import SALES
-from starmart.session import left_open, using_settings
+from starmart.session import left_open, shuffle_partitions, using_settings
 from starmart.sources.deliveries import read_lines
 from starmart.sources.folders import Folder
 
@@ -32,13 +33,28 @@ class Arrivals:
 
     Without an ``interval`` such as '1 minute', a stream takes what has arrived and stops, which suits a
     scheduler. With one it keeps running. ``partitions`` overrides the session's number of shuffle partitions,
-    which a stream with state keeps from its first start on.
+    which a stream with state keeps from its first start on. A batch is limited by ``files_per_batch`` or by
+    ``bytes_per_batch``, not by both, and takes at least one file.
     """
 
     path: str
     files_per_batch: int | None = None
     interval: str | None = None
     partitions: int | None = None
+    bytes_per_batch: int | None = None
+
+    def fitting_memory(self, spark: SparkSession) -> Arrivals:
+        """The same files in batches that a stream's tasks can hold in memory: a larger backlog makes more batches.
+
+        ``files_per_batch`` stays if that many files of the folder's average size fit.
+        """
+        tasks = min(self.partitions or shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        room, folder = tasks * HELD_BYTES_PER_TASK, Folder(spark, self.path)
+        if self.files_per_batch:
+            file_bytes = folder.size() / max(folder.file_count(), 1) if folder.exists() else 0
+            if self.files_per_batch * file_bytes <= room:
+                return self
+        return replace(self, files_per_batch=None, bytes_per_batch=min(self.bytes_per_batch or room, room))
 
     def sales(self, spark: SparkSession) -> DataFrame:
         """The arriving Parquet files, read with the declared schema of a sale."""
@@ -51,7 +67,8 @@ class Arrivals:
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         # By default a file is skipped if it is a week older than the newest, as a moved one may well be.
         reader = spark.readStream.option("maxFileAge", "36500d")
-        return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
+        limits = {"maxFilesPerTrigger": self.files_per_batch, "maxBytesPerTrigger": self.bytes_per_batch}
+        return reader.options(**{name: limit for name, limit in limits.items() if limit})
 
 
 def start(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import itertools
 import os
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,9 @@ from pyspark.errors import StreamingQueryException
 
 from starmart.plans.load import Stage, run_load
 from starmart.schemas import DIM_BRANCH, SALES
+from starmart.sources.folders import Folder
 from starmart.sources.loads import LoadFolder
+from starmart.sources.replay import replay_sales
 from starmart.streaming import loads, reports, runner
 from starmart.streaming.runner import Arrivals
 from tests.support import HEADER, arrow_table, bag, sale, sales_frame
@@ -125,6 +128,26 @@ def test_copies_of_a_replayed_batch_are_still_dropped(mart, landing, crash_then_
     assert bag(arguments[1].read(), "branch_name") == bag([("North",), (None,), ("",)])
 
 
+@pytest.mark.parametrize("files_per_batch", [None, 3])
+def test_a_backlog_loses_its_copies_in_batches_that_fit_in_memory(mart, landing, files_per_batch):
+    # Made-up names that do not compress, so that each file takes about 3 MB.
+    names = [Random(number).randbytes(5000).hex() for number in range(320)]
+    for first in (0, 10, 20):
+        landing.drop(*(sale(branch_name=name) for name in names[first : first + 300]))
+    arrivals = Arrivals(str(landing.folder), files_per_batch, partitions=1)
+    target = LoadFolder(mart.root / "distinct", SALES)
+    loads.drop_resent_rows(arrivals, target, mart.root / "progress")
+    assert len(target.load_ids()) == 3
+    assert bag(target.read(), "branch_name") == bag((name,) for name in names)
+
+
+def test_a_long_history_is_replayed_as_more_files_and_not_larger_ones(spark, tmp_path):
+    source = spark.range(7_000_000, numPartitions=1).selectExpr("1 AS revenue", "1 AS delivery_no")
+    replay_sales(source, ["revenue"], Folder(spark, str(tmp_path)), lambda path, files_per_batch: None)
+    rows = [pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")]
+    assert sum(rows) == 7_000_000 and max(rows) <= 250_000
+
+
 def test_yearly_units_survive_a_replay(spark, mart, landing, crash_then_resume):
     landing.drop(sale(units_sold=2), sale(sale_year=None, units_sold=None))
     reports.feed_yearly_units(mart, landing.arrivals)
